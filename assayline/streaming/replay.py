@@ -1,0 +1,45 @@
+"""Feeding files to the streaming jobs.
+
+Each job takes a stream and gives back an unstarted writer, so the caller chooses between a query that runs all
+the time and ``drain`` on a schedule.
+"""
+
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from assayline.sources.inputs import SCHEMAS, read_input
+from assayline.sources.scratch import new_folder
+
+Job = Callable[[DataFrame], DataStreamWriter]
+
+
+def stream_input(spark: SparkSession, inbox: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in or below a folder, as a stream of the input table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(inbox)
+
+
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Start from the progress saved in ``checkpoint``, process all that has arrived since, and stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(spark: SparkSession, data_dir: str, name: str, job: Job, deliveries: int = 3) -> None:
+    """Catch a job up on a stored input table, delivered in slices in the order of arrival (its first column).
+
+    The job stops after each slice and is started anew from its checkpoint for the next.
+    """
+    rows, folder = read_input(spark, data_dir, name), new_folder(spark, "replay")
+    arrival = F.col(rows.columns[0])
+    shares = [(index + 1) / deliveries for index in range(deliveries)]
+    *cuts, _ = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]
+    up_to = [F.lit(False), *[arrival <= cut for cut in cuts], F.lit(True)]
+    for index, (delivered, due) in enumerate(pairwise(up_to)):
+        rows.where(due & ~delivered).write.parquet(f"{folder}/inbox/{index}")
+        drain(job(stream_input(spark, f"{folder}/inbox", name)), f"{folder}/checkpoint")
