@@ -21,6 +21,7 @@ def seasonal_profiles(panel: DataFrame, min_years: int = 3) -> DataFrame:
         .where(F.col("months") == 12)
         .groupBy("country_id", period_month(period).alias("month"))
         .agg(F.count("*").alias("years"), F.median("ratio").alias("ratio"))
+        .where(F.col("years") >= min_years)
         .groupBy("country_id", "years")
         .agg(F.sort_array(F.collect_list(F.struct("month", "ratio")))["ratio"].alias("profile"))
     )
@@ -32,7 +33,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, tol=1e-6)
+    # The block solver fails when there are fewer different profiles than clusters.
+    kmeans = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, tol=1e-6, solver="row")
     models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
