@@ -7,36 +7,40 @@ order mark may lead, and lines of spaces alone do not count. The first line that
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_END = r"(?:\r?\n|\r?\z)"
-_HEADER = r"\A\uFEFF?+(?: *+\r?\n)*+([^\n]*?)" + _LINE_END
-_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\z)'
-_FIELD = rf"(?>{_QUOTED}|[^,]*+)"
+from assayline.functions.text import DATE_SHAPE, NUMBER_SHAPE
 
+_LINE_END = r"\r?(?:\n|\z)"
+_FIELD_END = rf"(?=,|{_LINE_END})"
+_QUOTED = rf'"(?:[^"\n]++|"")*+"{_FIELD_END}'
+_FIELD = rf"(?>{_QUOTED}|[^,\n]*+)"
+_BEFORE_HEADER = r"\A﻿?+(?: *+\r?\n)*+"
 
-def header_line(body: Column) -> Column:
-    """The header; null if the body has no line that counts."""
-    line = F.regexp_extract(body, _HEADER, 1)
-    return F.when(F.trim(line) != "", line)
 
+def header_fields(body: Column) -> Column:
+    """The array of the header's fields, without their enclosing quotes; null if no line counts."""
 
-def data_lines(body: Column) -> Column:
-    """The array of the lines after the header."""
-    return F.filter(F.split(F.regexp_replace(body, _HEADER, ""), _LINE_END), lambda line: F.trim(line) != "")
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
+    header = F.regexp_extract(body, rf"{_BEFORE_HEADER}([^\n]*?){_LINE_END}", 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(f",({_FIELD})"), 1)
+    return F.when(F.trim(header) != "", F.transform(fields, unquoted))
 
-def fields(line: Column) -> Column:
-    """The array of all fields of a line, without their enclosing quotes."""
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}"), inner).otherwise(field)
+def date_column(body: Column, position: int) -> Column:
+    """One entry per data line: the field at a position counted from 0 if it is a valid date, else null."""
+    return _typed_column(body, position, DATE_SHAPE, "date")
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1), unquoted)
 
+def number_column(body: Column, position: int) -> Column:
+    """One entry per data line: the field at a position counted from 0 if it is a number, else null."""
+    return _typed_column(body, position, NUMBER_SHAPE, "double")
 
-def plain_field(line: Column, position: int) -> Column:
-    """The field at a position counted from 0, for typing as a date or number.
 
-    It is empty text if the line is too short, or if the field holds a comma or quote and so can be neither.
-    """
-    return F.regexp_extract(line, r"\A" + f"{_FIELD}," * position + r'("?)([^",]*+)\1(?:,|\z)', 2)
+def _typed_column(body: Column, position: int, shape: str, data_type: str) -> Column:
+    """One search through the body, which matches once after each line break that a counting line follows."""
+    field = f"{_FIELD}," * position + rf'("?+)({shape})\1{_FIELD_END}'
+    data_line = rf"\n(?! *+{_LINE_END})(?:{field})?+"
+    texts = F.regexp_extract_all(F.regexp_replace(body, _BEFORE_HEADER, ""), F.lit(data_line), 2)
+    return F.transform(texts, lambda text: F.when(text != "", text.try_cast(data_type)))

@@ -34,6 +34,13 @@ def median_of(values: Column) -> Column:
     return midpoint(F.get(ordered, F.shiftright(count - 1, 1)), F.get(ordered, F.shiftright(count, 1)))
 
 
+def median_among(*values: Column) -> Column:
+    """The exact median of the few values that are not null; null if all are."""
+    nulls_last = F.sort_array(F.array(*values), asc=False)
+    count = sum(value.isNotNull().cast("int") for value in values)
+    return midpoint(F.get(nulls_last, F.shiftright(count - 1, 1)), F.get(nulls_last, F.shiftright(count, 1)))
+
+
 def varies(value: Column) -> Column:
     """An aggregate that says whether the group holds different values."""
     return F.min(value) < F.max(value)

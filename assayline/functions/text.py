@@ -1,6 +1,7 @@
 """Typing of raw text. Text that does not qualify gives null, whatever the session's ANSI mode.
 
-Spark's casts alone are too generous: they read ``12d`` and ``NaN`` as doubles and ``2024-03`` as a date.
+Spark's casts alone are too generous: they read ``12d`` and ``NaN`` as doubles and ``2024-03`` as a date. They are
+also slow to refuse, so the shape of the text is always looked at first.
 """
 
 from pyspark.sql import Column
@@ -8,24 +9,25 @@ from pyspark.sql import functions as F
 
 INFINITY = float("inf")
 
-_NUMBER = r"\A *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity)) *\z"
-_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+# What the text of a number and of a date looks like, as regular expressions without groups.
+NUMBER_SHAPE = r" *+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:infinity|inf)) *+"
+DATE_SHAPE = r" *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+"
 
 
 def number(text: Column) -> Column:
     """A decimal or infinite number, spaces around it allowed. Never NaN."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{NUMBER_SHAPE}\z"), text.try_cast("double"))
 
 
 def finite_number(text: Column) -> Column:
     """Like ``number``, but null for the infinities too."""
-    value = text.try_cast("double")
-    return F.when((F.abs(value) < INFINITY) & text.rlike(_NUMBER), value)
+    value = number(text)
+    return F.when(F.abs(value) < INFINITY, value)
 
 
 def valid_date(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd``, spaces around it allowed."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{DATE_SHAPE}\z"), text.try_cast("date"))
 
 
 def is_positive_finite(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Window measures over groups of any size.
 
 A Spark window sends each group through one task, which is too slow when one country or one quote holds a large
-part of a raw table. Such long groups are found from a sample and cut into consecutive blocks. Each block is
+part of a raw table. Such hot groups are found from a sample and cut into consecutive blocks. Each block is
 measured by its own task, and learns what it needs about the others from one summary row per block. The results
 are those of a plain window, which is what all other groups get.
 """
@@ -12,14 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assayline.operators.skew import find_hot_groups, shuffle_tasks
 from assayline.operators.timeline import next_known, previous_known
 from assayline.sources.scratch import materialize
 
-# The session setting for the number of rows up to which a group is never split, and its default.
-LONG_GROUP_ROWS = "spark.assayline.longGroupRows"
-_DEFAULT_LONG_GROUP_ROWS = "100000"
-_SAMPLED_ROWS_PER_LONG_GROUP = 100
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -109,21 +105,18 @@ class OrderedGroups:
 
     @classmethod
     def of_any_size(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Look for long groups and cut them into blocks. The sample only chooses the plan, never the result."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        group = F.xxhash64(*keys)
-        long_groups = _long_groups(rows.select(group.alias("group")), tasks)
-        if not long_groups:
+        """Look for hot groups and cut them into blocks."""
+        is_hot = find_hot_groups(rows, keys)
+        if is_hot is None:
             return cls(rows, keys, order)
-        # The input partition breaks ties, so that even a heap of identical rows is spread. The blocks are stored
-        # because range boundaries are drawn anew whenever a plan runs.
+        # The input partition breaks ties, so that even a heap of identical rows is spread.
         blocks = (
-            rows.where(group.isin(long_groups))
+            rows.where(is_hot)
             .withColumn("_block", F.spark_partition_id())
-            .repartitionByRange(tasks, *keys, *order, "_block")
+            .repartitionByRange(shuffle_tasks(rows), *keys, *order, "_block")
             .withColumn("_block", F.spark_partition_id())
         )
-        return cls(rows.where(~group.isin(long_groups)), keys, order, materialize(blocks))
+        return cls(rows.where(~is_hot), keys, order, blocks)
 
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
@@ -132,7 +125,7 @@ class OrderedGroups:
         return replace(self, short=short, blocks=None if self.blocks is None else self._measure_blocks(measures))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Filter rows or add columns. The step must look at one row at a time and keep all columns."""
+        """Apply a step that looks at one row at a time. It must keep the columns that it does not know."""
         return replace(self, short=step(self.short), blocks=None if self.blocks is None else step(self.blocks))
 
     def rows(self) -> DataFrame:
@@ -142,31 +135,25 @@ class OrderedGroups:
     def _measure_blocks(self, measures: dict[str, Measure]) -> DataFrame:
         block = Window.partitionBy(*self.keys, "_block")
         inside, across = block.orderBy(*self.order), Window.partitionBy(*self.keys).orderBy("_block")
+        own = {name: measure.within(inside) for name, measure in measures.items()}
+        # The blocks are stored because they are read twice, and range boundaries are drawn anew whenever a plan runs.
+        measured = materialize(
+            self.blocks.repartitionById(shuffle_tasks(self.blocks), "_block").withColumns(
+                {"_position": F.row_number().over(inside), "_size": F.count("*").over(block), **own}
+            )
+        )
         address = F.struct(*self.keys, "_block")
-        placed = self.blocks.withColumns({"_position": F.row_number().over(inside), "_size": F.count("*").over(block)})
         carried = (
-            placed.groupBy(*self.keys, "_block")
+            measured.groupBy(*self.keys, "_block")
             .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
             .withColumns({name: measure.carry(F.col(name), across) for name, measure in measures.items()})
             .select(address.alias("_address"), F.struct(*measures).alias("_carried"))
         )
-        results = {
-            name: measure.combine(measure.within(inside), F.col("_carried")[name]) for name, measure in measures.items()
-        }
-        # There are at most as many long groups and as many cuts as shuffle partitions, which bounds the broadcast.
+        results = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+        # There are at most as many hot groups and as many cuts as shuffle partitions, which bounds the broadcast.
         return (
-            placed.withColumn("_address", address)
+            measured.withColumn("_address", address)
             .join(F.broadcast(carried), "_address")
             .withColumns(results)
             .drop("_address", "_carried", "_position", "_size")
         )
-
-
-def _long_groups(groups: DataFrame, tasks: int) -> list[int]:
-    """The groups that are large in themselves and exceed a task's fair share: fewer than ``tasks`` of them."""
-    least_rows = int(groups.sparkSession.conf.get(LONG_GROUP_ROWS, _DEFAULT_LONG_GROUP_ROWS))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LONG_GROUP / least_rows)
-    sizes = groups.sample(fraction, seed=0).rollup("group").count().where(F.col("count") > least_rows * fraction)
-    # The grand total, whose group is null, is the largest row.
-    largest = sizes.orderBy(F.desc("count")).take(tasks + 1)
-    return [group for group, count in largest if group is not None and count * tasks > largest[0]["count"]]

@@ -1,4 +1,4 @@
-"""Choosing rows within groups."""
+"""Choosing rows within groups, and preparing rows for costly work."""
 
 from collections.abc import Sequence
 
@@ -28,3 +28,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     generator. Filters on the other columns still reach the scan.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to every core if it has fewer tasks than that. A large scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -2,6 +2,9 @@
 
 The calendar bounds the length of a timeline however large the table is, so plain windows are safe here, and
 several of them share one shuffle. For raw rows, whose groups have no bound, see ``ordered``.
+
+Spark computes a window expression once for every place where it is written. Give it a column of its own before
+passing it to a function that uses it several times.
 """
 
 from collections.abc import Sequence
@@ -27,6 +30,21 @@ def next_known(value: Column, window: WindowSpec) -> Column:
     return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True)).over(window)
 
 
+def estimate(neighbours: Column, method: str = "midpoint") -> Column:
+    """A row's value as judged from a column of ``Timeline.neighbours``; null if the method lacks one that it needs.
+
+    ``midpoint`` is their mean, ``linear`` weighs them by distance and ``carry_forward`` repeats the earlier.
+    """
+    before, after = neighbours["before"], neighbours["after"]
+    if method == "midpoint":
+        return midpoint(before, after)
+    if method == "linear":
+        return interpolate(before, after, neighbours["since"], neighbours["until"])
+    if method == "carry_forward":
+        return before
+    raise ValueError(f"unknown fill method {method!r}")
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The columns that name an entity, and the integer column that counts its steps."""
@@ -56,26 +74,16 @@ class Timeline:
         """The value exactly so many steps earlier; null if that step has no row."""
         return F.first(value).over(self.steps(-steps, -steps))
 
-    def estimate(self, value: str, method: str) -> Column:
-        """A row's value as judged from its nearest non-null neighbours alone.
-
-        ``midpoint`` is their mean, ``linear`` weighs them by distance and ``carry_forward`` repeats the earlier.
-        """
+    def neighbours(self, value: str) -> Column:
+        """A struct for ``estimate``: the nearest non-null values on both sides, and how many steps away they lie."""
         known, step = F.col(value), F.col(self.step)
-        before, after = previous_known(known, self.ordered), next_known(known, self.ordered)
-        if method == "midpoint":
-            return midpoint(before, after)
-        if method == "carry_forward":
-            return before
-        if method == "linear":
-            known_step = F.when(known.isNotNull(), step)
-            since, until = step - previous_known(known_step, self.ordered), next_known(known_step, self.ordered) - step
-            return interpolate(before, after, since, until)
-        raise ValueError(f"unknown fill method {method!r}")
-
-    def filled(self, value: str, method: str = "midpoint") -> Column:
-        """The value, or its estimate where it is null. It stays null without the neighbours the method needs."""
-        return F.coalesce(F.col(value), self.estimate(value, method))
+        known_step = F.when(known.isNotNull(), step)
+        return F.struct(
+            previous_known(known, self.ordered).alias("before"),
+            next_known(known, self.ordered).alias("after"),
+            (step - previous_known(known_step, self.ordered)).alias("since"),
+            (next_known(known_step, self.ordered) - step).alias("until"),
+        )
 
     def densify(self, rows: DataFrame, origin: str, span: tuple[int, int] | None = None) -> DataFrame:
         """One row for every step from each entity's first to its last, or for every step of ``span``.

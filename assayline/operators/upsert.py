@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.operators.skew import join_lookup
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so the merge has no defined result."""
@@ -16,14 +18,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     Every target row whose key equals a source row's takes that row's columns, so a repeated target key stays
     repeated. Other target rows stay and other source rows are inserted. A key with a null matches nothing.
 
-    This is a left join and an anti join rather than one full outer join, which Spark could neither broadcast for
-    a small source nor split for a hot key.
+    This is a left join and an anti join rather than one full outer join, which could neither be broadcast for a
+    small source nor split for a hot key.
     """
     keys = list(keys)
     source = source.select(*target.columns)
     whole_row = F.struct(*target.columns)
     updated = (
-        target.join(source.select(*keys, whole_row.alias("_update")), keys, "left")
+        join_lookup(target, source.select(*keys, whole_row.alias("_update")), keys, "left")
         .select(F.coalesce("_update", whole_row).alias("_row"))
         .select("_row.*")
     )
@@ -33,7 +35,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 def replace_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source's rows, and the target's rows of all other keys. Keys may repeat, and null matches null."""
     key = F.struct(*keys).alias("_key")
-    kept = target.select("*", key).join(source.select(*keys).distinct().select(key), "_key", "left_anti")
+    kept = join_lookup(target.select("*", key), source.select(*keys).distinct().select(key), ["_key"], "left_anti")
     return kept.drop("_key").unionByName(source)
 
 

@@ -51,14 +51,14 @@ def merge_if_allowed(table: Table, batch: DataFrame) -> DataFrame:
 
 
 def prove_replay(table: Table, source: DataFrame) -> DataFrame:
-    """Merge rates into a table twice, and compare the three stored states of each series.
+    """Merge rates, one per key, into a table twice, and compare the three stored states of each series.
 
     The states are compared as counts of equal rows, because a join on a repeated key would pair every copy with
     every other.
     """
     states = [table.read()]
     for _ in range(2):
-        table.merge(source)
+        table.merge(source, one_per_key=True)
         states.append(table.read())
     names = ["rows_before", "rows_after_first", "rows_after_second"]
     before, first, second = (state.withColumn("state", F.lit(at)) for at, state in enumerate(states))
@@ -93,7 +93,7 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch of revisions into the raw panel by period and country: update all, insert all."""
     table = _working_copy(spark, data_dir, "bronze_production", RAW_PRODUCTION)
     with staged(mergeable_revisions(read_input(spark, data_dir, "production_revisions"))) as source:
-        table.merge(source)
+        table.merge(source, one_per_key=True)
     return table.read()
 
 

@@ -49,7 +49,7 @@ class Backfill:
     def merge(self, month: str) -> int:
         """Merge the downloads of a month; return the number of their keys."""
         with staged(winning_rates(self._accepted.where(F.col("batch_month") == month))) as source:
-            self.table.merge(source)
+            self.table.merge(source, one_per_key=True)
             return source.count()
 
     def record(self, month: str, keys: int) -> None:

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions import csv_text
-from assayline.functions.text import number, valid_date
 from assayline.operators.ordered import OrderedGroups, lag
-from assayline.operators.rows import computed_once
+from assayline.operators.rows import spread
 from assayline.sources.inputs import read_input
 from assayline.sources.landing import land_exports, read_exports
 from assayline.sources.scratch import materialize, new_folder
@@ -28,13 +27,8 @@ def is_accepted() -> Column:
 
 def _typed_lines(body: Column) -> Column:
     """The data lines as an array of date and rate, read by position because publishers rename their columns."""
-    texts = F.transform(
-        csv_text.data_lines(body), lambda line: F.array(csv_text.plain_field(line, 0), csv_text.plain_field(line, 1))
-    )
-    return F.transform(
-        texts,
-        lambda text: F.struct(valid_date(text[0]).alias("data_referencia"), number(text[1]).alias("valor_cambio")),
-    )
+    dates, rates = csv_text.date_column(body, 0), csv_text.number_column(body, 1)
+    return F.arrays_zip(dates, rates).cast("array<struct<data_referencia: date, valor_cambio: double>>")
 
 
 def check_downloads(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -112,13 +106,10 @@ def diff_downloads(checked: DataFrame) -> DataFrame:
 
 
 def header_drift(downloads: DataFrame) -> DataFrame:
-    """Each fetched header beside the series' previous one: ``first``, or changed in ``width``, ``names`` or ``none``."""
-
-    def with_header(rows: DataFrame) -> DataFrame:
-        headed = computed_once(rows, header_fields=csv_text.fields(csv_text.header_line(F.col("body"))))
-        return headed.where(F.col("header_fields").isNotNull())
-
+    """Each fetched header beside its series' last: the ``first``, or changed in ``width``, ``names`` or ``none``."""
     now, before = F.col("header_fields"), F.col("previous_fields")
+    fetched = downloads.where(was_fetched())
+    headers = fetched.select("series_id", *FETCH_ORDER, csv_text.header_fields(F.col("body")).alias("header_fields"))
     drift = (
         F.when(before.isNull(), "first")
         .when(F.size(now) != F.size(before), "width")
@@ -126,17 +117,21 @@ def header_drift(downloads: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        OrderedGroups.of_any_size(downloads.where(was_fetched()), ["series_id"], FETCH_ORDER)
-        .transform(with_header)
+        OrderedGroups.of_any_size(materialize(headers).where(now.isNotNull()), ["series_id"], FETCH_ORDER)
         .measure(previous_fields=lag("header_fields"))
         .rows()
         .select("download_id", "series_id", now, before, drift.alias("drift"))
     )
 
 
+def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads of a data folder. Parsing a body costs far more than moving it, so a small table is spread."""
+    return spread(read_input(spark, data_dir, "rate_downloads"))
+
+
 def read_checked_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """``check_downloads`` over the tables of a data folder."""
-    return check_downloads(read_input(spark, data_dir, "rate_downloads"), read_input(spark, data_dir, "series_catalog"))
+    return check_downloads(read_downloads(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
 
 
 def download_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,5 +154,5 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched bodies as CSV files and read the folder by column position."""
     folder = new_folder(spark, "landing")
-    land_exports(read_input(spark, data_dir, "rate_downloads").where(was_fetched() & F.isnotnull("body")), folder)
+    land_exports(read_downloads(spark, data_dir).where(was_fetched() & F.isnotnull("body")), folder)
     return read_exports(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.quality import Tally
 from assayline.operators.rows import newest_per_key
-from assayline.plans.bronze.downloads import check_downloads, is_accepted, read_checked_downloads
+from assayline.plans.bronze.downloads import check_downloads, is_accepted, read_checked_downloads, read_downloads
 from assayline.plans.bronze.gate import series_gate
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS, SERIES_GATE_RESULTS
 from assayline.settings import SERIES, SeriesSettings
@@ -92,11 +92,11 @@ def run_series_job(
         table.adopt(rows_of(spark, inherited))
 
     checked = materialize(check_downloads(rows_of(spark, downloads), rows_of(spark, catalog)))
-    warehouse.table(f"{target}_refusals", REFUSALS).merge(checked.where(~is_accepted()))
+    warehouse.table(f"{target}_refusals", REFUSALS).append_unseen(checked.where(~is_accepted()))
     with staged(winning_rates(checked)) as source:
-        table.merge(source)
+        table.merge(source, one_per_key=True)
         merged_once = table.read()
-        table.merge(source)
+        table.merge(source, one_per_key=True)
 
     results = warehouse.table(f"{target}_gate", SERIES_GATE_RESULTS)
     results.overwrite(series_gate(merged_once, table.read(), settings))
@@ -109,7 +109,7 @@ def run_series_job(
 def _run(spark: SparkSession, data_dir: str, later_run: bool) -> SeriesRun:
     return run_series_job(
         Warehouse.scratch(spark),
-        read_input(spark, data_dir, "rate_downloads"),
+        read_downloads(spark, data_dir),
         read_input(spark, data_dir, "series_catalog"),
         inherited=read_input(spark, data_dir, "bronze_exchange") if later_run else None,
     )
@@ -125,7 +125,7 @@ def bronze_exchange_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).table(DEFAULT_TARGET, EXCHANGE_RATES)
     table.adopt(read_input(spark, data_dir, "bronze_exchange"))
     with staged(winning_rates(read_checked_downloads(spark, data_dir))) as source:
-        table.merge(source)
+        table.merge(source, one_per_key=True)
     return table.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators import quality
 from assayline.operators.quality import Check, Tally, any_null
+from assayline.operators.skew import join_lookup
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import materialize
@@ -29,7 +30,7 @@ def move_complete_series(stored: DataFrame, table: Table) -> DataFrame:
         )
         .withColumn("accepted", F.col("rows_violating") == 0)
     )
-    table.overwrite(stored.join(verdicts.where("accepted"), "series_id", "left_semi"))
+    table.overwrite(join_lookup(stored, verdicts.where("accepted"), ["series_id"], "left_semi"))
     written = table.read().groupBy("series_id").agg(F.count("*").alias("rows_written"))
     return verdicts.join(written, "series_id", "left").fillna(0, "rows_written")
 

@@ -17,7 +17,7 @@ EXCHANGE_RATES = Declaration(
         is_carried_forward  BOOLEAN   NOT NULL COMMENT 'Whether the rate only repeats that of an earlier day'
     """,
     keys=RATE_KEY,
-    partitioning=Partitioning("quote_year", "year(data_referencia)"),
+    partitioning=Partitioning("quote_year", "year(data_referencia)", writers=4),
     sort_by=RATE_KEY,
 )
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.plans.bronze import load as bronze
+from assayline.plans.bronze.downloads import read_downloads
 from assayline.plans.silver import load as silver
 from assayline.plans.silver.gate import PreconditionError
 from assayline.settings import PANEL, RUN_TIME, SERIES, PanelSettings, SeriesSettings
@@ -97,10 +98,9 @@ def run_layers(warehouse: Warehouse, *jobs: SeriesJob | PanelJob) -> list[Outcom
 
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the series job and the panel job with their gates, and report each outcome."""
-    downloads, catalog, stored, production = [
-        read_input(spark, data_dir, name)
-        for name in ("rate_downloads", "series_catalog", "bronze_exchange", "bronze_production")
+    catalog, stored, production = [
+        read_input(spark, data_dir, name) for name in ("series_catalog", "bronze_exchange", "bronze_production")
     ]
-    jobs = SeriesJob(downloads, catalog, inherited=stored), PanelJob(production, RUN_TIME)
+    jobs = SeriesJob(read_downloads(spark, data_dir), catalog, inherited=stored), PanelJob(production, RUN_TIME)
     outcomes = run_layers(Warehouse.scratch(spark), *jobs)
     return reduce(DataFrame.union, [_OUTCOMES.row(spark, outcome) for outcome in outcomes])

@@ -7,7 +7,7 @@ each series' usual daily move is learned from its older rates, and its recent ra
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.measures import median_of
+from assayline.functions.measures import median_among
 from assayline.functions.periods import weekdays_between
 from assayline.plans.bronze.tables import RATE_KEY
 from assayline.plans.rates.feed import SERIES_DAYS, read_rates
@@ -24,24 +24,28 @@ _DEFAULT_MOVE = 0.005
 
 def _new_quotes(rates: DataFrame, recent_days: int) -> DataFrame:
     """Each series' recent rates with their ``move``, and the number and usual size of the moves before them."""
-    rate, day, previous, recent = map(F.col, ["valor_cambio", "data_referencia", "previous", "recent"])
+    rate, day, previous, recent = map(F.col, ["valor_cambio", "data_referencia", "rate_1", "recent"])
 
     def move_from(base: Column) -> Column:
         return F.abs(F.log(rate) - F.log(base)) / F.sqrt("weekdays")
 
-    context = {
-        "previous": SERIES_DAYS.rows_back("valor_cambio"),
-        "recent": median_of(F.array_compact(F.array(*[SERIES_DAYS.rows_back("valor_cambio", n) for n in (1, 2, 3)]))),
-        "weekdays": F.greatest(weekdays_between(F.date_add(SERIES_DAYS.rows_back("data_referencia"), 1), day), F.lit(1)),
+    earlier = {f"rate_{back}": SERIES_DAYS.rows_back("valor_cambio", back) for back in (1, 2, 3)}
+    position = {
+        "day_after_previous": F.date_add(SERIES_DAYS.rows_back("data_referencia"), 1),
         "days_before_last": F.max("day_no").over(SERIES_DAYS.whole) - F.col("day_no"),
     }
+    context = {
+        "recent": median_among(*map(F.col, earlier)),
+        "weekdays": F.greatest(weekdays_between(F.col("day_after_previous"), day), F.lit(1)),
+    }
     is_new = F.col("days_before_last") < recent_days
     # Repeats of the last rate, as on closed days or under a peg, say nothing about the size of a move.
     learned_move = F.when(~is_new & (rate != previous), move_from(previous))
     # The day after a slip is near the recent median, and the day after a lasting shift is near the previous rate.
     expected = F.when(move_from(recent) < move_from(previous), recent).otherwise(previous)
     return (
-        rates.withColumns(context)
+        rates.withColumns(earlier | position)
+        .withColumns(context)
         .select(
             *RATE_KEY,
             rate,
@@ -62,7 +66,8 @@ def score_rates(rates: DataFrame, catalog: DataFrame, recent_days: int = 90, thr
     """
     tiers = catalog.select("series_id", "trust_tier")
     quotes = materialize(_new_quotes(rates, recent_days).join(tiers, "series_id", "left").fillna("", "trust_tier"))
-    peers = (
+    # Stored, the tiers have a known size, and the many quotes of the few tiers need not be shuffled to meet them.
+    peers = materialize(
         quotes.where(F.col("days_before_last") == 0)
         .groupBy("trust_tier")
         .agg(F.exp(F.avg(F.log("own_move"))).alias("peer_move"))

@@ -31,9 +31,13 @@ def clipped_band(changes: np.ndarray, deviations: float, min_changes: int) -> It
 
 def change_bands(panel: DataFrame, deviations: float = 3, min_changes: int = 12) -> DataFrame:
     """The mean percent change from the previous calendar month, less and plus so many standard deviations."""
-    change = percent_change(F.col("production_bpd"), COUNTRY_MONTHS.steps_back("production_bpd"))
+    changes = (
+        panel.withColumn("base", COUNTRY_MONTHS.steps_back("production_bpd"))
+        .withColumn("change", percent_change(F.col("production_bpd"), F.col("base")))
+        .where(F.isnotnull("change"))
+    )
     return map_histories(
-        panel.withColumn("change", change).where(F.isnotnull("change")),
+        changes,
         COUNTRY_MONTHS,
         ["change"],
         clipped_band,

@@ -3,24 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.measures import clamp, median_of
+from assayline.functions.measures import median_among
 from assayline.operators.regression import fit_logistic
 from assayline.plans.models.seasonality import ORDINARY_CHANGE, log_level
 from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, read_panel
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import materialize
 
+# The number of rows on each side of a month over which each kind of shift is measured.
+_SHIFT_ROWS = {"jump": 1, "short_shift": 3, "long_shift": 6}
 
-def _shift(rows: int) -> Column:
-    """How far the median log level of so many rows from this one on lies from that of as many rows before.
+
+def _with_shifts(levels: DataFrame) -> DataFrame:
+    """Add how far the median log level of some rows from this one on lies from that of as many rows before.
 
     Beyond twice an ordinary change, a shift is no more of a break for being larger, so it is held at that.
     """
-    before, after = (
-        median_of(F.collect_list("level").over(COUNTRY_MONTHS.ordered.rowsBetween(*side)))
-        for side in [(-rows, -1), (0, rows - 1)]
-    )
-    return F.zeroifnull(clamp(F.abs(after - before), 2 * ORDINARY_CHANGE))
+    reach = max(_SHIFT_ROWS.values())
+    names = {offset: f"level_{offset + reach}" for offset in range(-reach, reach)}
+
+    def shift(rows: int) -> Column:
+        sides = range(-rows, 0), range(rows)
+        before, after = (median_among(*[F.col(names[offset]) for offset in side]) for side in sides)
+        return F.least(F.zeroifnull(F.abs(after - before)), F.lit(2 * ORDINARY_CHANGE))
+
+    nearby = {name: COUNTRY_MONTHS.rows_back("level", -offset) for offset, name in names.items()}
+    return levels.withColumns(nearby).withColumns({name: shift(rows) for name, rows in _SHIFT_ROWS.items()})
 
 
 def score_breaks(panel: DataFrame, breaks: DataFrame, test_from: str = "2022-01") -> DataFrame:
@@ -30,13 +38,12 @@ def score_breaks(panel: DataFrame, breaks: DataFrame, test_from: str = "2022-01"
     neighbours (a shift without a jump). The previous month's lasting jump covers notes that are a month late.
     """
     notes = breaks.select(*PANEL_KEY).distinct().withColumn("is_noted", F.lit(True))
-    shifts = {"jump": _shift(1), "short_shift": _shift(3), "long_shift": _shift(6)}
-    features = [*shifts, "lasting_jump", "previous_lasting_jump"]
+    features = [*_SHIFT_ROWS, "lasting_jump", "previous_lasting_jump"]
     examples = materialize(
         panel.where(F.col("production_bpd") > 0)
         .join(notes, list(PANEL_KEY), "left")
         .withColumns({"is_noted": F.isnotnull("is_noted"), "level": log_level(F.col("production_bpd"))})
-        .withColumns(shifts)
+        .transform(_with_shifts)
         .withColumn("lasting_jump", F.least("jump", "short_shift"))
         .withColumn("previous_lasting_jump", F.zeroifnull(COUNTRY_MONTHS.rows_back("lasting_jump")))
         .select(*PANEL_KEY, "is_noted", *features)

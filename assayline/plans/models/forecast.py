@@ -10,13 +10,14 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.measures import finite_exp, median_of
+from assayline.functions.measures import finite_exp, median_among
 from assayline.operators.regression import fit_linear
 from assayline.plans.models.seasonality import log_level, season, with_waves
 from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, read_panel
 from assayline.sources.scratch import materialize
 
-_SURPRISES = 4
+# How many rows back the surprises lie that the regression sees.
+_SURPRISES = (1, 2, 3, 4)
 # A previous month that is tenfold off the months before it is a unit slip, and no base for a forecast.
 _SLIP = log(10)
 
@@ -29,11 +30,9 @@ def forecast_next_month(panel: DataFrame, test_from: str = "2025-01") -> DataFra
         "seasonal_rise": season(month_no) - season(month_no - 1),
         "drift": F.zeroifnull(F.sum(change).over(earlier) / (F.count(change).over(earlier) + 12)),
     }
-    surprises = {
-        f"surprise_{back}": F.zeroifnull(COUNTRY_MONTHS.rows_back("surprise", back)) for back in range(1, _SURPRISES + 1)
-    }
-    last = COUNTRY_MONTHS.rows_back("level")
-    recent = median_of(F.collect_list("level").over(COUNTRY_MONTHS.ordered.rowsBetween(-3, -1)))
+    surprises = {f"surprise_{back}": F.zeroifnull(COUNTRY_MONTHS.rows_back("surprise", back)) for back in _SURPRISES}
+    levels = {f"level_{back}": COUNTRY_MONTHS.rows_back("level", back) for back in (1, 2, 3)}
+    last, recent = F.col("level_1"), median_among(*map(F.col, levels))
     bases = {
         "previous_bpd": COUNTRY_MONTHS.steps_back("production_bpd"),
         "base": F.when(F.abs(last - recent) < _SLIP, last).otherwise(F.zeroifnull(recent)),
@@ -42,7 +41,7 @@ def forecast_next_month(panel: DataFrame, test_from: str = "2025-01") -> DataFra
     features = [*usual, *surprises]
     examples = materialize(
         with_waves(positive, COUNTRY_MONTHS, earlier)
-        .withColumns(usual)
+        .withColumns(usual | levels)
         .withColumn("surprise", change - F.col("seasonal_rise") - F.col("drift"))
         .withColumns(surprises | bases)
         .where(F.isnotnull("previous_bpd"))

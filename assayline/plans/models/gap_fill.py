@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayline.functions.measures import clamp, finite_exp, median_of
 from assayline.functions.periods import period_month, period_year
 from assayline.operators.regression import fit_linear
-from assayline.operators.timeline import Timeline
+from assayline.operators.timeline import Timeline, estimate
 from assayline.plans.models.seasonality import ORDINARY_CHANGE, if_ordinary, log_level, season, with_waves
 from assayline.plans.silver.panel import PANEL_KEY, read_panel
 from assayline.sources.scratch import materialize
@@ -40,20 +40,22 @@ def _in_practice_gap() -> Column:
 
 def _describe_gaps(views: DataFrame) -> tuple[DataFrame, list[str]]:
     """The rows without a ``visible`` figure that have one on both sides, with a ``base`` estimate and its features."""
-    level, adjusted = F.col("level"), F.col("adjusted")
-    steadied = F.when(adjusted.isNotNull(), median_of(F.collect_list(adjusted).over(_VIEWS.steps(-3, 3))))
-    line, rough_line = _VIEWS.estimate("steadied", "linear"), _VIEWS.estimate("adjusted", "linear")
+    neighbours = {f"around_{name}": _VIEWS.neighbours(name) for name in ("visible", "level", "adjusted", "steadied")}
+    visible, level, adjusted, steadied = map(F.col, neighbours)
+    line, rough_line = estimate(steadied, "linear"), estimate(adjusted, "linear")
     features = {
-        "seasonal_bulge": F.col("season") - (_VIEWS.estimate("level", "linear") - rough_line),
+        "seasonal_bulge": F.col("season") - (estimate(level, "linear") - rough_line),
         "neighbour_noise": if_ordinary(rough_line - line),
-        "off_centre": clamp(_VIEWS.estimate("steadied", "midpoint") - line, ORDINARY_CHANGE),
+        "off_centre": clamp(estimate(steadied, "midpoint") - line, ORDINARY_CHANGE),
     }
-    estimates = {"midpoint_bpd": _VIEWS.estimate("visible", "midpoint"), "base": line + F.col("season")}
+    estimates = {"midpoint_bpd": estimate(visible, "midpoint"), "base": line + F.col("season")}
     gaps = (
         with_waves(views.withColumn("level", log_level(F.col("visible"))), _VIEWS, _VIEWS.whole)
         .withColumn("season", season(F.col("month_no")))
-        .withColumn("adjusted", level - F.col("season"))
-        .withColumn("steadied", steadied)
+        .withColumn("adjusted", F.col("level") - F.col("season"))
+        .withColumn("nearby", F.collect_list("adjusted").over(_VIEWS.steps(-3, 3)))
+        .withColumn("steadied", F.when(F.isnotnull("adjusted"), median_of(F.col("nearby"))))
+        .withColumns(neighbours)
         .withColumns(estimates | {name: F.zeroifnull(feature) for name, feature in features.items()})
         .where(F.isnull("visible") & F.isnotnull("midpoint_bpd"))
         .select(*views.columns, *estimates, *features)
@@ -81,9 +83,9 @@ def fill_with_model(panel: DataFrame, held_out: Column | None = None) -> DataFra
     correction = fit_linear(gaps.where(is_practice & ~is_hidden & miss.isNotNull()), features, miss)
     # Logarithms cannot speak of a country that produces nothing, for which the midpoint rule stands.
     midpoint = F.col("midpoint_bpd")
-    estimate = F.when(midpoint > 0, finite_exp(F.coalesce(F.col("base") + correction, F.log(midpoint)))).otherwise(0.0)
+    learned = F.when(midpoint > 0, finite_exp(F.coalesce(F.col("base") + correction, F.log(midpoint)))).otherwise(0.0)
     return gaps.where(~is_practice).select(
-        *PANEL_KEY, is_hidden, figure.alias("actual_bpd"), midpoint, estimate.alias("estimate_bpd")
+        *PANEL_KEY, is_hidden, figure.alias("actual_bpd"), midpoint, learned.alias("estimate_bpd")
     )
 
 

@@ -43,7 +43,8 @@ def with_waves(rows: DataFrame, timeline: Timeline, history: WindowSpec) -> Data
         return F.zeroifnull(F.sum(rise * change).over(history) / (F.sum(rise * rise).over(history) + _SHRINKAGE))
 
     return (
-        rows.withColumn("change", if_ordinary(F.col("level") - timeline.steps_back("level")))
+        rows.withColumn("change", F.col("level") - timeline.steps_back("level"))
+        .withColumn("change", if_ordinary(change))
         .withColumns({name: _wave(name, month_no) - _wave(name, month_no - 1) for name in _WAVES})
         .withColumns({name: amplitude(name) for name in _WAVES})
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import percent_change
-from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, is_plausible, read_panel, with_fill
+from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, fill_gaps, is_plausible, read_panel
 from assayline.settings import PANEL, PanelSettings
 
 
@@ -13,14 +13,18 @@ def changes_by_calendar(panel: DataFrame) -> DataFrame:
 
     ``yoy_base_shifted`` marks the rows for which Silver, counting rows instead of months, takes another base.
     """
-    figure, month_before = F.col("production_bpd"), COUNTRY_MONTHS.steps_back("production_bpd")
+    bases = {
+        "month_before": COUNTRY_MONTHS.steps_back("production_bpd"),
+        "year_before": COUNTRY_MONTHS.steps_back("production_bpd", 12),
+    }
+    figure, month_before, year_before = map(F.col, ["production_bpd", *bases])
     shifted = COUNTRY_MONTHS.rows_back("month_no", 12) != F.col("month_no") - 12
-    return panel.select(
+    return panel.withColumns(bases).select(
         *PANEL_KEY,
         figure,
         (figure - month_before).alias("mom_change_bpd"),
         percent_change(figure, month_before).alias("mom_change_pct"),
-        percent_change(figure, COUNTRY_MONTHS.steps_back("production_bpd", 12)).alias("yoy_change_pct"),
+        percent_change(figure, year_before).alias("yoy_change_pct"),
         F.coalesce(shifted, F.lit(False)).alias("yoy_base_shifted"),
     )
 
@@ -29,7 +33,7 @@ def monitored_panel(panel: DataFrame, settings: PanelSettings = PANEL) -> DataFr
     """The monitored countries, with gaps filled for the anchor alone and changes taken after filling."""
     is_anchor, filled = F.col("country_id") == settings.anchor, "production_bpd_filled"
     monitored = panel.where(F.col("country_id").isin(*settings.monitored))
-    return with_fill(monitored, F.when(is_anchor, COUNTRY_MONTHS.estimate("production_bpd", "midpoint"))).select(
+    return fill_gaps(monitored, where=is_anchor).select(
         *PANEL_KEY,
         "production_bpd",
         filled,
@@ -42,10 +46,11 @@ def monitored_panel(panel: DataFrame, settings: PanelSettings = PANEL) -> DataFr
 def decline_from_peak(panel: DataFrame, settings: PanelSettings = PANEL, min_months: int = 6) -> DataFrame:
     """The mean of the plausible figures of the last twelve calendar months, against its highest value so far."""
     usable, year = F.when(is_plausible(settings), F.col("production_bpd")), COUNTRY_MONTHS.steps(-11, 0)
-    months = F.count(usable).over(year)
-    mean = F.when(months >= min_months, F.avg(usable).over(year))
+    trailing = {"months_in_window": F.count(usable).over(year), "mean_12m": F.avg(usable).over(year)}
     return (
-        panel.select(*PANEL_KEY, "month_no", months.alias("months_in_window"), mean.alias("mean_12m"))
+        panel.withColumns(trailing)
+        .select(*PANEL_KEY, "month_no", *trailing)
+        .withColumn("mean_12m", F.when(F.col("months_in_window") >= min_months, F.col("mean_12m")))
         .withColumn("peak_12m", F.max("mean_12m").over(COUNTRY_MONTHS.ordered))
         .withColumn("pct_of_peak", F.try_divide(100 * F.col("mean_12m"), F.col("peak_12m")))
         .drop("month_no")

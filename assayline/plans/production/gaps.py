@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.periods import month_number_for, period_text
-from assayline.operators.timeline import next_known, previous_known
+from assayline.operators.timeline import estimate, next_known, previous_known
 from assayline.plans.silver.panel import COUNTRY_MONTHS, fill_gaps, read_panel
 from assayline.settings import PANEL, PanelSettings
 
@@ -77,17 +77,14 @@ def interpolation_shares(filled: DataFrame, settings: PanelSettings = PANEL) ->
 
 def backtest_fills(panel: DataFrame, methods: Sequence[str] = FILL_METHODS) -> DataFrame:
     """Each method's percent error per country, on positive figures that have a neighbour on both sides."""
-    figure = F.col("production_bpd")
-    estimates = [
-        F.struct(F.lit(method).alias("method"), COUNTRY_MONTHS.estimate("production_bpd", method).alias("estimate"))
-        for method in methods
-    ]
-    enclosed = COUNTRY_MONTHS.estimate("production_bpd", "midpoint").isNotNull()
+    figure, neighbours = F.col("production_bpd"), F.col("neighbours")
+    estimates = {method: estimate(neighbours, method) for method in methods}
     error = 100 * F.abs(F.col("estimate") - figure) / figure
     return (
-        panel.withColumns({"estimates": F.array(*estimates), "enclosed": enclosed})
-        .where((figure > 0) & F.col("enclosed"))
-        .select("country_id", figure, F.inline("estimates"))
+        panel.withColumn("neighbours", COUNTRY_MONTHS.neighbours("production_bpd"))
+        .where((figure > 0) & neighbours["before"].isNotNull() & neighbours["after"].isNotNull())
+        .withColumns(estimates)
+        .unpivot(["country_id", "production_bpd"], list(estimates), "method", "estimate")
         .groupBy("country_id", "method")
         .agg(
             F.count("*").alias("months_tested"),

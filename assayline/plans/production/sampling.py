@@ -36,9 +36,10 @@ def change_quantiles(
 ) -> DataFrame:
     """Quantiles of the percent change from row to row in each regime, off by at most ``1 / accuracy`` in rank."""
     levels = F.lit([float(quantile) for quantile in quantiles])
-    change = percent_change(F.col("production_bpd"), COUNTRY_MONTHS.rows_back("production_bpd"))
     return (
-        with_regime(panel.withColumn("change", change), settings)
+        with_regime(panel, settings)
+        .withColumn("base", COUNTRY_MONTHS.rows_back("production_bpd"))
+        .withColumn("change", percent_change(F.col("production_bpd"), F.col("base")))
         .where(F.isnotnull("change"))
         .groupBy("structural_break_flag")
         .agg(F.count("*").alias("changes"), F.percentile_approx("change", levels, accuracy).alias("estimates"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayline.functions.periods import month_number, utc_day
 from assayline.operators.rows import newest_per_key
 from assayline.operators.timeline import Timeline
-from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, has_valid_key, with_production
+from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, fill_gaps, has_valid_key, with_production
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.inputs import read_input
 
@@ -35,12 +35,10 @@ def panel_vintages(records: DataFrame, dates: Sequence[date], settings: PanelSet
         .where(F.col("as_of") >= F.col("first_known"))
     )
     vintage = Timeline(("country_id", "as_of"), "month_no")
-    return newest_per_key(candidates, [*vintage.keys, vintage.step], RECORD_RECENCY).select(
-        "as_of",
-        *PANEL_KEY,
-        "production_bpd",
-        vintage.filled("production_bpd").alias("production_bpd_filled"),
-        F.col("ingestion_timestamp").alias("bronze_timestamp"),
+    current = newest_per_key(candidates, [*vintage.keys, vintage.step], RECORD_RECENCY)
+    loaded = F.col("ingestion_timestamp").alias("bronze_timestamp")
+    return fill_gaps(current, timeline=vintage).select(
+        "as_of", *PANEL_KEY, "production_bpd", "production_bpd_filled", loaded
     )
 
 

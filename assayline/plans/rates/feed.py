@@ -60,7 +60,9 @@ def rate_lines(feed: DataFrame) -> DataFrame:
 
 def current_rates(feed: DataFrame) -> DataFrame:
     """The newest rate line of each series and date, with ``day_no`` for ``SERIES_DAYS``."""
-    return newest_per_key(rate_lines(feed), RATE_KEY, LINE_RECENCY).withColumn("day_no", F.unix_date("data_referencia"))
+    # Lines arrive nearly in order of date, which makes them much cheaper to sort by date first.
+    newest = newest_per_key(rate_lines(feed), ["data_referencia", "series_id"], LINE_RECENCY)
+    return newest.withColumn("day_no", F.unix_date("data_referencia"))
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:

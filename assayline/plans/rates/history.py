@@ -14,7 +14,7 @@ from assayline.sources.inputs import read_input
 
 def _with_rate(lines: DataFrame) -> DataFrame:
     typed = computed_once(lines.where(~any_null(RATE_KEY)), valor_cambio=number(F.col("value_text")))
-    return typed.where(is_positive_finite(F.col("valor_cambio")))
+    return typed.where(is_positive_finite(F.col("valor_cambio"))).drop("date_text", "value_text")
 
 
 def revision_history(feed: DataFrame) -> DataFrame:

@@ -48,13 +48,17 @@ def summarise_months(rates: DataFrame) -> DataFrame:
 
 def monthly_rates(rates: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
     """The rows of the monthly panel. Changes go by the calendar, and are null if the base month has no rate."""
-    close = F.col("close_rate")
+    bases = {
+        "month_before": SERIES_MONTHS.steps_back("close_rate"),
+        "year_before": SERIES_MONTHS.steps_back("close_rate", 12),
+    }
     derived = {
         "period": period_text(F.col("month_no")),
-        "mom_change_pct": percent_change(close, SERIES_MONTHS.steps_back("close_rate")),
-        "yoy_change_pct": percent_change(close, SERIES_MONTHS.steps_back("close_rate", 12)),
+        "mom_change_pct": percent_change(F.col("close_rate"), F.col("month_before")),
+        "yoy_change_pct": percent_change(F.col("close_rate"), F.col("year_before")),
     }
-    return MONTHLY_RATES.select_from(with_regime(summarise_months(rates).withColumns(derived), settings))
+    months = summarise_months(rates).withColumns(bases).withColumns(derived)
+    return MONTHLY_RATES.select_from(with_regime(months, settings))
 
 
 def publish_monthly_rates(
@@ -63,7 +67,7 @@ def publish_monthly_rates(
     """Merge the monthly panel of the rates into the table ``target``."""
     table = warehouse.table(target, MONTHLY_RATES)
     with staged(monthly_rates(rates, settings)) as source:
-        table.merge(source)
+        table.merge(source, one_per_key=True)
     return table
 
 

@@ -70,7 +70,7 @@ class SilverPanel:
             self.table.overwrite(rows)
             return
         with staged(rows) as source:
-            self.table.merge(source)
+            self.table.merge(source, one_per_key=True)
 
     def has_repeated_keys(self) -> bool:
         """Whether any key is stored more than once."""

@@ -7,7 +7,7 @@ from assayline.functions.measures import in_base_unit
 from assayline.functions.periods import is_period, month_number
 from assayline.functions.text import finite_number
 from assayline.operators.rows import newest_per_key
-from assayline.operators.timeline import Timeline
+from assayline.operators.timeline import Timeline, estimate
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.inputs import read_input
 
@@ -47,13 +47,17 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(read_input(spark, data_dir, "bronze_production"))
 
 
-def with_fill(panel: DataFrame, estimate: Column) -> DataFrame:
-    """Add ``production_bpd_filled``, which is the estimate where no figure was reported, and ``is_interpolated``."""
-    return panel.withColumn("production_bpd_filled", F.coalesce("production_bpd", estimate)).withColumn(
+def with_fill(panel: DataFrame, fill: Column) -> DataFrame:
+    """Add ``production_bpd_filled``, which is ``fill`` where no figure was reported, and ``is_interpolated``."""
+    return panel.withColumn("production_bpd_filled", F.coalesce("production_bpd", fill)).withColumn(
         "is_interpolated", F.isnull("production_bpd") & F.isnotnull("production_bpd_filled")
     )
 
 
-def fill_gaps(panel: DataFrame, method: str = "midpoint") -> DataFrame:
-    """``with_fill`` from each country's nearest figures, by one of the methods of ``Timeline.estimate``."""
-    return with_fill(panel, COUNTRY_MONTHS.estimate("production_bpd", method))
+def fill_gaps(
+    panel: DataFrame, method: str = "midpoint", where: Column | None = None, timeline: Timeline = COUNTRY_MONTHS
+) -> DataFrame:
+    """``with_fill`` from the nearest figures by a method of ``estimate``: on all rows, or ``where`` a rule holds."""
+    fill = estimate(F.col("_neighbours"), method)
+    surrounded = panel.withColumn("_neighbours", timeline.neighbours("production_bpd"))
+    return with_fill(surrounded, fill if where is None else F.when(where, fill)).drop("_neighbours")

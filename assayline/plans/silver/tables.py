@@ -42,7 +42,7 @@ SILVER_PRODUCTION = Declaration(
         source                STRING    COMMENT 'The reporting channel'
     """,
     keys=("country_id", "period"),
-    partitioning=Partitioning("year"),
+    partitioning=Partitioning("year", writers=2),
     sort_by=("country_id", "period"),
 )
 

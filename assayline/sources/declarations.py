@@ -1,7 +1,7 @@
 """Declarations of stored tables, and the checks that rows must pass to enter one."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,13 @@ class DeclarationError(ValueError):
 class Partitioning:
     """An integer that divides a table into folders. Rows with equal keys must have equal values of it.
 
-    It is either a declared column, or is computed by the SQL ``expression`` and hidden from readers.
+    It is either a declared column, or is computed by the SQL ``expression`` and hidden from readers. Where
+    partitions are few or uneven, more ``writers`` share each of them, at the price of as many files.
     """
 
     name: str
     expression: str | None = None
+    writers: int = field(default=1, repr=False)
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Declaration:
     @property
     def required(self) -> list[str]:
         """The names of the ``NOT NULL`` columns."""
-        return [field.name for field in self.schema if not field.nullable]
+        return [column.name for column in self.schema if not column.nullable]
 
     def nullable(self, comment: str) -> "Declaration":
         """The same columns without constraints, key or layout: the declaration of a table for rejected rows."""
@@ -60,9 +62,9 @@ class Declaration:
         """The declared columns of ``rows``, in order. A missing or differently typed one is a ``DeclarationError``."""
         offered = dict(rows.dtypes)
         problems = [
-            f"{field.name} must be {field.dataType.simpleString()} but is {offered.get(field.name, 'missing')}"
-            for field in self.schema
-            if offered.get(field.name) != field.dataType.simpleString()
+            f"{column.name} must be {column.dataType.simpleString()} but is {offered.get(column.name, 'missing')}"
+            for column in self.schema
+            if offered.get(column.name) != column.dataType.simpleString()
         ]
         if problems:
             raise DeclarationError("; ".join(problems))

@@ -115,20 +115,21 @@ class Table:
         conform = self.declaration.select_from if allow_nulls else self.declaration.enforce_on
         self._publish(self._write(conform(rows)))
 
-    def merge(self, source: DataFrame) -> None:
-        """MERGE by key, as ``upsert`` describes. An ambiguous source is refused before anything is written."""
-        keys, source = self.declaration.keys, self.declaration.select_from(source)
-        if self.is_new:
-            self.overwrite(source)
-            return
-        copies = source.groupBy(*keys, self._partition().alias("_partition")).count()
-        most_copies = dict(copies.groupBy("_partition").max("count").collect())
-        if not most_copies:
-            return
-        stored = self._rows_in(most_copies)
-        if any(count > 1 for count in most_copies.values()):
-            refuse_conflicts(stored, source, keys)
-        self._rewrite(set(most_copies), upsert(stored, self.declaration.enforce_on(source), keys))
+    def merge(self, source: DataFrame, one_per_key: bool = False) -> None:
+        """MERGE by key, as ``upsert`` describes. An ambiguous source is refused before anything is written.
+
+        Say ``one_per_key`` for a source that cannot repeat a key, which saves the search for ambiguity.
+        """
+        keys = self.declaration.keys
+
+        def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
+            if self.is_new:
+                return offered
+            if not one_per_key:
+                refuse_conflicts(stored, source, keys)
+            return upsert(stored, offered, keys)
+
+        self._combine(source, merged)
 
     def merge_newest(self, source: DataFrame, recency: Sequence[str]) -> None:
         """Keep one row per key, stored or offered: the one with the greatest ``recency`` columns.
@@ -196,20 +197,29 @@ class Table:
         version = self.version + 1
         while self._folder.has(f"version={version}"):
             version += 1
-        if partitioning := self.declaration.partitioning:
-            # Rebalancing gives files of even size: it splits a large partition over as many tasks as it needs.
-            rows = rows.withColumn(partitioning.name, self._partition()).hint("rebalance", partitioning.name)
-        partition_columns = self._folder_columns[1:]
-        if self.declaration.sort_by:
-            rows = rows.sortWithinPartitions(*partition_columns, *self.declaration.sort_by)
         try:
-            rows.write.partitionBy(*partition_columns).parquet(f"{self._folder.uri}/version={version}")
+            self._arranged(rows).write.partitionBy(*self._folder_columns[1:]).parquet(self._version_folder(version))
         except (PySparkException, Py4JJavaError) as error:
             if violation := re.search(rf"USER_RAISED_EXCEPTION\] ({NULL_MESSAGE} \w+)", str(error)):
                 raise DeclarationError(f"{self.name}: {violation[1]}") from error
             raise
         return self._parts_of(version)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition, shuffled into files of even size and sorted within each."""
+        order = list(self.declaration.sort_by)
+        if partitioning := self.declaration.partitioning:
+            # Rebalancing splits a large partition over as many more tasks as it needs.
+            placed = rows.withColumns(
+                {partitioning.name: self._partition(), "_writer": F.spark_partition_id() % partitioning.writers}
+            )
+            rows = placed.hint("rebalance", partitioning.name, "_writer").drop("_writer")
+            order.insert(0, partitioning.name)
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self._folder.uri}/version={version}"
+
     def _parts_of(self, version: int) -> list[Part]:
         if not self.declaration.partitioning:
             return [Part(version, None)]

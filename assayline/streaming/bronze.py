@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.operators.quality import any_null
+from assayline.operators.rows import spread
 from assayline.plans.bronze.downloads import check_downloads, is_accepted
 from assayline.plans.bronze.load import DOWNLOAD_RECENCY, offered_rates
 from assayline.plans.bronze.repair import CRITICAL_COLUMNS
@@ -50,7 +51,7 @@ def load_downloads(downloads: DataFrame, catalog: DataFrame, rates: Table, refus
     """Merge each accepted download into a table of ``DOWNLOADED_RATES``, and record each refused one."""
 
     def load(batch: DataFrame, _: int) -> None:
-        with staged(check_downloads(batch, catalog)) as checked:
+        with staged(check_downloads(spread(batch), catalog)) as checked:
             refusals.append_unseen(checked.where(~is_accepted()))
             rates.merge_newest(offered_rates(checked), DOWNLOAD_RECENCY)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.functions.periods import utc_day
 from assayline.functions.text import is_positive_finite
+from assayline.operators.skew import join_salted
 from assayline.plans.rates.feed import typed_lines
 from assayline.sources.declarations import Declaration
 from assayline.sources.inputs import read_input
@@ -37,8 +38,7 @@ def daily_feed_gate(feed: DataFrame, catalog: DataFrame, late_after_days: int =
     day, rate = F.col("data_referencia"), F.col("valor_cambio")
     passed = F.isnotnull("source_system") & (F.col("bad_date_lines") == 0) & (F.col("implausible_lines") == 0)
     return (
-        typed_lines(feed)
-        .join(catalog.select("series_id", "source_system"), "series_id", "left")
+        join_salted(typed_lines(feed), catalog.select("series_id", "source_system"), "series_id", "left")
         .withColumn("received_day", utc_day(F.col("received_at")))
         .groupBy(*FEED_GATE_RESULTS.keys)
         .agg(

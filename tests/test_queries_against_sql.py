@@ -2,7 +2,7 @@
 
 import pytest
 
-from assayline.operators.ordered import LONG_GROUP_ROWS
+from assayline.operators.skew import HOT_GROUP_ROWS
 from assayline.plans.silver.gate import PreconditionError
 from assayline.queries import ready_made_queries
 from assayline.sql_specs import spec_names
@@ -13,7 +13,7 @@ EXACT = sorted(QUERIES.keys() & spec_names())
 
 # The plans of a large cluster (hot groups split, nothing broadcast by size), in a time zone far from UTC.
 AS_AT_SCALE = {
-    LONG_GROUP_ROWS: 20,
+    HOT_GROUP_ROWS: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/Caracas",
 }
