@@ -13,7 +13,7 @@ _LINE_END = r"\r?(?:\n|\z)"
 _FIELD_END = rf"(?=,|{_LINE_END})"
 _QUOTED = rf'"(?:[^"\n]++|"")*+"{_FIELD_END}'
 _FIELD = rf"(?>{_QUOTED}|[^,\n]*+)"
-_BEFORE_HEADER = r"\A﻿?+(?: *+\r?\n)*+"
+_BEFORE_HEADER = r"\A\uFEFF?+(?: *+\r?\n)*+"
 
 
 def header_fields(body: Column) -> Column:

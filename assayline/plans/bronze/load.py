@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.quality import Tally
 from assayline.operators.rows import newest_per_key
+from assayline.operators.skew import join_lookup
 from assayline.plans.bronze.downloads import check_downloads, is_accepted, read_checked_downloads, read_downloads
 from assayline.plans.bronze.gate import series_gate
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS, SERIES_GATE_RESULTS
@@ -54,6 +55,11 @@ class SeriesRun:
     gate: DataFrame
     tally: Tally
 
+    def approved(self) -> DataFrame:
+        """The stored rows of the series that pass every check, and so are ready for Silver."""
+        passing = self.gate.where("gate_passed").select("series_id").distinct()
+        return join_lookup(self.table.read(), passing, ["series_id"], "left_semi")
+
     def summary(self) -> DataFrame:
         """One row per fetched or stored series: downloads, lines, gaps, stored rows and dates, and the verdict."""
         fetched = self.downloads.groupBy("series_id").agg(
@@ -137,3 +143,8 @@ def bronze_exchange_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines read, gaps dropped, rows stored, dates covered and the gate's verdict for each series of a run."""
     return _run(spark, data_dir, later_run=True).summary()
+
+
+def bronze_approved_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged Bronze rows of the series that pass the gate and may be promoted."""
+    return _run(spark, data_dir, later_run=True).approved()

@@ -13,6 +13,7 @@ from assayline.sources.inputs import read_input
 from assayline.sources.scratch import materialize
 from assayline.sources.tables import Table, Warehouse
 
+REPAIRED_TARGET = "exchange_rates_repaired"
 # Which of several stored copies of a key counts. Of equally recent ones, the greatest rate does.
 STORED_RECENCY = ("ingestion_timestamp", "valor_cambio")
 CRITICAL_COLUMNS = ("data_referencia", "valor_cambio")
@@ -44,7 +45,7 @@ class Repair:
     report: DataFrame
 
 
-def repair_duplicates(warehouse: Warehouse, stored: DataFrame, target: str = "exchange_rates_repaired") -> Repair:
+def repair_duplicates(warehouse: Warehouse, stored: DataFrame, target: str = REPAIRED_TARGET) -> Repair:
     """Write one row per series and date to ``target``, and the rows without date or rate to ``<target>_set_aside``.
 
     Lineage that is missing on a kept row stays missing. A ``GateError`` is raised if the written key is not unique.

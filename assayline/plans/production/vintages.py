@@ -1,4 +1,4 @@
-"""The panel as it was known on earlier dates."""
+"""The panel as it was known on earlier dates, and how far it has been revised since."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.functions.measures import percent_change
 from assayline.functions.periods import month_number, utc_day
 from assayline.operators.rows import newest_per_key
 from assayline.operators.timeline import Timeline
@@ -14,6 +15,7 @@ from assayline.settings import PANEL, PanelSettings
 from assayline.sources.inputs import read_input
 
 MIDYEAR_DATES = (date(2024, 7, 1), date(2025, 7, 1), date(2026, 7, 1))
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def panel_vintages(records: DataFrame, dates: Sequence[date], settings: PanelSettings = PANEL) -> DataFrame:
@@ -42,6 +44,37 @@ def panel_vintages(records: DataFrame, dates: Sequence[date], settings: PanelSet
     )
 
 
+def revision_sizes(records: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
+    """Per country, how the newest record of each month differs from its first.
+
+    A figure was ``revised``, ``withdrawn`` or ``supplied_late``. ``longest_wait_days`` is the longest time between
+    the two records of such a month, and so says how long a figure of the country remains provisional.
+    """
+    version = F.struct(*RECORD_RECENCY, "production_bpd")
+    first, last = F.col("first.production_bpd"), F.col("last.production_bpd")
+    wait = (F.unix_micros("last.ingestion_timestamp") - F.unix_micros("first.ingestion_timestamp")) / _MICROS_PER_DAY
+    return (
+        with_production(records, settings)
+        .where(has_valid_key())
+        .groupBy(*PANEL_KEY)
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .groupBy("country_id")
+        .agg(
+            F.count("*").alias("months"),
+            F.count_if(first != last).alias("revised"),
+            F.count_if(first.isNotNull() & last.isNull()).alias("withdrawn"),
+            F.count_if(first.isNull() & last.isNotNull()).alias("supplied_late"),
+            F.median(F.when(first != last, percent_change(last, first))).alias("median_revision_pct"),
+            F.max(F.when(~first.eqNullSafe(last), wait)).alias("longest_wait_days"),
+        )
+    )
+
+
 def panel_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the filled panel as it was known in the middle of 2024, 2025 and 2026."""
     return panel_vintages(read_input(spark, data_dir, "bronze_production"), MIDYEAR_DATES)
+
+
+def production_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how far and how late each country's first figures were changed."""
+    return revision_sizes(read_input(spark, data_dir, "bronze_production"))

@@ -46,8 +46,8 @@ def series_coverage(feed: DataFrame, catalog: DataFrame, settings: SeriesSetting
     return catalog.select("series_id").join(measured, "series_id", "left").withColumns(standing)
 
 
-def rate_jumps(rates: DataFrame, factor: float = 2) -> DataFrame:
-    """The rates that are ``factor`` times or more off the previous one, with the ``kind`` of jump.
+def with_jump_kind(rates: DataFrame, factor: float = 2) -> DataFrame:
+    """Add ``previous_value``, and the ``kind`` of jump where a rate is ``factor`` times or more off it.
 
     A ``spike`` is gone by the next rate, which is then a ``recovery``. A ``shift`` lasts. A jump in a series' last
     rate is ``unconfirmed``.
@@ -67,12 +67,14 @@ def rate_jumps(rates: DataFrame, factor: float = 2) -> DataFrame:
         .when(F.isnull("next_value"), "unconfirmed")
         .otherwise("shift")
     )
+    return rates.withColumns(neighbours).withColumn("kind", F.when(~near("valor_cambio", "previous_value"), kind))
+
+
+def rate_jumps(rates: DataFrame, factor: float = 2) -> DataFrame:
+    """The rates that jump, with their ratio to the previous one and the kind of jump."""
     ratio = F.col("valor_cambio") / F.col("previous_value")
-    return (
-        rates.withColumns(neighbours)
-        .where(~near("valor_cambio", "previous_value"))
-        .select(*RATE_KEY, "valor_cambio", "previous_value", ratio.alias("ratio"), kind.alias("kind"))
-    )
+    jumps = with_jump_kind(rates, factor).where(F.isnotnull("kind"))
+    return jumps.select(*RATE_KEY, "valor_cambio", "previous_value", ratio.alias("ratio"), "kind")
 
 
 def reconcile(stored: DataFrame, rates: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def require_preconditions(records: DataFrame, settings: PanelSettings = PANEL) -
 def _missing_regimes(settings: PanelSettings) -> Column:
     """How many expected regimes have no row. A recent regime is expected once the table reaches its first month."""
     expected = {label: F.bool_or(F.col("period") >= start) for start, label in settings.regimes.breaks}
-    expected |= {label: F.lit(True) for label in settings.always_expected_regimes}
+    expected |= {label: F.lit(True) for label in settings.regimes.labels[: settings.established_regimes]}
     missing = [due & (F.count_if(F.col("structural_break_flag") == label) == 0) for label, due in expected.items()]
     return reduce(add, [F.when(condition, 1).otherwise(0) for condition in missing], F.lit(0))
 

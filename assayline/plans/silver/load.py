@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayline.operators.quality import Tally
 from assayline.plans.silver.gate import panel_gate, require_preconditions
 from assayline.plans.silver.panel import PANEL_KEY, current_records
-from assayline.plans.silver.revisions import revised_histories
+from assayline.plans.silver.revisions import revised_records, touched_records
 from assayline.plans.silver.tables import PANEL_GATE_RESULTS, SILVER_PRODUCTION
 from assayline.plans.silver.transform import silver_rows
 from assayline.settings import PANEL, PREVIOUS_RUN_TIME, RUN_TIME, PanelSettings
@@ -34,6 +34,11 @@ class PanelRun:
     gate: DataFrame
     tally: Tally
 
+    @property
+    def approved_view(self) -> str:
+        """The view that shows the table as it was when it last passed. It does not exist before the first pass."""
+        return f"{self.table.name}_approved"
+
     def enforce(self) -> None:
         """Raise a ``GateError`` that lists the failed checks, unless the table was promoted."""
         self.tally.enforce(self.table.name)
@@ -60,11 +65,16 @@ class SilverPanel:
             self.table.replace_keys(source)
 
     def merge_current(self, records: DataFrame, run_time: str, revisions: DataFrame | None = None) -> None:
-        """Merge one row per valid key: of all countries, or of those that ``revisions`` touches.
+        """Merge one row per valid key. This serves the first load and every later one.
 
-        A touched country is recomputed whole, because one month affects the fills around it and later changes.
+        With ``revisions``, which take the place of the records with their keys, a stored table is only recomputed
+        for the countries that they touch. Those are recomputed whole, because one month affects the fills around
+        it and later changes.
         """
-        current = current_records(records) if revisions is None else revised_histories(records, revisions)
+        if revisions is None:
+            current = current_records(records)
+        else:
+            current = revised_records(records if self.table.is_new else touched_records(records, revisions), revisions)
         rows = silver_rows(current, run_time, self._settings, one_per_key=True)
         if self.table.is_new:
             self.table.overwrite(rows)
@@ -72,6 +82,10 @@ class SilverPanel:
         with staged(rows) as source:
             self.table.merge(source, one_per_key=True)
 
+    def replace_all(self, current: DataFrame, run_time: str) -> None:
+        """Discard the stored rows, and store those of records that are unique by valid key."""
+        self.table.overwrite(silver_rows(current, run_time, self._settings, one_per_key=True))
+
     def has_repeated_keys(self) -> bool:
         """Whether any key is stored more than once."""
         return not self.table.read().groupBy(*PANEL_KEY).count().where(F.col("count") > 1).isEmpty()
@@ -86,7 +100,7 @@ class SilverPanel:
                 raise RepeatedKeysError(f"{self.table.name} has repeated keys; rebuild it with replace=True")
             log.warning("%s has repeated keys and is being replaced", self.table.name)
         if replace:
-            self.table.overwrite(silver_rows(current_records(records), run_time, self._settings, one_per_key=True))
+            self.replace_all(current_records(records), run_time)
         else:
             self.merge_current(records, run_time)
 
@@ -94,12 +108,14 @@ class SilverPanel:
         """Check the stored table, and promote it if it passes. The stored rows stay either way."""
         results = self._warehouse.table(f"{self.table.name}_gate", PANEL_GATE_RESULTS)
         results.overwrite(panel_gate(self.table.read(), self._settings))
-        tally = Tally.of(results.read())
-        if tally.failed:
-            log.warning("%s is not promoted; it fails %s", self.table.name, ", ".join(tally.failures))
+        run = PanelRun(self.table, results.read(), Tally.of(results.read()))
+        if run.tally.failed:
+            log.warning("%s is not promoted; it fails %s", self.table.name, ", ".join(run.tally.failures))
         else:
-            self.table.pin(f"{self.table.name}_approved")
-        return PanelRun(self.table, results.read(), tally)
+            self.table.pin(run.approved_view)
+        if "duplicates" in run.tally.failures:
+            log.warning("no merge removes repeated keys; rebuild %s from one record per key", self.table.name)
+        return run
 
 
 def run_panel_job(
@@ -109,21 +125,41 @@ def run_panel_job(
     target: str = DEFAULT_TARGET,
     settings: PanelSettings = PANEL,
     one_per_key: bool = False,
+    revisions: Source | None = None,
 ) -> PanelRun:
-    """Load and gate the panel: every record, or with ``one_per_key`` the newest of each valid key.
+    """Load and gate the panel: every record, or with ``one_per_key`` or ``revisions`` the newest of each valid key.
 
     A source without records of the anchor country raises a ``PreconditionError`` before anything is written.
     """
     records = rows_of(warehouse.spark, source)
     require_preconditions(records, settings)
     silver = SilverPanel(warehouse, target, settings)
-    if one_per_key:
+    if revisions is not None:
+        silver.merge_current(records, run_time, rows_of(warehouse.spark, revisions))
+    elif one_per_key:
         silver.merge_current(records, run_time)
     else:
         silver.load_all(records, run_time)
     return silver.gate()
 
 
+def anchor_report(silver: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
+    """The anchor's stored rows per regime and in ``all``: their mean filled figure, and how many were filled in."""
+    interpolated = F.count_if("is_interpolated")
+    return (
+        silver.where(F.col("country_id") == settings.anchor)
+        .rollup("structural_break_flag")
+        .agg(
+            F.avg("production_bpd_filled").alias("media_bpd"),
+            F.count("period").alias("meses"),
+            interpolated.alias("interpolated"),
+            (100 * interpolated / F.count("*")).alias("interpolated_pct"),
+        )
+        .fillna("all", "structural_break_flag")
+        .orderBy("structural_break_flag")
+    )
+
+
 def silver_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole panel job: validate Bronze, transform every record, store Silver and gate it."""
     source = register_input(spark, data_dir, "bronze_production")
@@ -137,6 +173,13 @@ def silver_production_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.gate().gate
 
 
+def silver_anchor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing report of the panel job: the anchor's stored rows by regime, and how many were filled in."""
+    silver = SilverPanel(Warehouse.scratch(spark))
+    silver.load_all(read_input(spark, data_dir, "bronze_production"), RUN_TIME)
+    return anchor_report(silver.table.read())
+
+
 def silver_production_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create Silver, then recompute the countries that a batch of revisions touches and merge them in."""
     records, silver = read_input(spark, data_dir, "bronze_production"), SilverPanel(Warehouse.scratch(spark))

@@ -14,18 +14,22 @@ from assayline.sources.scratch import materialize
 _COMPARED = ("production_bpd", "production_bpd_filled", "mom_change_pct", "yoy_change_pct")
 
 
-def _touched_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The batch's records with a valid key, marked ``in_batch``, and all earlier ones of the same countries."""
-    batch = revisions.where(has_valid_key())
+def touched_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The records of the countries for which a batch has a revision with a valid key."""
     # Stored, the list has a known size: Spark broadcasts it if it is small, and splits hot countries if it is not.
-    countries = materialize(batch.select("country_id").distinct())
-    earlier = records.where(has_valid_key()).join(countries, "country_id", "left_semi")
-    return earlier.withColumn("in_batch", F.lit(False)).unionByName(batch.withColumn("in_batch", F.lit(True)))
+    countries = materialize(revisions.where(has_valid_key()).select("country_id").distinct())
+    return records.join(countries, "country_id", "left_semi")
 
 
-def revised_histories(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One record per month of each country that the batch touches. A revision wins whatever its timestamp."""
-    return newest_per_key(_touched_records(records, revisions), PANEL_KEY, ["in_batch", *RECORD_RECENCY])
+def _marked_by_origin(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows of both that have a valid key, the revisions marked ``in_batch``."""
+    both = records.withColumn("in_batch", F.lit(False)).unionByName(revisions.withColumn("in_batch", F.lit(True)))
+    return both.where(has_valid_key())
+
+
+def revised_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One record per valid key. A revision wins whatever its timestamp."""
+    return newest_per_key(_marked_by_origin(records, revisions), PANEL_KEY, ["in_batch", *RECORD_RECENCY])
 
 
 def change_feed(
@@ -36,9 +40,8 @@ def change_feed(
     ``in_batch`` is false for a knock-on change. Each country's history is computed as it was and as it will be in
     the same task, so comparing the two needs no join.
     """
-    candidates = newest_per_key(
-        with_production(_touched_records(records, revisions), settings), [*PANEL_KEY, "in_batch"], RECORD_RECENCY
-    )
+    both = with_production(_marked_by_origin(touched_records(records, revisions), revisions), settings)
+    candidates = newest_per_key(both, [*PANEL_KEY, "in_batch"], RECORD_RECENCY)
     states = F.when(F.col("in_batch"), F.lit(["new"])).otherwise(F.lit(["old", "new"]))
     in_each_state = candidates.repartition("country_id").withColumn("state", F.explode(states))
     histories = newest_per_key(in_each_state, ["country_id", "state", "period"], ["in_batch"])

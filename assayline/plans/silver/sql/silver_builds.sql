@@ -1,4 +1,4 @@
--- Silver rows of three sources: every stored record, the newest per key, and those with the revisions applied.
+-- Silver rows of four sources: every stored record, the newest per key, the clean among those, and the revised.
 WITH records AS (FROM $typed_records),
 keyed AS (FROM records WHERE country_id IS NOT NULL AND period_date IS NOT NULL),
 sources AS (
@@ -7,6 +7,10 @@ sources AS (
     SELECT *, 'current' FROM keyed WHERE NOT in_batch
     QUALIFY row_number() OVER (PARTITION BY country_id, period ORDER BY ingestion_timestamp DESC, record_id DESC) = 1
     UNION ALL
+    SELECT *, 'clean' FROM keyed
+    WHERE NOT in_batch AND record_id IN (SELECT record_id FROM $silver_row_quarantine WHERE status = 'clean')
+    QUALIFY row_number() OVER (PARTITION BY record_id) = 1
+    UNION ALL
     SELECT *, 'revised' FROM keyed
     QUALIFY row_number() OVER (
         PARTITION BY country_id, period ORDER BY in_batch DESC, ingestion_timestamp DESC, record_id DESC

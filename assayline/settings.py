@@ -1,7 +1,10 @@
 """Business rules of the two jobs. Every job takes its settings as an argument; these are the defaults."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
+from typing import NamedTuple
 
 from assayline.functions.regimes import Regimes
 
@@ -37,7 +40,8 @@ class PanelSettings:
         first="PRE_SANCTIONS",
         breaks=(("2019-01", "POST_SANCTIONS"), ("2026-01", "POST_TRANSITION"), ("2026-03", "POST_HORMUZ")),
     )
-    always_expected_regimes: tuple[str, ...] = ("PRE_SANCTIONS", "POST_SANCTIONS")
+    # So many of the first regimes must always have rows. A later one must once the table reaches its first month.
+    established_regimes: int = 2
     required_columns: tuple[str, ...] = ("period", "country_id", "structural_break_flag", "silver_timestamp", "source")
     min_rows: int = 300
     min_bpd: float = 0
@@ -48,3 +52,31 @@ class PanelSettings:
 
 SERIES = SeriesSettings()
 PANEL = PanelSettings()
+
+
+class Settings(NamedTuple):
+    """The settings of both jobs."""
+
+    series: SeriesSettings = SERIES
+    panel: PanelSettings = PANEL
+
+
+def read_settings(path: str | None) -> Settings:
+    """The defaults, overridden by the tables ``[series]`` and ``[panel]`` of a TOML file. A misspelt name is refused.
+
+    ``unit_factors`` maps units to factors. ``regimes`` holds ``first`` and ``breaks``, which maps periods to labels.
+    """
+    if path is None:
+        return Settings()
+    given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if unknown := given.keys() - set(Settings._fields):
+        raise ValueError(f"{path}: unknown tables {sorted(unknown)}")
+    series, panel = (
+        {key: tuple(value) if isinstance(value, list) else value for key, value in given.get(name, {}).items()}
+        for name in Settings._fields
+    )
+    if "unit_factors" in panel:
+        panel["unit_factors"] = tuple(panel["unit_factors"].items())
+    if regimes := panel.get("regimes"):
+        panel["regimes"] = Regimes(regimes["first"], tuple(sorted(regimes["breaks"].items())))
+    return Settings(SeriesSettings(**series), PanelSettings(**panel))

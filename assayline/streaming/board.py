@@ -6,15 +6,14 @@ is needed, if it remembers which line gave each of its rates.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.functions.measures import percent_change
 from assayline.operators.rows import newest_per_key, top_per_group
 from assayline.plans.bronze.tables import RATE_KEY
 from assayline.plans.rates.feed import LINE_RECENCY, rate_lines
 from assayline.sources.declarations import Declaration
-from assayline.sources.tables import Table, Warehouse
-from assayline.streaming.replay import replay
+from assayline.sources.tables import Warehouse
+from assayline.streaming.jobs import StreamJob, each_batch
 
 _LINE = ("data_referencia", *LINE_RECENCY, "valor_cambio")
 
@@ -58,15 +57,17 @@ def updated_entries(board: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def keep_board(feed: DataFrame, board: Table) -> DataStreamWriter:
-    """Upsert a table of ``RATE_BOARD`` after each batch. An entry's ``lines`` only ever move on to later ones."""
-    return feed.writeStream.foreachBatch(
-        lambda batch, _: board.merge_newest(updated_entries(board.read(), batch), ["lines"])
-    )
+def rate_board(warehouse: Warehouse, target: str = "rate_board") -> StreamJob:
+    """The job that upserts the board after each batch."""
+    board = warehouse.table(target, RATE_BOARD)
+
+    def update(batch: DataFrame) -> None:
+        # An entry's lines only ever move on to later ones.
+        board.merge_newest(updated_entries(board.read(), batch), ["lines"])
+
+    return StreamJob("rate_feed", board, each_batch(update))
 
 
 def stream_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board with each series' latest rate and its change, upserted by a single key."""
-    board = Warehouse.scratch(spark).table("rate_board", RATE_BOARD)
-    replay(spark, data_dir, "rate_feed", lambda feed: keep_board(feed, board))
-    return board.read().drop("lines")
+    return rate_board(Warehouse.scratch(spark)).replay(data_dir).drop("lines")

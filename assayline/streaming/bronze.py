@@ -8,20 +8,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.operators.quality import any_null
-from assayline.operators.rows import spread
+from assayline.operators.rows import newest_per_key, spread
 from assayline.plans.bronze.downloads import check_downloads, is_accepted
 from assayline.plans.bronze.load import DOWNLOAD_RECENCY, offered_rates
 from assayline.plans.bronze.repair import CRITICAL_COLUMNS
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS
-from assayline.plans.rates.feed import typed_lines
+from assayline.plans.rates.feed import LINE_RECENCY, typed_lines
 from assayline.sources.declarations import Declaration, Partitioning
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import staged
-from assayline.sources.tables import Table, Warehouse
-from assayline.streaming.replay import replay
+from assayline.sources.tables import Warehouse
+from assayline.streaming.jobs import StreamJob, each_batch
 
 DOWNLOADED_RATES = replace(
     EXCHANGE_RATES,
@@ -47,39 +46,38 @@ FED_RATES = Declaration(
 )
 
 
-def load_downloads(downloads: DataFrame, catalog: DataFrame, rates: Table, refusals: Table) -> DataStreamWriter:
-    """Merge each accepted download into a table of ``DOWNLOADED_RATES``, and record each refused one."""
+def download_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "downloaded_rates") -> StreamJob:
+    """The job that merges each accepted download, and records each refused one in ``<target>_refusals``."""
+    rates, refusals = warehouse.table(target, DOWNLOADED_RATES), warehouse.table(f"{target}_refusals", REFUSALS)
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame) -> None:
         with staged(check_downloads(spread(batch), catalog)) as checked:
             refusals.append_unseen(checked.where(~is_accepted()))
             rates.merge_newest(offered_rates(checked), DOWNLOAD_RECENCY)
 
-    return downloads.writeStream.foreachBatch(load)
+    return StreamJob("rate_downloads", rates, each_batch(load))
 
 
-def upsert_quotes(feed: DataFrame, catalog: DataFrame, rates: Table) -> DataStreamWriter:
-    """Merge the catalogued lines that have a date and any number into a table of ``FED_RATES``."""
+def quote_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "quoted_rates") -> StreamJob:
+    """The job that merges the catalogued feed lines that have a date and any number."""
+    rates = warehouse.table(target, FED_RATES)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        quotes = typed_lines(batch).where(~any_null(CRITICAL_COLUMNS)).join(catalog, "series_id")
-        stamped = quotes.withColumn("ingestion_timestamp", F.col("received_at"))
-        rates.merge_newest(stamped, ["ingestion_timestamp", "line_id"])
+    def upsert(batch: DataFrame) -> None:
+        # A series that is polled all the time is cut to one line per date before it meets the catalog.
+        usable = typed_lines(batch).where(~any_null(CRITICAL_COLUMNS))
+        quotes = newest_per_key(usable, ["data_referencia", "series_id"], LINE_RECENCY).join(catalog, "series_id")
+        with staged(FED_RATES.select_from(quotes.withColumn("ingestion_timestamp", F.col("received_at")))) as source:
+            rates.merge_newest(source, ["ingestion_timestamp", "line_id"])
 
-    return feed.writeStream.foreachBatch(upsert)
+    return StreamJob("rate_feed", rates, each_batch(upsert))
 
 
 def stream_download_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the series job as a stream: validate and upsert each CSV download as it lands."""
-    warehouse, catalog = Warehouse.scratch(spark), read_input(spark, data_dir, "series_catalog")
-    rates, refusals = warehouse.table("exchange_rates", DOWNLOADED_RATES), warehouse.table("refusals", REFUSALS)
-    replay(spark, data_dir, "rate_downloads", lambda downloads: load_downloads(downloads, catalog, rates, refusals))
-    return EXCHANGE_RATES.select_from(rates.read())
+    job = download_loader(Warehouse.scratch(spark), read_input(spark, data_dir, "series_catalog"))
+    return EXCHANGE_RATES.select_from(job.replay(data_dir))
 
 
 def stream_rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a Bronze table current from the quote feed, absorbing repeats, late lines and revisions."""
-    rates = Warehouse.scratch(spark).table("quoted_rates", FED_RATES)
-    catalog = read_input(spark, data_dir, "series_catalog")
-    replay(spark, data_dir, "rate_feed", lambda feed: upsert_quotes(feed, catalog, rates))
-    return rates.read()
+    return quote_loader(Warehouse.scratch(spark), read_input(spark, data_dir, "series_catalog")).replay(data_dir)

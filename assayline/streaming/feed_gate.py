@@ -12,8 +12,8 @@ from assayline.operators.skew import join_salted
 from assayline.plans.rates.feed import typed_lines
 from assayline.sources.declarations import Declaration
 from assayline.sources.inputs import read_input
-from assayline.sources.tables import Table, Warehouse
-from assayline.streaming.replay import replay
+from assayline.sources.tables import Warehouse
+from assayline.streaming.jobs import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -52,24 +52,25 @@ def daily_feed_gate(feed: DataFrame, catalog: DataFrame, late_after_days: int =
     )
 
 
-def gate_feed(feed: DataFrame, catalog: DataFrame, results: Table) -> DataStreamWriter:
-    """Update the stored results after each batch. Failures are logged and never stop the stream.
+def feed_gate(warehouse: Warehouse, catalog: DataFrame, target: str = "feed_gate") -> StreamJob:
+    """The job that updates the stored results after each batch. Failures are logged and never stop it.
 
     Late lines must count, so there is no watermark. The state is one row per day and publisher.
     """
+    results = warehouse.table(target, FEED_GATE_RESULTS)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the row with the most lines is the newest.
         results.merge_newest(changed, ["total_lines"])
         if failing := results.read().where(~F.col("passed")).count():
-            log.warning("%s: %d days of publishers fail after batch %d", results.name, failing, batch_id)
+            log.warning("%s: %d daily results fail after batch %d", results.name, failing, batch_id)
 
-    return daily_feed_gate(feed, catalog).writeStream.outputMode("update").foreachBatch(store)
+    def write(feed: DataFrame) -> DataStreamWriter:
+        return daily_feed_gate(feed, catalog).writeStream.outputMode("update").foreachBatch(store)
+
+    return StreamJob("rate_feed", results, write)
 
 
 def stream_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running daily quality gate on the quote feed, per publisher."""
-    results = Warehouse.scratch(spark).table("feed_gate", FEED_GATE_RESULTS)
-    catalog = read_input(spark, data_dir, "series_catalog")
-    replay(spark, data_dir, "rate_feed", lambda feed: gate_feed(feed, catalog, results))
-    return results.read()
+    return feed_gate(Warehouse.scratch(spark), read_input(spark, data_dir, "series_catalog")).replay(data_dir)

@@ -6,12 +6,11 @@ with the ids of the months that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.plans.rates.feed import RAW_LINE_COLUMNS
 from assayline.sources.declarations import Declaration, Partitioning
-from assayline.sources.tables import Table, Warehouse
-from assayline.streaming.replay import replay
+from assayline.sources.tables import Warehouse
+from assayline.streaming.jobs import StreamJob, each_batch
 
 _RECEIVED_DAY = "date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))"
 
@@ -23,13 +22,12 @@ FEED_LOG = Declaration(
 )
 
 
-def log_lines(feed: DataFrame, log: Table) -> DataStreamWriter:
-    """Append the lines that a table of ``FEED_LOG`` does not hold yet."""
-    return feed.writeStream.foreachBatch(lambda batch, _: log.append_unseen(batch))
+def feed_log(warehouse: Warehouse, target: str = "feed_log") -> StreamJob:
+    """The job that appends the lines which the log does not hold yet."""
+    log = warehouse.table(target, FEED_LOG)
+    return StreamJob("rate_feed", log, each_batch(log.append_unseen))
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the quote feed in an append-only log exactly once, although lines are delivered again."""
-    log = Warehouse.scratch(spark).table("feed_log", FEED_LOG)
-    replay(spark, data_dir, "rate_feed", lambda feed: log_lines(feed, log))
-    return log.read()
+    return feed_log(Warehouse.scratch(spark)).replay(data_dir)

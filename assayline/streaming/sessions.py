@@ -4,18 +4,29 @@ A line counts however late it comes and may join two old sessions, so sessions c
 They are kept as intervals in a table, into which the new lines of the feed log are folded.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.sources.declarations import Declaration
 from assayline.sources.scratch import staged
-from assayline.sources.tables import Table, Warehouse
+from assayline.sources.tables import Warehouse
 from assayline.streaming.feed_log import FEED_LOG
-from assayline.streaming.replay import replay
+from assayline.streaming.jobs import StreamJob, each_batch
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+SEEN_LINES = replace(
+    FEED_LOG,
+    comment="The feed lines that have been seen, so that one delivered again is not counted again.",
+    columns="""
+        line_id     BIGINT    NOT NULL COMMENT 'Key: the line of the feed',
+        series_id   STRING    NOT NULL COMMENT 'Its series',
+        received_at TIMESTAMP NOT NULL COMMENT 'When it was received'
+    """,
+)
+
 FEED_SESSIONS = Declaration(
     comment="Each series' spells of delivery. All sessions of a series are replaced together.",
     columns="""
@@ -36,8 +47,7 @@ def bursts(lines: DataFrame, gap_hours: int) -> DataFrame:
     """
     slot = F.floor(F.unix_seconds("received_at") / (gap_hours * 3600))
     return (
-        lines.where(F.isnotnull("series_id"))
-        .groupBy("series_id", slot.alias("slot"))
+        lines.groupBy("series_id", slot.alias("slot"))
         .agg(
             F.min("received_at").alias("session_start"),
             F.max("received_at").alias("session_end"),
@@ -67,25 +77,23 @@ def join_intervals(intervals: DataFrame, gap_hours: int) -> DataFrame:
     )
 
 
-def track_sessions(feed: DataFrame, log: Table, sessions: Table, gap_hours: int = 96) -> DataStreamWriter:
-    """Log each batch in a table of ``FEED_LOG`` and fold the new lines into a table of ``FEED_SESSIONS``.
+def session_tracker(warehouse: Warehouse, target: str = "feed_sessions", gap_hours: int = 96) -> StreamJob:
+    """The job that logs each batch in ``<target>_lines`` and folds the new lines into the sessions.
 
     The sessions are saved together with the version of the log that they cover, so a stop between the two writes
     neither loses lines nor counts them twice.
     """
+    log, sessions = warehouse.table(f"{target}_lines", SEEN_LINES), warehouse.table(target, FEED_SESSIONS)
 
-    def fold(batch: DataFrame, _: int) -> None:
-        log.append_unseen(batch)
+    def fold(batch: DataFrame) -> None:
+        log.append_unseen(batch.where(F.isnotnull("series_id")))
         with staged(bursts(log.read_since(sessions.progress), gap_hours)) as new:
-            affected = sessions.read().join(new, "series_id", "left_semi").select(new.columns)
+            affected = sessions.read().join(new.select("series_id").distinct(), "series_id").select(new.columns)
             sessions.replace_keys(join_intervals(affected.union(new), gap_hours), progress=log.version)
 
-    return feed.writeStream.foreachBatch(fold)
+    return StreamJob("rate_feed", sessions, each_batch(fold))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each series' spells of steady delivery and the silences between them."""
-    warehouse = Warehouse.scratch(spark)
-    log, sessions = warehouse.table("feed_log", FEED_LOG), warehouse.table("feed_sessions", FEED_SESSIONS)
-    replay(spark, data_dir, "rate_feed", lambda feed: track_sessions(feed, log, sessions))
-    return sessions.read()
+    return session_tracker(Warehouse.scratch(spark)).replay(data_dir)

@@ -4,16 +4,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.operators.ordered import OrderedGroups
-from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, current_records, with_production
+from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, current_records, has_valid_key, with_production
 from assayline.plans.silver.tables import SILVER_PRODUCTION
 from assayline.plans.silver.transform import with_silver_columns
 from assayline.settings import PANEL, RUN_TIME, PanelSettings
 from assayline.sources.scratch import staged
-from assayline.sources.tables import Table, Warehouse
-from assayline.streaming.replay import replay
+from assayline.sources.tables import Warehouse
+from assayline.streaming.jobs import StreamJob, each_batch
 
 # With the id of its record, a Silver row holds all that is needed to judge a later arrival and to recompute.
 STREAMED_PRODUCTION = replace(
@@ -32,7 +31,7 @@ def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: P
     arrived = current_records(with_production(batch, settings)).select(*_RECORD)
     whole_row = F.struct(*stored.columns)
     known = (
-        stored.join(arrived.select("country_id").distinct(), "country_id", "left_semi")
+        stored.join(batch.where(has_valid_key()).select("country_id").distinct(), "country_id", "left_semi")
         .withColumns({"ingestion_timestamp": F.col("bronze_timestamp"), "stored_row": whole_row})
         .select(*_RECORD, "stored_row")
     )
@@ -53,20 +52,19 @@ def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: P
     return refreshed.where(~whole_row.eqNullSafe(F.col("stored_row"))).select(*stored.columns)
 
 
-def refresh_silver(
-    records: DataFrame, silver: Table, run_time: str, settings: PanelSettings = PANEL
-) -> DataStreamWriter:
-    """Merge the effects of each batch into a table of ``STREAMED_PRODUCTION``."""
+def silver_refresher(
+    warehouse: Warehouse, run_time: str, target: str = "production_live", settings: PanelSettings = PANEL
+) -> StreamJob:
+    """The job that merges the effects of each batch of records into Silver."""
+    silver = warehouse.table(target, STREAMED_PRODUCTION)
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def refresh(batch: DataFrame) -> None:
         with staged(changed_rows(silver.read(), batch, run_time, settings)) as source:
-            silver.replace_keys(source)
+            silver.merge(source, one_per_key=True)
 
-    return records.writeStream.foreachBatch(refresh)
+    return StreamJob("bronze_production", silver, each_batch(refresh))
 
 
 def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Silver panel current as Bronze rows arrive, correcting the changes and fills that they affect."""
-    silver = Warehouse.scratch(spark).table("production_monthly", STREAMED_PRODUCTION)
-    replay(spark, data_dir, "bronze_production", lambda records: refresh_silver(records, silver, RUN_TIME))
-    return SILVER_PRODUCTION.select_from(silver.read())
+    return SILVER_PRODUCTION.select_from(silver_refresher(Warehouse.scratch(spark), RUN_TIME).replay(data_dir))

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         session_builder("assayline-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Many short queries finish sooner without the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .getOrCreate()

@@ -45,6 +45,12 @@ def seasonal_figures(countries: int, months: range, seed: int = 1) -> Figures:
     return figures
 
 
+def sound_figures() -> Figures:
+    """A panel that passes every check of the Silver gate."""
+    months = range(2016 * 12, 2026 * 12 + 6)
+    return {country: {month: 1000.0 + month % 7 for month in months} for country in ("VEN", "BRA", "COL")}
+
+
 def odd_figures(months: range) -> Figures:
     """Histories that no model may stumble over."""
     return {

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -87,3 +88,12 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+def stop_at(owner: type, method: str) -> AbstractContextManager:
+    """Let the job die when it reaches a method."""
+    return patch.object(owner, method, side_effect=Stopped)
