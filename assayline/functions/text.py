@@ -21,8 +21,8 @@ def number(text: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """Like ``number``, but null for the infinities too."""
-    value = number(text)
-    return F.when(F.abs(value) < INFINITY, value)
+    # Unlike a condition on the value, nullif parses the text only once.
+    return F.nullif(F.nullif(number(text), F.lit(INFINITY)), F.lit(-INFINITY))
 
 
 def valid_date(text: Column) -> Column:

@@ -1,11 +1,14 @@
 """Step-by-step algorithms on timelines, for the few that windows cannot express."""
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,17 +26,33 @@ def map_histories(
     """Call ``function`` in the executors for each entity, with one NumPy array per column in order of time.
 
     It yields tuples of the ``result`` columns (DDL), to which the entity's keys are added. Null numbers arrive as
-    NaN. The calendar bounds a timeline, so each call gets a small input. The function travels with the tasks, so
-    the executors need not have this package installed.
+    NaN. The calendar bounds a timeline, so each call gets a small input, and many of them share one Arrow batch.
+    The function travels with the tasks, so the executors need not have this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    schema = StructType([*[rows.schema[key] for key in timeline.keys], *StructType.fromDDL(result)])
-    arrow_schema, step = to_arrow_schema(schema), timeline.step
-
-    def run(key: tuple, history: pa.Table) -> pa.Table:
-        order, entity = history[step].to_numpy().argsort(), [part.as_py() for part in key]
-        found = [(*entity, *row) for row in function(*[history[name].to_numpy()[order] for name in columns], **options)]
-        return pa.table(list(zip(*found)), schema=arrow_schema) if found else arrow_schema.empty_table()
-
-    needed = dict.fromkeys([*timeline.keys, step, *columns])
-    return rows.select(*needed).groupBy(*timeline.keys).applyInArrow(run, schema)
+    keys, fields = list(timeline.keys), StructType.fromDDL(result)
+    arrow_fields = to_arrow_schema(fields)
+
+    def apply(batch: pa.RecordBatch, borders: list[int]) -> pa.RecordBatch:
+        arrays = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
+        histories = [[array[start:stop] for array in arrays] for start, stop in pairwise(borders)]
+        found = [list(function(*history, **options)) for history in histories]
+        owners = batch.select(keys).take(np.repeat(borders[:-1], [len(own) for own in found]))
+        values = pa.array([row for own in found for row in own], pa.struct(arrow_fields))
+        return pa.record_batch([*owners.columns, *values.flatten()], names=[*keys, *arrow_fields.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for arrived in batches:
+            batch = pa.concat_batches([*unfinished, arrived])
+            borders = [0, *(np.flatnonzero(batch["_is_last"]) + 1).tolist()]
+            unfinished = [batch.slice(borders[-1])]
+            if len(borders) > 1:
+                yield apply(batch, borders)
+
+    return (
+        rows.select(*dict.fromkeys([*keys, timeline.step, *columns]))
+        .withColumn("_is_last", F.isnull(F.lead(timeline.step).over(timeline.ordered)))
+        .sortWithinPartitions(*keys, timeline.step)
+        .mapInArrow(run, StructType([*[rows.schema[key] for key in keys], *fields]))
+    )

@@ -150,7 +150,7 @@ class OrderedGroups:
             .select(address.alias("_address"), F.struct(*measures).alias("_carried"))
         )
         results = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-        # There are at most as many hot groups and as many cuts as shuffle partitions, which bounds the broadcast.
+        # There are at most two hot groups and one cut per shuffle partition, which bounds the broadcast.
         return (
             measured.withColumn("_address", address)
             .join(F.broadcast(carried), "_address")

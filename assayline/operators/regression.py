@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.sources.scratch import materialize
+
 # Tasks finish in any order, which moves the last bits of a fit. Rounding the coefficients makes runs repeatable.
 _DIGITS = 5
 
@@ -17,18 +19,25 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: Column) -> C
     return _fit(LinearRegression(solver="normal", regParam=1e-5), examples, features, label)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The probability that ``label`` is true; one half if there are no examples."""
-    margin = _fit(LogisticRegression(regParam=1e-4, tol=1e-5), examples, features, label)
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column, digits: int = 2) -> Column:
+    """The probability that ``label`` is true; one half if there are no examples.
+
+    The fit passes over its input dozens of times, so examples that agree to so many ``digits`` are counted together
+    first. For a few bounded features, the passes then cost the same however many examples there are.
+    """
+    rounded = [(F.rint(F.col(name) * 10**digits) / 10**digits).alias(name) for name in features]
+    cells = materialize(examples.groupBy(*rounded, label.alias("label")).agg(F.count("*").alias("weight")))
+    margin = _fit(LogisticRegression(regParam=1e-4, tol=1e-5, weightCol="weight"), cells, features, F.col("label"))
     return 1 / (1 + F.exp(-margin))
 
 
 def _fit(
     estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str], label: Column
 ) -> Column:
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    training = examples.withColumns({"features": array_to_vector(F.array(*features)), "label": label.cast("double")})
     if training.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(training)
-    terms = [F.col(name) * round(float(weight), _DIGITS) for name, weight in zip(features, model.coefficients.toArray())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.col(name) * round(weight, _DIGITS) for name, weight in zip(features, weights)]
     return sum(terms, F.lit(round(model.intercept, _DIGITS)))

@@ -21,6 +21,16 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     return top_per_group(rows, keys, [F.desc_nulls_last(name) for name in recency], 1, "_age").drop("_age")
 
 
+def newest_per_step(rows: DataFrame, keys: Sequence[str], step: str, recency: Sequence[str]) -> DataFrame:
+    """Like ``newest_per_key`` by ``keys`` and a ``step`` that is never null, but shuffled by ``keys`` alone.
+
+    The result is sorted by step, so later windows and groups on those keys neither shuffle nor sort again. Pass raw
+    rows through ``thin_hot_groups`` first.
+    """
+    following = F.lead(step).over(Window.partitionBy(*keys).orderBy(step, *recency))
+    return rows.withColumn("_is_newest", ~following.eqNullSafe(F.col(step))).where("_is_newest").drop("_is_newest")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters on them do not compute them again.
 

@@ -1,14 +1,16 @@
 """Hot groups: keys that hold so many rows that the one task they are shuffled to would hold up the job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows up to which a group is never treated as hot, and its default.
+# The session setting for the number of rows up to which a group is not worth splitting, and its default.
 HOT_GROUP_ROWS = "spark.assayline.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = "100000"
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+# Thinning a group costs far less than splitting it, and so starts at this part of the size.
+_THINNING_SIZE = 0.2
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -16,26 +18,36 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], size_factor: float = 1) -> Column | None:
     """A condition that holds on the keys of hot groups, or None if there are none. It is never null.
 
-    A group is hot if it is large in itself and exceeds a task's fair share, so there are fewer of them than tasks.
-    Sizes are judged from a sample, which may choose a plan but never a result.
+    A group is hot if it is large in itself and exceeds half a task's fair share, so there are fewer than two per
+    task. Sizes are judged from a sample, which may choose a plan but never a result.
     """
-    group, tasks = F.xxhash64(*keys), shuffle_tasks(rows)
-    least_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
+    group, shares = F.xxhash64(*keys), 2 * shuffle_tasks(rows)
+    least_rows = size_factor * int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
     sizes = rows.select(group.alias("group")).sample(fraction, seed=0).rollup("group").count()
     # The grand total, whose group is null, is the largest row.
-    largest = sizes.where(F.col("count") > least_rows * fraction).orderBy(F.desc("count")).take(tasks + 1)
-    hot = [value for value, count in largest if value is not None and count * tasks > largest[0]["count"]]
+    largest = sizes.where(F.col("count") > least_rows * fraction).orderBy(F.desc("count")).take(shares + 1)
+    hot = [value for value, count in largest if value is not None and count * shares > largest[0]["count"]]
     return group.isin(hot) if hot else None
 
 
+def thin_hot_groups(rows: DataFrame, keys: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows, made fit for a shuffle by ``keys``: of the hot groups only what ``thin`` keeps of them.
+
+    ``thin`` drops, without bringing a group together, the rows that the caller would drop after the shuffle anyway.
+    All other groups are spared its cost.
+    """
+    is_hot = find_hot_groups(rows, keys, _THINNING_SIZE)
+    return rows if is_hot is None else rows.where(~is_hot).union(thin(rows.where(is_hot)).select(rows.columns))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows to a ``lookup`` of any size that has one row per key which they hold.
 
-    The rows of hot keys stay where they are and are sent their lookup rows, of which there are fewer than tasks.
+    The rows of hot keys stay where they are and are sent their lookup rows, whose number the tasks bound.
     Adaptive execution would split such keys too, but only past a size in bytes that copies, which compress very
     well, are slow to reach.
     """
@@ -47,10 +59,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Join a stream, whose hot keys cannot be known ahead, to a narrow static ``lookup``.
+    """Join rows that are not to be searched for hot keys, such as a stream, to a narrow static ``lookup``.
 
     A lookup of up to ``broadcast_rows`` is broadcast. A larger one is repeated under a few salts, over which every
-    key of the stream is spread.
+    key of the rows is spread.
     """
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)

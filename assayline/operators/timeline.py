@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import interpolate, midpoint
+from assayline.operators.rows import newest_per_step
 
 
 def previous_known(value: Column, window: WindowSpec) -> Column:
@@ -62,6 +63,10 @@ class Timeline:
         """The entity's rows in order of time."""
         return self.whole.orderBy(self.step)
 
+    def newest(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
+        """Make a timeline of rows that may repeat a step, as ``newest_per_step`` does."""
+        return newest_per_step(rows, self.keys, self.step, recency)
+
     def steps(self, first: int, last: int) -> WindowSpec:
         """The rows that lie from ``first`` to ``last`` steps away by the calendar."""
         return self.ordered.rangeBetween(first, last)

@@ -5,31 +5,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.skew import join_lookup
+from assayline.operators.skew import find_hot_groups, join_lookup
 
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so the merge has no defined result."""
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], unique_source: bool = False) -> DataFrame:
     """The target's rows after a merge. No source key that matches may be repeated; see ``refuse_conflicts``.
 
     Every target row whose key equals a source row's takes that row's columns, so a repeated target key stays
     repeated. Other target rows stay and other source rows are inserted. A key with a null matches nothing.
 
-    This is a left join and an anti join rather than one full outer join, which could neither be broadcast for a
-    small source nor split for a hot key.
+    This is one full outer join. Spark cannot split such a join for a hot key, so those are merged in place. Say
+    ``unique_source`` if the source repeats no key at all, and it is not searched for hot ones.
     """
-    keys = list(keys)
     source = source.select(*target.columns)
-    whole_row = F.struct(*target.columns)
-    updated = (
-        join_lookup(target, source.select(*keys, whole_row.alias("_update")), keys, "left")
-        .select(F.coalesce("_update", whole_row).alias("_row"))
-        .select("_row.*")
-    )
-    return updated.unionByName(source.join(target.select(*keys).distinct(), keys, "left_anti"))
+    is_hot = find_hot_groups(target if unique_source else target.union(source), keys)
+    if is_hot is None:
+        return _updated(target, _updates(source, keys), keys, "full")
+    others = _updated(target.where(~is_hot), _updates(source.where(~is_hot), keys), keys, "full")
+    hot_source = source.where(is_hot)
+    return others.union(_in_place(target.where(is_hot), hot_source, hot_source.dropDuplicates(list(keys)), keys))
+
+
+def upsert_small_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``upsert`` without a shuffle of the target, for a source that is known to fit a broadcast."""
+    source = source.select(*target.columns)
+    return _in_place(target, source, source, keys)
+
+
+def _in_place(target: DataFrame, source: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Broadcast a ``few`` of the source's rows, which hold all of its keys, to the target's rows."""
+    matched = target.select(*keys).join(F.broadcast(few.select(*keys)), list(keys), "left_semi").distinct()
+    inserted = source.join(F.broadcast(matched), list(keys), "left_anti").select(*target.columns)
+    return _updated(target, F.broadcast(_updates(few, keys)), keys, "left").union(inserted)
+
+
+def _updates(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [F.col(name).alias(f"_new_{name}") for name in source.columns if name not in keys]
+    return source.select(*keys, F.lit(True).alias("_offered"), *values)
+
+
+def _updated(target: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    values = {
+        name: F.when(F.col("_offered"), F.col(f"_new_{name}")).otherwise(F.col(name))
+        for name in target.columns
+        if name not in keys
+    }
+    return target.join(updates, list(keys), how).withColumns(values).select(*target.columns)
 
 
 def replace_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

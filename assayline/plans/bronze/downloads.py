@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assayline.functions import csv_text
 from assayline.operators.ordered import OrderedGroups, lag
 from assayline.operators.rows import spread
+from assayline.operators.skew import join_salted
 from assayline.sources.inputs import read_input
 from assayline.sources.landing import land_exports, read_exports
 from assayline.sources.scratch import materialize, new_folder
@@ -61,11 +62,13 @@ def check_downloads(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
         was_fetched(), F.when(F.col("catalogued"), F.col("content_status")).otherwise("unknown_series")
     ).otherwise("http_error")
     publishers = catalog.select("series_id", "source_system", "trust_tier", F.lit(True).alias("catalogued"))
-    return (
+    parsed = (
         downloads.withColumn("lines", F.when(was_fetched(), _typed_lines(F.col("body"))))
         .withColumn("quotes", F.filter(lines, lambda line: line["valor_cambio"].isNotNull()))
         .withColumns({"content_status": content_status, **content})
-        .join(publishers, "series_id", "left")
+    )
+    return (
+        join_salted(parsed, publishers, "series_id", "left")
         .withColumn("status", status)
         .select(
             *["download_id", "series_id", "source_url", "fetched_at", "source_system", "trust_tier", "status"],

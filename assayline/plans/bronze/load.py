@@ -12,6 +12,7 @@ from assayline.operators.skew import join_lookup
 from assayline.plans.bronze.downloads import check_downloads, is_accepted, read_checked_downloads, read_downloads
 from assayline.plans.bronze.gate import series_gate
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS, SERIES_GATE_RESULTS
+from assayline.session import side_by_side
 from assayline.settings import SERIES, SeriesSettings
 from assayline.sources.inputs import Source, read_input, rows_of
 from assayline.sources.scratch import materialize, staged
@@ -94,10 +95,11 @@ def run_series_job(
     """
     spark = warehouse.spark
     table = warehouse.table(target, EXCHANGE_RATES)
-    if inherited is not None:
-        table.adopt(rows_of(spark, inherited))
-
-    checked = materialize(check_downloads(rows_of(spark, downloads), rows_of(spark, catalog)))
+    checked, _ = side_by_side(
+        spark,
+        lambda: materialize(check_downloads(rows_of(spark, downloads), rows_of(spark, catalog))),
+        lambda: None if inherited is None else table.adopt(rows_of(spark, inherited)),
+    )
     warehouse.table(f"{target}_refusals", REFUSALS).append_unseen(checked.where(~is_accepted()))
     with staged(winning_rates(checked)) as source:
         table.merge(source, one_per_key=True)
@@ -130,8 +132,7 @@ def bronze_exchange_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new downloads into a copy of the existing Bronze table."""
     table = Warehouse.scratch(spark).table(DEFAULT_TARGET, EXCHANGE_RATES)
     table.adopt(read_input(spark, data_dir, "bronze_exchange"))
-    with staged(winning_rates(read_checked_downloads(spark, data_dir))) as source:
-        table.merge(source, one_per_key=True)
+    table.merge_histories(winning_rates(read_checked_downloads(spark, data_dir)))
     return table.read()
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from assayline.plans.bronze import load as bronze
 from assayline.plans.bronze.downloads import read_downloads
 from assayline.plans.silver import load as silver
 from assayline.plans.silver.gate import PreconditionError
+from assayline.session import side_by_side
 from assayline.settings import PANEL, RUN_TIME, SERIES, PanelSettings, SeriesSettings
 from assayline.sources.declarations import Declaration
 from assayline.sources.inputs import Source, read_input
@@ -84,16 +85,7 @@ def run_layers(warehouse: Warehouse, *jobs: SeriesJob | PanelJob) -> list[Outcom
 
     If a job crashes, the first such error is raised once the rest have run.
     """
-    outcomes, crashes = [], []
-    for job in jobs:
-        try:
-            outcomes.append(job.run(warehouse))
-        except Exception as error:
-            log.exception("the job for %s crashed", job.target)
-            crashes.append(error)
-    if crashes:
-        raise crashes[0]
-    return outcomes
+    return side_by_side(warehouse.spark, *[partial(job.run, warehouse) for job in jobs])
 
 
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.measures import median_among
 from assayline.functions.periods import weekdays_between
+from assayline.operators.skew import join_salted
 from assayline.plans.bronze.tables import RATE_KEY
 from assayline.plans.rates.feed import SERIES_DAYS, read_rates
 from assayline.sources.inputs import read_input
@@ -66,8 +67,7 @@ def score_rates(rates: DataFrame, catalog: DataFrame, recent_days: int = 90, thr
     """
     tiers = catalog.select("series_id", "trust_tier")
     quotes = materialize(_new_quotes(rates, recent_days).join(tiers, "series_id", "left").fillna("", "trust_tier"))
-    # Stored, the tiers have a known size, and the many quotes of the few tiers need not be shuffled to meet them.
-    peers = materialize(
+    peers = (
         quotes.where(F.col("days_before_last") == 0)
         .groupBy("trust_tier")
         .agg(F.exp(F.avg(F.log("own_move"))).alias("peer_move"))
@@ -75,7 +75,7 @@ def score_rates(rates: DataFrame, catalog: DataFrame, recent_days: int = 90, thr
     own, peer = F.zeroifnull(F.col("own_move") * F.col("moves_learned")), F.coalesce("peer_move", F.lit(_DEFAULT_MOVE))
     usual_move = (own + peer * _PEER_WEIGHT) / (F.col("moves_learned") + _PEER_WEIGHT)
     score = F.zeroifnull(F.col("move") / usual_move)
-    return quotes.join(peers, "trust_tier").select(
+    return join_salted(quotes, peers, "trust_tier", "inner").select(
         *RATE_KEY,
         "valor_cambio",
         "expected_rate",

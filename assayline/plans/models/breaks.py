@@ -41,12 +41,12 @@ def score_breaks(panel: DataFrame, breaks: DataFrame, test_from: str = "2022-01"
     features = [*_SHIFT_ROWS, "lasting_jump", "previous_lasting_jump"]
     examples = materialize(
         panel.where(F.col("production_bpd") > 0)
-        .join(notes, list(PANEL_KEY), "left")
-        .withColumns({"is_noted": F.isnotnull("is_noted"), "level": log_level(F.col("production_bpd"))})
+        .withColumn("level", log_level(F.col("production_bpd")))
         .transform(_with_shifts)
         .withColumn("lasting_jump", F.least("jump", "short_shift"))
         .withColumn("previous_lasting_jump", F.zeroifnull(COUNTRY_MONTHS.rows_back("lasting_jump")))
-        .select(*PANEL_KEY, "is_noted", *features)
+        .join(notes, list(PANEL_KEY), "left")
+        .select(*PANEL_KEY, F.isnotnull("is_noted").alias("is_noted"), *features)
     )
     is_test = F.col("period") >= test_from
     score = fit_logistic(examples.where(~is_test), features, F.col("is_noted"))

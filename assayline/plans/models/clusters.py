@@ -1,5 +1,7 @@
 """Countries grouped by the seasonal shape of their production, whatever their size."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.periods import period_month, period_year
 from assayline.plans.silver.panel import read_panel
+from assayline.session import side_by_side
 from assayline.sources.scratch import materialize
 
 
@@ -34,8 +37,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The block solver fails when there are fewer different profiles than clusters.
-    kmeans = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, tol=1e-6, solver="row")
-    models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    options = {"predictionCol": "cluster_id", "k": clusters, "maxIter": 100, "tol": 1e-6, "solver": "row"}
+    fits = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(starts)]
+    models = side_by_side(points.sparkSession, *fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -46,7 +46,7 @@ def synthetic_paths(
     months: np.ndarray, is_break: np.ndarray, figures: np.ndarray, *indices: np.ndarray, before: int, after: int
 ) -> Iterator[tuple]:
     """The estimates for one country's breaks. A break's months reach no further than the breaks beside it."""
-    pools, starts = np.column_stack(indices), months[is_break]
+    pools, starts = np.column_stack(indices), months[is_break].tolist()
     levels = np.log(figures, out=np.full(len(figures), np.nan), where=figures > 0)
     for previous, start, following in zip([-np.inf, *starts], starts, [*starts[1:], np.inf]):
         fitted = (months >= max(start - before, previous)) & (months < start) & np.isfinite(levels)
@@ -54,24 +54,40 @@ def synthetic_paths(
             fitted &= np.abs(levels - np.median(levels[fitted])) <= _OUTLIER
         estimated = (months >= start) & (months < min(start + after, following))
         available = ~np.isnan(pools[fitted | estimated]).any(axis=0)
+        observed = zip(months[estimated].tolist(), figures[estimated].tolist())
         if fitted.sum() < _MIN_FIT_MONTHS or not available.any():
-            yield from ((start, month, figure, None, None) for month, figure in zip(months[estimated], figures[estimated]))
+            yield from ((start, month, figure, None, None) for month, figure in observed)
             continue
         mix = pools[:, available] @ pool_weights(levels[fitted], pools[np.ix_(fitted, available)])
         offsets = (levels - mix)[fitted]
-        for month, figure, level in zip(months[estimated], figures[estimated], mix[estimated] + offsets[-12:].mean()):
-            yield start, month, figure, np.exp(level), 100 * offsets.std()
+        path, fit_error = np.exp(mix[estimated] + offsets[-12:].mean()).tolist(), 100 * offsets.std()
+        yield from ((start, month, figure, level, fit_error) for (month, figure), level in zip(observed, path))
 
 
-def _pool_indices(histories: DataFrame, before: int, after: int) -> DataFrame:
-    """One row per month with each pool's log index. No country is in a pool during the months of its own break."""
-    is_affected = F.bool_or("is_break").over(COUNTRY_MONTHS.steps(-after, before))
-    levels = histories.withColumn("level", log_level(F.col("production_bpd")))
+def _marked_histories(panel: DataFrame, breaks: DataFrame, before: int, after: int) -> DataFrame:
+    """Each country's months, noted ones included, with its ``pool`` and whether a break of its own is near."""
+    key = ["country_id", "month_no"]
+    noted = usable_breaks(breaks).select(*key).distinct().withColumn("is_break", F.lit(True))
+    levels = (
+        panel.select(*key, "production_bpd")
+        .unionByName(noted, allowMissingColumns=True)
+        .repartition("country_id")
+        .groupBy(key)
+        .agg(F.max("production_bpd").alias("production_bpd"), (F.count("is_break") > 0).alias("is_break"))
+        .withColumn("level", log_level(F.col("production_bpd")))
+    )
+    return with_waves(levels, COUNTRY_MONTHS, COUNTRY_MONTHS.whole).select(
+        *[*key, "production_bpd", "is_break", "change"],
+        peak_sector(_POOLS).alias("pool"),
+        F.bool_or("is_break").over(COUNTRY_MONTHS.steps(-after, before)).alias("is_affected"),
+    )
+
+
+def _pool_indices(unaffected: DataFrame) -> DataFrame:
+    """One row per month with each pool's log index."""
     return (
-        with_waves(levels, COUNTRY_MONTHS, COUNTRY_MONTHS.whole)
-        .withColumn("is_affected", is_affected)
-        .where(~F.col("is_affected") & F.isnotnull("change"))
-        .groupBy(peak_sector(_POOLS).alias("pool"), "month_no")
+        unaffected.where(F.isnotnull("change"))
+        .groupBy("pool", "month_no")
         .agg(F.avg("change").alias("change"))
         .withColumn("index", F.sum("change").over(Timeline(("pool",), "month_no").ordered))
         .groupBy("month_no")
@@ -85,13 +101,11 @@ def counterfactuals(panel: DataFrame, breaks: DataFrame, before: int = 24, after
     ``fit_error_pct`` is how closely the mix followed the country before the break. The estimate is null for a
     break with too short a past or without unaffected countries.
     """
-    key = ["country_id", "month_no"]
-    noted = usable_breaks(breaks).select(*key).distinct().withColumn("is_break", F.lit(True))
-    histories = materialize(panel.select(*key, "production_bpd").join(noted, key, "full").fillna(False))
-    indices = _pool_indices(histories, before, after)
+    histories = materialize(_marked_histories(panel, breaks, before, after))
+    indices = _pool_indices(histories.where(~F.col("is_affected")))
     # The indices have one row for each month of the calendar, however many countries there are.
     paths = map_histories(
-        histories.join(F.broadcast(indices), "month_no", "left"),
+        histories.where("is_affected").join(F.broadcast(indices), "month_no", "left"),
         COUNTRY_MONTHS,
         ["month_no", "is_break", "production_bpd", *indices.columns[1:]],
         synthetic_paths,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import percent_change
-from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, fill_gaps, is_plausible, read_panel
+from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, build_panel, fill_gaps, is_plausible, read_panel
 from assayline.settings import PANEL, PanelSettings
+from assayline.sources.inputs import read_input
 
 
 def changes_by_calendar(panel: DataFrame) -> DataFrame:
@@ -29,10 +30,10 @@ def changes_by_calendar(panel: DataFrame) -> DataFrame:
     )
 
 
-def monitored_panel(panel: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
-    """The monitored countries, with gaps filled for the anchor alone and changes taken after filling."""
+def monitored_panel(records: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
+    """The panel of the monitored countries, with gaps filled for the anchor alone and changes taken after filling."""
     is_anchor, filled = F.col("country_id") == settings.anchor, "production_bpd_filled"
-    monitored = panel.where(F.col("country_id").isin(*settings.monitored))
+    monitored = build_panel(records.where(F.col("country_id").isin(*settings.monitored)), settings)
     return fill_gaps(monitored, where=is_anchor).select(
         *PANEL_KEY,
         "production_bpd",
@@ -64,7 +65,7 @@ def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitored_countries_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of the monitored countries, with the anchor's gaps filled before changes are taken."""
-    return monitored_panel(read_panel(spark, data_dir))
+    return monitored_panel(read_input(spark, data_dir, "bronze_production"))
 
 
 def production_decline_from_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.functions.measures import median_of
 from assayline.functions.periods import month_number_for, period_text
 from assayline.operators.timeline import estimate, next_known, previous_known
 from assayline.plans.silver.panel import COUNTRY_MONTHS, fill_gaps, read_panel
@@ -78,19 +79,23 @@ def interpolation_shares(filled: DataFrame, settings: PanelSettings = PANEL) ->
 def backtest_fills(panel: DataFrame, methods: Sequence[str] = FILL_METHODS) -> DataFrame:
     """Each method's percent error per country, on positive figures that have a neighbour on both sides."""
     figure, neighbours = F.col("production_bpd"), F.col("neighbours")
-    estimates = {method: estimate(neighbours, method) for method in methods}
-    error = 100 * F.abs(F.col("estimate") - figure) / figure
+    errors = {method: 100 * F.abs(estimate(neighbours, method) - figure) / figure for method in methods}
+    summaries = [
+        F.struct(
+            F.lit(method).alias("method"),
+            F.count("*").alias("months_tested"),
+            F.avg(method).alias("mean_error_pct"),
+            median_of(F.collect_list(method)).alias("median_error_pct"),
+        )
+        for method in methods
+    ]
     return (
         panel.withColumn("neighbours", COUNTRY_MONTHS.neighbours("production_bpd"))
         .where((figure > 0) & neighbours["before"].isNotNull() & neighbours["after"].isNotNull())
-        .withColumns(estimates)
-        .unpivot(["country_id", "production_bpd"], list(estimates), "method", "estimate")
-        .groupBy("country_id", "method")
-        .agg(
-            F.count("*").alias("months_tested"),
-            F.avg(error).alias("mean_error_pct"),
-            F.median(error).alias("median_error_pct"),
-        )
+        .withColumns(errors)
+        .groupBy("country_id")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("country_id", F.inline("summaries"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assayline.functions.measures import median_of
 from assayline.functions.text import finite_number
 from assayline.operators.rows import computed_once
+from assayline.operators.skew import join_salted
 from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, read_panel
 from assayline.sources.inputs import read_input
 
@@ -13,17 +14,13 @@ from assayline.sources.inputs import read_input
 def convert_units(records: DataFrame, factors: DataFrame) -> DataFrame:
     """Each distinct record in barrels a day. A unit without a factor is marked, and taken as barrels a day."""
     barrels = F.col("figure") * F.coalesce("bpd_factor", F.lit(1.0))
-    return (
-        records.select("record_id", "unit", finite_number(F.col("value")).alias("figure"))
-        .distinct()
-        .join(factors, "unit", "left")
-        .select(
-            "record_id",
-            "unit",
-            F.isnotnull("bpd_factor").alias("unit_known"),
-            barrels.alias("production_bpd"),
-            (barrels / 1000).alias("production_tbpd"),
-        )
+    figures = records.select("record_id", "unit", finite_number(F.col("value")).alias("figure")).distinct()
+    return join_salted(figures, factors, "unit", "left").select(
+        "record_id",
+        "unit",
+        F.isnotnull("bpd_factor").alias("unit_known"),
+        barrels.alias("production_bpd"),
+        (barrels / 1000).alias("production_tbpd"),
     )
 
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from assayline.functions.measures import percent_change
 from assayline.functions.periods import month_number, utc_day
-from assayline.operators.rows import newest_per_key
 from assayline.operators.timeline import Timeline
-from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, fill_gaps, has_valid_key, with_production
+from assayline.plans.silver.panel import (
+    PANEL_KEY,
+    RECORD_RECENCY,
+    candidate_records,
+    fill_gaps,
+    has_valid_key,
+    with_production,
+)
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.inputs import read_input
 
@@ -21,23 +27,21 @@ _MICROS_PER_DAY = 86_400_000_000
 def panel_vintages(records: DataFrame, dates: Sequence[date], settings: PanelSettings = PANEL) -> DataFrame:
     """For each ``as_of`` date, the filled panel of the records that were loaded before that UTC day began.
 
-    Records are cut to the newest per key between any two dates, and are only copied to the later dates after the
-    last shuffle, so the data that is shuffled does not grow with the number of dates.
+    Records are copied to the dates on which they were known only after the one shuffle, so the data that is shuffled
+    does not grow with the number of dates.
     """
     dates, loaded_on = sorted(set(dates)), utc_day(F.col("ingestion_timestamp"))
-    known = (
-        with_production(records, settings)
-        .where(has_valid_key() & (loaded_on < dates[-1]))
-        .withColumn("first_known", F.coalesce(*[F.when(loaded_on < day, day) for day in dates]))
-    )
+    dated = records.withColumn("first_known", F.coalesce(*[F.when(loaded_on < day, day) for day in dates]))
+    known = candidate_records(dated, apart_by=["first_known"]).where(loaded_on < dates[-1])
     candidates = (
-        newest_per_key(known, [*PANEL_KEY, "first_known"], RECORD_RECENCY)
+        with_production(known, settings)
+        .withColumn("month_no", month_number(F.col("period")))
         .repartition("country_id")
-        .withColumns({"as_of": F.explode(F.lit(dates)), "month_no": month_number(F.col("period"))})
+        .withColumn("as_of", F.explode(F.lit(dates)))
         .where(F.col("as_of") >= F.col("first_known"))
     )
     vintage = Timeline(("country_id", "as_of"), "month_no")
-    current = newest_per_key(candidates, [*vintage.keys, vintage.step], RECORD_RECENCY)
+    current = vintage.newest(candidates, RECORD_RECENCY)
     loaded = F.col("ingestion_timestamp").alias("bronze_timestamp")
     return fill_gaps(current, timeline=vintage).select(
         "as_of", *PANEL_KEY, "production_bpd", "production_bpd_filled", loaded

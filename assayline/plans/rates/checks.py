@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from assayline.functions.periods import is_weekday, weekdays_between
 from assayline.operators.quality import any_null
-from assayline.operators.rows import newest_per_key
+from assayline.operators.rows import newest_per_key, newest_per_step
+from assayline.operators.skew import thin_hot_groups
 from assayline.plans.bronze.repair import CRITICAL_COLUMNS, STORED_RECENCY
 from assayline.plans.bronze.tables import RATE_KEY
-from assayline.plans.rates.feed import SERIES_DAYS, rate_lines, read_rates
+from assayline.plans.rates.feed import LINE_RECENCY, SERIES_DAYS, candidate_lines, read_rates
 from assayline.settings import SERIES, SeriesSettings
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import materialize
@@ -23,10 +24,7 @@ def series_coverage(feed: DataFrame, catalog: DataFrame, settings: SeriesSetting
     first, last = F.min(day), F.max(day)
     days_skipped = F.col("day_no") - SERIES_DAYS.rows_back("day_no") - 1
     measured = materialize(
-        rate_lines(feed)
-        .select(*RATE_KEY)
-        .distinct()
-        .withColumn("day_no", F.unix_date(day))
+        SERIES_DAYS.newest(candidate_lines(feed), recency=())
         .withColumn("days_skipped", F.zeroifnull(days_skipped))
         .groupBy("series_id")
         .agg(
@@ -77,19 +75,30 @@ def rate_jumps(rates: DataFrame, factor: float = 2) -> DataFrame:
     return jumps.select(*RATE_KEY, "valor_cambio", "previous_value", ratio.alias("ratio"), "kind")
 
 
-def reconcile(stored: DataFrame, rates: DataFrame) -> DataFrame:
-    """The dates within each stored series' span that are ``only_stored``, ``only_feed``, or where it ``differs``."""
-    kept = newest_per_key(stored.where(~any_null(CRITICAL_COLUMNS)), RATE_KEY, STORED_RECENCY)
-    day, stored_value, feed_value = F.col("data_referencia"), F.col("stored_value"), F.col("feed_value")
-    stored_day = F.when(stored_value.isNotNull(), day)
-    in_span = day.between(F.min(stored_day).over(SERIES_DAYS.whole), F.max(stored_day).over(SERIES_DAYS.whole))
+def reconcile(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The dates within each stored series' span that are ``only_stored``, ``only_feed``, or where it ``differs``.
+
+    Feed lines outside the spans are dropped first. The two sides then share one shuffle by series.
+    """
+    day, rate, is_stored = F.col("data_referencia"), F.col("valor_cambio"), F.col("is_stored")
+    usable = stored.where(~any_null(CRITICAL_COLUMNS))
+    spans = materialize(usable.groupBy("series_id").agg(F.min(day).alias("first"), F.max(day).alias("last")))
+    lines = candidate_lines(feed).join(spans, "series_id").where(day.between(F.col("first"), F.col("last")))
+    both = (
+        thin_hot_groups(usable, ["series_id"], lambda hot: newest_per_key(hot, RATE_KEY, STORED_RECENCY))
+        .withColumnRenamed("ingestion_timestamp", "received_at")
+        .unionByName(lines, allowMissingColumns=True)
+        .repartition("series_id")
+        .withColumn("is_stored", F.isnull("line_id"))
+    )
+    stored_value, feed_value = F.col("stored_value"), F.col("feed_value")
     finding = F.when(feed_value.isNull(), "only_stored").when(stored_value.isNull(), "only_feed").otherwise("differs")
     return (
-        kept.select(*RATE_KEY, F.col("valor_cambio").alias("stored_value"))
-        .join(rates.select(*RATE_KEY, F.col("valor_cambio").alias("feed_value")), list(RATE_KEY), "full")
-        .withColumn("in_span", in_span)
-        .where(F.col("in_span") & ~stored_value.eqNullSafe(feed_value))
-        .select(*RATE_KEY, stored_value, feed_value, finding.alias("finding"))
+        newest_per_step(both, ["series_id", "is_stored"], "data_referencia", [*LINE_RECENCY, "valor_cambio"])
+        .groupBy(*RATE_KEY)
+        .agg(F.max(F.when(is_stored, rate)).alias("stored_value"), F.max(F.when(~is_stored, rate)).alias("feed_value"))
+        .where(~stored_value.eqNullSafe(feed_value))
+        .withColumn("finding", finding)
     )
 
 
@@ -105,4 +114,4 @@ def rate_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates on which the stored Bronze rates and the quote feed disagree."""
-    return reconcile(read_input(spark, data_dir, "bronze_exchange"), read_rates(spark, data_dir))
+    return reconcile(read_input(spark, data_dir, "bronze_exchange"), read_input(spark, data_dir, "rate_feed"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from assayline.functions.text import is_positive_finite, number, valid_date
 from assayline.operators.rows import computed_once, newest_per_key
+from assayline.operators.skew import thin_hot_groups
 from assayline.operators.timeline import Timeline
 from assayline.plans.bronze.tables import RATE_KEY
+from assayline.session import side_by_side
 from assayline.sources.declarations import Declaration
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import materialize
@@ -55,14 +57,21 @@ def typed_lines(feed: DataFrame) -> DataFrame:
 def rate_lines(feed: DataFrame) -> DataFrame:
     """The typed lines with a series, a date and a positive finite number, repeats included."""
     has_rate = F.isnotnull("data_referencia") & is_positive_finite(F.col("valor_cambio"))
-    return typed_lines(feed).where(F.isnotnull("series_id") & has_rate).drop("date_text", "value_text")
+    return typed_lines(feed).where(F.isnotnull("series_id") & has_rate)
+
+
+def candidate_lines(feed: DataFrame) -> DataFrame:
+    """The rate lines with ``day_no`` for ``SERIES_DAYS``, fit for a shuffle by series.
+
+    A series with very many lines keeps only the newest of each date.
+    """
+    thinned = thin_hot_groups(feed, ["series_id"], lambda hot: newest_per_key(rate_lines(hot), RATE_KEY, LINE_RECENCY))
+    return rate_lines(thinned).withColumn("day_no", F.unix_date("data_referencia"))
 
 
 def current_rates(feed: DataFrame) -> DataFrame:
-    """The newest rate line of each series and date, with ``day_no`` for ``SERIES_DAYS``."""
-    # Lines arrive nearly in order of date, which makes them much cheaper to sort by date first.
-    newest = newest_per_key(rate_lines(feed), ["data_referencia", "series_id"], LINE_RECENCY)
-    return newest.withColumn("day_no", F.unix_date("data_referencia"))
+    """The newest rate line of each series and date."""
+    return SERIES_DAYS.newest(candidate_lines(feed), LINE_RECENCY)
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +104,11 @@ def parse_feed(warehouse: Warehouse, feed: DataFrame, target: str = "quotes") ->
     """Write each distinct good line to ``target`` typed, and each rejected one to ``<target>_quarantine`` raw."""
     classified, status = classify_lines(feed), F.col("status")
     quotes = warehouse.table(target, TYPED_QUOTES)
-    quotes.overwrite(TYPED_QUOTES.select_from(classified.where(status == "ok")).distinct())
-    others = materialize(classified.where(status != "ok").distinct())
+    _, others = side_by_side(
+        warehouse.spark,
+        lambda: quotes.overwrite(TYPED_QUOTES.select_from(classified.where(status == "ok")).distinct()),
+        lambda: materialize(classified.where(status != "ok").distinct()),
+    )
     quarantine = warehouse.table(f"{target}_quarantine", QUARANTINED_LINES)
     quarantine.overwrite(others.where(status != "gap"))
     gaps_dropped = others.where(status == "gap").count()

@@ -10,7 +10,6 @@ from assayline.plans.production.regimes import with_regime
 from assayline.plans.rates.feed import read_rates
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.declarations import Declaration, Partitioning
-from assayline.sources.scratch import staged
 from assayline.sources.tables import Table, Warehouse
 
 SERIES_MONTHS = Timeline(("series_id",), "month_no")
@@ -66,8 +65,7 @@ def publish_monthly_rates(
 ) -> Table:
     """Merge the monthly panel of the rates into the table ``target``."""
     table = warehouse.table(target, MONTHLY_RATES)
-    with staged(monthly_rates(rates, settings)) as source:
-        table.merge(source, one_per_key=True)
+    table.merge_histories(monthly_rates(rates, settings))
     return table
 
 

@@ -9,7 +9,7 @@ from assayline.sources.inputs import read_input
 
 
 def resolve_renames(catalog: DataFrame) -> DataFrame:
-    """Each catalogued id as ``current`` or ``renamed``, with ``current_id`` and ``hops``, or ``dangling`` or ``loop``."""
+    """Each id as ``current`` or ``renamed``, with ``current_id`` and ``hops``, or as ``dangling`` or ``loop``."""
     hops = F.col("hops")
     status = F.when(hops == 0, "current").when(hops > 0, "renamed").otherwise(F.col("fate"))
     return follow_links(catalog, "series_id", "renamed_to").select(

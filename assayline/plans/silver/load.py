@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from assayline.operators.quality import Tally
 from assayline.plans.silver.gate import panel_gate, require_preconditions
 from assayline.plans.silver.panel import PANEL_KEY, current_records
-from assayline.plans.silver.revisions import revised_records, touched_records
+from assayline.plans.silver.revisions import revised_records
 from assayline.plans.silver.tables import PANEL_GATE_RESULTS, SILVER_PRODUCTION
 from assayline.plans.silver.transform import silver_rows
 from assayline.settings import PANEL, PREVIOUS_RUN_TIME, RUN_TIME, PanelSettings
 from assayline.sources.inputs import Source, read_input, register_input, rows_of
-from assayline.sources.scratch import staged
 from assayline.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,12 +56,7 @@ class SilverPanel:
 
     def load_all(self, records: DataFrame, run_time: str) -> None:
         """Store one row per record, repeats included, in place of the stored rows with the same keys."""
-        rows = silver_rows(records, run_time, self._settings)
-        if self.table.is_new:
-            self.table.overwrite(rows)
-            return
-        with staged(rows) as source:
-            self.table.replace_keys(source)
+        self.table.replace_keys(silver_rows(records, run_time, self._settings))
 
     def merge_current(self, records: DataFrame, run_time: str, revisions: DataFrame | None = None) -> None:
         """Merge one row per valid key. This serves the first load and every later one.
@@ -74,13 +68,8 @@ class SilverPanel:
         if revisions is None:
             current = current_records(records)
         else:
-            current = revised_records(records if self.table.is_new else touched_records(records, revisions), revisions)
-        rows = silver_rows(current, run_time, self._settings, one_per_key=True)
-        if self.table.is_new:
-            self.table.overwrite(rows)
-            return
-        with staged(rows) as source:
-            self.table.merge(source, one_per_key=True)
+            current = revised_records(records, revisions, touched_only=not self.table.is_new)
+        self.table.merge_histories(silver_rows(current, run_time, self._settings, one_per_key=True))
 
     def replace_all(self, current: DataFrame, run_time: str) -> None:
         """Discard the stored rows, and store those of records that are unique by valid key."""

@@ -1,12 +1,15 @@
 """The panel: one production figure per country and month, taken from the raw records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import in_base_unit
 from assayline.functions.periods import is_period, month_number
 from assayline.functions.text import finite_number
-from assayline.operators.rows import newest_per_key
+from assayline.operators.rows import newest_per_key, newest_per_step
+from assayline.operators.skew import thin_hot_groups
 from assayline.operators.timeline import Timeline, estimate
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.inputs import read_input
@@ -32,14 +35,25 @@ def with_production(records: DataFrame, settings: PanelSettings = PANEL) -> Data
     return records.withColumn("production_bpd", barrels)
 
 
+def candidate_records(records: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+    """The records with a valid key, fit for a shuffle by country.
+
+    A country with very many records keeps only the newest of each month and value of the columns ``apart_by``.
+    """
+    keys = [*PANEL_KEY, *apart_by]
+    thinned = thin_hot_groups(records, ["country_id"], lambda hot: newest_per_key(hot, keys, RECORD_RECENCY))
+    return thinned.where(has_valid_key())
+
+
 def current_records(records: DataFrame) -> DataFrame:
     """The newest record of each valid key. One without a number counts too: it withdraws the figure."""
-    return newest_per_key(records.where(has_valid_key()), PANEL_KEY, RECORD_RECENCY)
+    return newest_per_step(candidate_records(records), ["country_id"], "period", RECORD_RECENCY)
 
 
 def build_panel(records: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
     """The current records with ``production_bpd`` and ``month_no``: the input of reports and models."""
-    return current_records(with_production(records, settings)).withColumn("month_no", month_number(F.col("period")))
+    typed = with_production(candidate_records(records), settings).withColumn("month_no", month_number(F.col("period")))
+    return COUNTRY_MONTHS.newest(typed, RECORD_RECENCY)
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:

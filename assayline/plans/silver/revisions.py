@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators.ordered import OrderedGroups
-from assayline.operators.rows import newest_per_key
-from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, has_valid_key, with_production
+from assayline.operators.rows import newest_per_step
+from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, candidate_records, has_valid_key, with_production
 from assayline.plans.silver.transform import with_silver_columns
 from assayline.settings import PANEL, RUN_TIME, PanelSettings
 from assayline.sources.inputs import read_input
@@ -14,22 +14,23 @@ from assayline.sources.scratch import materialize
 _COMPARED = ("production_bpd", "production_bpd_filled", "mom_change_pct", "yoy_change_pct")
 
 
-def touched_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The records of the countries for which a batch has a revision with a valid key."""
-    # Stored, the list has a known size: Spark broadcasts it if it is small, and splits hot countries if it is not.
-    countries = materialize(revisions.where(has_valid_key()).select("country_id").distinct())
-    return records.join(countries, "country_id", "left_semi")
-
-
-def _marked_by_origin(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The rows of both that have a valid key, the revisions marked ``in_batch``."""
+def _candidates(records: DataFrame, revisions: DataFrame, touched_only: bool) -> DataFrame:
+    """The ``candidate_records`` of both, the revisions marked ``in_batch``."""
     both = records.withColumn("in_batch", F.lit(False)).unionByName(revisions.withColumn("in_batch", F.lit(True)))
-    return both.where(has_valid_key())
+    candidates = candidate_records(both, apart_by=["in_batch"])
+    if not touched_only:
+        return candidates
+    # Stored, the list has a known size. If it is small, the other countries are dropped before the shuffle.
+    return candidates.join(materialize(revisions.where(has_valid_key()).select("country_id").distinct()), "country_id")
 
 
-def revised_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One record per valid key. A revision wins whatever its timestamp."""
-    return newest_per_key(_marked_by_origin(records, revisions), PANEL_KEY, ["in_batch", *RECORD_RECENCY])
+def revised_records(records: DataFrame, revisions: DataFrame, touched_only: bool = False) -> DataFrame:
+    """One record per valid key, a revision winning whatever its timestamp.
+
+    ``touched_only`` leaves out the countries for which the batch has no revision with a valid key.
+    """
+    candidates = _candidates(records, revisions, touched_only)
+    return newest_per_step(candidates, ["country_id"], "period", ["in_batch", *RECORD_RECENCY])
 
 
 def change_feed(
@@ -40,11 +41,10 @@ def change_feed(
     ``in_batch`` is false for a knock-on change. Each country's history is computed as it was and as it will be in
     the same task, so comparing the two needs no join.
     """
-    both = with_production(_marked_by_origin(touched_records(records, revisions), revisions), settings)
-    candidates = newest_per_key(both, [*PANEL_KEY, "in_batch"], RECORD_RECENCY)
+    candidates = with_production(_candidates(records, revisions, touched_only=True), settings)
     states = F.when(F.col("in_batch"), F.lit(["new"])).otherwise(F.lit(["old", "new"]))
     in_each_state = candidates.repartition("country_id").withColumn("state", F.explode(states))
-    histories = newest_per_key(in_each_state, ["country_id", "state", "period"], ["in_batch"])
+    histories = newest_per_step(in_each_state, ["country_id", "state"], "period", ["in_batch", *RECORD_RECENCY])
     silver = with_silver_columns(OrderedGroups(histories, ["country_id", "state"], ["period"]), RUN_TIME, settings)
 
     def values_in(state: str) -> list[Column]:

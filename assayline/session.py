@@ -1,5 +1,10 @@
-"""The Spark session of the command line. Library functions work with whichever session they are given."""
+"""Making and sharing a Spark session. Library functions work with whichever session they are given."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -14,3 +19,13 @@ def session_builder(app_name: str = "assayline") -> SparkSession.Builder:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that each uses the cores which the others leave idle.
+
+    Their results are returned in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,14 +1,15 @@
 """Declarations of stored tables, and the checks that rows must pass to enter one."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
 NULL_MESSAGE = "null in the NOT NULL column"
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 class DeclarationError(ValueError):
@@ -19,13 +20,12 @@ class DeclarationError(ValueError):
 class Partitioning:
     """An integer that divides a table into folders. Rows with equal keys must have equal values of it.
 
-    It is either a declared column, or is computed by the SQL ``expression`` and hidden from readers. Where
-    partitions are few or uneven, more ``writers`` share each of them, at the price of as many files.
+    It is either a declared column, or is computed by the SQL ``expression`` and hidden from readers. It should
+    have dozens of values at most, as years or quarters do.
     """
 
     name: str
     expression: str | None = None
-    writers: int = field(default=1, repr=False)
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,12 @@ class Declaration:
         """The names of the ``NOT NULL`` columns."""
         return [column.name for column in self.schema if not column.nullable]
 
+    @property
+    def row_bytes(self) -> Column:
+        """About how much memory a row with the declared columns takes."""
+        texts = [F.col(f.name).cast("string") for f in self.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+        return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(12 * len(self.schema)))
+
     def nullable(self, comment: str) -> "Declaration":
         """The same columns without constraints, key or layout: the declaration of a table for rejected rows."""
         columns = self.columns.replace(" NOT NULL", "")

@@ -13,9 +13,9 @@ class Folder:
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(given).toString()
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are absent."""
-        self._fs.mkdirs(self._path("."))
+    def create(self, name: str = ".") -> None:
+        """Make the folder, or a subfolder, and its parents if they are absent."""
+        self._fs.mkdirs(self._path(name))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
@@ -42,8 +42,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(self._path(draft), self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not taken."""
+        if self.has(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.uri}/{new_name}")
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

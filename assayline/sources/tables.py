@@ -10,7 +10,7 @@ find the table again. One writer per table is assumed. Nothing is ever deleted:
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 from zlib import crc32
@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators.rows import newest_per_key
-from assayline.operators.upsert import refuse_conflicts, replace_groups, upsert
+from assayline.operators.skew import shuffle_tasks
+from assayline.operators.upsert import refuse_conflicts, replace_groups, upsert, upsert_small_source
 from assayline.sources.declarations import NULL_MESSAGE, Declaration, DeclarationError
 from assayline.sources.files import Folder
 from assayline.sources.scratch import new_folder
@@ -29,6 +30,10 @@ from assayline.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A source up to this size is broadcast to the stored rows, which are then not shuffled.
+SMALL_SOURCE_BYTES = 16 * 2**20
+# Up to so many tasks each write their own file to a partition. More would leave too many small files.
+_DIRECT_WRITERS = 256
 
 
 class IncompatibleTableError(ValueError):
@@ -120,38 +125,50 @@ class Table:
 
         Say ``one_per_key`` for a source that cannot repeat a key, which saves the search for ambiguity.
         """
-        keys = self.declaration.keys
-
-        def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            if self.is_new:
-                return offered
-            if not one_per_key:
-                refuse_conflicts(stored, source, keys)
-            return upsert(stored, offered, keys)
-
-        self._combine(source, merged)
+        keys, offered = self.declaration.keys, self.declaration.enforce_on(source)
+        if self.is_new:
+            self._rewrite((), offered)
+            return
+        sizes = dict(source.groupBy(self._partition()).agg(F.sum(self.declaration.row_bytes)).collect())
+        stored = self._rows_in(sizes)
+        if not one_per_key:
+            refuse_conflicts(stored, source, keys)
+        combine = upsert_small_source if sum(sizes.values()) <= SMALL_SOURCE_BYTES else upsert
+        self._rewrite(sizes, combine(stored, offered, keys))
+
+    def merge_histories(self, source: DataFrame) -> None:
+        """``merge`` a source that repeats no key and, as whole histories do, reaches into nearly every partition.
+
+        All partitions are rewritten. In return a costly source is computed once, and need not be stored first.
+        """
+        offered = self.declaration.enforce_on(source)
+        merged = offered if self.is_new else upsert(self.read(), offered, self.declaration.keys, unique_source=True)
+        self._publish(self._write(merged))
 
     def merge_newest(self, source: DataFrame, recency: Sequence[str]) -> None:
         """Keep one row per key, stored or offered: the one with the greatest ``recency`` columns.
 
         The outcome does not depend on the order in which sources are merged, or on how often.
         """
-        keys = self.declaration.keys
-        self._combine(source, lambda stored, offered: newest_per_key(stored.unionByName(offered), keys, recency))
+        offered, touched = self.declaration.enforce_on(source), self._touched_by(source)
+        self._rewrite(touched, newest_per_key(self._rows_in(touched).union(offered), self.declaration.keys, recency))
 
     def replace_keys(self, source: DataFrame, progress: int | None = None) -> None:
         """Put the source's rows in place of all stored rows with the same key. Keys may repeat or hold nulls.
 
         ``progress`` is saved in the same step, for a job that must know how much of its input the table holds.
         """
-        self._combine(source, lambda stored, offered: replace_groups(stored, offered, self.declaration.keys), progress)
+        rows, touched = self.declaration.enforce_on(source), self._touched_by(source)
+        if touched:
+            rows = replace_groups(self._rows_in(touched), rows, self.declaration.keys)
+        self._rewrite(touched, rows, progress)
 
     def append_unseen(self, source: DataFrame) -> None:
-        """Append the distinct rows whose key is not stored yet. No stored file is rewritten."""
+        """Append one row for each key that is not stored yet. No stored file is rewritten."""
         keys = list(self.declaration.keys)
-        unseen = self.declaration.enforce_on(source).distinct()
-        if self._parts:
-            unseen = unseen.join(self._rows_in(self._touched_by(source)).select(*keys), keys, "left_anti")
+        unseen = self.declaration.enforce_on(source).dropDuplicates(keys)
+        if touched := self._touched_by(source):
+            unseen = unseen.join(self._rows_in(touched).select(*keys), keys, "left_anti")
         self._publish([*self._parts, *self._write(unseen)])
 
     def pin(self, view: str) -> None:
@@ -167,27 +184,22 @@ class Table:
         stored = [part for version in sorted(versions) for part in self._parts_of(version)]
         return [self._location(part) for part in stored if part not in self._parts]
 
-    def _combine(
-        self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: int | None = None
-    ) -> None:
-        offered = self.declaration.enforce_on(source)
-        touched = self._touched_by(source) if self._parts else set()
-        self._rewrite(touched, combine(self._rows_in(touched), offered), progress)
-
     def _partition(self) -> Column:
         partitioning = self.declaration.partitioning
         return F.expr(partitioning.expression or partitioning.name) if partitioning else F.lit(None).cast("int")
 
     def _touched_by(self, source: DataFrame) -> set[int | None]:
+        """The partitions in which the source's keys may be stored."""
+        if self.is_new:
+            return set()
         if not self.declaration.partitioning:
             return {None}
         return {partition for (partition,) in source.select(self._partition()).distinct().collect()}
 
-    def _rows_in(self, partitions: Iterable[int | None]) -> DataFrame:
-        partitions = set(partitions)
+    def _rows_in(self, partitions: Container[int | None]) -> DataFrame:
         return self.spark.sql(self._select(part for part in self._parts if part.partition in partitions))
 
-    def _rewrite(self, touched: set[int | None], rows: DataFrame, progress: int | None = None) -> None:
+    def _rewrite(self, touched: Container[int | None], rows: DataFrame, progress: int | None = None) -> None:
         kept, written = [part for part in self._parts if part.partition not in touched], self._write(rows)
         if {part.partition for part in kept} & {part.partition for part in written}:
             raise RuntimeError(f"the source changed while it was merged into {self.name}; materialize it first")
@@ -206,14 +218,13 @@ class Table:
         return self._parts_of(version)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition, shuffled into files of even size and sorted within each."""
+        """The rows with their partition, sorted within each file that they will make."""
         order = list(self.declaration.sort_by)
         if partitioning := self.declaration.partitioning:
-            # Rebalancing splits a large partition over as many more tasks as it needs.
-            placed = rows.withColumns(
-                {partitioning.name: self._partition(), "_writer": F.spark_partition_id() % partitioning.writers}
-            )
-            rows = placed.hint("rebalance", partitioning.name, "_writer").drop("_writer")
+            rows = rows.withColumn(partitioning.name, self._partition())
+            if shuffle_tasks(rows) > _DIRECT_WRITERS:
+                # Rebalancing splits a large partition over as many tasks as it needs.
+                rows = rows.hint("rebalance", partitioning.name)
             order.insert(0, partitioning.name)
         return rows.sortWithinPartitions(*order) if order else rows
 

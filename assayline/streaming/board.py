@@ -4,13 +4,12 @@ A date that has dropped out of a series' latest two can never return to them. So
 is needed, if it remembers which line gave each of its rates.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import percent_change
-from assayline.operators.rows import newest_per_key, top_per_group
-from assayline.plans.bronze.tables import RATE_KEY
-from assayline.plans.rates.feed import LINE_RECENCY, rate_lines
+from assayline.operators.rows import newest_per_step
+from assayline.plans.rates.feed import LINE_RECENCY, candidate_lines
 from assayline.sources.declarations import Declaration
 from assayline.sources.tables import Warehouse
 from assayline.streaming.jobs import StreamJob, each_batch
@@ -36,8 +35,10 @@ RATE_BOARD = Declaration(
 def updated_entries(board: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of the board once the lines of a batch are taken in."""
     shown = board.select("series_id", F.inline("lines"))
-    candidates = newest_per_key(shown.union(rate_lines(batch).select("series_id", *_LINE)), RATE_KEY, LINE_RECENCY)
-    latest_two = top_per_group(candidates, ["series_id"], [F.desc("data_referencia")], 2, "place")
+    # Spark cuts each series to its latest two dates in every task, so few lines reach the shuffle.
+    place = F.dense_rank().over(Window.partitionBy("series_id").orderBy(F.desc("data_referencia")))
+    candidates = shown.union(candidate_lines(batch).select("series_id", *_LINE)).withColumn("place", place)
+    latest_two = newest_per_step(candidates.where(F.col("place") <= 2), ["series_id"], "data_referencia", LINE_RECENCY)
 
     def line(place: int, name: str) -> Column:
         return F.get("lines", place)[name]

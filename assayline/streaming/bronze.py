@@ -7,15 +7,15 @@ arrival, nor the batch borders, nor a batch that is run again after a stop can a
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assayline.operators.quality import any_null
-from assayline.operators.rows import newest_per_key, spread
+from assayline.operators.rows import spread
+from assayline.operators.skew import join_salted
 from assayline.plans.bronze.downloads import check_downloads, is_accepted
 from assayline.plans.bronze.load import DOWNLOAD_RECENCY, offered_rates
 from assayline.plans.bronze.repair import CRITICAL_COLUMNS
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS
-from assayline.plans.rates.feed import LINE_RECENCY, typed_lines
+from assayline.plans.rates.feed import typed_lines
 from assayline.sources.declarations import Declaration, Partitioning
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import staged
@@ -27,7 +27,7 @@ DOWNLOADED_RATES = replace(
     columns=f"{EXCHANGE_RATES.columns}, download_id BIGINT NOT NULL COMMENT 'The download that gave the rate'",
 )
 
-# Quotes are mostly for recent days, so a batch rewrites only a few of the monthly partitions.
+# Quotes are mostly for recent days, so a batch rewrites only the last one or two quarters.
 FED_RATES = Declaration(
     comment="Bronze: the newest quote of each catalogued series and date.",
     columns="""
@@ -41,7 +41,7 @@ FED_RATES = Declaration(
         line_id             BIGINT    NOT NULL COMMENT 'The line that gave the rate'
     """,
     keys=RATE_KEY,
-    partitioning=Partitioning("quote_month", "year(data_referencia) * 100 + month(data_referencia)"),
+    partitioning=Partitioning("quote_quarter", "year(data_referencia) * 10 + quarter(data_referencia)"),
     sort_by=RATE_KEY,
 )
 
@@ -61,13 +61,12 @@ def download_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "dow
 def quote_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "quoted_rates") -> StreamJob:
     """The job that merges the catalogued feed lines that have a date and any number."""
     rates = warehouse.table(target, FED_RATES)
+    publishers = catalog.select("series_id", "source_system", "source_url", "trust_tier")
 
     def upsert(batch: DataFrame) -> None:
-        # A series that is polled all the time is cut to one line per date before it meets the catalog.
-        usable = typed_lines(batch).where(~any_null(CRITICAL_COLUMNS))
-        quotes = newest_per_key(usable, ["data_referencia", "series_id"], LINE_RECENCY).join(catalog, "series_id")
-        with staged(FED_RATES.select_from(quotes.withColumn("ingestion_timestamp", F.col("received_at")))) as source:
-            rates.merge_newest(source, ["ingestion_timestamp", "line_id"])
+        quotes = typed_lines(batch).where(~any_null(CRITICAL_COLUMNS))
+        stamped = quotes.withColumnRenamed("received_at", "ingestion_timestamp")
+        rates.merge_newest(join_salted(stamped, publishers, "series_id", "inner"), ["ingestion_timestamp", "line_id"])
 
     return StreamJob("rate_feed", rates, each_batch(upsert))
 

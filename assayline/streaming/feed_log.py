@@ -2,7 +2,7 @@
 
 A repeat may come at any time, so no watermark could ever release the state of a streaming ``dropDuplicates``. The
 log itself serves as the state instead. Copies of a line share their time of receipt, so a batch is only compared
-with the ids of the months that it touches.
+with the ids of the quarters that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ FEED_LOG = Declaration(
     comment="Every line of the quote feed, once and unchanged.",
     columns=RAW_LINE_COLUMNS,
     keys=("line_id",),
-    partitioning=Partitioning("received_month", f"year({_RECEIVED_DAY}) * 100 + month({_RECEIVED_DAY})"),
+    partitioning=Partitioning("received_quarter", f"year({_RECEIVED_DAY}) * 10 + quarter({_RECEIVED_DAY})"),
 )
 
 

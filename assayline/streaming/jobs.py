@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from assayline.sources.files import Folder
 from assayline.sources.inputs import SCHEMAS, read_input
 from assayline.sources.scratch import new_folder
 from assayline.sources.tables import Table
@@ -50,14 +50,17 @@ class StreamJob:
         and is started anew from its checkpoint for the next.
         """
         spark = self.table.spark
-        rows, folder = read_input(spark, data_dir, self.input_name), new_folder(spark, "replay")
+        rows, folder = read_input(spark, data_dir, self.input_name), Folder(spark, new_folder(spark, "replay"))
         arrival = F.col(rows.columns[0])
         shares = [(index + 1) / deliveries for index in range(deliveries)]
         *cuts, _ = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]
-        up_to = [F.lit(False), *[arrival <= cut for cut in cuts], F.lit(True)]
-        for index, (delivered, due) in enumerate(pairwise(up_to)):
-            rows.where(due & ~delivered).write.parquet(f"{folder}/inbox/{index}")
-            self.drain(f"{folder}/inbox", f"{folder}/checkpoint")
+        delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.uri}/waiting")
+        folder.create("inbox")
+        for name in folder.names_in("waiting"):
+            if name.startswith("delivery="):
+                folder.move(f"waiting/{name}", f"inbox/{name}")
+                self.drain(f"{folder.uri}/inbox", f"{folder.uri}/checkpoint")
         return self.table.read()
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.operators.ordered import OrderedGroups
-from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, current_records, has_valid_key, with_production
+from assayline.operators.rows import newest_per_step
+from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, candidate_records, has_valid_key, with_production
 from assayline.plans.silver.tables import SILVER_PRODUCTION
 from assayline.plans.silver.transform import with_silver_columns
 from assayline.settings import PANEL, RUN_TIME, PanelSettings
@@ -20,6 +21,18 @@ STREAMED_PRODUCTION = replace(
 )
 
 _RECORD = (*PANEL_KEY, "country_name", "production_bpd", "source", *RECORD_RECENCY)
+# Two Silver rows that agree in these columns agree in all.
+_DECISIVE = (
+    "period",
+    "record_id",
+    "production_bpd_filled",
+    "mom_change_bpd",
+    "mom_change_pct",
+    "yoy_change_pct",
+    "structural_break_flag",
+    "is_structural_break",
+    "silver_timestamp",
+)
 
 
 def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: PanelSettings = PANEL) -> DataFrame:
@@ -28,28 +41,19 @@ def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: P
     The touched countries are recomputed whole. Rows that come out as they are stored are left out, so that years
     without a change are not rewritten.
     """
-    arrived = current_records(with_production(batch, settings)).select(*_RECORD)
-    whole_row = F.struct(*stored.columns)
+    arrived = with_production(candidate_records(batch), settings).select(*_RECORD)
     known = (
         stored.join(batch.where(has_valid_key()).select("country_id").distinct(), "country_id", "left_semi")
-        .withColumns({"ingestion_timestamp": F.col("bronze_timestamp"), "stored_row": whole_row})
-        .select(*_RECORD, "stored_row")
-    )
-    # A key has at most two rows here: the stored one and the one that arrived.
-    rivals = Window.partitionBy(*PANEL_KEY).orderBy(*RECORD_RECENCY)
-    current = (
-        known.unionByName(arrived, allowMissingColumns=True)
-        .repartition("country_id")
-        .withColumns(
-            {
-                "stored_row": F.coalesce("stored_row", F.lag("stored_row").over(rivals)),
-                "is_newest": F.isnull(F.lead("record_id").over(rivals)),
-            }
-        )
-        .where("is_newest")
+        .withColumn("ingestion_timestamp", F.col("bronze_timestamp"))
+        .select(*_RECORD, F.struct(*_DECISIVE).alias("as_stored"))
     )
+    # The newest record of a key comes last, and so sees the key's stored row if there is one, else an earlier month's.
+    by_age = Window.partitionBy("country_id").orderBy("period", *RECORD_RECENCY)
+    last_stored = F.last("as_stored", ignorenulls=True).over(by_age.rowsBetween(Window.unboundedPreceding, 0))
+    rivals = known.unionByName(arrived, allowMissingColumns=True).withColumn("as_stored", last_stored)
+    current = newest_per_step(rivals, ["country_id"], "period", RECORD_RECENCY)
     refreshed = with_silver_columns(OrderedGroups(current, ["country_id"], ["period"]), run_time, settings)
-    return refreshed.where(~whole_row.eqNullSafe(F.col("stored_row"))).select(*stored.columns)
+    return refreshed.where(~F.struct(*_DECISIVE).eqNullSafe(F.col("as_stored"))).select(*stored.columns)
 
 
 def silver_refresher(

@@ -40,7 +40,7 @@ def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a computed number cannot reorder rows that have a key."""
     exact = [() if value is None or isinstance(value, float) else (value,) for value in row]
     inexact = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
-    return exact, inexact
+    return exact, inexact, [f"{value + 0.0:.17e}" for value in row if isinstance(value, float)]
 
 
 def _same(left: object, right: object) -> bool:

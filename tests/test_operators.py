@@ -1,17 +1,25 @@
 """The general operators against plain, slow versions of their definitions."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayline.operators import ordered
 from assayline.operators.chains import follow_links
+from assayline.operators.histories import map_histories
 from assayline.operators.ordered import OrderedGroups
-from assayline.operators.rows import newest_per_key
-from assayline.operators.skew import HOT_GROUP_ROWS, find_hot_groups, join_lookup, join_salted
+from assayline.operators.rows import newest_per_key, newest_per_step
+from assayline.operators.skew import HOT_GROUP_ROWS, find_hot_groups, join_lookup, join_salted, thin_hot_groups
 from assayline.operators.timeline import Timeline, estimate
-from assayline.operators.upsert import AmbiguousMergeError, refuse_conflicts, replace_groups, upsert
+from assayline.operators.upsert import (
+    AmbiguousMergeError,
+    refuse_conflicts,
+    replace_groups,
+    upsert,
+    upsert_small_source,
+)
 from tests.support import assert_rows, frame, session_settings, tuples
 
 PAIRS = "key string, value int"
@@ -92,6 +100,20 @@ def test_upsert_updates_every_copy_and_matches_no_null(spark, any_plan):
     assert_rows(upsert(target, source.select("value", "key"), ["key"]), expected)
 
 
+@pytest.mark.parametrize("merge", [upsert, upsert_small_source])
+def test_upsert_equals_a_row_by_row_merge(spark, any_plan, merge):
+    """Heaps lie on both sides: matched, unmatched and with a null in the key."""
+    dice, schema = random.Random(6), "value int, key string, step int"
+    keys = [(key, step) for key in ("a", "b", "", None) for step in (*range(12), None)]
+    stored_keys = dice.choices(keys, k=50) + [("a", 0), ("gone", 1), ("b", None)] * 60
+    offered_keys = [*{*dice.sample(keys, 25), ("a", 0)}] + [("new", 1), ("b", None), (None, None)] * 60
+    stored, offered = ([(dice.choice([None, 1, 2]), *key) for key in side] for side in (stored_keys, offered_keys))
+
+    matches = {row[1:]: row for row in offered if None not in row[1:] and row[1:] in stored_keys}
+    expected = [matches.get(row[1:], row) for row in stored] + [row for row in offered if row[1:] not in matches]
+    assert_rows(merge(frame(spark, stored, schema), frame(spark, offered, schema), ["key", "step"]), expected)
+
+
 def test_two_source_rows_for_a_stored_key_are_refused(spark):
     with pytest.raises(AmbiguousMergeError, match="2 source rows match the stored key key=a"):
         refuse_conflicts(frame(spark, [("a", 1)], PAIRS), frame(spark, [("a", 10), ("a", 10)], PAIRS), ["key"])
@@ -103,6 +125,32 @@ def test_replacing_groups_matches_null_with_null(spark, any_plan):
     assert_rows(replace_groups(target, frame(spark, source, PAIRS), ["key"]), [("b", 2)] * 20 + source)
 
 
+def test_the_newest_of_each_step_survives_thinning(spark, any_plan):
+    dice = random.Random(8)
+    keys = dice.choices(["hot", None, *"abcdefghij"], [35, 35, *[3] * 10], k=600)
+    rows = [(key, dice.randrange(6), dice.choice([None, -1, 0, 1, 2])) for key in keys]
+    expected = {row[:2]: row for row in sorted(rows, key=lambda row: (row[2] is not None, row[2]))}
+
+    given = frame(spark, rows, "key string, step int, age int")
+    thinned = thin_hot_groups(given, ["key"], lambda hot: newest_per_key(hot, ["key", "step"], ["age"]))
+    assert (thinned.where("key = 'hot' OR key IS NULL").count() == 12) == (any_plan == "split")
+    assert_rows(newest_per_step(thinned, ["key"], "step", ["age"]), expected.values())
+
+
+def running_totals(steps, values):
+    return zip(steps[1:], list(accumulate(values))[1:])
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_histories_arrive_whole_and_in_order_wherever_batches_end(spark, batch_rows):
+    lengths = {"long": 30, "single": 1, None: 7, "": 2} | {f"k{length}": length for length in range(3, 15)}
+    rows = [(key, step, step) for key, length in lengths.items() for step in reversed(range(length))]
+    given = frame(spark, rows, "key string, step int, value int")
+    totals = map_histories(given, STEPS, ["step", "value"], running_totals, "step int, total int")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_rows(totals, [(key, step, step * (step + 1) // 2) for key, step, _ in rows if step])
+
+
 def test_a_null_is_the_oldest(spark):
     rows = frame(spark, [("a", None), ("a", -5), ("a", -5), (None, None)], PAIRS)
     assert_rows(newest_per_key(rows, ["key"], ["value"]), [("a", -5), (None, None)])

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from assayline.operators.skew import HOT_GROUP_ROWS
+from assayline.operators.upsert import upsert, upsert_small_source
 from assayline.plans.bronze.downloads import check_downloads
 from assayline.plans.silver.gate import panel_gate
 from assayline.plans.silver.load import SilverPanel
+from assayline.plans.silver.panel import PANEL_KEY, current_records
 from assayline.plans.silver.transform import silver_rows
 from assayline.queries import ready_made_queries
 from assayline.settings import RUN_TIME
@@ -15,10 +18,12 @@ from tests.support import session_settings
 
 QUERIES = ready_made_queries()
 
-# Reports that need one shuffle to pick the newest row of each key, and one more for all their windows and groups.
-TWO_SHUFFLES = [
+# Reports that pick the newest row of each key, and compute all their windows and groups, after a single shuffle.
+ONE_SHUFFLE = [
+    "break_segmentation",
     "calendar_changes",
     "daily_rate_calendar",
+    "gap_fill_backtest",
     "gap_fill_linear",
     "interpolation_report",
     "monthly_date_spine",
@@ -28,6 +33,7 @@ TWO_SHUFFLES = [
     "rate_jump_alerts",
     "redenominated_rates",
     "regime_report",
+    "smoothed_production_level",
     "unit_slip_detection",
 ]
 
@@ -46,17 +52,31 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
-@pytest.mark.parametrize("name", TWO_SHUFFLES)
-def test_repeats_are_cut_before_the_first_of_two_shuffles(spark, data_dir, plan_of, name):
+@pytest.mark.parametrize("name", ONE_SHUFFLE)
+def test_a_report_takes_one_scan_and_one_shuffle(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert shuffles(plan) == 2 and plan.count("FileScan") == 1
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert shuffles(plan) == 1 and plan.count("FileScan") == 1
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop|country_name", plan)
 
 
+@pytest.mark.parametrize("name", ONE_SHUFFLE)
+def test_repeats_of_a_hot_group_are_cut_before_they_are_shuffled(spark, awkward_dir, plan_of, name):
+    with session_settings(spark, {HOT_GROUP_ROWS: 20}):
+        plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert shuffles(plan) == 2 and re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_all_silver_windows_share_one_shuffle_and_sort(spark, data_dir, plan_of):
-    plan = plan_of(silver_rows(read_input(spark, data_dir, "bronze_production"), RUN_TIME))
-    assert shuffles(plan) == 1 and plan.count("Sort [") == 1
+    records = read_input(spark, data_dir, "bronze_production")
+    for rows in (silver_rows(records, RUN_TIME), silver_rows(current_records(records), RUN_TIME, one_per_key=True)):
+        plan = plan_of(rows)
+        assert shuffles(plan) == 1 and plan.count("Sort [") == 1
+
+
+def test_a_merge_shuffles_each_side_once_and_a_small_one_no_stored_row(spark, data_dir, plan_of):
+    stored, batch = (read_input(spark, data_dir, name) for name in ("bronze_production", "production_revisions"))
+    assert shuffles(plan_of(upsert(stored, batch, PANEL_KEY))) == 2
+    assert "SortMergeJoin" not in plan_of(upsert_small_source(stored, batch, PANEL_KEY))
 
 
 def test_the_monitored_countries_are_filtered_in_the_scan(spark, data_dir, plan_of):

@@ -8,11 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from assayline.operators.upsert import AmbiguousMergeError
+from assayline.sources import tables
 from assayline.sources.declarations import Declaration, DeclarationError, Partitioning
 from assayline.sources.files import Folder
 from assayline.sources.scratch import materialize, shared_folder, staged
 from assayline.sources.tables import IncompatibleTableError, Table
-from tests.support import Stopped, assert_rows, frame, stop_at
+from tests.support import Stopped, assert_rows, frame, session_settings, stop_at
 
 FIGURES = Declaration(
     comment="Somebody's figures.",
@@ -45,7 +46,9 @@ def test_a_new_table_is_empty_and_documented(spark, warehouse):
     assert columns == [("name", "string", "Who"), ("year", "int", "When"), ("figure", "double", "How much")]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
+@pytest.mark.parametrize("small_source_bytes", [0, tables.SMALL_SOURCE_BYTES])
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table, monkeypatch, small_source_bytes):
+    monkeypatch.setattr(tables, "SMALL_SOURCE_BYTES", small_source_bytes)
     earlier = table.read()
     table.merge(figures(spark, BATCH))
     assert_rows(table.read(), MERGED)
@@ -54,6 +57,27 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert [folder.split("/")[-2:] for folder in table.retired_folders()] == [["version=1", "year=2025"]]
 
 
+def test_a_source_of_few_but_long_rows_is_not_broadcast(spark, table):
+    long_names = figures(spark, BATCH).withColumn("name", F.repeat("name", tables.SMALL_SOURCE_BYTES // 2))
+    with stop_at(tables, "upsert_small_source"):
+        table.merge(long_names)
+    assert table.read().count() == len(FIRST) + len(BATCH)
+
+
+def test_histories_are_merged_like_any_source(spark, table):
+    for _ in range(2):
+        table.merge_histories(figures(spark, BATCH))
+        assert_rows(table.read(), MERGED)
+
+
+def test_many_tasks_do_not_leave_many_small_files(spark, table):
+    rows = spark.range(600, numPartitions=20).selectExpr("string(id) name", "int(id % 3) year", "double(id) figure")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+        table.overwrite(rows)
+    assert table.read().select(F.input_file_name()).distinct().count() == 3
+    assert_rows(table.read(), rows)
+
+
 def test_a_table_is_found_again_by_a_session_with_an_empty_catalog(spark, warehouse, table):
     table.merge(figures(spark, BATCH))
     spark.sql(f"DROP VIEW {table.name}")
