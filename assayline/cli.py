@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayline.operators.quality import GateError
 from assayline.plans.audits.duplicates import duplicate_ratio
+from assayline.plans.audits.merges import RAW_PANEL_TARGET, revise_raw_panel
 from assayline.plans.bronze import load as bronze
 from assayline.plans.bronze.backfill import Backfill
 from assayline.plans.bronze.downloads import check_downloads
 from assayline.plans.bronze.repair import REPAIRED_TARGET, repair_duplicates
+from assayline.plans.bronze.retries import series_to_retry
 from assayline.plans.layers import PanelJob, SeriesJob, run_layers
 from assayline.plans.silver import load as silver
 from assayline.plans.silver.gate import require_preconditions
@@ -41,6 +43,7 @@ log = logging.getLogger(__name__)
 
 _INPUTS = {
     "downloads": "rate_downloads",
+    "retry": "rate_downloads",
     "catalog": "series_catalog",
     "stored": "bronze_exchange",
     "production": "bronze_production",
@@ -85,8 +88,9 @@ def _query(options: Namespace) -> int:
 
 def _fetch(options: Namespace) -> int:
     """Fetch the CSV export of every catalogued series and add it to a folder of downloads."""
-    downloads = fetch_exports(_rows(options, "catalog"), datetime.now(UTC), options.connections)
-    downloads.write.mode("append").parquet(options.output)
+    catalog, earlier = _rows(options, "catalog"), _rows(options, "retry")
+    due = catalog if earlier is None else series_to_retry(earlier, catalog)
+    fetch_exports(due, datetime.now(UTC), options.connections).write.mode("append").parquet(options.output)
     return 0
 
 
@@ -108,7 +112,7 @@ def _backfill(options: Namespace) -> int:
 
 def _repair(options: Namespace) -> int:
     """Copy a Bronze table that appends have multiplied, leaving one row per key."""
-    repair = repair_duplicates(_warehouse(options), _rows(options, "stored"), options.target)
+    repair = repair_duplicates(_warehouse(options), _rows(options, "stored"), options.target, _rows(options, "catalog"))
     print(f"{repair.table.read().count()} rows kept, {repair.set_aside.read().count()} set aside")
     return 0
 
@@ -128,6 +132,14 @@ def _panel(options: Namespace) -> int:
     return 0
 
 
+def _revise(options: Namespace) -> int:
+    """Merge a batch of revisions into the stored raw panel, so that later runs of the panel job start from it."""
+    revisions, inherited = _rows(options, "revisions"), _rows(options, "production")
+    table = revise_raw_panel(_warehouse(options), revisions, inherited, options.target)
+    print(f"{table.name} has {table.read().count()} rows")
+    return 0
+
+
 def _rebuild(options: Namespace) -> int:
     """Replace the Silver table by one built from the newest record of each key, and gate it."""
     records, settings = _rows(options, "production"), read_settings(options.settings).panel
@@ -217,10 +229,17 @@ def _parser() -> ArgumentParser:
 
     repair = command(_repair, *tables)
     repair.add_argument("--stored", required=True, help="input: the Bronze rows to repair")
-    repair.add_argument("--target", default=REPAIRED_TARGET)
+    repair.add_argument("--catalog", help="input: the series catalog, to restore lineage and flags from")
+    repair.add_argument("--target", default=REPAIRED_TARGET, help="the repaired table")
+
+    revise = command(_revise, *tables)
+    revise.add_argument("--revisions", required=True, help="input: the batch of revisions")
+    revise.add_argument("--production", help="input: the raw records with which a new table starts")
+    revise.add_argument("--target", default=RAW_PANEL_TARGET, help="the raw panel")
 
     fetch = command(_fetch, "catalog")
     fetch.add_argument("--output", required=True, help="the Parquet folder of downloads")
+    fetch.add_argument("--retry", help="input: earlier downloads; skip the series whose last one was accepted")
     fetch.add_argument("--connections", type=int, default=8, help="how many requests may be open at a time")
 
     stream = command(_stream, *tables, "run-time", "settings")

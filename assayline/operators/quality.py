@@ -49,7 +49,7 @@ class Check:
 
     def passes(self, observed: Column) -> Column:
         """The verdict on a measured value. It is never null: what could not be measured fails."""
-        return observed.isNotNull() & ~F.isnan(observed) & self.rule(observed)
+        return F.coalesce(self.rule(F.nanvl(observed, F.lit(None))), F.lit(False))
 
 
 def any_null(columns: Sequence[str]) -> Column:

@@ -19,6 +19,8 @@ from assayline.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+RAW_PANEL_TARGET = "production_raw"
+
 BARE_RATES = Declaration(
     comment="Daily exchange rates without their publishers' lineage.",
     columns="""
@@ -39,6 +41,18 @@ def mergeable_revisions(revisions: DataFrame) -> DataFrame:
     return newest_per_key(own_key, [*keys, "unkeyed_record"], RECORD_RECENCY).drop("unkeyed_record")
 
 
+def revise_raw_panel(
+    warehouse: Warehouse, revisions: DataFrame, inherited: DataFrame | None = None, target: str = RAW_PANEL_TARGET
+) -> Table:
+    """Merge a batch into the raw panel ``target``. If that is absent, it starts with the ``inherited`` records."""
+    table = warehouse.table(target, RAW_PRODUCTION)
+    if inherited is not None:
+        table.adopt(inherited)
+    with staged(mergeable_revisions(revisions)) as source:
+        table.merge(source, one_per_key=True)
+    return table
+
+
 def merge_if_allowed(table: Table, batch: DataFrame) -> DataFrame:
     """Merge a batch unless a key of it conflicts. Either way, return its ``merge_actions`` and ``merge_allowed``."""
     actions = merge_actions(table.read(), batch, table.declaration.keys)
@@ -91,10 +105,8 @@ def _working_copy(spark: SparkSession, data_dir: str, name: str, declaration: De
 
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch of revisions into the raw panel by period and country: update all, insert all."""
-    table = _working_copy(spark, data_dir, "bronze_production", RAW_PRODUCTION)
-    with staged(mergeable_revisions(read_input(spark, data_dir, "production_revisions"))) as source:
-        table.merge(source, one_per_key=True)
-    return table.read()
+    records, revisions = (read_input(spark, data_dir, name) for name in ("bronze_production", "production_revisions"))
+    return revise_raw_panel(Warehouse.scratch(spark), revisions, inherited=records).read()
 
 
 def upsert_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:

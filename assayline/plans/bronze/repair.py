@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.operators import quality
@@ -17,6 +17,7 @@ REPAIRED_TARGET = "exchange_rates_repaired"
 # Which of several stored copies of a key counts. Of equally recent ones, the greatest rate does.
 STORED_RECENCY = ("ingestion_timestamp", "valor_cambio")
 CRITICAL_COLUMNS = ("data_referencia", "valor_cambio")
+CATALOGUED_LINEAGE = ("source_system", "source_url", "trust_tier")
 
 
 def move_complete_series(stored: DataFrame, table: Table) -> DataFrame:
@@ -36,6 +37,24 @@ def move_complete_series(stored: DataFrame, table: Table) -> DataFrame:
     return verdicts.join(written, "series_id", "left").fillna(0, "rows_written")
 
 
+def restore_lineage(rates: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give Bronze rows, one per key, the catalog's lineage where theirs is missing, and the flag of its gap policy.
+
+    A source that leaves gaps carries nothing forward, and one that repeats does so where a rate equals the one
+    before. Under any other policy the flag stays. A missing time of ingestion cannot be restored.
+    """
+    listed = catalog.select("series_id", F.struct(*CATALOGUED_LINEAGE, "gap_policy").alias("listed"))
+    previous = F.lag("valor_cambio").over(Window.partitionBy("series_id").orderBy("data_referencia"))
+    flag = (
+        F.when(F.col("listed.gap_policy") == "gap", False)
+        .when(F.col("listed.gap_policy") == "repeat", F.col("valor_cambio").eqNullSafe(F.col("previous")))
+        .otherwise(F.col("is_carried_forward"))
+    )
+    restored = {name: F.coalesce(name, f"listed.{name}") for name in CATALOGUED_LINEAGE} | {"is_carried_forward": flag}
+    beside_catalog = rates.withColumn("previous", previous).join(listed, "series_id", "left")
+    return beside_catalog.withColumns(restored).select(rates.columns)
+
+
 @dataclass(frozen=True)
 class Repair:
     """The repaired table, the rows left out of it, and one report row per kept key."""
@@ -45,10 +64,13 @@ class Repair:
     report: DataFrame
 
 
-def repair_duplicates(warehouse: Warehouse, stored: DataFrame, target: str = REPAIRED_TARGET) -> Repair:
+def repair_duplicates(
+    warehouse: Warehouse, stored: DataFrame, target: str = REPAIRED_TARGET, catalog: DataFrame | None = None
+) -> Repair:
     """Write one row per series and date to ``target``, and the rows without date or rate to ``<target>_set_aside``.
 
-    Lineage that is missing on a kept row stays missing. A ``GateError`` is raised if the written key is not unique.
+    The kept rows stay as they are, unless a ``catalog`` is given to restore their lineage from. A ``GateError`` is
+    raised if the written key is not unique.
     """
     unusable = any_null(CRITICAL_COLUMNS)
     others = [name for name in stored.columns if name not in (*RATE_KEY, *STORED_RECENCY)]
@@ -65,7 +87,7 @@ def repair_duplicates(warehouse: Warehouse, stored: DataFrame, target: str = REP
     set_aside = warehouse.table(f"{target}_set_aside", EXCHANGE_RATES.nullable("Bronze rows without a date or rate."))
     set_aside.overwrite(stored.where(unusable))
     table = warehouse.table(target, EXCHANGE_RATES)
-    table.overwrite(kept, allow_nulls=True)
+    table.overwrite(kept if catalog is None else restore_lineage(kept, catalog), allow_nulls=True)
     Tally.of(quality.evaluate(table.read(), [Check("unique_key", quality.surplus_rows(*RATE_KEY))])).enforce(table.name)
     report = kept.select(*RATE_KEY, "valor_cambio", "ingestion_timestamp", "copies", "values_differ")
     return Repair(table, set_aside, report)
@@ -80,3 +102,9 @@ def not_null_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a Bronze table that repeated appends have multiplied, leaving one row per key."""
     return repair_duplicates(Warehouse.scratch(spark), read_input(spark, data_dir, "bronze_exchange")).report
+
+
+def bronze_lineage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired Bronze table, with missing lineage and wrong carried-forward flags put right from the catalog."""
+    stored, catalog = read_input(spark, data_dir, "bronze_exchange"), read_input(spark, data_dir, "series_catalog")
+    return repair_duplicates(Warehouse.scratch(spark), stored, catalog=catalog).table.read()

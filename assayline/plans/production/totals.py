@@ -1,10 +1,12 @@
 """Totals and rankings across countries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.periods import period_year
 from assayline.operators.rows import top_per_group
+from assayline.operators.timeline import Timeline
+from assayline.plans.production.regimes import with_regime
 from assayline.plans.silver.panel import COUNTRY_MONTHS, fill_gaps, is_plausible, read_panel
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.scratch import materialize
@@ -13,9 +15,13 @@ from assayline.sources.scratch import materialize
 _LEVELS = ["country_year", "country", "year", "total"]
 
 
+def _barrels_in_month() -> Column:
+    return F.col("production_bpd_filled") * F.day(F.last_day(F.col("period").cast("date")))
+
+
 def annual_rollup(filled: DataFrame) -> DataFrame:
     """Barrels of a filled panel per country and year, per country, per year and in all, with the filled part."""
-    barrels = F.col("production_bpd_filled") * F.day(F.last_day(F.col("period").cast("date")))
+    barrels = _barrels_in_month()
     measures = {
         "months": F.count("*"),
         "barrels": F.sum(barrels),
@@ -31,6 +37,29 @@ def annual_rollup(filled: DataFrame) -> DataFrame:
     )
 
 
+def market_shares(filled: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
+    """Each country's share of all barrels of a regime, and the points that it gained since the regime before.
+
+    Reported and filled months count if they lie in the plausible range.
+    """
+    regime, share = "structural_break_flag", F.col("share_pct")
+    produced = materialize(
+        with_regime(filled, settings)
+        .where(F.col("production_bpd_filled").between(settings.min_bpd, settings.max_bpd))
+        .groupBy("country_id", regime)
+        .agg(F.count("*").alias("months"), F.sum(_barrels_in_month()).alias("barrels"))
+    )
+    # One row per regime.
+    totals = F.broadcast(produced.groupBy(regime).agg(F.sum("barrels").alias("total")))
+    share_before = Timeline(("country_id",), "regime_no").steps_back("share_pct")
+    return (
+        produced.join(totals, regime)
+        .withColumn("share_pct", F.try_divide(100 * F.col("barrels"), F.col("total")))
+        .withColumn("regime_no", F.array_position(F.lit(settings.regimes.labels), F.col(regime)))
+        .select(*produced.columns, share, (share - share_before).alias("share_change_points"))
+    )
+
+
 def top_producers(panel: DataFrame, count: int = 10, settings: PanelSettings = PANEL) -> DataFrame:
     """The ``count`` largest plausible figures of each month, with their share and the country's place a year before.
 
@@ -75,6 +104,11 @@ def annual_production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_rollup(fill_gaps(read_panel(spark, data_dir)))
 
 
+def regime_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gained and who lost a share of all production from each regime to the next."""
+    return market_shares(fill_gaps(read_panel(spark, data_dir)))
+
+
 def top_producers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest producers of each month, with their share and their place a year before."""
     return top_producers(read_panel(spark, data_dir))

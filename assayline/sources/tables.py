@@ -10,6 +10,7 @@ find the table again. One writer per table is assumed. Nothing is ever deleted:
 import json
 import logging
 import re
+from collections import Counter
 from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -34,6 +35,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SMALL_SOURCE_BYTES = 16 * 2**20
 # Up to so many tasks each write their own file to a partition. More would leave too many small files.
 _DIRECT_WRITERS = 256
+# Appends add a folder to a partition until it has so many. The next one gathers them into one.
+MOST_FOLDERS = 64
 
 
 class IncompatibleTableError(ValueError):
@@ -107,7 +110,7 @@ class Table:
         return self.spark.table(self.name)
 
     def read_since(self, version: int) -> DataFrame:
-        """The rows in force that were written after a version: for a log, those appended since."""
+        """The rows in force that were written, or rewritten, after a version."""
         return self.spark.sql(self._select(part for part in self._parts if part.version > version))
 
     def adopt(self, rows: DataFrame) -> None:
@@ -164,12 +167,15 @@ class Table:
         self._rewrite(touched, rows, progress)
 
     def append_unseen(self, source: DataFrame) -> None:
-        """Append one row for each key that is not stored yet. No stored file is rewritten."""
+        """Append one row for each key that is not stored yet. Stored rows are rewritten only to gather their files."""
         keys = list(self.declaration.keys)
         unseen = self.declaration.enforce_on(source).dropDuplicates(keys)
         if touched := self._touched_by(source):
             unseen = unseen.join(self._rows_in(touched).select(*keys), keys, "left_anti")
-        self._publish([*self._parts, *self._write(unseen)])
+        folders = Counter(part.partition for part in self._parts)
+        crowded = {partition for partition, count in folders.items() if count >= MOST_FOLDERS}
+        written = self._write(unseen.unionByName(self._rows_in(crowded)) if crowded else unseen)
+        self._publish([*[part for part in self._parts if part.partition not in crowded], *written])
 
     def pin(self, view: str) -> None:
         """Point another view at the present rows. It keeps showing them, whatever is written later."""

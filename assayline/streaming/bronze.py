@@ -13,7 +13,7 @@ from assayline.operators.rows import spread
 from assayline.operators.skew import join_salted
 from assayline.plans.bronze.downloads import check_downloads, is_accepted
 from assayline.plans.bronze.load import DOWNLOAD_RECENCY, offered_rates
-from assayline.plans.bronze.repair import CRITICAL_COLUMNS
+from assayline.plans.bronze.repair import CATALOGUED_LINEAGE, CRITICAL_COLUMNS
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS
 from assayline.plans.rates.feed import typed_lines
 from assayline.sources.declarations import Declaration, Partitioning
@@ -61,7 +61,7 @@ def download_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "dow
 def quote_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "quoted_rates") -> StreamJob:
     """The job that merges the catalogued feed lines that have a date and any number."""
     rates = warehouse.table(target, FED_RATES)
-    publishers = catalog.select("series_id", "source_system", "source_url", "trust_tier")
+    publishers = catalog.select("series_id", *CATALOGUED_LINEAGE)
 
     def upsert(batch: DataFrame) -> None:
         quotes = typed_lines(batch).where(~any_null(CRITICAL_COLUMNS))

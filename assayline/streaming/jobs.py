@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from assayline.session import side_by_side
 from assayline.sources.files import Folder
 from assayline.sources.inputs import SCHEMAS, read_input
 from assayline.sources.scratch import new_folder
@@ -54,13 +57,13 @@ class StreamJob:
         arrival = F.col(rows.columns[0])
         shares = [(index + 1) / deliveries for index in range(deliveries)]
         *cuts, _ = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]
-        delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.uri}/waiting")
+        up_to = [F.lit(False), *[arrival <= cut for cut in cuts], F.lit(True)]
+        slices = dict(enumerate(rows.where(due & ~delivered) for delivered, due in pairwise(up_to)))
+        side_by_side(spark, *[partial(part.write.parquet, f"{folder.uri}/{index}") for index, part in slices.items()])
         folder.create("inbox")
-        for name in folder.names_in("waiting"):
-            if name.startswith("delivery="):
-                folder.move(f"waiting/{name}", f"inbox/{name}")
-                self.drain(f"{folder.uri}/inbox", f"{folder.uri}/checkpoint")
+        for index in slices:
+            folder.move(str(index), f"inbox/{index}")
+            self.drain(f"{folder.uri}/inbox", f"{folder.uri}/checkpoint")
         return self.table.read()
 
 

@@ -23,7 +23,8 @@ SEEN_LINES = replace(
     columns="""
         line_id     BIGINT    NOT NULL COMMENT 'Key: the line of the feed',
         series_id   STRING    NOT NULL COMMENT 'Its series',
-        received_at TIMESTAMP NOT NULL COMMENT 'When it was received'
+        received_at TIMESTAMP NOT NULL COMMENT 'When it was received',
+        seen_after  INT       NOT NULL COMMENT 'The version of this table to which the line was added'
     """,
 )
 
@@ -86,8 +87,9 @@ def session_tracker(warehouse: Warehouse, target: str = "feed_sessions", gap_hou
     log, sessions = warehouse.table(f"{target}_lines", SEEN_LINES), warehouse.table(target, FEED_SESSIONS)
 
     def fold(batch: DataFrame) -> None:
-        log.append_unseen(batch.where(F.isnotnull("series_id")))
-        with staged(bursts(log.read_since(sessions.progress), gap_hours)) as new:
+        log.append_unseen(batch.where(F.isnotnull("series_id")).withColumn("seen_after", F.lit(log.version)))
+        unfolded = log.read_since(sessions.progress).where(F.col("seen_after") >= sessions.progress)
+        with staged(bursts(unfolded, gap_hours)) as new:
             affected = sessions.read().join(new.select("series_id").distinct(), "series_id").select(new.columns)
             sessions.replace_keys(join_intervals(affected.union(new), gap_hours), progress=log.version)
 

@@ -17,7 +17,10 @@ ODD_NUMBERS = [
     *[None, "", " ", ".", "--", "NaN", "1,204.50", "12d", "1f", "0x10", "1_000", "１２", "1e", "\t1", "1.5\n"],
     *["inf", "-Infinity", "+INF", "1e999", "0", "0.", "-3.5", " +1.50 ", ".5", "1e3", "1.5"],
 ]
-ODD_DATES = [None, "", "2024-02-30", "2024-03", "20240301", "2024-3-1", "0000-01-01", "2024-03-01T00:00", " 2024-12-29 "]
+ODD_DATES = [
+    *[None, "", "2024-02-30", "2024-03", "20240301", "2024-3-1", "0000-01-01", "2024-03-01T00:00"],
+    " 2024-12-29 ",
+]
 ODD_PERIODS = [None, "", "2019", "2019-13", "2019-00", "2019-Q2", "2019-01-01", "2019/01", " 2019-01", "0000-01"]
 COUNTRIES = ["VEN", "BRA", "ven", "VEN ", "", "ÅLD", "\U0001f6e2", None]
 SERIES = ["MAIN", "PEG", "OLD1", "OLD2", "TWIN", "LOOP1", "main", " MAIN", None]
@@ -49,11 +52,13 @@ def _catalog() -> list[tuple]:
 
 
 def _downloads(dice: random.Random) -> list[tuple]:
-    bodies = [None, "", " \r\n\n", "\ufeff", "DAY,RATE", "DAY,RATE\n \n", "<html>\n<p>Try later</p>", '\ufeff\n"a,b",,c \n']
+    bodies = [None, "", " \r\n\n", "\ufeff", "DAY,RATE", "DAY,RATE\n \n"]
+    bodies += ["<html>\n<p>Try later</p>", '\ufeff\n"a,b",,c \n']
     bodies += ["d,v\n2025-01-02,1\n2025-01-02,1", "d,v\n2025-01-02,.\n2025-01-02,7", "d,v\n2025-01-02,.", "d,v\n,."]
+    headers = ["DAY,RATE", "\ufeffDAY,RATE", '"DAY","RATE"', "day,RATE", "DAY,RATE,status", "2024-01-01,5"]
     for _ in range(70):
         quote, end = dice.choice(["{}", "{}", '"{}"']), dice.choice(["\n", "\r\n"])
-        lines = [dice.choice(["DAY,RATE", "\ufeffDAY,RATE", '"DAY","RATE"', "day,RATE", "DAY,RATE,status", "2024-01-01,5"])]
+        lines = [dice.choice(headers)]
         for offset in dice.sample(range(20), dice.randint(1, 12)):
             odd = dice.choice([text for text in ODD_NUMBERS if text is not None and "\n" not in text])
             fields = [date(2024, 12, 24) + timedelta(offset), odd if dice.random() < 0.3 else dice.randint(1, 3), "x"]
@@ -101,8 +106,9 @@ def _stored_rates(dice: random.Random) -> list[tuple]:
 
     rows = [row("SOUND", offset, 1.0 + offset) for offset in range(12, 20)] + [row("LATE", 13, 1.0)]
     rows += [row("WIDE", 0, 1.0), row("WIDE", 1, 100.0), row("NAN", 0, nan), row("INF", 0, inf), ("VOID", *[None] * 7)]
+    rates = [10.0] * 8 + [11.0, 0.0, -1.0, nan]
     for _ in range(300):
-        series, *cells = row(dice.choice(SERIES[:3]), dice.randrange(25), dice.choice([10.0] * 8 + [11.0, 0.0, -1.0, nan]))
+        series, *cells = row(dice.choice(SERIES[:3]), dice.randrange(25), dice.choice(rates))
         cells[-1] = dice.random() < 0.1
         rows.append((series, *[None if series != "PEG" and dice.random() < 0.08 else cell for cell in cells]))
     return rows
@@ -119,7 +125,8 @@ def _records(dice: random.Random, countries: list[str | None], months: range, sh
         value = dice.choice(ODD_NUMBERS) if dice.random() < 0.25 else usual
         unit = dice.choice(["TBPD"] * 20 + ["BPD", "tbpd", "TBPD ", "M3D", None])
         name, source = dice.choice(["Name", "name", None]), dice.choice(["desk"] * 20 + [None])
-        records += [(record_id, period, country, name, value, unit, dice.choice(times), source)] * dice.choice([1] * 9 + [2])
+        record = (record_id, period, country, name, value, unit, dice.choice(times), source)
+        records += [record] * dice.choice([1] * 9 + [2])
     dice.shuffle(records)
     return records
 
@@ -142,8 +149,9 @@ def _edge_records() -> list[tuple]:
 
 def _breaks(dice: random.Random) -> list[tuple]:
     periods = ["2001-01", "2019-01", "2019-01", "2020-02", "2020-07", "2025-06", "2030-01", *ODD_PERIODS[:4]]
+    countries = [*COUNTRIES, "NOWHERE", "BLANK"]
     return [
-        (break_id, dice.choice([*COUNTRIES, "NOWHERE", "BLANK"]), dice.choice(periods), dice.choice(["A", "B", None]), None)
+        (break_id, dice.choice(countries), dice.choice(periods), dice.choice(["A", "B", None]), None)
         for break_id in dice.sample(range(1000), 90)
     ]
 

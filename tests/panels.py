@@ -18,8 +18,9 @@ def period(month_no: int) -> str:
 
 def records_of(spark: SparkSession, figures: Figures) -> DataFrame:
     months = [(country, month, value) for country, history in figures.items() for month, value in history.items()]
+    loaded = at("2026-07-01")
     rows = [
-        (index, period(month), country, country, None if value is None else repr(value), "BPD", at("2026-07-01"), "desk")
+        (index, period(month), country, country, None if value is None else repr(value), "BPD", loaded, "desk")
         for index, (country, month, value) in enumerate(months)
     ]
     return frame(spark, rows, "bronze_production")
@@ -74,6 +75,7 @@ def rough_figures(seed: int = 3) -> Figures:
         for month in months[dice.randrange(80) :]:
             level *= dice.choice([1] * 25 + [0.6, 0.8, 1.5])
             if dice.random() < 0.93:
-                history[month] = dice.choice([level * dice.uniform(0.97, 1.03)] * 30 + [None, 0.0, -level, level * 1000])
+                usual = level * dice.uniform(0.97, 1.03)
+                history[month] = dice.choice([usual] * 30 + [None, 0.0, -level, level * 1000])
         figures[f"R{index}"] = history
     return figures

@@ -1,6 +1,7 @@
 """The command line and the settings file."""
 
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -9,8 +10,9 @@ from assayline.cli import main
 from assayline.functions.regimes import Regimes
 from assayline.queries import ready_made_queries
 from assayline.settings import PANEL, RUN_TIME, read_settings
+from assayline.sources.fetch import fetch_exports
 from tests.panels import records_of, sound_figures
-from tests.support import assert_meets_spec
+from tests.support import assert_meets_spec, assert_rows, at, frame
 
 SETTINGS = """
 [series]
@@ -100,6 +102,25 @@ def test_the_panel_commands(spark, run, schema, tmp_path, capsys):
     assert run("panel", production="doubled_records", settings=tmp_path / "settings.toml") == 1
 
 
+def test_revisions_are_merged_into_the_raw_panel(spark, run, schema, awkward_dir):
+    assert run("revise", production="bronze_production.parquet", revisions="production_revisions.parquet") == 0
+    assert_meets_spec(spark.table(f"{schema}.production_raw"), "upsert_composite_key", awkward_dir)
+
+
+def test_a_retry_asks_only_for_the_series_that_need_it(spark, tmp_path, monkeypatch):
+    # The publisher, its address and its answers are made up for the test.
+    url, body, folder = "https://rates.example", "d,v\n2025-01-02,1", str(tmp_path / "downloads")
+    monkeypatch.setattr("assayline.cli.fetch_exports", partial(fetch_exports, get=lambda url, timeout: (200, body)))
+    successors = {"FINE": None, "DOWN": None, "NEVER": None, "FORMER": "FINE"}
+    catalog = [(name, None, "wire", url, "mercado", "gap", successor) for name, successor in successors.items()]
+    frame(spark, catalog, "series_catalog").createOrReplaceTempView("four_series")
+    earlier = [(1, "FINE", url, at("2020-03-01"), 200, body), (2, "DOWN", url, at("2020-03-01"), 503, None)]
+    frame(spark, earlier, "rate_downloads").write.parquet(folder)
+    for _ in range(2):
+        assert main(["fetch", "--catalog", "four_series", "--output", folder, "--retry", folder]) == 0
+        assert_rows(spark.read.parquet(folder).groupBy("series_id").count(), [("FINE", 1), ("DOWN", 2), ("NEVER", 1)])
+
+
 def test_a_stream_is_drained(spark, run, schema, awkward_dir, tmp_path):
     spark.read.parquet(f"{awkward_dir}/rate_feed.parquet").write.parquet(str(tmp_path / "inbox"))
     options = {"inbox": tmp_path / "inbox", "target": "quotes"}

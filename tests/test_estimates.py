@@ -70,8 +70,9 @@ def test_change_quantiles(spark, folder):
 
 
 def test_sample_fills_every_stratum_with_panel_rows(spark, folder):
-    statement = f"""SELECT country_id, period, production_bpd, structural_break_flag, production_bpd IS NULL AS is_blank,
-        count(*) OVER (PARTITION BY structural_break_flag, is_blank) FROM ({sql_spec("panel")})"""
+    statement = f"""SELECT country_id, period, production_bpd, structural_break_flag,
+        production_bpd IS NULL AS is_blank, count(*) OVER (PARTITION BY structural_break_flag, is_blank)
+        FROM ({sql_spec("panel")})"""
     panel, drawn = set(tuples(run_sql(folder, statement))), tuples(audit_sample(spark, folder).drop("record_id"))
     assert len(set(drawn)) == len(drawn) and set(drawn) <= panel
     assert Counter(row[3:] for row in drawn) == {row[3:]: min(50, row[5]) for row in panel}

@@ -88,5 +88,6 @@ def test_columns_are_read_as_the_csv_module_reads_them(spark, end):
 
 
 def test_headers(spark):
-    bodies = {'\ufeff \r\n"a,b",, c ,"d""e"\r\n1,2': ["a,b", "", " c ", 'd"e'], "DAY": ["DAY"], " \n\n": None, None: None}
+    bodies = {'\ufeff \r\n"a,b",, c ,"d""e"\r\n1,2': ["a,b", "", " c ", 'd"e'], "DAY": ["DAY"]}
+    bodies |= {" \n\n": None, None: None}
     assert applied(spark, csv_text.header_fields, bodies) == list(bodies.values())

@@ -58,8 +58,9 @@ def test_forecast_beats_the_previous_month(spark, data_dir):
 
 def test_forecast_uses_nothing_from_its_own_month_or_later(spark):
     figures, changed_from = made_up_figures(), 2025 * 12 + 3
+    so_far = f"period <= '{period(changed_from)}'"
     results = [
-        forecast_next_month(panel_of(spark, variant)).where(f"period <= '{period(changed_from)}'").drop("production_bpd")
+        forecast_next_month(panel_of(spark, variant)).where(so_far).drop("production_bpd")
         for variant in (figures, scaled(figures, lambda month: month >= changed_from, 1.1))
     ]
     assert is_finite_and_not_negative(results[0].toPandas().forecast_bpd)
@@ -80,7 +81,8 @@ def test_learned_fill_beats_the_midpoint(spark, data_dir):
     rows = fills.toPandas()
     hidden = rows[rows.is_hidden]
     assert len(hidden) >= 500 and is_finite_and_not_negative(rows.estimate_bpd)
-    assert median_error(hidden, "estimate_bpd", "actual_bpd") <= 0.7 * median_error(hidden, "midpoint_bpd", "actual_bpd")
+    errors = {name: median_error(hidden, name, "actual_bpd") for name in ("estimate_bpd", "midpoint_bpd")}
+    assert errors["estimate_bpd"] <= 0.7 * errors["midpoint_bpd"]
 
 
 def test_learned_fill_does_not_see_the_hidden_figures(spark):

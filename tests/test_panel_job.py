@@ -100,7 +100,8 @@ def test_a_blocked_run_keeps_its_rows_but_is_not_promoted(spark, warehouse, soun
 
 
 @pytest.mark.parametrize(
-    ("kept", "unmet"), [("country_id <> 'VEN'", ["source_has_anchor"]), ("false", ["source_has_anchor", "source_has_rows"])]
+    ("kept", "unmet"),
+    [("country_id <> 'VEN'", ["source_has_anchor"]), ("false", ["source_has_anchor", "source_has_rows"])],
 )
 def test_an_unfit_source_writes_nothing(spark, warehouse, sound, kept, unmet):
     with pytest.raises(PreconditionError) as raised:
@@ -141,7 +142,8 @@ def test_repeated_keys_are_only_removed_on_request(warehouse, sound):
 def test_every_record_is_either_clean_or_quarantined(warehouse, awkward):
     records, _ = awkward
     clean, quarantine = quarantine_records(warehouse, records)
-    assert_rows(clean.read().select(records.columns).union(quarantine.read().select(records.columns)), records.distinct())
+    both = clean.read().select(records.columns).union(quarantine.read().select(records.columns))
+    assert_rows(both, records.distinct())
 
 
 def test_quarantine_unblocks_the_gate(spark, warehouse, sound):
@@ -165,7 +167,7 @@ def test_both_jobs_can_be_run_again_and_do_not_affect_each_other(spark, warehous
     assert_meets_spec(SilverPanel(warehouse).table.read(), "silver_production_load", awkward_dir)
 
     outcomes = run_layers(warehouse, series, panel)
-    assert [(outcome.outcome, outcome.stops_promotion) for outcome in outcomes] == [("reported", False), ("blocked", True)]
+    assert [(job.outcome, job.stops_promotion) for job in outcomes] == [("reported", False), ("blocked", True)]
     assert run_layers(warehouse, series, replace(panel, source=awkward[0].limit(0)), panel) == [
         outcomes[0],
         ("silver_production", 0, 0, 0, "aborted"),

@@ -10,7 +10,7 @@ import pytest
 from assayline.operators.quality import Tally
 from assayline.plans.bronze.backfill import Backfill
 from assayline.plans.bronze.downloads import check_downloads, read_checked_downloads
-from assayline.plans.bronze.gate import series_gate
+from assayline.plans.bronze.gate import audit_series, series_gate
 from assayline.plans.bronze.load import run_series_job
 from assayline.plans.bronze.repair import repair_duplicates
 from assayline.settings import SeriesSettings
@@ -25,7 +25,8 @@ MARCH, APRIL = at("2026-03-01"), at("2026-04-01")
 
 
 def catalog_of(spark, *series):
-    return frame(spark, [(name, None, "wire", f"{URL}/{name}", "mercado", "gap", None) for name in series], "series_catalog")
+    rows = [(name, None, "wire", f"{URL}/{name}", "mercado", "gap", None) for name in series]
+    return frame(spark, rows, "series_catalog")
 
 
 def downloads_of(spark, *downloads):
@@ -35,7 +36,8 @@ def downloads_of(spark, *downloads):
 def test_later_runs_revise_insert_and_erase_nothing(spark, warehouse):
     catalog = catalog_of(spark, "A")
     first = downloads_of(spark, (1, MARCH, "DAY,A\n2024-12-30,1\n2024-12-31,2\n2025-01-01,."))
-    later = downloads_of(spark, (2, APRIL, "d,v\n2024-12-30,.\n2024-12-31,2.5\n2025-01-02,3"), (3, APRIL, "d,v\nsoon,9"))
+    revised = "d,v\n2024-12-30,.\n2024-12-31,2.5\n2025-01-02,3"
+    later = downloads_of(spark, (2, APRIL, revised), (3, APRIL, "d,v\nsoon,9"))
     run_series_job(warehouse, first, catalog)
     for _ in range(2):
         run = run_series_job(warehouse, later, catalog)
@@ -73,7 +75,8 @@ def test_each_fault_fails_its_own_check(spark):
         "carried": ([sound | {"carried": True}], "not_carried_forward"),
         "grown": ([sound, later], "idempotent"),
     }
-    stored = frame(spark, [(name, *row.values()) for name, (rows, _) in series.items() for row in rows], "bronze_exchange")
+    cells = [(name, *row.values()) for name, (rows, _) in series.items() for row in rows]
+    stored = frame(spark, cells, "bronze_exchange")
     results = series_gate(stored.where("series_id <> 'grown' OR valor_cambio = 1"), stored).collect()
     assert len(results) == 7 * len(series)
     failed = {(row.series_id, row.check_name) for row in results if not row.passed}
@@ -111,6 +114,13 @@ def test_a_repair_accounts_for_every_row_and_is_final(spark, warehouse, awkward_
     assert_rows(repair_duplicates(warehouse, repair.table.read(), "again").table.read(), repair.table.read())
 
 
+def test_a_repair_from_the_catalog_lets_a_series_pass(spark, warehouse):
+    faulty = [(name, date(2024, 12, 30), 1.0, None, MARCH, URL, None, True) for name in ("A", "A", "unlisted")]
+    repair = repair_duplicates(warehouse, frame(spark, faulty, "bronze_exchange"), catalog=catalog_of(spark, "A"))
+    assert_rows(repair.table.read(), [("A", date(2024, 12, 30), 1.0, "wire", MARCH, URL, "mercado", False), faulty[-1]])
+    assert_rows(audit_series(repair.table.read()).select("series_id", "passed"), [("A", True), ("unlisted", False)])
+
+
 def test_landed_files_hold_the_bodies_unchanged(spark, tmp_path):
     bodies = {7: '\ufeff"día",v\r\n"2025-01-02","1,5"\r\n', 8: "", 9: "d\n2025-01-03,2,x\n\nsoon"}
     downloads = downloads_of(spark, *[(number, MARCH, body) for number, body in bodies.items()])

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from assayline.settings import RUN_TIME
+from assayline.sources import tables
 from assayline.sources.inputs import read_input
 from assayline.sources.tables import Table
 from assayline.streaming.board import rate_board
@@ -12,8 +13,9 @@ from assayline.streaming.bronze import download_loader, quote_loader
 from assayline.streaming.feed_gate import feed_gate
 from assayline.streaming.feed_log import feed_log
 from assayline.streaming.sessions import session_tracker
-from assayline.streaming.silver import silver_refresher
-from tests.support import assert_meets_spec, at, frame, stop_at, tuples
+from assayline.streaming.silver import changed_rows, silver_refresher
+from tests.panels import records_of, sound_figures
+from tests.support import assert_meets_spec, assert_rows, at, frame, stop_at, tuples
 
 # Each job by the statement of its result, with the columns that it keeps for itself.
 JOBS = {
@@ -47,7 +49,9 @@ def test_any_order_and_any_stop(spark, warehouse, awkward_dir, tmp_path, name):
     assert_meets_spec(job.table.read().drop(*own_columns), name, awkward_dir)
 
 
-def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("most_folders", [1, tables.MOST_FOLDERS])
+def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path, monkeypatch, most_folders):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", most_folders)
     job = session_tracker(warehouse)
 
     def deliver(*lines):
@@ -60,6 +64,23 @@ def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path):
     assert deliver((3, "2026-01-05"), (1, "2026-01-01")) == [(3, None)]
 
 
+def test_sessions_survive_a_stop_between_their_two_writes(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 1)
+    with stop_at(Table, "replace_keys"), pytest.raises(StreamingQueryException, match="Stopped"):
+        session_tracker(warehouse).replay(awkward_dir)
+    assert_meets_spec(session_tracker(warehouse).replay(awkward_dir, 2), "stream_feed_sessions", awkward_dir)
+
+
+def test_a_revision_refreshes_only_the_rows_that_it_alters(spark, warehouse):
+    records, table = records_of(spark, sound_figures()), silver_refresher(warehouse, RUN_TIME).table
+    table.merge(changed_rows(table.read(), records, RUN_TIME))
+    assert changed_rows(table.read(), records, RUN_TIME).isEmpty()
+    record = (9999, "2020-06", "VEN", "VEN", "5", "BPD", at("2026-08-01"), "desk")
+    revision = frame(spark, [record], "bronze_production")
+    altered = changed_rows(table.read(), revision, RUN_TIME).select("country_id", "period")
+    assert_rows(altered, [("VEN", period) for period in ("2020-06", "2020-07", "2021-06")])
+
+
 def test_refused_downloads_are_recorded_once(spark, warehouse, awkward_dir):
     job = download_loader(warehouse, read_input(spark, awkward_dir, "series_catalog"))
     for _ in range(2):

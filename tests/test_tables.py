@@ -88,7 +88,8 @@ def test_a_table_is_found_again_by_a_session_with_an_empty_catalog(spark, wareho
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "expected"), [(Table, "_publish", FIRST), (Folder, "create_text", FIRST), (Table, "_show", MERGED)]
+    ("owner", "step", "expected"),
+    [(Table, "_publish", FIRST), (Folder, "create_text", FIRST), (Table, "_show", MERGED)],
 )
 def test_a_stopped_merge_leaves_the_old_or_the_new_rows(spark, warehouse, table, owner, step, expected):
     with stop_at(owner, step), pytest.raises(Stopped):
@@ -166,6 +167,16 @@ def test_a_log_takes_each_key_once(spark, warehouse):
     assert_rows(log.read_since(version), BATCH[1:])
 
 
+def test_a_long_log_keeps_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
+    log, rows = warehouse.table("log", FIGURES), [("old", 2024, 0.0), *[(name, 2025, 1.0) for name in "abcde"]]
+    for count in range(1, len(rows) + 1):
+        log.append_unseen(figures(spark, rows[:count]))
+        assert_rows(log.read(), rows[:count])
+    folders = log.read().select(F.regexp_extract(F.input_file_name(), r"version=\d+/year=\d+", 0)).distinct()
+    assert_rows(folders, [("version=1/year=2024",), ("version=6/year=2025",)])
+
+
 def test_working_copies_lie_in_the_shared_folder(spark):
     shared = urlparse(shared_folder(spark)).path
     assert all(urlparse(file).path.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
