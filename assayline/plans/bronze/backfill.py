@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.periods import utc_period
+from assayline.functions.periods import month_number_for, month_number_of, utc_day, utc_period
 from assayline.plans.bronze.downloads import is_accepted, read_checked_downloads
 from assayline.plans.bronze.load import DEFAULT_TARGET, winning_rates
 from assayline.plans.bronze.tables import EXCHANGE_RATES
 from assayline.sources.declarations import Declaration
-from assayline.sources.scratch import materialize, staged
+from assayline.sources.scratch import materialize
 from assayline.sources.tables import Warehouse
 
 LEDGER = Declaration(
@@ -46,15 +46,14 @@ class Backfill:
             raise ValueError(f"{months[0]} is older than a finished batch and would overwrite newer rates")
         return months
 
-    def merge(self, month: str) -> int:
-        """Merge the downloads of a month; return the number of their keys."""
-        with staged(winning_rates(self._accepted.where(F.col("batch_month") == month))) as source:
-            self.table.merge(source, one_per_key=True)
-            return source.count()
+    def merge(self, month: str) -> None:
+        """Merge the downloads of a month."""
+        self.table.merge_histories(winning_rates(self._accepted.where(F.col("batch_month") == month)))
 
-    def record(self, month: str, keys: int) -> None:
-        """Enter a merged batch in the ledger."""
-        table_rows = self.table.read().count()
+    def record(self, month: str) -> None:
+        """Enter the batch that was just merged in the ledger. Its keys are the rows that now bear its month."""
+        in_batch = month_number_of(utc_day(F.col("ingestion_timestamp"))) == month_number_for(month)
+        table_rows, keys = self.table.read().agg(F.count("*"), F.count_if(in_batch)).first()
         inserted = table_rows - max(self._table_rows.values(), default=0)
         entry = (month, self._downloads[month], inserted, keys - inserted, table_rows)
         self.ledger.append_unseen(LEDGER.row(self.ledger.spark, entry))
@@ -63,7 +62,8 @@ class Backfill:
     def run(self) -> DataFrame:
         """Load every pending batch; return the ledger."""
         for month in self.pending():
-            self.record(month, self.merge(month))
+            self.merge(month)
+            self.record(month)
         return self.ledger.read()
 
 
@@ -74,6 +74,7 @@ def bronze_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     if months := abandoned.pending():
         *finished, unrecorded = months[: len(months) // 2 + 1]
         for month in finished:
-            abandoned.record(month, abandoned.merge(month))
+            abandoned.merge(month)
+            abandoned.record(month)
         abandoned.merge(unrecorded)
     return Backfill(warehouse, checked).run()

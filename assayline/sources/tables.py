@@ -81,7 +81,7 @@ class Warehouse:
 class Table:
     """A stored table, as opened by ``Warehouse.table``.
 
-    Methods that combine a source with stored rows read the source more than once: ``materialize`` a costly one.
+    Most methods that combine a source with stored rows read the source more than once: ``materialize`` a costly one.
     """
 
     def __init__(
@@ -118,10 +118,13 @@ class Table:
         if self.is_new:
             self.overwrite(rows, allow_nulls=True)
 
-    def overwrite(self, rows: DataFrame, allow_nulls: bool = False) -> None:
-        """Replace all rows. ``allow_nulls`` waives ``NOT NULL`` for rows that are older than the constraint."""
+    def overwrite(self, rows: DataFrame, allow_nulls: bool = False, progress: int | None = None) -> None:
+        """Replace all rows. ``allow_nulls`` waives ``NOT NULL`` for rows that are older than the constraint.
+
+        ``progress`` is saved in the same step, for a job that must know how much of its input the table holds.
+        """
         conform = self.declaration.select_from if allow_nulls else self.declaration.enforce_on
-        self._publish(self._write(conform(rows)))
+        self._publish(self._write(conform(rows)), progress)
 
     def merge(self, source: DataFrame, one_per_key: bool = False) -> None:
         """MERGE by key, as ``upsert`` describes. An ambiguous source is refused before anything is written.
@@ -133,6 +136,8 @@ class Table:
             self._rewrite((), offered)
             return
         sizes = dict(source.groupBy(self._partition()).agg(F.sum(self.declaration.row_bytes)).collect())
+        if not sizes:
+            return
         stored = self._rows_in(sizes)
         if not one_per_key:
             refuse_conflicts(stored, source, keys)
@@ -156,20 +161,17 @@ class Table:
         offered, touched = self.declaration.enforce_on(source), self._touched_by(source)
         self._rewrite(touched, newest_per_key(self._rows_in(touched).union(offered), self.declaration.keys, recency))
 
-    def replace_keys(self, source: DataFrame, progress: int | None = None) -> None:
-        """Put the source's rows in place of all stored rows with the same key. Keys may repeat or hold nulls.
-
-        ``progress`` is saved in the same step, for a job that must know how much of its input the table holds.
-        """
+    def replace_keys(self, source: DataFrame) -> None:
+        """Put the source's rows in place of all stored rows with the same key. Keys may repeat or hold nulls."""
         rows, touched = self.declaration.enforce_on(source), self._touched_by(source)
         if touched:
             rows = replace_groups(self._rows_in(touched), rows, self.declaration.keys)
-        self._rewrite(touched, rows, progress)
+        self._rewrite(touched, rows)
 
     def append_unseen(self, source: DataFrame) -> None:
         """Append one row for each key that is not stored yet. Stored rows are rewritten only to gather their files."""
         keys = list(self.declaration.keys)
-        unseen = self.declaration.enforce_on(source).dropDuplicates(keys)
+        unseen = newest_per_key(self.declaration.enforce_on(source), keys, recency=keys)
         if touched := self._touched_by(source):
             unseen = unseen.join(self._rows_in(touched).select(*keys), keys, "left_anti")
         folders = Counter(part.partition for part in self._parts)
@@ -205,11 +207,11 @@ class Table:
     def _rows_in(self, partitions: Container[int | None]) -> DataFrame:
         return self.spark.sql(self._select(part for part in self._parts if part.partition in partitions))
 
-    def _rewrite(self, touched: Container[int | None], rows: DataFrame, progress: int | None = None) -> None:
+    def _rewrite(self, touched: Container[int | None], rows: DataFrame) -> None:
         kept, written = [part for part in self._parts if part.partition not in touched], self._write(rows)
         if {part.partition for part in kept} & {part.partition for part in written}:
             raise RuntimeError(f"the source changed while it was merged into {self.name}; materialize it first")
-        self._publish([*kept, *written], progress)
+        self._publish([*kept, *written])
 
     def _write(self, rows: DataFrame) -> list[Part]:
         version = self.version + 1

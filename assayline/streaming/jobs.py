@@ -53,20 +53,30 @@ class StreamJob:
         and is started anew from its checkpoint for the next.
         """
         spark = self.table.spark
-        rows, folder = read_input(spark, data_dir, self.input_name), Folder(spark, new_folder(spark, "replay"))
-        arrival = F.col(rows.columns[0])
-        shares = [(index + 1) / deliveries for index in range(deliveries)]
-        *cuts, _ = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]
-        up_to = [F.lit(False), *[arrival <= cut for cut in cuts], F.lit(True)]
-        slices = dict(enumerate(rows.where(due & ~delivered) for delivered, due in pairwise(up_to)))
-        side_by_side(spark, *[partial(part.write.parquet, f"{folder.uri}/{index}") for index, part in slices.items()])
+        folder = Folder(spark, new_folder(spark, "replay"))
         folder.create("inbox")
-        for index in slices:
-            folder.move(str(index), f"inbox/{index}")
+        for name in _write_slices(read_input(spark, data_dir, self.input_name), deliveries, folder):
+            folder.move(name, f"inbox/{name}")
             self.drain(f"{folder.uri}/inbox", f"{folder.uri}/checkpoint")
         return self.table.read()
 
 
+def _write_slices(rows: DataFrame, count: int, folder: Folder) -> list[str]:
+    """Cut rows into even slices by their first column, with a file or more per core; return the subfolders' names."""
+    spark, arrival = rows.sparkSession, F.col(rows.columns[0])
+    shares = [(index + 1) / count for index in range(count)]
+    total, cuts = rows.select(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+    up_to = [F.lit(False), *[arrival <= cut for cut in (cuts or [])[:-1]], F.lit(True)]
+    slices = {f"slice-{index}": rows.where(due & ~earlier) for index, (earlier, due) in enumerate(pairwise(up_to))}
+    file_rows = total // (count * spark.sparkContext.defaultParallelism) + 1
+
+    def write(name: str) -> None:
+        slices[name].write.option("maxRecordsPerFile", file_rows).parquet(f"{folder.uri}/{name}")
+
+    side_by_side(spark, *[partial(write, name) for name in slices])
+    return list(slices)
+
+
 def each_batch(step: Callable[[DataFrame], None]) -> Callable[[DataFrame], DataStreamWriter]:
     """The ``write`` of a job that keeps all its state in tables, and updates them by a step per batch."""
     return lambda stream: stream.writeStream.foreachBatch(lambda batch, _: step(batch))

@@ -90,8 +90,9 @@ def session_tracker(warehouse: Warehouse, target: str = "feed_sessions", gap_hou
         log.append_unseen(batch.where(F.isnotnull("series_id")).withColumn("seen_after", F.lit(log.version)))
         unfolded = log.read_since(sessions.progress).where(F.col("seen_after") >= sessions.progress)
         with staged(bursts(unfolded, gap_hours)) as new:
-            affected = sessions.read().join(new.select("series_id").distinct(), "series_id").select(new.columns)
-            sessions.replace_keys(join_intervals(affected.union(new), gap_hours), progress=log.version)
+            stored, series = sessions.read(), new.select("series_id").distinct()
+            rejoined = join_intervals(stored.join(series, "series_id").select(new.columns).union(new), gap_hours)
+            sessions.overwrite(stored.join(series, "series_id", "left_anti").union(rejoined), progress=log.version)
 
     return StreamJob("rate_feed", sessions, each_batch(fold))
 

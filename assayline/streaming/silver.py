@@ -20,6 +20,9 @@ STREAMED_PRODUCTION = replace(
     SILVER_PRODUCTION, columns=f"{SILVER_PRODUCTION.columns}, record_id BIGINT COMMENT 'The source record'"
 )
 
+# A batch is large from this many records per stored row on.
+LARGE_BATCH_SHARE = 0.1
+
 _RECORD = (*PANEL_KEY, "country_name", "production_bpd", "source", *RECORD_RECENCY)
 # Two Silver rows that agree in these columns agree in all.
 _DECISIVE = (
@@ -35,15 +38,15 @@ _DECISIVE = (
 )
 
 
-def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: PanelSettings = PANEL) -> DataFrame:
-    """The Silver rows that a batch of records adds or alters, knock-on changes included.
+def _touched_countries(batch: DataFrame) -> DataFrame:
+    return batch.where(has_valid_key()).select("country_id").distinct()
 
-    The touched countries are recomputed whole. Rows that come out as they are stored are left out, so that years
-    without a change are not rewritten.
-    """
+
+def _recomputed(stored: DataFrame, batch: DataFrame, run_time: str, settings: PanelSettings) -> DataFrame:
+    """The whole Silver histories of the countries that a batch touches, each row marked ``is_changed`` or not."""
     arrived = with_production(candidate_records(batch), settings).select(*_RECORD)
     known = (
-        stored.join(batch.where(has_valid_key()).select("country_id").distinct(), "country_id", "left_semi")
+        stored.join(_touched_countries(batch), "country_id", "left_semi")
         .withColumn("ingestion_timestamp", F.col("bronze_timestamp"))
         .select(*_RECORD, F.struct(*_DECISIVE).alias("as_stored"))
     )
@@ -53,17 +56,36 @@ def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: P
     rivals = known.unionByName(arrived, allowMissingColumns=True).withColumn("as_stored", last_stored)
     current = newest_per_step(rivals, ["country_id"], "period", RECORD_RECENCY)
     refreshed = with_silver_columns(OrderedGroups(current, ["country_id"], ["period"]), run_time, settings)
-    return refreshed.where(~F.struct(*_DECISIVE).eqNullSafe(F.col("as_stored"))).select(*stored.columns)
+    return refreshed.withColumn("is_changed", ~F.struct(*_DECISIVE).eqNullSafe(F.col("as_stored")))
+
+
+def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: PanelSettings = PANEL) -> DataFrame:
+    """The Silver rows that a batch of records adds or alters, knock-on changes included."""
+    return _recomputed(stored, batch, run_time, settings).where("is_changed").select(stored.columns)
+
+
+def refreshed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: PanelSettings = PANEL) -> DataFrame:
+    """All Silver rows once a batch of records is taken in."""
+    untouched = stored.join(_touched_countries(batch), "country_id", "left_anti")
+    return _recomputed(stored, batch, run_time, settings).select(stored.columns).unionByName(untouched)
 
 
 def silver_refresher(
     warehouse: Warehouse, run_time: str, target: str = "production_live", settings: PanelSettings = PANEL
 ) -> StreamJob:
-    """The job that merges the effects of each batch of records into Silver."""
+    """The job that merges the effects of each batch of records into Silver.
+
+    After a small batch only the years with a changed row are rewritten. A large one changes them all, and is spared
+    the search.
+    """
     silver = warehouse.table(target, STREAMED_PRODUCTION)
 
     def refresh(batch: DataFrame) -> None:
-        with staged(changed_rows(silver.read(), batch, run_time, settings)) as source:
+        stored = silver.read()
+        if batch.count() >= LARGE_BATCH_SHARE * stored.count():
+            silver.overwrite(refreshed_rows(stored, batch, run_time, settings))
+            return
+        with staged(changed_rows(stored, batch, run_time, settings)) as source:
             silver.merge(source, one_per_key=True)
 
     return StreamJob("bronze_production", silver, each_batch(refresh))

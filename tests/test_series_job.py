@@ -89,7 +89,8 @@ def test_a_backfill_may_stop_around_every_merge(spark, warehouse, awkward_dir):
     while months := Backfill(warehouse, checked).pending():
         Backfill(warehouse, checked).merge(months[0])
         attempt = Backfill(warehouse, checked)
-        attempt.record(months[0], attempt.merge(months[0]))
+        attempt.merge(months[0])
+        attempt.record(months[0])
     finished = Backfill(warehouse, checked)
     version = finished.table.version
     assert_meets_spec(finished.run(), "bronze_load_resume", awkward_dir)

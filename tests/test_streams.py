@@ -8,6 +8,7 @@ from assayline.settings import RUN_TIME
 from assayline.sources import tables
 from assayline.sources.inputs import read_input
 from assayline.sources.tables import Table
+from assayline.streaming import silver
 from assayline.streaming.board import rate_board
 from assayline.streaming.bronze import download_loader, quote_loader
 from assayline.streaming.feed_gate import feed_gate
@@ -29,8 +30,7 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_any_order_and_any_stop(spark, warehouse, awkward_dir, tmp_path, name):
+def deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, name):
     open_job, own_columns = JOBS[name]
     catalog = read_input(spark, awkward_dir, "series_catalog")
     inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
@@ -49,6 +49,11 @@ def test_any_order_and_any_stop(spark, warehouse, awkward_dir, tmp_path, name):
     assert_meets_spec(job.table.read().drop(*own_columns), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_any_order_and_any_stop(spark, warehouse, awkward_dir, tmp_path, name):
+    deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, name)
+
+
 @pytest.mark.parametrize("most_folders", [1, tables.MOST_FOLDERS])
 def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path, monkeypatch, most_folders):
     monkeypatch.setattr(tables, "MOST_FOLDERS", most_folders)
@@ -66,7 +71,7 @@ def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path, monkeypatch,
 
 def test_sessions_survive_a_stop_between_their_two_writes(spark, warehouse, awkward_dir, monkeypatch):
     monkeypatch.setattr(tables, "MOST_FOLDERS", 1)
-    with stop_at(Table, "replace_keys"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_at(Table, "overwrite"), pytest.raises(StreamingQueryException, match="Stopped"):
         session_tracker(warehouse).replay(awkward_dir)
     assert_meets_spec(session_tracker(warehouse).replay(awkward_dir, 2), "stream_feed_sessions", awkward_dir)
 
@@ -81,6 +86,11 @@ def test_a_revision_refreshes_only_the_rows_that_it_alters(spark, warehouse):
     assert_rows(altered, [("VEN", period) for period in ("2020-06", "2020-07", "2021-06")])
 
 
+def test_small_batches_give_the_same_silver_table(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(silver, "LARGE_BATCH_SHARE", 1000)
+    deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, "stream_silver_refresh")
+
+
 def test_refused_downloads_are_recorded_once(spark, warehouse, awkward_dir):
     job = download_loader(warehouse, read_input(spark, awkward_dir, "series_catalog"))
     for _ in range(2):

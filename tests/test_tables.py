@@ -116,7 +116,10 @@ def test_a_refused_merge_changes_nothing(spark, warehouse, table, spoil, error,
     assert_rows(warehouse.table("figures", FIGURES).read(), FIRST)
 
 
-def test_an_empty_source_changes_nothing(spark, table):
+@pytest.mark.parametrize("declaration", [FIGURES, replace(FIGURES, partitioning=None)])
+def test_an_empty_source_changes_nothing(spark, warehouse, declaration):
+    table = warehouse.table("figures", declaration)
+    table.merge(figures(spark, FIRST))
     table.merge(figures(spark, []))
     assert_rows(table.read(), FIRST)
 
