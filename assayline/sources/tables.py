@@ -277,6 +277,7 @@ class Table:
         log.warning("%s cannot take merges and is now called %s", self.name, new_name)
 
     def _create(self) -> None:
+        self._folder.create()
         hidden = [f"{name} INT" for name in self._folder_columns if name not in self.declaration.schema.names]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._versions_table} ({', '.join([self.declaration.columns, *hidden])}) "
