@@ -12,6 +12,10 @@ _SAMPLED_ROWS_PER_HOT_GROUP = 100
 # Thinning a group costs far less than splitting it, and so starts at this part of the size.
 _THINNING_SIZE = 0.2
 
+BROADCAST_BYTES = 32 << 20
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -58,15 +62,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.where(~is_hot).join(lookup, keys, how).union(hot)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+def measured_bytes(rows: DataFrame) -> int:
+    """About the memory that the rows would take as a broadcast, measured on all of their values."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark rows that are cheap to read twice for a broadcast if they measure up to ``max_bytes``."""
+    return F.broadcast(rows) if measured_bytes(rows) <= max_bytes else rows
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join rows that are not to be searched for hot keys, such as a stream, to a narrow static ``lookup``.
 
-    A lookup of up to ``broadcast_rows`` is broadcast. A larger one is repeated under a few salts, over which every
-    key of the rows is spread.
+    A lookup that measures up to ``max_bytes`` is broadcast. A larger one is repeated under a few salts, over which
+    every key of the rows is spread.
     """
-    if lookup.count() <= broadcast_rows:
+    if measured_bytes(lookup) <= max_bytes:
         return rows.join(F.broadcast(lookup), key, how)
-    salts = max(1, int(shuffle_tasks(rows) ** 0.5))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+    salts, salt = max(1, int(shuffle_tasks(rows) ** 0.5)), f"_salt_of_{key}"
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    return salted.join(repeated.hint("merge"), [key, salt], how).drop(salt)

@@ -89,7 +89,7 @@ def test_lookups_equal_a_plain_join(spark, any_plan, how):
     lookup = frame(spark, [("hot", 1), ("a", None), (None, 3), (None, 4), ("other", 5)], "key string, found int")
     expected = tuples(rows.join(lookup, "key", how))
     assert_rows(join_lookup(rows, lookup, ["key"], how), expected)
-    assert_rows(join_salted(rows, lookup, "key", how, broadcast_rows=0 if any_plan == "split" else 9), expected)
+    assert_rows(join_salted(rows, lookup, "key", how, max_bytes=0 if any_plan == "split" else 9000), expected)
 
 
 def test_upsert_updates_every_copy_and_matches_no_null(spark, any_plan):
