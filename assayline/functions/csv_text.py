@@ -6,6 +6,7 @@ order mark may lead, and lines of spaces alone do not count. The first line that
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from assayline.functions.text import DATE_SHAPE, NUMBER_SHAPE
 
@@ -38,6 +39,13 @@ def number_column(body: Column, position: int) -> Column:
     return _typed_column(body, position, NUMBER_SHAPE, "double")
 
 
+def typed_columns(body: Column, schema: str) -> Column:
+    """One struct per data line, whose leading fields take the names and types (date or double) of a DDL schema."""
+    fields, readers = StructType.fromDDL(schema), {"date": date_column, "double": number_column}
+    columns = [readers[field.dataType.simpleString()](body, position) for position, field in enumerate(fields)]
+    return F.arrays_zip(*columns).cast(ArrayType(fields))
+
+
 def _typed_column(body: Column, position: int, shape: str, data_type: str) -> Column:
     """One search through the body, which matches once after each line break that a counting line follows."""
     field = f"{_FIELD}," * position + rf'("?+)({shape})\1{_FIELD_END}'

@@ -8,7 +8,7 @@ from assayline.operators.ordered import OrderedGroups, lag
 from assayline.operators.rows import spread
 from assayline.operators.skew import join_salted
 from assayline.sources.inputs import read_input
-from assayline.sources.landing import land_exports, read_exports
+from assayline.sources.landing import EXPORT_SCHEMA, land_exports, read_exports
 from assayline.sources.scratch import materialize, new_folder
 
 ACCEPTED = "accepted"
@@ -26,12 +26,6 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def _typed_lines(body: Column) -> Column:
-    """The data lines as an array of date and rate, read by position because publishers rename their columns."""
-    dates, rates = csv_text.date_column(body, 0), csv_text.number_column(body, 1)
-    return F.arrays_zip(dates, rates).cast("array<struct<data_referencia: date, valor_cambio: double>>")
-
-
 def check_downloads(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accept or refuse each download as a whole.
 
@@ -63,7 +57,7 @@ def check_downloads(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
     ).otherwise("http_error")
     publishers = catalog.select("series_id", "source_system", "trust_tier", F.lit(True).alias("catalogued"))
     parsed = (
-        downloads.withColumn("lines", F.when(was_fetched(), _typed_lines(F.col("body"))))
+        downloads.withColumn("lines", F.when(was_fetched(), csv_text.typed_columns(F.col("body"), EXPORT_SCHEMA)))
         .withColumn("quotes", F.filter(lines, lambda line: line["valor_cambio"].isNotNull()))
         .withColumns({"content_status": content_status, **content})
     )

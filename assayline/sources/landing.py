@@ -9,11 +9,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.text import number, valid_date
+from assayline.functions.csv_text import typed_columns
 from assayline.sources.files import Folder
 
 # The header is skipped, so these names go to the first two columns whatever the file calls them.
-EXPORT_SCHEMA = "date_text string, value_text string"
+EXPORT_SCHEMA = "data_referencia date, valor_cambio double"
 
 
 def land_exports(exports: DataFrame, folder: str) -> int:
@@ -38,10 +38,11 @@ def land_exports(exports: DataFrame, folder: str) -> int:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per data line in the folder, with the ``download_id`` of its file. Bad fields become null."""
-    lines = spark.read.csv(folder, schema=EXPORT_SCHEMA, header=True, escape='"', mode="PERMISSIVE")
-    return lines.select(
-        F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("download_id"),
-        valid_date(F.col("date_text")).alias("data_referencia"),
-        number(F.col("value_text")).alias("valor_cambio"),
-    ).withColumn("is_gap", F.isnull("valor_cambio"))
+    """One typed row per data line in the folder, with the ``download_id`` of its file. Bad fields become null.
+
+    Each file is read whole and parsed like a body that is stored in a table, so that the two can never disagree.
+    """
+    download_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("download_id")
+    bodies = spark.read.text(folder, wholetext=True).select(download_id, "value")
+    lines = bodies.select("download_id", F.inline(typed_columns(F.col("value"), EXPORT_SCHEMA)))
+    return lines.withColumn("is_gap", F.isnull("valor_cambio"))
