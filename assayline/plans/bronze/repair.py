@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators import quality
@@ -38,21 +38,15 @@ def move_complete_series(stored: DataFrame, table: Table) -> DataFrame:
 
 
 def restore_lineage(rates: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give Bronze rows, one per key, the catalog's lineage where theirs is missing, and the flag of its gap policy.
+    """Give Bronze rows the catalog's lineage where theirs is missing, and clear flags that cannot be true.
 
-    A source that leaves gaps carries nothing forward, and one that repeats does so where a rate equals the one
-    before. Under any other policy the flag stays. A missing time of ingestion cannot be restored.
+    A source that leaves gaps carries nothing forward. Under any other policy the flag stays as it is, so a repair never
+    makes a series fail the gate. A missing time of ingestion cannot be restored.
     """
     listed = catalog.select("series_id", F.struct(*CATALOGUED_LINEAGE, "gap_policy").alias("listed"))
-    previous = F.lag("valor_cambio").over(Window.partitionBy("series_id").orderBy("data_referencia"))
-    flag = (
-        F.when(F.col("listed.gap_policy") == "gap", False)
-        .when(F.col("listed.gap_policy") == "repeat", F.col("valor_cambio").eqNullSafe(F.col("previous")))
-        .otherwise(F.col("is_carried_forward"))
-    )
+    flag = F.when(F.col("listed.gap_policy") == "gap", False).otherwise(F.col("is_carried_forward"))
     restored = {name: F.coalesce(name, f"listed.{name}") for name in CATALOGUED_LINEAGE} | {"is_carried_forward": flag}
-    beside_catalog = rates.withColumn("previous", previous).join(listed, "series_id", "left")
-    return beside_catalog.withColumns(restored).select(rates.columns)
+    return rates.join(listed, "series_id", "left").withColumns(restored).select(rates.columns)
 
 
 @dataclass(frozen=True)
@@ -105,6 +99,6 @@ def bronze_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_lineage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired Bronze table, with missing lineage and wrong carried-forward flags put right from the catalog."""
+    """The repaired Bronze table, with missing lineage restored and impossible carried-forward flags cleared."""
     stored, catalog = read_input(spark, data_dir, "bronze_exchange"), read_input(spark, data_dir, "series_catalog")
     return repair_duplicates(Warehouse.scratch(spark), stored, catalog=catalog).table.read()

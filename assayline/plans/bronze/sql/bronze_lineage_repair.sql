@@ -15,10 +15,5 @@ SELECT
     ingestion_timestamp,
     coalesce(kept.source_url, listed.source_url) AS source_url,
     coalesce(kept.trust_tier, listed.trust_tier) AS trust_tier,
-    CASE gap_policy
-        WHEN 'gap' THEN false
-        WHEN 'repeat' THEN coalesce(valor_cambio = lag(valor_cambio) OVER history, false)
-        ELSE is_carried_forward
-    END AS is_carried_forward
+    if(gap_policy = 'gap', false, is_carried_forward) AS is_carried_forward
 FROM kept LEFT JOIN series_catalog AS listed USING (series_id)
-WINDOW history AS (PARTITION BY series_id ORDER BY data_referencia)

@@ -2,29 +2,38 @@
 
 from math import log10
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.plans.bronze.tables import RATE_KEY
-from assayline.plans.rates.checks import with_jump_kind
 from assayline.plans.rates.feed import SERIES_DAYS, read_rates
 
 
-def restate_rates(rates: DataFrame, tolerance: float = 1.25) -> DataFrame:
-    """Each rate beside its ``restated_rate`` in the unit of the series' latest rate.
+def _is_steady(reach: int) -> Column:
+    """Whether most rates up to ``reach`` rows away, and so their median, are within a factor of 2 of this one."""
+    rate = F.col("valor_cambio")
+    others = [F.lag(rate, offset).over(SERIES_DAYS.ordered) for offset in range(-reach, reach + 1) if offset]
+    return sum(F.when((other < rate * 2) & (rate < other * 2), 1).otherwise(0) for other in others) >= reach
 
-    A redenomination is a lasting shift by a power of ten, give or take the factor ``tolerance`` for the day's own
-    move. ``zeros_struck`` is its exponent, negative if zeros were added, and 0 on all other days. A slip of one
-    day is no redenomination, and stays as it is.
+
+def restate_rates(rates: DataFrame, tolerance: float = 1.25, reach: int = 2) -> DataFrame:
+    """Each rate beside its ``restated_rate`` in the unit of the series' latest rates.
+
+    A redenomination is a step by a power of ten from one steady rate to the next, give or take the factor
+    ``tolerance`` for the move between them. ``zeros_struck`` is its exponent, negative if zeros were added, and 0 on
+    all other days. Slips of up to ``reach`` rates are not steady, at either end of a series too. They stay as they
+    are, and neither feign a redenomination nor hide one.
     """
-    fall = F.log10("previous_value") - F.log10("valor_cambio")
-    is_redenomination = (F.col("kind") == "shift") & (F.abs(fall - F.rint(fall)) <= log10(tolerance))
-    so_far = SERIES_DAYS.ordered.rowsBetween(Window.unboundedPreceding, 0)
+    rate, is_steady = F.col("valor_cambio"), F.col("is_steady")
+    before, so_far = (SERIES_DAYS.ordered.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    fall = F.log10("steady_before") - F.log10(rate)
+    is_redenomination = is_steady & (F.abs(fall - F.rint(fall)) <= log10(tolerance))
     struck_later = F.sum("zeros_struck").over(SERIES_DAYS.whole) - F.sum("zeros_struck").over(so_far)
     return (
-        with_jump_kind(rates)
+        rates.withColumn("is_steady", _is_steady(reach))
+        .withColumn("steady_before", F.last(F.when(is_steady, rate), ignorenulls=True).over(before))
         .withColumn("zeros_struck", F.when(is_redenomination, F.rint(fall).cast("int")).otherwise(0))
-        .withColumn("restated_rate", F.col("valor_cambio") * F.pow(10.0, -struck_later))
+        .withColumn("restated_rate", rate * F.pow(10.0, -struck_later))
         .select(*RATE_KEY, "valor_cambio", "zeros_struck", "restated_rate")
     )
 
