@@ -1,10 +1,12 @@
 """Score new quotes against how their own series usually moves.
 
 The Bronze gate's range rule passes a tenfold slip in a steady currency and fails years of honest devaluation. Here
-each series' usual daily move is learned from its older rates, and its recent rates are measured in such moves.
+every rate is measured in its series' usual daily move, as learned from the rates of earlier dates.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import median_among
@@ -15,71 +17,65 @@ from assayline.plans.rates.feed import SERIES_DAYS, read_rates
 from assayline.sources.inputs import read_input
 from assayline.sources.scratch import materialize
 
-# Turns the median size of normally distributed moves into their standard deviation.
-_MEDIAN_TO_DEVIATION = 1.4826
+# The ready-made query takes the quotes that were received from then on as new.
+NEW_SINCE = datetime(2026, 6, 1, tzinfo=UTC)
+
+# Turns the geometric mean size of normally distributed moves, which a few slips hardly affect, into their deviation.
+_MEAN_TO_DEVIATION = 1.887
 # The usual move of a series' peers counts as much as this many moves of its own.
 _PEER_WEIGHT = 10
 # The usual move where neither the series nor any peer has ever moved.
 _DEFAULT_MOVE = 0.005
 
 
-def _new_quotes(rates: DataFrame, recent_days: int) -> DataFrame:
-    """Each series' recent rates with their ``move``, and the number and usual size of the moves before them."""
+def _moves(rates: DataFrame) -> DataFrame:
+    """Each rate with its ``move``, and the number and usual size of its series' moves before it."""
     rate, day, previous, recent = map(F.col, ["valor_cambio", "data_referencia", "rate_1", "recent"])
 
     def move_from(base: Column) -> Column:
         return F.abs(F.log(rate) - F.log(base)) / F.sqrt("weekdays")
 
     earlier = {f"rate_{back}": SERIES_DAYS.rows_back("valor_cambio", back) for back in (1, 2, 3)}
-    position = {
-        "day_after_previous": F.date_add(SERIES_DAYS.rows_back("data_referencia"), 1),
-        "days_before_last": F.max("day_no").over(SERIES_DAYS.whole) - F.col("day_no"),
-    }
+    earlier["day_after_previous"] = F.date_add(SERIES_DAYS.rows_back("data_referencia"), 1)
     context = {
-        "recent": median_among(*map(F.col, earlier)),
+        "recent": median_among(*[F.col(f"rate_{back}") for back in (1, 2, 3)]),
         "weekdays": F.greatest(weekdays_between(F.col("day_after_previous"), day), F.lit(1)),
     }
-    is_new = F.col("days_before_last") < recent_days
     # Repeats of the last rate, as on closed days or under a peg, say nothing about the size of a move.
-    learned_move = F.when(~is_new & (rate != previous), move_from(previous))
+    log_move = F.log(F.nullifzero(move_from(previous)))
     # The day after a slip is near the recent median, and the day after a lasting shift is near the previous rate.
     expected = F.when(move_from(recent) < move_from(previous), recent).otherwise(previous)
+    before = SERIES_DAYS.ordered.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rates.withColumns(earlier | position)
+        rates.withColumns(earlier)
         .withColumns(context)
+        .withColumn("log_move", log_move)
         .select(
-            *RATE_KEY,
-            rate,
-            "days_before_last",
+            *[*RATE_KEY, rate, "received_at", "log_move"],
             expected.alias("expected_rate"),
             move_from(expected).alias("move"),
-            F.count(learned_move).over(SERIES_DAYS.whole).alias("moves_learned"),
-            (F.median(learned_move).over(SERIES_DAYS.whole) * _MEDIAN_TO_DEVIATION).alias("own_move"),
+            F.count("log_move").over(before).alias("moves_learned"),
+            (F.exp(F.avg("log_move").over(before)) * _MEAN_TO_DEVIATION).alias("own_move"),
         )
-        .where(is_new)
     )
 
 
-def score_rates(rates: DataFrame, catalog: DataFrame, recent_days: int = 90, threshold: float = 6) -> DataFrame:
-    """Score the rates of each series' last ``recent_days`` by their distance from ``expected_rate``, in usual moves.
+def score_rates(rates: DataFrame, catalog: DataFrame, new_since: datetime, threshold: float = 6) -> DataFrame:
+    """Score every rate by its distance from ``expected_rate``, in usual moves. A series' very first rate scores 0.
 
-    A series with a short past leans on the series of its trust tier. A series' very first rate scores 0.
+    A rate ``is_new`` if it was received from ``new_since`` on, whatever date it quotes. A series with a short past
+    leans on the moves of its trust tier, which are learned from the rates that are not new.
     """
+    marked = _moves(rates).withColumn("is_new", F.col("received_at") >= new_since)
     tiers = catalog.select("series_id", "trust_tier")
-    quotes = materialize(_new_quotes(rates, recent_days).join(tiers, "series_id", "left").fillna("", "trust_tier"))
-    peers = (
-        quotes.where(F.col("days_before_last") == 0)
-        .groupBy("trust_tier")
-        .agg(F.exp(F.avg(F.log("own_move"))).alias("peer_move"))
-    )
-    own, peer = F.zeroifnull(F.col("own_move") * F.col("moves_learned")), F.coalesce("peer_move", F.lit(_DEFAULT_MOVE))
-    usual_move = (own + peer * _PEER_WEIGHT) / (F.col("moves_learned") + _PEER_WEIGHT)
+    quotes = materialize(marked.join(tiers, "series_id", "left").fillna("", "trust_tier"))
+    known_move = F.exp(F.avg(F.when(~F.col("is_new"), F.col("log_move")))) * _MEAN_TO_DEVIATION
+    peers = materialize(quotes.groupBy("trust_tier").agg(F.nvl(known_move, F.lit(_DEFAULT_MOVE)).alias("peer_move")))
+    own = F.zeroifnull(F.col("own_move") * F.col("moves_learned"))
+    usual_move = (own + F.col("peer_move") * _PEER_WEIGHT) / (F.col("moves_learned") + _PEER_WEIGHT)
     score = F.zeroifnull(F.col("move") / usual_move)
     return join_salted(quotes, peers, "trust_tier", "inner").select(
-        *RATE_KEY,
-        "valor_cambio",
-        "expected_rate",
-        "moves_learned",
+        *[*RATE_KEY, "valor_cambio", "is_new", "expected_rate", "moves_learned"],
         (usual_move * 100).alias("usual_move_pct"),
         score.alias("score"),
         (score > threshold).alias("is_anomaly"),
@@ -87,5 +83,5 @@ def score_rates(rates: DataFrame, catalog: DataFrame, recent_days: int = 90, thr
 
 
 def rate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each series' normal behaviour and score its new quotes, in place of the fixed range rule."""
-    return score_rates(read_rates(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+    """Score every rate against its series' earlier behaviour, in place of the fixed range rule, and mark new ones."""
+    return score_rates(read_rates(spark, data_dir), read_input(spark, data_dir, "series_catalog"), NEW_SINCE)

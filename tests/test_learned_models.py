@@ -158,11 +158,26 @@ def test_a_move_is_judged_by_its_own_series(spark):
             lines.append((series, str(day), repr(rate * (1.08 if offset == 250 else 1))))
     feed = frame(spark, [(index, *line, at("2026-01-01")) for index, line in enumerate(lines)], "rate_feed")
     tiers = [("CALM", "official"), ("PEG", "official"), ("WILD", "market")]
-    rows = score_rates(current_rates(feed), frame(spark, tiers, "series_id string, trust_tier string")).collect()
+    catalog = frame(spark, tiers, "series_id string, trust_tier string")
+    rows = score_rates(current_rates(feed), catalog, at("2026-02-01")).collect()
 
     slips, redenominations = {("CALM", days[250]), ("PEG", days[250])}, {(series, days[280]) for series, _ in tiers}
     assert {(row.series_id, row.data_referencia) for row in rows if row.is_anomaly} == slips | redenominations
-    assert len(rows) == 3 * 90 + 1 and all(math.isfinite(row.score) for row in rows)
+    assert len(rows) == 3 * len(days) + 1 and all(math.isfinite(row.score) for row in rows)
+
+
+def test_a_mistyped_date_changes_no_other_score_and_a_late_revision_is_scored(spark):
+    days = [str(date(2025, 1, 1) + timedelta(offset)) for offset in range(200)]
+    lines = [(number, "A", day, str(100 + number % 3), at("2026-01-01")) for number, day in enumerate(days)]
+    lines.append((200, "A", days[20], "1000", at("2026-03-01")))
+
+    def scored(*more):
+        rates = current_rates(frame(spark, [*lines, *more], "rate_feed"))
+        return score_rates(rates, frame(spark, [], "series_catalog"), at("2026-02-01"))
+
+    plain = scored()
+    assert_rows(plain.where("is_new OR is_anomaly").select("valor_cambio", "is_new", "is_anomaly"), [(1e3, True, True)])
+    assert_rows(scored((201, "A", "2052-01-01", "101", at("2026-03-02"))).where("year(data_referencia) < 2052"), plain)
 
 
 def test_anomalies_are_rare_and_include_every_large_jump(spark, data_dir):
@@ -196,6 +211,14 @@ def test_counterfactual_recovers_the_unbroken_path(spark):
         assert by_break[key].counterfactual_bpd.isna().all()
 
 
+def test_counterfactual_beats_holding_the_last_level(spark):
+    figures, start = made_up_figures(), 2022 * 12
+    rows = counterfactuals(panel_of(spark, figures), notes_of(spark, [("C0", "2022-01")])).orderBy("period").collect()
+    truth = np.array([figures["C0"][start + month] for month in range(12)])
+    error = np.abs([row.counterfactual_bpd for row in rows] - truth).mean()
+    assert error < 0.5 * np.abs(figures["C0"][start - 1] - truth).mean()
+
+
 def test_noted_breaks_have_effects_far_beyond_the_fit_error(spark, data_dir):
     rows = break_counterfactual(spark, data_dir).toPandas()
     assert rows.counterfactual_bpd.notna().mean() > 0.8
