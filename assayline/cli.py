@@ -25,12 +25,15 @@ from assayline.plans.silver import load as silver
 from assayline.plans.silver.gate import require_preconditions
 from assayline.plans.silver.panel import PANEL_KEY
 from assayline.plans.silver.promotion import promote_clean_records
+from assayline.plans.silver.retraction import Load, retract_load
+from assayline.plans.silver.tables import RAW_PRODUCTION
 from assayline.queries import ready_made_queries
 from assayline.session import session_builder
 from assayline.settings import read_settings
+from assayline.sources.catalog import IncompatibleTableError
 from assayline.sources.fetch import fetch_exports
 from assayline.sources.inputs import SCHEMAS
-from assayline.sources.scratch import materialize
+from assayline.sources.scratch import materialize, working_copies
 from assayline.sources.tables import Warehouse
 from assayline.streaming.board import rate_board
 from assayline.streaming.bronze import download_loader, quote_loader
@@ -66,7 +69,7 @@ def _rows(options: Namespace, option: str) -> DataFrame | None:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(_spark(), options.warehouse, options.schema)
+    return Warehouse(_spark(), options.warehouse, options.schema, options.buckets)
 
 
 def _list(options: Namespace) -> int:
@@ -140,6 +143,15 @@ def _revise(options: Namespace) -> int:
     return 0
 
 
+def _retract(options: Namespace) -> int:
+    """Take one load out of the stored raw panel, repair the Silver table and gate it. A failed gate only warns."""
+    warehouse, load = _warehouse(options), Load(options.source, options.start, options.end)
+    panel = silver.SilverPanel(warehouse, options.silver_table, read_settings(options.settings).panel)
+    run = retract_load(warehouse.table(options.raw_table, RAW_PRODUCTION), panel, load, options.run_time)
+    run.gate.show(truncate=False)
+    return 0
+
+
 def _rebuild(options: Namespace) -> int:
     """Replace the Silver table by one built from the newest record of each key, and gate it."""
     records, settings = _rows(options, "production"), read_settings(options.settings).panel
@@ -191,11 +203,18 @@ def _stream(options: Namespace) -> int:
     return 0
 
 
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _parser() -> ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="seconds")
     shared = {
         "warehouse": {"required": True, "help": "the folder that holds the tables' files"},
         "schema": {"default": "assayline", "help": "the schema of tables whose name has none"},
+        "buckets": {"type": int, "default": 8, "help": "the buckets of countries or series in a new table"},
         "settings": {"help": "a TOML file that overrides the business rules"},
         "downloads": {"required": True, "help": "input: the fetched CSV exports"},
         "catalog": {"required": True, "help": "input: the series catalog"},
@@ -216,7 +235,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{name}", **shared[name])
         return added
 
-    tables = ("warehouse", "schema")
+    tables = ("warehouse", "schema", "buckets")
     series, panel = ("downloads", "catalog", "bronze-table"), ("production", "silver-table", "run-time")
     command(_run, *tables, *series, *panel, "stored", "one-per-key", "settings")
     command(_series, *tables, *series, "stored", "settings")
@@ -237,6 +256,12 @@ def _parser() -> ArgumentParser:
     revise.add_argument("--production", help="input: the raw records with which a new table starts")
     revise.add_argument("--target", default=RAW_PANEL_TARGET, help="the raw panel")
 
+    retract = command(_retract, *tables, "silver-table", "run-time", "settings")
+    retract.add_argument("--source", required=True, help="the reporting channel of the faulty load")
+    retract.add_argument("--start", required=True, type=_instant, help="when the load began, as an ISO date or time")
+    retract.add_argument("--end", required=True, type=_instant, help="the first instant after it")
+    retract.add_argument("--raw-table", default=RAW_PANEL_TARGET, help="the raw panel")
+
     fetch = command(_fetch, "catalog")
     fetch.add_argument("--output", required=True, help="the Parquet folder of downloads")
     fetch.add_argument("--retry", help="input: earlier downloads; skip the series whose last one was accepted")
@@ -262,7 +287,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        return options.action(options)
-    except GateError as error:
+        with working_copies():
+            return options.action(options)
+    except (GateError, IncompatibleTableError) as error:
         log.error("%s", error)
         return 1

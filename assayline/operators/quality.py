@@ -14,8 +14,8 @@ Rule = Callable[[Column], Column]
 class GateError(ValueError):
     """An enforced gate failed. ``failed`` names the checks."""
 
-    def __init__(self, subject: str, failed: Sequence[str]) -> None:
-        super().__init__(f"{subject} failed: {', '.join(failed)}")
+    def __init__(self, subject: str, failed: Sequence[str], details: Sequence[str] = ()) -> None:
+        super().__init__("; ".join([f"{subject} failed: {', '.join(failed)}", *details]))
         self.failed = list(failed)
 
 

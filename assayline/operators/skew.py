@@ -1,6 +1,8 @@
 """Hot groups: keys that hold so many rows that the one task they are shuffled to would hold up the job."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +28,28 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], size_factor: float = 1
     """A condition that holds on the keys of hot groups, or None if there are none. It is never null.
 
     A group is hot if it is large in itself and exceeds half a task's fair share, so there are fewer than two per
-    task. Sizes are judged from a sample, which may choose a plan but never a result.
+    task. Sizes are judged from a sample, which may choose a plan but never a result. The condition names the values
+    of text keys, so that a scan can skip the row groups without them.
     """
     group, shares = F.xxhash64(*keys), 2 * shuffle_tasks(rows)
+    texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
     least_rows = size_factor * int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-    sizes = rows.select(group.alias("group")).sample(fraction, seed=0).rollup("group").count()
+    sample = rows.select(F.struct(group, *texts).alias("group")).sample(fraction, seed=0)
+    sizes = sample.rollup("group").count().where(F.col("count") > least_rows * fraction)
     # The grand total, whose group is null, is the largest row.
-    largest = sizes.where(F.col("count") > least_rows * fraction).orderBy(F.desc("count")).take(shares + 1)
-    hot = [value for value, count in largest if value is not None and count * shares > largest[0]["count"]]
-    return group.isin(hot) if hot else None
+    largest = sizes.orderBy(F.desc("count")).take(shares + 1)
+    hot = [found for found, count in largest if found is not None and count * shares > largest[0]["count"]]
+    if not hot:
+        return None
+    by_value = [_is_among(name, {found[name] for found in hot}) for name in texts]
+    by_hash = [] if len(keys) == len(texts) == 1 else [group.isin([found[0] for found in hot])]
+    return reduce(and_, by_value + by_hash)
+
+
+def _is_among(name: str, values: set[str | None]) -> Column:
+    is_listed = F.isnotnull(name) & F.col(name).isin(sorted(values - {None}))
+    return is_listed | F.isnull(name) if None in values else is_listed
 
 
 def thin_hot_groups(rows: DataFrame, keys: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:

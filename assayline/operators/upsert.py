@@ -1,28 +1,29 @@
 """MERGE by key (update all columns, insert all columns), written as joins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.operators.skew import find_hot_groups, join_lookup
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so the merge has no defined result."""
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], unique_source: bool = False) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target's rows after a merge. No source key that matches may be repeated; see ``refuse_conflicts``.
 
     Every target row whose key equals a source row's takes that row's columns, so a repeated target key stays
     repeated. Other target rows stay and other source rows are inserted. A key with a null matches nothing.
 
-    This is one full outer join. Spark cannot split such a join for a hot key, so those are merged in place. Say
-    ``unique_source`` if the source repeats no key at all, and it is not searched for hot ones.
+    This is one full outer join. Spark cannot split such a join for a hot key, so those are merged in place.
     """
     source = source.select(*target.columns)
-    is_hot = find_hot_groups(target if unique_source else target.union(source), keys)
+    is_hot = find_hot_groups(target.union(source), keys)
     if is_hot is None:
         return _updated(target, _updates(source, keys), keys, "full")
     others = _updated(target.where(~is_hot), _updates(source.where(~is_hot), keys), keys, "full")
@@ -30,17 +31,25 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], unique_sou
     return others.union(_in_place(target.where(is_hot), hot_source, hot_source.dropDuplicates(list(keys)), keys))
 
 
-def upsert_small_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``upsert`` without a shuffle of the target, for a source that is known to fit a broadcast."""
+def upsert_small_source(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], arrange: Arrangement | None = None
+) -> DataFrame:
+    """``upsert`` without a shuffle of the target, for a source that is known to fit a broadcast.
+
+    ``arrange`` is applied to the inserted rows alone, which unlike the others have no place among the tasks yet.
+    """
     source = source.select(*target.columns)
-    return _in_place(target, source, source, keys)
+    return _in_place(target, source, source, keys, arrange)
 
 
-def _in_place(target: DataFrame, source: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_place(
+    target: DataFrame, source: DataFrame, few: DataFrame, keys: Sequence[str], arrange: Arrangement | None = None
+) -> DataFrame:
     """Broadcast a ``few`` of the source's rows, which hold all of its keys, to the target's rows."""
     matched = target.select(*keys).join(F.broadcast(few.select(*keys)), list(keys), "left_semi").distinct()
     inserted = source.join(F.broadcast(matched), list(keys), "left_anti").select(*target.columns)
-    return _updated(target, F.broadcast(_updates(few, keys)), keys, "left").union(inserted)
+    updated = _updated(target, F.broadcast(_updates(few, keys)), keys, "left")
+    return updated.union(arrange(inserted) if arrange else inserted)
 
 
 def _updates(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,11 +66,19 @@ def _updated(target: DataFrame, updates: DataFrame, keys: Sequence[str], how: st
     return target.join(updates, list(keys), how).withColumns(values).select(*target.columns)
 
 
-def replace_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source's rows, and the target's rows of all other keys. Keys may repeat, and null matches null."""
+def split_by_keys(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], is_small: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The target's rows that have a key of the source, and its others. Keys may repeat, and null matches null.
+
+    If the source ``is_small`` enough for a broadcast, the target is not shuffled.
+    """
     key = F.struct(*keys).alias("_key")
-    kept = join_lookup(target.select("*", key), source.select(*keys).distinct().select(key), ["_key"], "left_anti")
-    return kept.drop("_key").unionByName(source)
+    keyed, offered = target.select("*", key), source.select(key)
+    if is_small:
+        return tuple(keyed.join(F.broadcast(offered), "_key", how).drop("_key") for how in ("left_semi", "left_anti"))
+    marked = join_lookup(keyed, offered.distinct().withColumn("_offered", F.lit(True)), ["_key"], "left")
+    return tuple(marked.where(test("_offered")).select(target.columns) for test in (F.isnotnull, F.isnull))
 
 
 def merge_actions(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

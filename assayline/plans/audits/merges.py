@@ -31,6 +31,7 @@ BARE_RATES = Declaration(
     """,
     keys=RATE_KEY,
     partitioning=EXCHANGE_RATES.partitioning,
+    bucket_by="series_id",
 )
 
 

@@ -1,6 +1,6 @@
 """Load a long history of downloads month by month, in a way that can be stopped anywhere and started again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.periods import month_number_for, month_number_of, utc_day, utc_period
@@ -18,7 +18,8 @@ LEDGER = Declaration(
         downloads     BIGINT NOT NULL COMMENT 'Accepted downloads in the batch',
         rows_inserted BIGINT NOT NULL COMMENT 'Keys that no earlier batch had',
         rows_updated  BIGINT NOT NULL COMMENT 'Its other keys, changed or not',
-        table_rows    BIGINT NOT NULL COMMENT 'Rows in the table after the batch'
+        table_rows    BIGINT NOT NULL COMMENT 'Rows in the table after the batch',
+        checksum      BIGINT NOT NULL COMMENT 'A hash of the ids of its downloads'
     """,
     keys=("batch_month",),
 )
@@ -30,20 +31,31 @@ class Backfill:
     A batch is merged first and recorded in ``<target>_ledger`` afterwards. If the attempt stops in between, the
     next one merges the batch again, which changes nothing. The ledger comes out the same too, because inserts are
     counted from the last recorded table size and not from what the merge found.
+
+    A month that was loaded before it was over is loaded again once it has gained downloads.
     """
 
     def __init__(self, warehouse: Warehouse, checked: DataFrame, target: str = DEFAULT_TARGET) -> None:
         self.table = warehouse.table(target, EXCHANGE_RATES)
         self.ledger = warehouse.table(f"{target}_ledger", LEDGER)
         self._accepted = checked.where(is_accepted()).withColumn("batch_month", utc_period(F.col("fetched_at")))
-        self._downloads = dict(self._accepted.groupBy("batch_month").count().collect())
-        self._table_rows = dict(self.ledger.read().select("batch_month", "table_rows").collect())
+        contents = F.count("*").alias("downloads"), F.bit_xor(F.xxhash64("download_id")).alias("checksum")
+        self._offered = {row.batch_month: row for row in self._accepted.groupBy("batch_month").agg(*contents).collect()}
+        self._finished = {row.batch_month: row for row in self.ledger.read().collect()}
 
     def pending(self) -> list[str]:
-        """The months with accepted downloads that are not in the ledger, oldest first."""
-        months = sorted(self._downloads.keys() - self._table_rows.keys())
-        if months and months[0] < max(self._table_rows, default=""):
+        """The months whose accepted downloads are not those in the ledger, oldest first.
+
+        A ``ValueError`` refuses one that could overwrite newer rates: a month before the last finished one, or that
+        month with no more downloads than it had.
+        """
+        finished = {month: entry.checksum for month, entry in self._finished.items()}
+        months = sorted(month for month, batch in self._offered.items() if finished.get(month) != batch.checksum)
+        last = max(finished, default="")
+        if months and months[0] < last:
             raise ValueError(f"{months[0]} is older than a finished batch and would overwrite newer rates")
+        if last in months and self._offered[last].downloads <= self._finished[last].downloads:
+            raise ValueError(f"{last} was loaded from other downloads; give those along with the new ones")
         return months
 
     def merge(self, month: str) -> None:
@@ -54,17 +66,19 @@ class Backfill:
         """Enter the batch that was just merged in the ledger. Its keys are the rows that now bear its month."""
         in_batch = month_number_of(utc_day(F.col("ingestion_timestamp"))) == month_number_for(month)
         table_rows, keys = self.table.read().agg(F.count("*"), F.count_if(in_batch)).first()
-        inserted = table_rows - max(self._table_rows.values(), default=0)
-        entry = (month, self._downloads[month], inserted, keys - inserted, table_rows)
-        self.ledger.append_unseen(LEDGER.row(self.ledger.spark, entry))
-        self._table_rows[month] = table_rows
+        earlier = [entry.table_rows for entry in self._finished.values() if entry.batch_month < month]
+        inserted, batch = table_rows - max(earlier, default=0), self._offered[month]
+        entry = Row(*LEDGER.schema.names)(month, batch.downloads, inserted, keys - inserted, table_rows, batch.checksum)
+        others = self.ledger.read().where(F.col("batch_month") != month)
+        self.ledger.overwrite(others.union(LEDGER.row(self.ledger.spark, entry)).coalesce(1))
+        self._finished[month] = entry
 
     def run(self) -> DataFrame:
         """Load every pending batch; return the ledger."""
         for month in self.pending():
             self.merge(month)
             self.record(month)
-        return self.ledger.read()
+        return self.ledger.read().drop("checksum")
 
 
 def bronze_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:

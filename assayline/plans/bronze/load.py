@@ -14,6 +14,7 @@ from assayline.plans.bronze.gate import series_gate
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY, REFUSALS, SERIES_GATE_RESULTS
 from assayline.session import side_by_side
 from assayline.settings import SERIES, SeriesSettings
+from assayline.sources.catalog import CatalogTable
 from assayline.sources.inputs import Source, read_input, rows_of
 from assayline.sources.scratch import materialize, staged
 from assayline.sources.tables import Table, Warehouse
@@ -51,7 +52,7 @@ def winning_rates(checked: DataFrame) -> DataFrame:
 class SeriesRun:
     """What a run left: the table, the verdict on each download, and the gate's rows with their tally."""
 
-    table: Table
+    table: Table | CatalogTable
     downloads: DataFrame
     gate: DataFrame
     tally: Tally
@@ -89,21 +90,21 @@ def run_series_job(
 ) -> SeriesRun:
     """Merge downloads into the table ``target`` and gate it. A failed gate is reported and stops nothing.
 
-    The table is created if it is absent, with the rows of an older loader if they are ``inherited``. Refused
-    downloads are recorded in ``<target>_refusals`` and the gate's results in ``<target>_gate``. The merge runs
-    twice, because the gate proves on the stored table that repeating it adds nothing.
+    The target may be any catalog table that fits. It is created if it is absent, with the rows of an older loader if
+    they are ``inherited``. Refused downloads are recorded in ``<target>_refusals`` and the gate's results in
+    ``<target>_gate``. The merge runs twice, because the gate proves on the stored table that a repeat adds nothing.
     """
     spark = warehouse.spark
-    table = warehouse.table(target, EXCHANGE_RATES)
+    table = warehouse.target(target, EXCHANGE_RATES)
     checked, _ = side_by_side(
         spark,
         lambda: materialize(check_downloads(rows_of(spark, downloads), rows_of(spark, catalog))),
         lambda: None if inherited is None else table.adopt(rows_of(spark, inherited)),
     )
-    warehouse.table(f"{target}_refusals", REFUSALS).append_unseen(checked.where(~is_accepted()))
+    warehouse.log(f"{target}_refusals", REFUSALS, "fetched_at").append_unseen(checked.where(~is_accepted()))
     with staged(winning_rates(checked)) as source:
         table.merge(source, one_per_key=True)
-        merged_once = table.read()
+        merged_once = table.snapshot()
         table.merge(source, one_per_key=True)
 
     results = warehouse.table(f"{target}_gate", SERIES_GATE_RESULTS)

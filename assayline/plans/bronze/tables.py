@@ -19,6 +19,7 @@ EXCHANGE_RATES = Declaration(
     keys=RATE_KEY,
     partitioning=Partitioning("quote_year", "year(data_referencia)"),
     sort_by=RATE_KEY,
+    bucket_by="series_id",
 )
 
 REFUSALS = Declaration(

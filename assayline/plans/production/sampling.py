@@ -10,6 +10,7 @@ from assayline.operators.rows import top_per_group
 from assayline.plans.production.regimes import with_regime
 from assayline.plans.silver.panel import COUNTRY_MONTHS, PANEL_KEY, read_panel
 from assayline.settings import PANEL, PanelSettings
+from assayline.sources.scratch import materialize
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
@@ -20,14 +21,15 @@ def stratified_sample(panel: DataFrame, size: int = 50, seed: int = 42, settings
     The rows with the least seeded hash of their key are drawn, so the order and split of the input do not matter.
     """
     stratum = ["structural_break_flag", "is_blank"]
-    rows = with_regime(panel, settings).withColumn("is_blank", F.isnull("production_bpd"))
+    marked = with_regime(panel, settings).withColumn("is_blank", F.isnull("production_bpd"))
+    rows = materialize(marked.select(*PANEL_KEY, "record_id", "production_bpd", *stratum))
     lottery = [F.xxhash64(F.lit(seed), *PANEL_KEY), *map(F.col, PANEL_KEY)]
     # Two rows per regime at most.
     sizes = F.broadcast(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
     return (
         top_per_group(rows, stratum, lottery, size, "draw")
         .join(sizes, stratum)
-        .select(*PANEL_KEY, "record_id", "production_bpd", *stratum, "stratum_rows")
+        .select(*rows.columns, "stratum_rows")
     )
 
 

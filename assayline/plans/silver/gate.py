@@ -1,9 +1,6 @@
 """What must hold before the panel job starts, and before its table is promoted."""
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.periods import is_period, period_year
@@ -44,12 +41,20 @@ def require_preconditions(records: DataFrame, settings: PanelSettings = PANEL) -
         raise PreconditionError(f"the source of the {settings.anchor} panel", list(unmet))
 
 
+def _names_where(conditions: dict[str, Column]) -> Column:
+    """The sorted array of the names whose condition holds."""
+    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+
+
+def _has_regime(label: str) -> Column:
+    return F.count_if(F.col("structural_break_flag") == label) > 0
+
+
 def _missing_regimes(settings: PanelSettings) -> Column:
-    """How many expected regimes have no row. A recent regime is expected once the table reaches its first month."""
+    """The expected regimes that have no row. A recent regime is expected once the table reaches its first month."""
     expected = {label: F.bool_or(F.col("period") >= start) for start, label in settings.regimes.breaks}
     expected |= {label: F.lit(True) for label in settings.regimes.labels[: settings.established_regimes]}
-    missing = [due & (F.count_if(F.col("structural_break_flag") == label) == 0) for label, due in expected.items()]
-    return reduce(add, [F.when(condition, 1).otherwise(0) for condition in missing], F.lit(0))
+    return _names_where({label: due & ~_has_regime(label) for label, due in expected.items()})
 
 
 def _range_checks(settings: PanelSettings) -> list[Check]:
@@ -65,7 +70,7 @@ def panel_checks(settings: PanelSettings = PANEL) -> list[Check]:
         Check("volume", F.count("*"), at_least(settings.min_rows)),
         *[Check(f"nulls_{name}", quality.null_rows(name)) for name in settings.required_columns],
         *_range_checks(settings),
-        Check("regimes", _missing_regimes(settings)),
+        Check("regimes", F.size(_missing_regimes(settings))),
         Check("duplicates", quality.surplus_rows(*PANEL_KEY)),
         Check("mom_coverage", quality.share_present("mom_change_pct"), at_least(settings.min_mom_share)),
         Check("yoy_coverage", quality.share_present("yoy_change_pct"), at_least(settings.min_yoy_share)),
@@ -77,6 +82,56 @@ def panel_gate(silver: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
     return quality.evaluate(silver, panel_checks(settings))
 
 
+def _details(checks: list[Check], settings: PanelSettings) -> list[Column]:
+    """The aggregates that explain a verdict."""
+    rows, keys = F.count("*"), quality.distinct_keys(*PANEL_KEY)
+    details = {
+        "failed_checks": _names_where({check.name: ~check.passes(check.observed) for check in checks}),
+        "max_period": F.max("period"),
+        "regimes_found": F.sort_array(F.collect_set("structural_break_flag")),
+        "regimes_missing": _missing_regimes(settings),
+        "total_rows": rows,
+        "distinct_keys": keys,
+        "multiple": F.floor(F.try_divide(rows, keys)),
+        "needs_rebuild": rows != keys,
+    }
+    return [value.alias(name) for name, value in details.items()]
+
+
+def judge_panel(silver: DataFrame, settings: PanelSettings = PANEL) -> tuple[DataFrame, Row]:
+    """From one scan: the rows of ``panel_gate``, and the table's ``gate_details`` with whether it ``has_anchor``."""
+    checks = panel_checks(settings)
+    has_anchor = (F.count_if(F.col("country_id") == settings.anchor) > 0).alias("has_anchor")
+    observed = [check.observed.cast("double").alias(check.name) for check in checks]
+    measured = silver.agg(*observed, F.struct(*_details(checks, settings), has_anchor).alias("details")).toArrow()
+    results = quality.verdicts(silver.sparkSession.createDataFrame(measured), checks)
+    return results, Row(**measured["details"][0].as_py())
+
+
+def gate_details(silver: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
+    """The failed checks, the last period, the regimes found and missing, and how far keys repeat.
+
+    There is a row for the table, and one for each country on its own rows, of which no volume is asked.
+    """
+    checks = panel_checks(settings)
+    table = silver.agg(F.lit("table").alias("scope"), *_details(checks, settings))
+    per_country = _details([check for check in checks if check.name != "volume"], settings)
+    countries = silver.groupBy(F.lit("country").alias("scope"), "country_id").agg(*per_country)
+    return countries.unionByName(table, allowMissingColumns=True)
+
+
+def explain(details: Row) -> list[str]:
+    """What someone who must mend a blocked table needs to know from its row of ``gate_details``."""
+    found, missing = (", ".join(labels) or "none" for labels in (details.regimes_found, details.regimes_missing))
+    sentences = [f"regimes found: {found}", f"regimes missing: {missing}"]
+    if details.needs_rebuild:
+        sentences.append(
+            f"{details.total_rows} rows for {details.distinct_keys} keys, a multiple of {details.multiple}: "
+            "no merge removes them, so drop and rebuild the table"
+        )
+    return sentences
+
+
 def gate_partitions(records: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:
     """The key, lineage and range checks on the raw records of each year and country."""
     period = F.col("period")

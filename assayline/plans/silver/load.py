@@ -2,18 +2,22 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.operators.quality import Tally
-from assayline.plans.silver.gate import panel_gate, require_preconditions
+from assayline.operators.quality import GateError, Tally
+from assayline.plans.silver.gate import explain, gate_details, judge_panel, require_preconditions
 from assayline.plans.silver.panel import PANEL_KEY, current_records
 from assayline.plans.silver.revisions import revised_records
 from assayline.plans.silver.tables import PANEL_GATE_RESULTS, SILVER_PRODUCTION
 from assayline.plans.silver.transform import silver_rows
 from assayline.settings import PANEL, PREVIOUS_RUN_TIME, RUN_TIME, PanelSettings
+from assayline.sources.catalog import CatalogTable, IncompatibleTableError
+from assayline.sources.declarations import Declaration
 from assayline.sources.inputs import Source, read_input, register_input, rows_of
+from assayline.sources.scratch import staged
 from assayline.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,36 +31,65 @@ class RepeatedKeysError(ValueError):
 
 @dataclass(frozen=True)
 class PanelRun:
-    """What a run left: the table, and the gate's rows with their tally."""
+    """What a run left: the table, the gate's rows and the details of its verdict."""
 
-    table: Table
+    table: Table | CatalogTable
     gate: DataFrame
-    tally: Tally
+    details: Row
 
     @property
     def approved_view(self) -> str:
         """The view that shows the table as it was when it last passed. It does not exist before the first pass."""
         return f"{self.table.name}_approved"
 
+    @cached_property
+    def tally(self) -> Tally:
+        """How many checks were run, and which failed."""
+        return Tally.of(self.gate)
+
+    @property
+    def is_promoted(self) -> bool:
+        """Whether readers now get the table."""
+        return self.details.has_anchor and not self.details.failed_checks
+
+    @property
+    def error(self) -> GateError | None:
+        """Why the table was not promoted: the failed checks, the regimes found and missing, and any remedy."""
+        if self.is_promoted:
+            return None
+        return GateError(self.table.name, self.details.failed_checks or ["has_anchor"], explain(self.details))
+
     def enforce(self) -> None:
-        """Raise a ``GateError`` that lists the failed checks, unless the table was promoted."""
-        self.tally.enforce(self.table.name)
+        """Raise the ``error``, unless the table was promoted."""
+        if error := self.error:
+            raise error
 
 
 class SilverPanel:
-    """The Silver table ``target``, created anew if it is absent or cannot take merges.
+    """The Silver table ``target``: any catalog table of that name, untouched until a method writes, or else a new one.
 
     The gate's results are kept in ``<target>_gate``. The view ``<target>_approved``, which later layers should
     read, shows the table as it was when it last passed.
     """
 
     def __init__(self, warehouse: Warehouse, target: str = DEFAULT_TARGET, settings: PanelSettings = PANEL) -> None:
-        self.table = warehouse.table(target, SILVER_PRODUCTION, replace_incompatible=True)
+        self.table = warehouse.target(target, SILVER_PRODUCTION)
         self._warehouse, self._settings = warehouse, settings
 
     def load_all(self, records: DataFrame, run_time: str) -> None:
-        """Store one row per record, repeats included, in place of the stored rows with the same keys."""
-        self.table.replace_keys(silver_rows(records, run_time, self._settings))
+        """Store one row per record, repeats included, in place of the stored rows with the same keys.
+
+        A table that cannot take merges is created anew. It is renamed, with its rows, once the new ones are written.
+        """
+        rows = silver_rows(records, run_time, self._settings)
+        if isinstance(self.table, Table):
+            self.table.replace_keys(rows)
+            return
+        with staged(rows) as source:
+            try:
+                self.table.merge(source)
+            except IncompatibleTableError:
+                self.table = self._warehouse.replace(self.table.name, SILVER_PRODUCTION, source)
 
     def merge_current(self, records: DataFrame, run_time: str, revisions: DataFrame | None = None) -> None:
         """Merge one row per valid key. This serves the first load and every later one.
@@ -73,7 +106,13 @@ class SilverPanel:
 
     def replace_all(self, current: DataFrame, run_time: str) -> None:
         """Discard the stored rows, and store those of records that are unique by valid key."""
-        self.table.overwrite(silver_rows(current, run_time, self._settings, one_per_key=True))
+        rows = silver_rows(current, run_time, self._settings, one_per_key=True)
+        self.table = self._warehouse.replace(self.table.name, SILVER_PRODUCTION, rows)
+
+    def replace_countries(self, countries: DataFrame, current: DataFrame, run_time: str) -> None:
+        """``replace_all`` for some countries only, in a table that was made here. One without records is deleted."""
+        self.table = self._warehouse.table(self.table.name, SILVER_PRODUCTION)
+        self.table.replace_histories(countries, silver_rows(current, run_time, self._settings, one_per_key=True))
 
     def has_repeated_keys(self) -> bool:
         """Whether any key is stored more than once."""
@@ -94,16 +133,19 @@ class SilverPanel:
             self.merge_current(records, run_time)
 
     def gate(self) -> PanelRun:
-        """Check the stored table, and promote it if it passes. The stored rows stay either way."""
-        results = self._warehouse.table(f"{self.table.name}_gate", PANEL_GATE_RESULTS)
-        results.overwrite(panel_gate(self.table.read(), self._settings))
-        run = PanelRun(self.table, results.read(), Tally.of(results.read()))
-        if run.tally.failed:
-            log.warning("%s is not promoted; it fails %s", self.table.name, ", ".join(run.tally.failures))
-        else:
+        """Check the stored table, and promote it if it passes and has the anchor. The stored rows stay either way."""
+        stored, results = self.table.read(), self._warehouse.table(f"{self.table.name}_gate", PANEL_GATE_RESULTS)
+        verdicts, details = judge_panel(stored, self._settings)
+        results.overwrite(verdicts)
+        run = PanelRun(self.table, results.read(), details)
+        if not run.is_promoted:
+            log.warning("not promoted: %s", run.error)
+        elif isinstance(self.table, Table):
             self.table.pin(run.approved_view)
-        if "duplicates" in run.tally.failures:
-            log.warning("no merge removes repeated keys; rebuild %s from one record per key", self.table.name)
+        else:
+            # A foreign table keeps no earlier state to which a view could point.
+            copy = Declaration("The last approved Silver rows.", stored.schema.toDDL())
+            self._warehouse.table(run.approved_view, copy).overwrite(stored)
         return run
 
 
@@ -162,6 +204,13 @@ def silver_production_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.gate().gate
 
 
+def silver_gate_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the Silver gate decides as it does: failed checks, regimes and repeated keys, in all and per country."""
+    silver = SilverPanel(Warehouse.scratch(spark))
+    silver.load_all(read_input(spark, data_dir, "bronze_production"), RUN_TIME)
+    return gate_details(silver.table.read())
+
+
 def silver_anchor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing report of the panel job: the anchor's stored rows by regime, and how many were filled in."""
     silver = SilverPanel(Warehouse.scratch(spark))

@@ -29,4 +29,4 @@ def promote_clean_records(
 def silver_clean_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows that are approved once offending records are quarantined; none if the gate still fails."""
     run = promote_clean_records(Warehouse.scratch(spark), read_input(spark, data_dir, "bronze_production"), RUN_TIME)
-    return run.table.read().limit(0) if run.tally.failed else spark.table(run.approved_view)
+    return spark.table(run.approved_view) if run.is_promoted else run.table.read().limit(0)

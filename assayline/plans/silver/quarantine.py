@@ -21,6 +21,7 @@ CLEAN_RECORDS = replace(
     RAW_PRODUCTION,
     comment="The newest record of each country and month, if it meets the rules of the Silver gate.",
     columns=f"{RAW_PRODUCTION.columns}, production_bpd DOUBLE COMMENT 'The value in barrels a day'",
+    bucket_by=None,
 )
 
 QUARANTINED_RECORDS = replace(

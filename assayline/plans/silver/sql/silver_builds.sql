@@ -1,7 +1,13 @@
--- Silver rows of four sources: every stored record, the newest per key, the clean among those, and the revised.
+-- Silver rows of several sources: every stored record, the newest per key, the clean among those, the revised, the
+-- clean with all or with the clean revisions, and the newest outside a retracted load.
 WITH records AS (FROM $typed_records),
 keyed AS (FROM records WHERE country_id IS NOT NULL AND period_date IS NOT NULL),
-sources AS (
+judged AS (
+    SELECT *, source IS NOT NULL AND coalesce(production_bpd BETWEEN 0 AND 20000000, true) AS is_clean FROM keyed
+    QUALIFY row_number() OVER (
+        PARTITION BY in_batch, country_id, period ORDER BY ingestion_timestamp DESC, record_id DESC
+    ) = 1
+), sources AS (
     SELECT *, 'raw' AS build FROM records WHERE NOT in_batch
     UNION ALL
     SELECT *, 'current' FROM keyed WHERE NOT in_batch
@@ -15,6 +21,15 @@ sources AS (
     QUALIFY row_number() OVER (
         PARTITION BY country_id, period ORDER BY in_batch DESC, ingestion_timestamp DESC, record_id DESC
     ) = 1
+    UNION ALL
+    SELECT * EXCLUDE (is_clean) FROM judged, unnest(['clean_revised', 'all_clean']) AS builds(build)
+    WHERE is_clean OR in_batch AND build = 'clean_revised'
+    QUALIFY row_number() OVER (PARTITION BY build, country_id, period ORDER BY in_batch DESC) = 1
+    UNION ALL
+    SELECT *, 'retracted' FROM keyed
+    WHERE NOT in_batch
+        AND (source IS DISTINCT FROM 'ministry_return' OR strftime(ingestion_timestamp, '%Y-%m') <> '2026-03')
+    QUALIFY row_number() OVER (PARTITION BY country_id, period ORDER BY ingestion_timestamp DESC, record_id DESC) = 1
 ), numbered AS (
     SELECT *, row_number() OVER (
         PARTITION BY build, country_id ORDER BY period NULLS FIRST, ingestion_timestamp, record_id
@@ -33,6 +48,7 @@ SELECT
     build,
     in_batch,
     month_no,
+    record_id,
     period,
     period_date,
     CASE WHEN regexp_full_match(period[1:4], ' *[+-]?\d+ *') THEN period[1:4]::INTEGER END AS year,

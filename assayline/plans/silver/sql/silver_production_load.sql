@@ -1 +1 @@
-SELECT * EXCLUDE (build, in_batch, month_no) FROM $silver_builds WHERE build = 'raw'
+SELECT * EXCLUDE (build, in_batch, month_no, record_id) FROM $silver_builds WHERE build = 'raw'

@@ -1 +1 @@
-SELECT * EXCLUDE (build, in_batch, month_no) FROM $panel
+SELECT * EXCLUDE (build, in_batch, month_no, record_id) FROM $panel

@@ -15,10 +15,11 @@ RAW_PRODUCTION = Declaration(
         source              STRING             COMMENT 'The reporting channel'
     """,
     keys=("period", "country_id"),
+    bucket_by="country_id",
 )
 
-# A folder per year and country would hold twelve rows. With a folder per year and files sorted by country, a read
-# of one year skips folders and a read of one country skips row groups and pages by their Parquet statistics.
+# A folder per year and country would hold twelve rows. With a folder per year and bucket of countries, a read of
+# one year or of one country skips all other folders, and so does a merge.
 SILVER_PRODUCTION = Declaration(
     comment="Silver: monthly production in barrels a day, with fills, changes and regimes.",
     columns="""
@@ -44,6 +45,7 @@ SILVER_PRODUCTION = Declaration(
     keys=("country_id", "period"),
     partitioning=Partitioning("year"),
     sort_by=("country_id", "period"),
+    bucket_by="country_id",
 )
 
 PANEL_GATE_RESULTS = Declaration(

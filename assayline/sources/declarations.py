@@ -1,7 +1,7 @@
 """Declarations of stored tables, and the checks that rows must pass to enter one."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +30,18 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Declaration:
-    """A table's columns (as DDL, with ``NOT NULL`` and ``COMMENT``), merge key and layout."""
+    """A table's columns (as DDL, with ``NOT NULL`` and ``COMMENT``), merge key and layout.
+
+    With ``bucket_by``, a key column, each partition is divided further by a hash of that column. A batch for a few
+    countries or series then touches few buckets, however many years it spans.
+    """
 
     comment: str
     columns: str
     keys: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -54,10 +59,39 @@ class Declaration:
         texts = [F.col(f.name).cast("string") for f in self.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
         return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(12 * len(self.schema)))
 
+    @property
+    def layout(self) -> str:
+        """All that stored files must agree with, as text."""
+        return f"{self.schema.simpleString()} by {self.partitioning} and buckets of {self.bucket_by}"
+
+    @property
+    def empty_query(self) -> str:
+        """SQL that gives the columns and no rows."""
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
+    @property
+    def stored_columns(self) -> list[str]:
+        """The columns in SQL over stored files. Spark guesses the type of a partition column, so that one is cast."""
+        partition = self.partitioning and self.partitioning.name
+        return [f"int({name}) AS {name}" if name == partition else name for name in self.schema.names]
+
+    def folder_levels(self, buckets: int) -> dict[str, str]:
+        """The name of each level of folders, and the SQL for a row's value of it."""
+        levels = {}
+        if self.partitioning:
+            levels[self.partitioning.name] = self.partitioning.expression or self.partitioning.name
+        if self.bucket_by:
+            levels["bucket"] = f"pmod(hash({self.bucket_by}), {buckets})"
+        return levels
+
+    def commented(self, rows: DataFrame) -> DataFrame:
+        """The declared columns with their comments, which Parquet files keep."""
+        return rows.select([F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema])
+
     def nullable(self, comment: str) -> "Declaration":
         """The same columns without constraints, key or layout: the declaration of a table for rejected rows."""
-        columns = self.columns.replace(" NOT NULL", "")
-        return replace(self, comment=comment, columns=columns, keys=(), partitioning=None, sort_by=())
+        return Declaration(comment, self.columns.replace(" NOT NULL", ""))
 
     def row(self, spark: SparkSession, values: Sequence[object]) -> DataFrame:
         """A frame of one row, given its values in the declared order."""

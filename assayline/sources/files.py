@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class Folder:
     """A folder, addressed by a path or URI. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark.sparkContext._jvm
+        self._jvm, self._gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,11 +23,10 @@ class Folder:
         """Whether a file or folder of that relative name exists."""
         return self._fs.exists(self._path(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist. Any other failure is raised."""
-        if not self.has(name):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
+    def partitions_in(self, name: str, depth: int) -> list[str]:
+        """The paths of the form ``a=1/b=2``, with ``depth`` such steps, that exist in a subfolder."""
+        found = self._fs.globStatus(self._path(name + "/*=*" * depth))
+        return ["/".join(status.getPath().toString().rsplit("/", depth)[1:]) for status in found]
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -35,14 +36,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear whole, by writing it under the name ``draft`` first."""
-        stream = self._fs.create(self._path(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Give a file its new content all at once, by renaming a draft over it."""
+        draft, hadoop = self._path(f"{name}.{uuid4().hex}.draft"), self._jvm.org.apache.hadoop.fs
+        # Without its checksum file, a local file is replaced by one atomic rename.
+        system = self._fs.getRawFileSystem() if self.uri.startswith("file:") else self._fs
+        stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        if system is self._fs or not system.rename(draft, self._path(name)):
+            rename = getattr(hadoop, "Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            hadoop.FileContext.getFileContext(draft.toUri(), system.getConf()).rename(draft, self._path(name), options)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not taken."""

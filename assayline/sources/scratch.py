@@ -1,13 +1,20 @@
-"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Every working folder belongs to a run, which removes it again: the enclosing ``working_copies`` block if there is one,
+and else the Spark application.
+"""
 
 import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without, and is then given one."""
@@ -21,9 +28,43 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class _OwnFolder:
+    """A folder under a name that nobody has used yet. It is the only kind that this package removes."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.uri = f"{shared_folder(spark)}/assayline/{purpose}-{uuid4().hex}"
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+
+@contextmanager
+def working_copies() -> Iterator[None]:
+    """Remove the working folders that are made inside the block when it ends. Use up lazy results before then."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that nobody has used yet."""
-    return f"{shared_folder(spark)}/assayline/{purpose}-{uuid4().hex}"
+    """The path of a working folder that does not exist yet."""
+    folder, made = _OwnFolder(spark, purpose), _made_in_block.get()
+    if made is None:
+        folder.remove_on_exit()
+    else:
+        made.append(folder)
+    return f"{folder.uri}/files"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,20 +72,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage and tells Spark its true size.
     """
-    return _stored(rows, new_folder(rows.sparkSession, "rows"))
+    return stored_in(new_folder(rows.sparkSession, "rows"), rows)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are used up inside a ``with`` block. The copy is removed afterwards."""
-    context = rows.sparkSession.sparkContext
-    own_folder = context._jvm.org.apache.hadoop.fs.Path(new_folder(rows.sparkSession, "staged"))
+    folder = _OwnFolder(rows.sparkSession, "staged")
     try:
-        yield _stored(rows, own_folder.toString())
+        yield stored_in(folder.uri, rows)
     finally:
-        own_folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(own_folder, True)
+        folder.remove()
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
+def stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    """Write the rows to a new folder as Parquet, and read them back."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,20 +1,15 @@
-"""Catalog tables on Parquet that change all at once or not at all.
+"""Tables on Parquet that change all at once or not at all.
 
-Parquet tables cannot MERGE and cannot be overwritten while they are read. So every write goes to a new ``version``
-partition of an external table, and readers use a view that selects the folders in force. A merge writes only the
-partitions that its source touches. A write takes effect when the list of folders in force is saved beside the
-data and the view is switched to it; until then nobody sees it. The list also lets a session with an empty catalog
-find the table again. One writer per table is assumed. Nothing is ever deleted: see ``Table.retired_folders``.
+Parquet tables cannot MERGE and cannot be overwritten while they are read. So a write goes to new folders, one for each
+partition and bucket that it touches, and then switches one pointer: a small file that names the folders in force.
+Readers use a catalog view of those folders. One writer per table is assumed, and superseded folders are not deleted.
 """
 
 import json
 import logging
 import re
-from collections import Counter
-from collections.abc import Container, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Sequence
 from uuid import uuid4
-from zlib import crc32
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,302 +17,290 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators.rows import newest_per_key
-from assayline.operators.skew import shuffle_tasks
-from assayline.operators.upsert import refuse_conflicts, replace_groups, upsert, upsert_small_source
+from assayline.operators.upsert import refuse_conflicts, split_by_keys, upsert, upsert_small_source
+from assayline.sources.catalog import CatalogTable, IncompatibleTableError, quoted
 from assayline.sources.declarations import NULL_MESSAGE, Declaration, DeclarationError
 from assayline.sources.files import Folder
-from assayline.sources.scratch import new_folder
+from assayline.sources.logs import Log
+from assayline.sources.scratch import new_folder, staged
 
 log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A source up to this size is broadcast to the stored rows, which are then not shuffled.
 SMALL_SOURCE_BYTES = 16 * 2**20
-# Up to so many tasks each write their own file to a partition. More would leave too many small files.
-_DIRECT_WRITERS = 256
-# Appends add a folder to a partition until it has so many. The next one gathers them into one.
-MOST_FOLDERS = 64
-
-
-class IncompatibleTableError(ValueError):
-    """The name belongs to a table that has other columns or cannot take merges."""
 
-
-class Part(NamedTuple):
-    """One folder of data files."""
-
-    version: int
-    partition: int | None
+_POINTER = "_in_force.json"
+_FOLDER_PROPERTY, _VERSION_PROPERTY = "assayline.folder", "assayline.version"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """A folder for table files, and the catalog schema of tables whose name has none."""
+    """A folder for table files, the schema of tables whose name has none, and the ``buckets`` of a new table."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str = "assayline") -> None:
-        self.spark = spark
-        self.root = Folder(spark, root).uri
-        self.schema = schema
+    def __init__(self, spark: SparkSession, root: str, schema: str = "assayline", buckets: int = 8) -> None:
+        self.spark, self.root, self.schema, self.buckets = spark, Folder(spark, root).uri, schema, buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared working folder."""
         return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid4().hex}")
 
-    def table(self, name: str, declaration: Declaration, replace_incompatible: bool = False) -> "Table":
-        """Open ``[[catalog.]schema.]table``, creating the schema and an empty table if they are absent.
+    def target(self, name: str, declaration: Declaration) -> "Table | CatalogTable":
+        """Open whatever the catalog knows as ``[[catalog.]schema.]table``, leaving it as it is.
 
-        An incompatible table of that name is an error. With ``replace_incompatible`` it is renamed, rows and all,
-        and a new one takes its place.
+        That is a ``Table`` if it was made here as declared, in whichever warehouse. Only a name that is not found is
+        created, with its schema.
         """
+        table = self._find(name, declaration)
+        if table.is_foreign:
+            return CatalogTable(self.spark, table.name, declaration, self._folder(table.name, "merged"))
+        table.register()
+        return table
+
+    def table(self, name: str, declaration: Declaration) -> "Table":
+        """Like ``target``, for a table that must have been made here."""
+        table = self.target(name, declaration)
+        if not isinstance(table, Table):
+            raise IncompatibleTableError(f"{table.name} exists, but not as a table of {declaration.layout}")
+        return table
+
+    def replace(self, name: str, declaration: Declaration, rows: DataFrame) -> "Table":
+        """Make the name stand for these rows. Once they are written, a foreign table of that name is renamed."""
+        table = self._find(name, declaration)
+        table.overwrite(rows)
+        return table
+
+    def log(self, name: str, declaration: Declaration, arrival: str) -> Log:
+        """Open an append-only table, creating it and its schema if they are absent."""
+        name = self.qualified(name)
+        return Log(self.spark, name, declaration, self._folder(name, "log"), arrival)
+
+    def qualified(self, name: str) -> str:
+        """A table's name with its schema, which is created if it is absent."""
         if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
             raise ValueError(f"not a table name: {name!r}")
         schema, _, short_name = name.lower().rpartition(".")
         schema = schema or self.schema
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/{schema}')}")
-        folder = Folder(self.spark, f"{self.root}/{schema}/{short_name}.versions")
-        return Table(self.spark, f"{schema}.{short_name}", declaration, folder, replace_incompatible)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quoted(f'{self.root}/{schema}')}")
+        return f"{schema}.{short_name}"
+
+    def _find(self, name: str, declaration: Declaration) -> "Table":
+        name = self.qualified(name)
+        return Table(self.spark, name, declaration, self._folder(name, "versions"), self.buckets)
+
+    def _folder(self, name: str, kind: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{'/'.join(name.rsplit('.', 1))}.{kind}")
 
 
 class Table:
-    """A stored table, as opened by ``Warehouse.table``.
+    """A stored table, as opened by a ``Warehouse``.
 
-    Most methods that combine a source with stored rows read the source more than once: ``materialize`` a costly one.
+    A place is a path such as ``year=2020/bucket=3``, and each is in force in one version. Most methods that combine a
+    source with stored rows read the source more than once: ``materialize`` a costly one.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, declaration: Declaration, folder: Folder, replace_incompatible: bool
-    ) -> None:
+    def __init__(self, spark: SparkSession, name: str, declaration: Declaration, folder: Folder, buckets: int) -> None:
         self.spark, self.name, self.declaration = spark, name, declaration
-        self._folder = folder
-        self._layout = f"{declaration.schema.simpleString()} by {declaration.partitioning}"
-        self._versions_table = f"{name}_versions_{crc32(f'{folder.uri} {self._layout}'.encode()):08x}"
-        self._folder_columns = ["version", *([declaration.partitioning.name] if declaration.partitioning else [])]
-        self._changes, self._parts, self.progress = 0, [], 0
-        self._open(replace_incompatible)
+        is_listed = spark.catalog.tableExists(name)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if is_listed else {}
+        self._folder = Folder(spark, properties.get(_FOLDER_PROPERTY, folder.uri))
+        self._shown = int(properties.get(_VERSION_PROPERTY, -1))
+        pointer = {"version": 0, "layout": declaration.layout, "buckets": buckets, "places": {}} | self._pointer()
+        if pointer["version"] < self._shown:
+            raise FileNotFoundError(f"{self._folder.uri}/{_POINTER} is missing, or older than the view {name}")
+        self.version, self._buckets, self._places = pointer["version"], pointer["buckets"], pointer["places"]
+        self.is_foreign = is_listed and _FOLDER_PROPERTY not in properties or pointer["layout"] != declaration.layout
+        self._levels, self._last_read = declaration.folder_levels(self._buckets), {}
 
     @property
     def is_new(self) -> bool:
         """Whether no files are in force, so that a merge has nothing to match."""
-        return not self._parts
-
-    @property
-    def version(self) -> int:
-        """The newest version with rows in force; 0 if there is none."""
-        return max((part.version for part in self._parts), default=0)
+        return not self._places
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the result."""
-        return self.spark.table(self.name)
+        return self._rows_in(self._places)
+
+    snapshot = read
 
-    def read_since(self, version: int) -> DataFrame:
-        """The rows in force that were written, or rewritten, after a version."""
-        return self.spark.sql(self._select(part for part in self._parts if part.version > version))
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a bucket with any of these, and so all rows of their countries or series."""
+        return self._rows_in(self._bucket_places(rows))
 
     def adopt(self, rows: DataFrame) -> None:
         """Start from rows that another loader left, nulls and all. A table that was written to is kept as it is."""
         if self.is_new:
             self.overwrite(rows, allow_nulls=True)
 
-    def overwrite(self, rows: DataFrame, allow_nulls: bool = False, progress: int | None = None) -> None:
-        """Replace all rows. ``allow_nulls`` waives ``NOT NULL`` for rows that are older than the constraint.
-
-        ``progress`` is saved in the same step, for a job that must know how much of its input the table holds.
-        """
+    def overwrite(self, rows: DataFrame, allow_nulls: bool = False) -> None:
+        """Replace all rows. ``allow_nulls`` waives ``NOT NULL`` for rows that are older than the constraint."""
         conform = self.declaration.select_from if allow_nulls else self.declaration.enforce_on
-        self._publish(self._write(conform(rows)), progress)
+        self._rewrite(self._places, self._gathered(conform(rows)))
 
     def merge(self, source: DataFrame, one_per_key: bool = False) -> None:
         """MERGE by key, as ``upsert`` describes. An ambiguous source is refused before anything is written.
 
         Say ``one_per_key`` for a source that cannot repeat a key, which saves the search for ambiguity.
         """
-        keys, offered = self.declaration.keys, self.declaration.enforce_on(source)
         if self.is_new:
-            self._rewrite((), offered)
-            return
-        sizes = dict(source.groupBy(self._partition()).agg(F.sum(self.declaration.row_bytes)).collect())
-        if not sizes:
-            return
-        stored = self._rows_in(sizes)
+            return self.overwrite(source)
+        keys, offered = self.declaration.keys, self.declaration.enforce_on(source)
+        touched, is_small = self._measure(source)
+        if not touched:
+            return None
+        stored = self._rows_in(touched)
         if not one_per_key:
             refuse_conflicts(stored, source, keys)
-        combine = upsert_small_source if sum(sizes.values()) <= SMALL_SOURCE_BYTES else upsert
-        self._rewrite(sizes, combine(stored, offered, keys))
+        if is_small:
+            return self._rewrite(touched, upsert_small_source(stored, offered, keys, arrange=self._gathered))
+        return self._rewrite(touched, self._gathered(upsert(stored, offered, keys)))
 
     def merge_histories(self, source: DataFrame) -> None:
-        """``merge`` a source that repeats no key and, as whole histories do, reaches into nearly every partition.
-
-        All partitions are rewritten. In return a costly source is computed once, and need not be stored first.
-        """
-        offered = self.declaration.enforce_on(source)
-        merged = offered if self.is_new else upsert(self.read(), offered, self.declaration.keys, unique_source=True)
-        self._publish(self._write(merged))
+        """``merge`` a source that repeats no key and, as whole histories do, costs too much to be computed twice."""
+        if self.is_new:
+            return self.overwrite(source)
+        with staged(self.declaration.select_from(source)) as rows:
+            return self.merge(rows, one_per_key=True)
 
     def merge_newest(self, source: DataFrame, recency: Sequence[str]) -> None:
         """Keep one row per key, stored or offered: the one with the greatest ``recency`` columns.
 
-        The outcome does not depend on the order in which sources are merged, or on how often.
+        The outcome does not depend on the order in which sources are merged, or on how often. The source is reduced
+        first, and only the stored rows with its keys compete with it.
         """
-        offered, touched = self.declaration.enforce_on(source), self._touched_by(source)
-        self._rewrite(touched, newest_per_key(self._rows_in(touched).union(offered), self.declaration.keys, recency))
+        keys = self.declaration.keys
+        newest = newest_per_key(self.declaration.select_from(source), keys, recency)
+        if self.is_new:
+            return self.overwrite(newest)
+        with staged(newest) as offered:
+            return self._settle(offered, lambda rivals: newest_per_key(rivals.union(offered), keys, recency))
 
     def replace_keys(self, source: DataFrame) -> None:
         """Put the source's rows in place of all stored rows with the same key. Keys may repeat or hold nulls."""
-        rows, touched = self.declaration.enforce_on(source), self._touched_by(source)
-        if touched:
-            rows = replace_groups(self._rows_in(touched), rows, self.declaration.keys)
-        self._rewrite(touched, rows)
-
-    def append_unseen(self, source: DataFrame) -> None:
-        """Append one row for each key that is not stored yet. Stored rows are rewritten only to gather their files."""
-        keys = list(self.declaration.keys)
-        unseen = newest_per_key(self.declaration.enforce_on(source), keys, recency=keys)
-        if touched := self._touched_by(source):
-            unseen = unseen.join(self._rows_in(touched).select(*keys), keys, "left_anti")
-        folders = Counter(part.partition for part in self._parts)
-        crowded = {partition for partition, count in folders.items() if count >= MOST_FOLDERS}
-        written = self._write(unseen.unionByName(self._rows_in(crowded)) if crowded else unseen)
-        self._publish([*[part for part in self._parts if part.partition not in crowded], *written])
+        if self.is_new:
+            return self.overwrite(source)
+        with staged(self.declaration.select_from(source)) as offered:
+            return self._settle(offered, lambda _: offered)
+
+    def replace_histories(self, owners: DataFrame, source: DataFrame) -> None:
+        """Put the source in place of all rows of the ``owners``, which are values of the column that is bucketed."""
+        if touched := self._bucket_places(owners):
+            _, others = split_by_keys(self._rows_in(touched), owners, [self.declaration.bucket_by])
+            self._rewrite(touched, self._gathered(others.union(self.declaration.enforce_on(source))))
+        else:
+            self.merge(source)
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows on which the condition is true, rewriting only the places that hold any."""
+        if touched := self._measure(self.read().where(condition))[0]:
+            self._rewrite(touched, self._rows_in(touched).where(~condition.eqNullSafe(True)))
 
     def pin(self, view: str) -> None:
         """Point another view at the present rows. It keeps showing them, whatever is written later."""
-        self._point(view, self._parts)
-
-    def retired_folders(self) -> list[str]:
-        """The folders of superseded and unfinished writes, which a retention job may remove.
-
-        Views made by ``pin`` and running readers may still use them.
-        """
-        versions = [int(name.partition("=")[2]) for name in self._folder.names_in(".") if name.startswith("version=")]
-        stored = [part for version in sorted(versions) for part in self._parts_of(version)]
-        return [self._location(part) for part in stored if part not in self._parts]
-
-    def _partition(self) -> Column:
-        partitioning = self.declaration.partitioning
-        return F.expr(partitioning.expression or partitioning.name) if partitioning else F.lit(None).cast("int")
-
-    def _touched_by(self, source: DataFrame) -> set[int | None]:
-        """The partitions in which the source's keys may be stored."""
         if self.is_new:
-            return set()
-        if not self.declaration.partitioning:
-            return {None}
-        return {partition for (partition,) in source.select(self._partition()).distinct().collect()}
-
-    def _rows_in(self, partitions: Container[int | None]) -> DataFrame:
-        return self.spark.sql(self._select(part for part in self._parts if part.partition in partitions))
-
-    def _rewrite(self, touched: Container[int | None], rows: DataFrame) -> None:
-        kept, written = [part for part in self._parts if part.partition not in touched], self._write(rows)
-        if {part.partition for part in kept} & {part.partition for part in written}:
-            raise RuntimeError(f"the source changed while it was merged into {self.name}; materialize it first")
-        self._publish([*kept, *written])
-
-    def _write(self, rows: DataFrame) -> list[Part]:
+            query = self.declaration.empty_query
+        else:
+            paths = f"{self._folder.uri}/{{{','.join(self._paths(self._places))}}}".replace("`", "``")
+            relation = f"parquet.`{paths}` WITH ('basePath' = {quoted(self._folder.uri)})"
+            query = f"SELECT {', '.join(self.declaration.stored_columns)} FROM {relation} WHERE {self._bucket_rule()}"
+        # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
+        if self.spark.catalog.tableExists(view):
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+        else:
+            columns = [f"{f.name} COMMENT {quoted(f.metadata.get('comment', ''))}" for f in self.declaration.schema]
+            owned = f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {quoted(self._folder.uri)})" if view == self.name else ""
+            comment = quoted(self.declaration.comment)
+            self.spark.sql(f"CREATE VIEW {view} ({', '.join(columns)}) COMMENT {comment} {owned} AS {query}")
+
+    def register(self) -> None:
+        """Let the table's view show the rows in force, if the catalog is new or a write was stopped just before."""
+        if self._shown != self.version:
+            self._show()
+
+    def _settle(self, source: DataFrame, outcome: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows that have a key of the source, null matching null, by their ``outcome``."""
+        touched, is_small = self._measure(source)
+        if touched:
+            rivals, others = split_by_keys(self._rows_in(touched), source, self.declaration.keys, is_small)
+            new = self.declaration.enforce_on(outcome(rivals))
+            self._rewrite(touched, others.union(self._gathered(new)) if is_small else self._gathered(others.union(new)))
+
+    def _measure(self, rows: DataFrame) -> tuple[Collection[str], bool]:
+        """The places to which the rows belong, and whether the rows fit a broadcast."""
+        levels = [f"'{name}=' || nvl(string({value}), '{_NULL_PARTITION}')" for name, value in self._levels.items()]
+        place = F.concat_ws("/", *map(F.expr, levels))
+        sizes = dict(rows.groupBy(place).agg(F.sum(self.declaration.row_bytes)).collect())
+        return sizes.keys(), sum(sizes.values()) <= SMALL_SOURCE_BYTES
+
+    def _bucket_places(self, rows: DataFrame) -> list[str]:
+        buckets = {f"bucket={bucket}" for (bucket,) in rows.selectExpr(self._levels["bucket"]).distinct().collect()}
+        return [place for place in self._places if place.rpartition("/")[2] in buckets]
+
+    def _bucket_rule(self) -> str:
+        """True of every row. Given one country or series as a filter, Spark folds it to the one bucket to read."""
+        return f"bucket = {self._levels['bucket']}" if self.declaration.bucket_by else "true"
+
+    def _paths(self, places: Iterable[str]) -> list[str]:
+        """The folders of those places that are in force. The latest write is named as a whole if all of it is asked."""
+        wanted = self._places.keys() & places
+        latest = {place for place, version in self._places.items() if version == self.version}
+        whole = latest if latest <= wanted else set()
+        paths = {f"version={self._places[place]}/{'' if place in whole else place}".rstrip("/") for place in wanted}
+        return sorted(paths)
+
+    def _rows_in(self, places: Iterable[str]) -> DataFrame:
+        if not (paths := tuple(f"{self._folder.uri}/{path}" for path in self._paths(places))):
+            return self.spark.sql(self.declaration.empty_query)
+        if paths not in self._last_read:
+            stored = self.spark.read.load(list(paths), "parquet", self.declaration.schema, basePath=self._folder.uri)
+            self._last_read = {paths: stored.where(self._bucket_rule()).select(self.declaration.schema.names)}
+        return self._last_read[paths]
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in self._levels.items() if name != value})
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each place together, so that it gets few files. A large place is split over tasks."""
+        return self._with_levels(rows).hint("rebalance", *self._levels).select(rows.columns) if self._levels else rows
+
+    def _rewrite(self, touched: Collection[str], rows: DataFrame) -> None:
         version = self.version + 1
         while self._folder.has(f"version={version}"):
             version += 1
+        kept, written = self._places.keys() - touched, self._write(rows, f"version={version}")
+        if kept.intersection(written):
+            raise RuntimeError(f"the source changed while it was merged into {self.name}; materialize it first")
+        self._publish(version, {place: self._places[place] for place in kept} | dict.fromkeys(written, version))
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        """Write the rows to a new subfolder; return their places."""
+        rows, order = self._with_levels(self.declaration.commented(rows)), [*self._levels, *self.declaration.sort_by]
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*self._levels)
         try:
-            self._arranged(rows).write.partitionBy(*self._folder_columns[1:]).parquet(self._version_folder(version))
+            writer.parquet(f"{self._folder.uri}/{name}")
         except (PySparkException, Py4JJavaError) as error:
             if violation := re.search(rf"USER_RAISED_EXCEPTION\] ({NULL_MESSAGE} \w+)", str(error)):
                 raise DeclarationError(f"{self.name}: {violation[1]}") from error
             raise
-        return self._parts_of(version)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition, sorted within each file that they will make."""
-        order = list(self.declaration.sort_by)
-        if partitioning := self.declaration.partitioning:
-            rows = rows.withColumn(partitioning.name, self._partition())
-            if shuffle_tasks(rows) > _DIRECT_WRITERS:
-                # Rebalancing splits a large partition over as many tasks as it needs.
-                rows = rows.hint("rebalance", partitioning.name)
-            order.insert(0, partitioning.name)
-        return rows.sortWithinPartitions(*order) if order else rows
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self._folder.uri}/version={version}"
-
-    def _parts_of(self, version: int) -> list[Part]:
-        if not self.declaration.partitioning:
-            return [Part(version, None)]
-        values = [name.partition("=")[2] for name in self._folder.names_in(f"version={version}") if "=" in name]
-        return [Part(version, None if value == _NULL_PARTITION else int(value)) for value in values]
-
-    def _location(self, part: Part) -> str:
-        names = [f"{name}={_NULL_PARTITION if value is None else value}" for name, value in self._labels(part)]
-        return "/".join([self._folder.uri, *names])
-
-    def _labels(self, part: Part) -> list[tuple[str, int | None]]:
-        return list(zip(self._folder_columns, part))
-
-    def _open(self, replace_incompatible: bool) -> None:
-        saved = [name for name in self._folder.names_in("_in_force") if name.endswith(".json")]
-        state = json.loads(self._folder.read_text(f"_in_force/{saved[-1]}")) if saved else {}
-        compatible = state.get("layout") == self._layout
-        if not compatible:
-            name_is_taken = self.spark.catalog.tableExists(self.name)
-            if (name_is_taken or state) and not replace_incompatible:
-                raise IncompatibleTableError(f"{self.name} exists, but not as a mergeable table of {self._layout}")
-            if name_is_taken:
-                self._set_aside()
-        self._create()
-        self._changes = state.get("change", 0)
-        if compatible:
-            self._show([Part(*part) for part in state["parts"]])
-            self.progress = state["progress"]
-        else:
-            self._publish([])
-
-    def _set_aside(self) -> None:
-        kind = "VIEW" if self.spark.catalog.getTable(self.name).tableType == "VIEW" else "TABLE"
-        new_name = f"{self.name}_replaced_{uuid4().hex[:8]}"
-        self.spark.sql(f"ALTER {kind} {self.name} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
-        log.warning("%s cannot take merges and is now called %s", self.name, new_name)
-
-    def _create(self) -> None:
-        self._folder.create()
-        hidden = [f"{name} INT" for name in self._folder_columns if name not in self.declaration.schema.names]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._versions_table} ({', '.join([self.declaration.columns, *hidden])}) "
-            f"USING parquet PARTITIONED BY ({', '.join(self._folder_columns)}) "
-            f"COMMENT {_quoted(self.declaration.comment)} LOCATION {_quoted(self._folder.uri)}"
-        )
-
-    def _publish(self, parts: list[Part], progress: int | None = None) -> None:
-        change, progress = self._changes + 1, self.progress if progress is None else progress
-        state = {"change": change, "layout": self._layout, "parts": parts, "progress": progress}
-        self._folder.create_text(f"_in_force/{change:012d}.json", json.dumps(state), f"_in_force/{uuid4().hex}.draft")
-        self._changes, self.progress = change, progress
-        self._show(parts)
-
-    def _show(self, parts: list[Part]) -> None:
-        added, self._parts = set(parts) - set(self._parts), parts
-        if added:
-            specs = [
-                ", ".join(f"{name} = {'NULL' if value is None else value}" for name, value in self._labels(part))
-                for part in added
-            ]
-            clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {self._versions_table} ADD IF NOT EXISTS {clauses}")
-        self._point(self.name, parts)
-
-    def _point(self, view: str, parts: Iterable[Part]) -> None:
-        # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
-        if self.spark.catalog.tableExists(view):
-            self.spark.sql(f"ALTER VIEW {view} AS {self._select(parts)}")
-        else:
-            self.spark.sql(f"CREATE VIEW {view} COMMENT {_quoted(self.declaration.comment)} AS {self._select(parts)}")
-
-    def _select(self, parts: Iterable[Part]) -> str:
-        parts, condition = list(parts), "false"
-        if parts:
-            versions = ", ".join(map(str, sorted({part.version for part in parts})))
-            folders = ", ".join(_quoted("/".join(str(value) for value in part if value is not None)) for part in parts)
-            condition = f"version IN ({versions}) AND concat_ws('/', {', '.join(self._folder_columns)}) IN ({folders})"
-        return f"SELECT {', '.join(self.declaration.schema.names)} FROM {self._versions_table} WHERE {condition}"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return self._folder.partitions_in(name, len(self._levels))
+
+    def _pointer(self) -> dict:
+        return json.loads(self._folder.read_text(_POINTER)) if self._folder.has(_POINTER) else {}
+
+    def _publish(self, version: int, places: dict[str, int]) -> None:
+        if self._pointer().get("version", 0) != self.version:
+            raise FileExistsError(f"another writer has published a newer version of {self.name}")
+        pointer = {"version": version, "layout": self.declaration.layout, "buckets": self._buckets, "places": places}
+        self._folder.write_text(_POINTER, json.dumps(pointer))
+        self.version, self._places = version, places
+        self._show()
+
+    def _show(self) -> None:
+        if self.is_foreign and self.spark.catalog.tableExists(self.name):
+            kind = "VIEW" if self.spark.catalog.getTable(self.name).tableType == "VIEW" else "TABLE"
+            new_name = f"{self.name}_replaced_{uuid4().hex[:8]}"
+            self.spark.sql(f"ALTER {kind} {self.name} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
+            log.warning("%s is replaced; the former table is now called %s", self.name, new_name)
+        self.pin(self.name)
+        self.spark.sql(f"ALTER VIEW {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{self.version}')")
+        self.is_foreign, self._shown = False, self.version

@@ -29,12 +29,14 @@ RATE_BOARD = Declaration(
                                NOT NULL COMMENT 'The feed lines behind the two rates, the later date first'
     """,
     keys=("series_id",),
+    bucket_by="series_id",
 )
 
 
 def updated_entries(board: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the board once the lines of a batch are taken in."""
-    shown = board.select("series_id", F.inline("lines"))
+    """The rows of the board for the series in a batch, once its lines are taken in."""
+    touched = board.join(batch.select("series_id").distinct(), "series_id", "left_semi")
+    shown = touched.select("series_id", F.inline("lines"))
     # Spark cuts each series to its latest two dates in every task, so few lines reach the shuffle.
     place = F.dense_rank().over(Window.partitionBy("series_id").orderBy(F.desc("data_referencia")))
     candidates = shown.union(candidate_lines(batch).select("series_id", *_LINE)).withColumn("place", place)
@@ -63,8 +65,7 @@ def rate_board(warehouse: Warehouse, target: str = "rate_board") -> StreamJob:
     board = warehouse.table(target, RATE_BOARD)
 
     def update(batch: DataFrame) -> None:
-        # An entry's lines only ever move on to later ones.
-        board.merge_newest(updated_entries(board.read(), batch), ["lines"])
+        board.merge_histories(updated_entries(board.read_buckets_of(batch), batch))
 
     return StreamJob("rate_feed", board, each_batch(update))
 

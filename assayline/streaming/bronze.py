@@ -43,12 +43,14 @@ FED_RATES = Declaration(
     keys=RATE_KEY,
     partitioning=Partitioning("quote_quarter", "year(data_referencia) * 10 + quarter(data_referencia)"),
     sort_by=RATE_KEY,
+    bucket_by="series_id",
 )
 
 
 def download_loader(warehouse: Warehouse, catalog: DataFrame, target: str = "downloaded_rates") -> StreamJob:
     """The job that merges each accepted download, and records each refused one in ``<target>_refusals``."""
-    rates, refusals = warehouse.table(target, DOWNLOADED_RATES), warehouse.table(f"{target}_refusals", REFUSALS)
+    rates = warehouse.table(target, DOWNLOADED_RATES)
+    refusals = warehouse.log(f"{target}_refusals", REFUSALS, "fetched_at")
 
     def load(batch: DataFrame) -> None:
         with staged(check_downloads(spread(batch), catalog)) as checked:

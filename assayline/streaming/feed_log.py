@@ -2,7 +2,7 @@
 
 A repeat may come at any time, so no watermark could ever release the state of a streaming ``dropDuplicates``. The
 log itself serves as the state instead. Copies of a line share their time of receipt, so a batch is only compared
-with the ids of the quarters that it touches.
+with the ids of the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ FEED_LOG = Declaration(
 
 def feed_log(warehouse: Warehouse, target: str = "feed_log") -> StreamJob:
     """The job that appends the lines which the log does not hold yet."""
-    log = warehouse.table(target, FEED_LOG)
+    log = warehouse.log(target, FEED_LOG, "received_at")
     return StreamJob("rate_feed", log, each_batch(log.append_unseen))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from assayline.session import side_by_side
 from assayline.sources.files import Folder
 from assayline.sources.inputs import SCHEMAS, read_input
+from assayline.sources.logs import Log
 from assayline.sources.scratch import new_folder
 from assayline.sources.tables import Table
 
@@ -29,7 +30,7 @@ class StreamJob:
     """
 
     input_name: str
-    table: Table
+    table: Table | Log
     write: Callable[[DataFrame], DataStreamWriter]
 
     def start(self, inbox: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:

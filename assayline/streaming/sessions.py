@@ -1,7 +1,8 @@
 """Spells of steady delivery in the quote feed.
 
 A line counts however late it comes and may join two old sessions, so sessions can never be closed by a watermark.
-They are kept as intervals in a table, into which the new lines of the feed log are folded.
+They are kept in a table, each with the bursts of lines that it is made of. A batch has its own bursts counted anew from
+the log of distinct lines, so one that Spark runs again after a stop changes nothing, and the job keeps no offsets.
 """
 
 from dataclasses import replace
@@ -9,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assayline.operators.rows import newest_per_step
 from assayline.sources.declarations import Declaration
 from assayline.sources.scratch import staged
 from assayline.sources.tables import Warehouse
@@ -23,8 +25,7 @@ SEEN_LINES = replace(
     columns="""
         line_id     BIGINT    NOT NULL COMMENT 'Key: the line of the feed',
         series_id   STRING    NOT NULL COMMENT 'Its series',
-        received_at TIMESTAMP NOT NULL COMMENT 'When it was received',
-        seen_after  INT       NOT NULL COMMENT 'The version of this table to which the line was added'
+        received_at TIMESTAMP NOT NULL COMMENT 'When it was received'
     """,
 )
 
@@ -35,9 +36,12 @@ FEED_SESSIONS = Declaration(
         session_start        TIMESTAMP NOT NULL COMMENT 'When the first line of the session was received',
         session_end          TIMESTAMP NOT NULL COMMENT 'When its last was',
         line_count           BIGINT    NOT NULL COMMENT 'Its distinct lines',
-        silence_before_hours DOUBLE             COMMENT 'Hours since the previous session ended'
+        silence_before_hours DOUBLE             COMMENT 'Hours since the previous session ended',
+        bursts ARRAY<STRUCT<slot: BIGINT, session_start: TIMESTAMP, session_end: TIMESTAMP, line_count: BIGINT>>
+                                       NOT NULL COMMENT 'Its lines, condensed to one interval per slot of time'
     """,
     keys=("series_id",),
+    bucket_by="series_id",
 )
 
 
@@ -47,19 +51,15 @@ def bursts(lines: DataFrame, gap_hours: int) -> DataFrame:
     Lines of one slot always share a session, so even the busiest series shrinks to a few rows before any window.
     """
     slot = F.floor(F.unix_seconds("received_at") / (gap_hours * 3600))
-    return (
-        lines.groupBy("series_id", slot.alias("slot"))
-        .agg(
-            F.min("received_at").alias("session_start"),
-            F.max("received_at").alias("session_end"),
-            F.count("*").alias("line_count"),
-        )
-        .drop("slot")
+    return lines.groupBy("series_id", slot.alias("slot")).agg(
+        F.min("received_at").alias("session_start"),
+        F.max("received_at").alias("session_end"),
+        F.count("*").alias("line_count"),
     )
 
 
 def join_intervals(intervals: DataFrame, gap_hours: int) -> DataFrame:
-    """Merge each series' intervals that overlap or lie at most ``gap_hours`` apart into sessions."""
+    """Merge each series' bursts that lie at most ``gap_hours`` apart into sessions."""
     in_time = Window.partitionBy("series_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.col("silence")
@@ -73,30 +73,30 @@ def join_intervals(intervals: DataFrame, gap_hours: int) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.sum("line_count").alias("line_count"),
             F.when(F.col("session") > 0, F.max(silence) / _MICROS_PER_HOUR).alias("silence_before_hours"),
+            F.collect_list(F.struct("slot", "session_start", "session_end", "line_count")).alias("bursts"),
         )
         .drop("session")
     )
 
 
 def session_tracker(warehouse: Warehouse, target: str = "feed_sessions", gap_hours: int = 96) -> StreamJob:
-    """The job that logs each batch in ``<target>_lines`` and folds the new lines into the sessions.
-
-    The sessions are saved together with the version of the log that they cover, so a stop between the two writes
-    neither loses lines nor counts them twice.
-    """
-    log, sessions = warehouse.table(f"{target}_lines", SEEN_LINES), warehouse.table(target, FEED_SESSIONS)
+    """The job that logs each batch in ``<target>_lines``, and renews the sessions of the batch's series."""
+    log, sessions = warehouse.log(f"{target}_lines", SEEN_LINES, "received_at"), warehouse.table(target, FEED_SESSIONS)
 
     def fold(batch: DataFrame) -> None:
-        log.append_unseen(batch.where(F.isnotnull("series_id")).withColumn("seen_after", F.lit(log.version)))
-        unfolded = log.read_since(sessions.progress).where(F.col("seen_after") >= sessions.progress)
-        with staged(bursts(unfolded, gap_hours)) as new:
-            stored, series = sessions.read(), new.select("series_id").distinct()
-            rejoined = join_intervals(stored.join(series, "series_id").select(new.columns).union(new), gap_hours)
-            sessions.overwrite(stored.join(series, "series_id", "left_anti").union(rejoined), progress=log.version)
+        lines = batch.where(F.isnotnull("series_id"))
+        log.append_unseen(lines)
+        series = lines.select("series_id").distinct()
+        with staged(bursts(log.read_around(lines, gap_hours), gap_hours).join(series, "series_id")) as counted:
+            touched = sessions.read_buckets_of(counted).join(counted, "series_id", "left_semi")
+            both = touched.select("series_id", F.inline("bursts")).unionByName(counted)
+            # A burst only ever gains lines, so its fullest count is its newest.
+            current = newest_per_step(both, ["series_id"], "slot", ["line_count"])
+            sessions.replace_keys(join_intervals(current, gap_hours))
 
     return StreamJob("rate_feed", sessions, each_batch(fold))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each series' spells of steady delivery and the silences between them."""
-    return session_tracker(Warehouse.scratch(spark)).replay(data_dir)
+    return session_tracker(Warehouse.scratch(spark)).replay(data_dir).drop("bursts")

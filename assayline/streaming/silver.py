@@ -20,9 +20,6 @@ STREAMED_PRODUCTION = replace(
     SILVER_PRODUCTION, columns=f"{SILVER_PRODUCTION.columns}, record_id BIGINT COMMENT 'The source record'"
 )
 
-# A batch is large from this many records per stored row on.
-LARGE_BATCH_SHARE = 0.1
-
 _RECORD = (*PANEL_KEY, "country_name", "production_bpd", "source", *RECORD_RECENCY)
 # Two Silver rows that agree in these columns agree in all.
 _DECISIVE = (
@@ -64,28 +61,17 @@ def changed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: P
     return _recomputed(stored, batch, run_time, settings).where("is_changed").select(stored.columns)
 
 
-def refreshed_rows(stored: DataFrame, batch: DataFrame, run_time: str, settings: PanelSettings = PANEL) -> DataFrame:
-    """All Silver rows once a batch of records is taken in."""
-    untouched = stored.join(_touched_countries(batch), "country_id", "left_anti")
-    return _recomputed(stored, batch, run_time, settings).select(stored.columns).unionByName(untouched)
-
-
 def silver_refresher(
     warehouse: Warehouse, run_time: str, target: str = "production_live", settings: PanelSettings = PANEL
 ) -> StreamJob:
     """The job that merges the effects of each batch of records into Silver.
 
-    After a small batch only the years with a changed row are rewritten. A large one changes them all, and is spared
-    the search.
+    Only the buckets of the batch's countries are read, and only their years with a changed row are rewritten.
     """
     silver = warehouse.table(target, STREAMED_PRODUCTION)
 
     def refresh(batch: DataFrame) -> None:
-        stored = silver.read()
-        if batch.count() >= LARGE_BATCH_SHARE * stored.count():
-            silver.overwrite(refreshed_rows(stored, batch, run_time, settings))
-            return
-        with staged(changed_rows(stored, batch, run_time, settings)) as source:
+        with staged(changed_rows(silver.read_buckets_of(batch), batch, run_time, settings)) as source:
             silver.merge(source, one_per_key=True)
 
     return StreamJob("bronze_production", silver, each_batch(refresh))

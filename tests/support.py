@@ -9,7 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayline.sources.inputs import SCHEMAS
@@ -71,7 +71,7 @@ def assert_meets_spec(actual: DataFrame, name: str, data_dir: str) -> None:
     """The columns, types and rows of the SQL statement of that name."""
     found, wanted = actual.toArrow(), run_sql(data_dir, sql_spec(name))
     assert found.schema.names == wanted.schema.names
-    assert found.schema.types == wanted.schema.types
+    assert actual.dtypes == [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(wanted.schema, True)]
     assert_rows(found, tuples(wanted))
 
 
@@ -90,6 +90,22 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def largest_stage(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Gives, once the block has ended, the most rows that one of its stages ``read`` from files and has ``written``."""
+    context, cost = spark.sparkContext._jsc.sc(), {}
+
+    def next_job() -> int:
+        return context.dagScheduler().numTotalJobs()
+
+    first = next_job()
+    yield cost
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, next_job()))
+    stages = [context.statusStore().lastStageAttempt(stage) for job in jobs if job for stage in job.stageIds]
+    cost |= {"read": max(s.inputRecords() for s in stages), "written": max(s.outputRecords() for s in stages)}
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 

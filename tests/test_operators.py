@@ -16,7 +16,7 @@ from assayline.operators.timeline import Timeline, estimate
 from assayline.operators.upsert import (
     AmbiguousMergeError,
     refuse_conflicts,
-    replace_groups,
+    split_by_keys,
     upsert,
     upsert_small_source,
 )
@@ -119,10 +119,13 @@ def test_two_source_rows_for_a_stored_key_are_refused(spark):
         refuse_conflicts(frame(spark, [("a", 1)], PAIRS), frame(spark, [("a", 10), ("a", 10)], PAIRS), ["key"])
 
 
-def test_replacing_groups_matches_null_with_null(spark, any_plan):
+@pytest.mark.parametrize("is_small", [False, True])
+def test_splitting_by_keys_matches_null_with_null(spark, any_plan, is_small):
     target = frame(spark, [("a", 1)] * 20 + [("b", 2)] * 20 + [(None, 9)], PAIRS)
     source = [("a", 5), ("a", 6), (None, 8)]
-    assert_rows(replace_groups(target, frame(spark, source, PAIRS), ["key"]), [("b", 2)] * 20 + source)
+    matched, others = split_by_keys(target, frame(spark, source, PAIRS), ["key"], is_small)
+    assert_rows(matched, [("a", 1)] * 20 + [(None, 9)])
+    assert_rows(others, [("b", 2)] * 20)
 
 
 def test_the_newest_of_each_step_survives_thinning(spark, any_plan):

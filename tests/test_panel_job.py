@@ -12,7 +12,10 @@ from assayline.plans.silver.load import RepeatedKeysError, SilverPanel, run_pane
 from assayline.plans.silver.panel import current_records
 from assayline.plans.silver.promotion import promote_clean_records
 from assayline.plans.silver.quarantine import quarantine_records
+from assayline.plans.silver.releases import release_in_turn
+from assayline.plans.silver.retraction import FAULTY_LOAD, retract_load, retraction_report
 from assayline.plans.silver.revisions import change_feed, revised_records
+from assayline.plans.silver.tables import RAW_PRODUCTION
 from assayline.plans.silver.transform import silver_rows
 from assayline.settings import PANEL, PREVIOUS_RUN_TIME, RUN_TIME
 from assayline.sources.inputs import read_input
@@ -139,6 +142,51 @@ def test_repeated_keys_are_only_removed_on_request(warehouse, sound):
     assert_rows(silver.table.read(), silver_rows(remaining, RUN_TIME))
 
 
+def test_a_blocked_gate_names_the_regimes_and_the_remedy(warehouse, sound):
+    recent = sound.where("period BETWEEN '2019-01' AND '2026-01'")
+    with pytest.raises(GateError) as raised:
+        run_panel_job(warehouse, recent.union(recent), RUN_TIME).enforce()
+    assert raised.value.failed == ["duplicates", "regimes"]
+    assert str(raised.value).split("; ")[1:] == [
+        "regimes found: POST_SANCTIONS, POST_TRANSITION",
+        "regimes missing: PRE_SANCTIONS",
+        "510 rows for 255 keys, a multiple of 2: no merge removes them, so drop and rebuild the table",
+    ]
+
+
+def test_readers_keep_the_last_release_while_runs_are_blocked(warehouse, sound):
+    sources = [changed("value", "-1")(sound), sound, changed("country_id", "SAU", "country_id = 'VEN'")(sound)]
+    report = release_in_turn(SilverPanel(warehouse), list(zip(["first", "second", "third"], sources)))
+    runs = [(1, 378, ["min_production"], False, None, None), (2, 378, [], True, 2, 378), (3, 378, [], False, 2, 378)]
+    assert_rows(report.drop("served_total_bpd"), runs)
+
+
+def test_a_retraction_restores_and_deletes_and_can_be_stopped_and_repeated(spark, warehouse):
+    rows = [
+        ("2020-01", "A", "10", "2026-02-01", "desk"),
+        ("2020-01", "A", "99", "2026-03-01", "ministry_return"),
+        ("2020-02", "A", "99", "2026-03-31T23:59:59", "ministry_return"),
+        ("2020-03", "A", "20", "2026-04-01", "ministry_return"),
+        ("2019-01", "B", "99", "2026-03-15", "ministry_return"),
+        ("2020-01", "C", "7", "2026-03-15", None),
+    ]
+    cells = [(n, month, area, None, text, "BPD", at(when), by) for n, (month, area, text, when, by) in enumerate(rows)]
+    records = frame(spark, cells + cells[1:2], "bronze_production")
+    bronze, silver = warehouse.table("raw", RAW_PRODUCTION), SilverPanel(warehouse)
+    bronze.adopt(records)
+    silver.merge_current(records, RUN_TIME)
+    with stop_at(Table, "delete"), pytest.raises(Stopped):
+        retract_load(bronze, silver, FAULTY_LOAD, RUN_TIME)
+    for _ in range(2):
+        corrected = retract_load(bronze, silver, FAULTY_LOAD, RUN_TIME).table.read()
+        assert_rows(bronze.read(), [cells[0], cells[3], cells[5]])
+        assert_rows(corrected, silver_rows(bronze.read(), RUN_TIME))
+    assert_rows(
+        retraction_report(records, corrected, FAULTY_LOAD).select("action", "record_id", "mom_change_pct"),
+        [("restored", 0, None), ("kept", 3, 100.0), ("kept", 5, None), *[("deleted", None, None)] * 2],
+    )
+
+
 def test_every_record_is_either_clean_or_quarantined(warehouse, awkward):
     records, _ = awkward
     clean, quarantine = quarantine_records(warehouse, records)

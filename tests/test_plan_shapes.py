@@ -83,6 +83,12 @@ def test_the_monitored_countries_are_filtered_in_the_scan(spark, data_dir, plan_
     assert re.search(r"PushedFilters: .*In\(country_id", plan_of(QUERIES["monitored_countries_panel"](spark, data_dir)))
 
 
+def test_hot_keys_are_picked_out_in_the_scan(spark, awkward_dir, plan_of):
+    with session_settings(spark, {HOT_GROUP_ROWS: 20}):
+        plan = plan_of(QUERIES["carry_forward_flag"](spark, awkward_dir))
+    assert len(re.findall(r"PushedFilters: .*(?:EqualTo|In)\(series_id", plan)) == plan.count("FileScan") > 1
+
+
 def test_lines_of_a_download_are_not_shuffled(spark, data_dir, plan_of):
     downloads, catalog = (read_input(spark, data_dir, name) for name in ("rate_downloads", "series_catalog"))
     plan = plan_of(check_downloads(downloads, catalog))

@@ -107,6 +107,24 @@ def test_a_backfill_does_not_go_back_in_time(spark, warehouse):
         Backfill(warehouse, checked(MARCH)).run()
 
 
+def test_a_backfill_takes_in_downloads_that_reach_its_last_month_later(spark, warehouse):
+    march, april = (1, MARCH, "d,v\n2025-01-01,1"), (2, APRIL, "d,v\n2025-01-02,2")
+    late = (3, at("2026-04-20"), "d,v\n2025-01-01,1.5\n2025-01-03,3")
+
+    def backfill(*downloads):
+        return Backfill(warehouse, check_downloads(downloads_of(spark, *downloads), catalog_of(spark, "A")))
+
+    backfill(march, april).run()
+    with pytest.raises(ValueError, match="2026-04 was loaded from other downloads"):
+        backfill(late).run()
+    with pytest.raises(ValueError, match="2026-03 is older"):
+        backfill(march, april, (4, *march[1:])).run()
+    grown = backfill(march, april, late)
+    assert_rows(grown.run(), [("2026-03", 1, 1, 0, 1), ("2026-04", 2, 2, 1, 3)])
+    at_once = run_series_job(warehouse, downloads_of(spark, march, april, late), catalog_of(spark, "A"), "at_once")
+    assert_rows(grown.table.read(), at_once.table.read())
+
+
 def test_a_repair_accounts_for_every_row_and_is_final(spark, warehouse, awkward_dir):
     stored = read_input(spark, awkward_dir, "bronze_exchange")
     repair = repair_duplicates(warehouse, stored)
@@ -122,6 +140,31 @@ def test_a_repair_from_the_catalog_lets_a_series_pass(spark, warehouse):
     assert_rows(audit_series(repair.table.read()).select("series_id", "passed"), [("A", True), ("unlisted", False)])
 
 
+def test_a_repair_does_not_fail_a_series_that_repeats_its_rates(spark, warehouse):
+    stored = [("A", date(2024, 12, day), 1.0, "wire", MARCH, URL, "mercado", False) for day in (30, 31)]
+    catalog = catalog_of(spark, "A").replace("gap", "repeat")
+    repair = repair_duplicates(warehouse, frame(spark, stored, "bronze_exchange"), catalog=catalog)
+    assert_rows(repair.table.read(), stored)
+
+
+def test_landed_and_stored_bodies_are_read_by_one_grammar(spark, tmp_path):
+    day = date(2025, 1, 3)
+    cases = {
+        "\t": (None, None),
+        "2025-01-03,1,a\rb": (day, 1.0),
+        '"2025-01-03","12': (day, None),
+        "2025-01-03,2" + "," * 21_000: (day, 2.0),
+    }
+    downloads = downloads_of(spark, *[(number, MARCH, f"d,v\n{line}\n") for number, line in enumerate(cases)])
+    land_exports(downloads, str(tmp_path))
+    expected = [(number, *fields, fields[1] is None) for number, fields in enumerate(cases.values())]
+    assert_rows(read_exports(spark, str(tmp_path)), expected)
+    assert_rows(
+        check_downloads(downloads, catalog_of(spark, "A")).select("download_id", "status", "raw_rows", "gap_rows"),
+        [(0, "bad_date", None, None), (1, "accepted", 1, 0), (2, "accepted", 1, 1), (3, "accepted", 1, 0)],
+    )
+
+
 def test_landed_files_hold_the_bodies_unchanged(spark, tmp_path):
     bodies = {7: '\ufeff"día",v\r\n"2025-01-02","1,5"\r\n', 8: "", 9: "d\n2025-01-03,2,x\n\nsoon"}
     downloads = downloads_of(spark, *[(number, MARCH, body) for number, body in bodies.items()])

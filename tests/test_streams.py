@@ -1,14 +1,15 @@
 """Streams give the same table when rows come in any order and the job dies in the middle of a batch."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from assayline.settings import RUN_TIME
-from assayline.sources import tables
 from assayline.sources.inputs import read_input
+from assayline.sources.logs import Log
 from assayline.sources.tables import Table
-from assayline.streaming import silver
 from assayline.streaming.board import rate_board
 from assayline.streaming.bronze import download_loader, quote_loader
 from assayline.streaming.feed_gate import feed_gate
@@ -16,7 +17,7 @@ from assayline.streaming.feed_log import feed_log
 from assayline.streaming.sessions import session_tracker
 from assayline.streaming.silver import changed_rows, silver_refresher
 from tests.panels import records_of, sound_figures
-from tests.support import assert_meets_spec, assert_rows, at, frame, stop_at, tuples
+from tests.support import Stopped, assert_meets_spec, assert_rows, at, frame, stop_at, tuples
 
 # Each job by the statement of its result, with the columns that it keeps for itself.
 JOBS = {
@@ -25,12 +26,26 @@ JOBS = {
     "stream_feed_gate": (feed_gate, []),
     "stream_feed_dedup": (lambda warehouse, _: feed_log(warehouse), []),
     "stream_latest_rate": (lambda warehouse, _: rate_board(warehouse), ["lines"]),
-    "stream_feed_sessions": (lambda warehouse, _: session_tracker(warehouse), []),
+    "stream_feed_sessions": (lambda warehouse, _: session_tracker(warehouse), ["bursts"]),
     "stream_silver_refresh": (lambda warehouse, _: silver_refresher(warehouse, RUN_TIME), ["record_id"]),
 }
 
 
-def deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, name):
+def stopped(job, step):
+    """Stop a table at a step of its write. A log has no steps, and is stopped when half of a batch is appended."""
+    if isinstance(job.table, Table):
+        return stop_at(Table, step)
+    append = Log.append_unseen
+
+    def append_half(log, source):
+        append(log, source.where("line_id % 2 = 0"))
+        raise Stopped
+
+    return patch.object(Log, "append_unseen", append_half)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_any_order_and_any_stop(spark, warehouse, awkward_dir, tmp_path, name):
     open_job, own_columns = JOBS[name]
     catalog = read_input(spark, awkward_dir, "series_catalog")
     inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
@@ -42,21 +57,14 @@ def deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, name):
         dealt.where(F.col("delivery") == delivery).drop("delivery").write.parquet(f"{inbox}/{delivery}")
         job = open_job(warehouse, catalog)
         if step:
-            with stop_at(Table, step), pytest.raises(StreamingQueryException, match="Stopped"):
-                job.drain(inbox, checkpoint)
+            with stopped(job, step), pytest.raises(StreamingQueryException, match="Stopped"):
+                open_job(warehouse, catalog).drain(inbox, checkpoint)
             job = open_job(warehouse, catalog)
         job.drain(inbox, checkpoint)
     assert_meets_spec(job.table.read().drop(*own_columns), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_any_order_and_any_stop(spark, warehouse, awkward_dir, tmp_path, name):
-    deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, name)
-
-
-@pytest.mark.parametrize("most_folders", [1, tables.MOST_FOLDERS])
-def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path, monkeypatch, most_folders):
-    monkeypatch.setattr(tables, "MOST_FOLDERS", most_folders)
+def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path):
     job = session_tracker(warehouse)
 
     def deliver(*lines):
@@ -69,8 +77,7 @@ def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path, monkeypatch,
     assert deliver((3, "2026-01-05"), (1, "2026-01-01")) == [(3, None)]
 
 
-def test_sessions_survive_a_stop_between_their_two_writes(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_FOLDERS", 1)
+def test_sessions_survive_a_stop_between_their_two_writes(spark, warehouse, awkward_dir):
     with stop_at(Table, "overwrite"), pytest.raises(StreamingQueryException, match="Stopped"):
         session_tracker(warehouse).replay(awkward_dir)
     assert_meets_spec(session_tracker(warehouse).replay(awkward_dir, 2), "stream_feed_sessions", awkward_dir)
@@ -86,9 +93,10 @@ def test_a_revision_refreshes_only_the_rows_that_it_alters(spark, warehouse):
     assert_rows(altered, [("VEN", period) for period in ("2020-06", "2020-07", "2021-06")])
 
 
-def test_small_batches_give_the_same_silver_table(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(silver, "LARGE_BATCH_SHARE", 1000)
-    deliver_at_random_and_stop(spark, warehouse, awkward_dir, tmp_path, "stream_silver_refresh")
+def test_every_batch_is_merged_into_silver_whatever_its_size(warehouse, awkward_dir):
+    with patch.object(Table, "merge", autospec=True, side_effect=Table.merge) as merge:
+        silver_refresher(warehouse, RUN_TIME).replay(awkward_dir)
+    assert merge.call_count == 3
 
 
 def test_refused_downloads_are_recorded_once(spark, warehouse, awkward_dir):

@@ -1,6 +1,7 @@
 """Stored tables: what they declare, what they refuse, and that a write happens whole or not at all."""
 
 from dataclasses import replace
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
@@ -8,12 +9,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from assayline.operators.upsert import AmbiguousMergeError
+from assayline.session import side_by_side
 from assayline.sources import tables
+from assayline.sources.catalog import IncompatibleTableError
 from assayline.sources.declarations import Declaration, DeclarationError, Partitioning
 from assayline.sources.files import Folder
-from assayline.sources.scratch import materialize, shared_folder, staged
-from assayline.sources.tables import IncompatibleTableError, Table
-from tests.support import Stopped, assert_rows, frame, session_settings, stop_at
+from assayline.sources.scratch import materialize, shared_folder, staged, working_copies
+from assayline.sources.tables import Table, Warehouse
+from assayline.streaming.feed_log import FEED_LOG
+from tests.support import Stopped, assert_rows, at, frame, session_settings, stop_at
 
 FIGURES = Declaration(
     comment="Somebody's figures.",
@@ -54,7 +58,6 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table, monk
     assert_rows(table.read(), MERGED)
     assert_rows(earlier, FIRST)
     assert_rows(table.read().where(F.input_file_name().contains("/version=1/")).select("name"), [("a",), ("c",)])
-    assert [folder.split("/")[-2:] for folder in table.retired_folders()] == [["version=1", "year=2025"]]
 
 
 def test_a_source_of_few_but_long_rows_is_not_broadcast(spark, table):
@@ -89,7 +92,7 @@ def test_a_table_is_found_again_by_a_session_with_an_empty_catalog(spark, wareho
 
 @pytest.mark.parametrize(
     ("owner", "step", "expected"),
-    [(Table, "_publish", FIRST), (Folder, "create_text", FIRST), (Table, "_show", MERGED)],
+    [(Table, "_publish", FIRST), (Folder, "write_text", FIRST), (Table, "_show", MERGED)],
 )
 def test_a_stopped_merge_leaves_the_old_or_the_new_rows(spark, warehouse, table, owner, step, expected):
     with stop_at(owner, step), pytest.raises(Stopped):
@@ -124,6 +127,24 @@ def test_an_empty_source_changes_nothing(spark, warehouse, declaration):
     assert_rows(table.read(), FIRST)
 
 
+def test_a_table_is_found_through_the_catalog_from_another_warehouse(spark, warehouse, table, tmp_path):
+    elsewhere = Warehouse(spark, str(tmp_path), warehouse.schema, buckets=3).table("figures", FIGURES)
+    assert_rows(elsewhere.read(), FIRST)
+    elsewhere.merge(figures(spark, BATCH))
+    assert_rows(warehouse.table("figures", FIGURES).read(), MERGED)
+
+
+def test_a_table_keeps_its_buckets_and_comments_and_one_pointer(spark, warehouse):
+    declaration = replace(FIGURES, partitioning=None, bucket_by="name")
+    for buckets, rows in ((8, FIRST), (3, BATCH), (5, BATCH)):
+        table = Warehouse(spark, warehouse.root, warehouse.schema, buckets).table("figures", declaration)
+        table.merge(figures(spark, rows))
+    assert_rows(spark.table(table.name), MERGED)
+    assert [column.description for column in spark.catalog.listColumns(table.name)] == ["Who", "When", "How much"]
+    folder = Path(urlparse(warehouse.root).path, warehouse.schema, "figures.versions")
+    assert [path.name for path in folder.iterdir() if path.is_file()] == ["_in_force.json"]
+
+
 def test_a_second_writer_is_refused(spark, warehouse, table):
     warehouse.table("figures", FIGURES).merge(figures(spark, BATCH))
     with pytest.raises(FileExistsError):
@@ -138,14 +159,15 @@ def test_a_foreign_table_is_only_set_aside_on_request(spark, warehouse, table):
         warehouse.table(name, FIGURES)
     with pytest.raises(IncompatibleTableError):
         warehouse.table("figures", replace(FIGURES, columns="name STRING, year INT"))
-    assert warehouse.table(name, FIGURES, replace_incompatible=True).read().isEmpty()
+    warehouse.replace(name, FIGURES, figures(spark, FIRST))
+    assert_rows(warehouse.table(name, FIGURES).read(), FIRST)
     [kept] = [found.name for found in spark.catalog.listTables(warehouse.schema, "foreign_rows_replaced_*")]
     assert spark.table(f"{warehouse.schema}.{kept}").count() == 3
 
 
 def test_a_probe_that_fails_is_not_taken_for_an_absent_table(spark, warehouse, table):
-    with stop_at(Folder, "names_in"), pytest.raises(Stopped):
-        warehouse.table("figures", FIGURES, replace_incompatible=True)
+    with stop_at(Folder, "has"), pytest.raises(Stopped):
+        warehouse.target("figures", FIGURES)
     assert_rows(spark.table(table.name), FIRST)
 
 
@@ -161,23 +183,25 @@ def test_a_pinned_view_keeps_its_rows(spark, table):
     assert_rows(table.read(), BATCH)
 
 
-def test_a_log_takes_each_key_once(spark, warehouse):
-    log = warehouse.table("log", FIGURES)
-    log.append_unseen(figures(spark, FIRST[:2] * 2))
-    version = log.version
-    log.append_unseen(figures(spark, BATCH))
-    assert_rows(log.read(), [*FIRST[:2], BATCH[1]])
-    assert_rows(log.read_since(version), BATCH[1:])
-
-
-def test_a_long_log_keeps_few_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
-    log, rows = warehouse.table("log", FIGURES), [("old", 2024, 0.0), *[(name, 2025, 1.0) for name in "abcde"]]
-    for count in range(1, len(rows) + 1):
-        log.append_unseen(figures(spark, rows[:count]))
-        assert_rows(log.read(), rows[:count])
-    folders = log.read().select(F.regexp_extract(F.input_file_name(), r"version=\d+/year=\d+", 0)).distinct()
-    assert_rows(folders, [("version=1/year=2024",), ("version=6/year=2025",)])
+def test_a_log_takes_each_key_once_and_is_found_again(spark, warehouse):
+    lines = [(number, "A", None, None, at(f"2026-0{number}-01")) for number in (1, 2, 6)]
+    log = warehouse.log("log", FEED_LOG, "received_at")
+    log.append_unseen(frame(spark, lines[:2] * 2, "rate_feed"))
+    files = set(log.read().inputFiles())
+    spark.sql(f"DROP TABLE {log.name}")
+    log = warehouse.log("log", FEED_LOG, "received_at")
+    log.append_unseen(frame(spark, lines, "rate_feed"))
+    assert_rows(log.read(), lines)
+    assert files < set(log.read().inputFiles())
+
+
+def test_a_run_clears_its_own_working_copies_only(spark):
+    earlier = materialize(spark.range(3))
+    with working_copies():
+        copies = [materialize(spark.range(3)), *side_by_side(spark, lambda: materialize(spark.range(3)))]
+        files = [Path(urlparse(file).path) for copy in copies for file in copy.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and earlier.count() == 3
 
 
 def test_working_copies_lie_in_the_shared_folder(spark):
