@@ -16,7 +16,7 @@ from assayline.llm.near_duplicates import drop_near_duplicates
 from assayline.llm.quality_classifier import score_quality, train_line_model
 from assayline.llm.queries import SOURCE_WEIGHTS, is_held_out
 from assayline.llm.sharding import shard_documents
-from assayline.sources.scratch import materialize
+from assayline.sources.scratch import new_folder, stored_in, working_copies
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,10 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with working_copies():
+            docs = stored_in(folder, stage(spark, docs, sf_dir))
     return docs
 
 
