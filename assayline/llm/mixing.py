@@ -1,8 +1,8 @@
 """Mixing sources to target weights, by weighted sampling without replacement (Efraimidis and Spirakis, 2006).
 
 A source gives all its documents for each complete epoch of its target, and then those with the least exponential keys
-until the rest is met. The prefix sums that find this cutoff run over bins of keys, and then inside the one bin where
-the budget ends, so a hot source is never sorted in one task.
+until the rest is met. The prefix sums that find this cutoff run over coarse bins of keys, then over the fine bins
+of the one where the budget ends, and then over that bin's keys. So a hot source is never sorted in one task.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,8 @@ from assayline.llm.words import tokens_of
 from assayline.operators.skew import join_salted
 from assayline.sources.scratch import materialize, staged
 
-# Bins in each unit of a key's logarithm. The fullest bin holds less than 0.01% of a source.
-_BINS_PER_UNIT = 4096
+# Bins in each unit of a key's logarithm, level by level. A bin of the last holds under 0.01% of its source.
+_BINS_PER_UNIT = (16, 4096)
 _LEAST_QUALITY, _GREATEST_QUALITY = 1e-9, 1e9
 
 
@@ -119,21 +119,28 @@ def _cutoffs(keys: DataFrame, targets: DataFrame) -> DataFrame:
     def rest_before(order: str) -> Column:
         return rest - (F.sum(size).over(Window.partitionBy("group").orderBy(order)) - size)
 
-    binned = keys.where(size > 0).withColumn("bin", F.floor(F.col("key") * _BINS_PER_UNIT))
-    last_bins = (
-        binned.groupBy("group", "bin")
-        .agg(F.sum(size).alias("size"))
-        .join(targets, "group")
-        .withColumn("rest", rest_before("bin"))
-        .where((rest >= 0) & (rest < size))
-        .select("group", "bin", "rest")
-    )
+    def in_bins(per_unit: int) -> DataFrame:
+        return keys.where(size > 0).withColumn("bin", F.floor(F.col("key") * per_unit))
+
+    last_bins, per_unit = targets.select("group", F.lit(0).alias("bin"), "rest"), 0
+    for finer in _BINS_PER_UNIT:
+        last_bins = (
+            in_bins(per_unit)
+            .groupBy("group", "bin", F.floor(F.col("key") * finer).alias("finer"))
+            .agg(F.sum(size).alias("size"))
+            .join(last_bins, ["group", "bin"])
+            .withColumn("rest", rest_before("finer"))
+            .where((rest >= 0) & (rest < size))
+            .select("group", F.col("finer").alias("bin"), "rest")
+        )
+        per_unit = finer
     first_left_out = F.min(F.when(2 * rest <= size, F.col("key")))
     return (
-        binned.join(last_bins, ["group", "bin"])
+        in_bins(per_unit)
+        .join(last_bins, ["group", "bin"])
         .groupBy("group", "bin", "rest", "key")
         .agg(F.sum(size).alias("size"))
         .withColumn("rest", rest_before("key"))
         .groupBy("group")
-        .agg(F.coalesce(first_left_out, (F.max("bin") + 1) / _BINS_PER_UNIT).alias("cutoff"))
+        .agg(F.coalesce(first_left_out, (F.max("bin") + 1) / per_unit).alias("cutoff"))
     )
