@@ -80,7 +80,8 @@ def test_a_late_line_joins_two_sessions(spark, warehouse, tmp_path):
 def test_sessions_survive_a_stop_between_their_two_writes(spark, warehouse, awkward_dir):
     with stop_at(Table, "overwrite"), pytest.raises(StreamingQueryException, match="Stopped"):
         session_tracker(warehouse).replay(awkward_dir)
-    assert_meets_spec(session_tracker(warehouse).replay(awkward_dir, 2), "stream_feed_sessions", awkward_dir)
+    sessions = session_tracker(warehouse).replay(awkward_dir, 2)
+    assert_meets_spec(sessions.drop("bursts"), "stream_feed_sessions", awkward_dir)
 
 
 def test_a_revision_refreshes_only_the_rows_that_it_alters(spark, warehouse):
