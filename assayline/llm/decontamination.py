@@ -1,11 +1,12 @@
 """Finding passages of benchmark items in training documents, and cutting them out.
 
 Each task cuts its documents into shards, builds an FM-index of each and searches it for the benchmark's phrases. The
-corpus is never shuffled, and a task holds one shard and one block of phrases at a time.
+corpus is never shuffled. The benchmark travels as numbered words, and a task spells out one block of phrases at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,22 @@ _DOCUMENT_END = 1
 
 
 @dataclass(frozen=True)
-class _Phrases:
-    """The distinct windows of some items. Window ``i`` is of the ``items`` from ``offsets[i]`` to the next offset."""
+class _Block:
+    """Some benchmark items. Item ``i`` has the numbered ``words`` from ``offsets[i]`` to the next offset."""
 
+    item_ids: pa.Array
     vocabulary: pa.Array
-    windows: np.ndarray
+    words: np.ndarray
     offsets: np.ndarray
-    items: np.ndarray
-    item_ids: pa.Array
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2 << 20, block_bytes: int = 2 << 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = 2 << 20,
+    block_bytes: int = 2 << 20,
+    blocks_per_pass: int = 32,
 ) -> DataFrame:
     """Add ``n_words``, ``spans``, ``item_ids`` and ``n_hit`` to documents, from benchmark rows of item_id and text.
 
@@ -47,14 +52,17 @@ def find_contamination(
     ``item_ids`` are the distinct ids of the items found, sorted as strings.
 
     A null or empty text has no words, on either side. An item without an id marks spans but is not listed. With no
-    items nothing is hit. A text longer than ``shard_bytes`` is indexed whole. The benchmark is broadcast in blocks of
-    ``block_bytes`` plus one item, and each further block costs one more pass over the documents.
+    items nothing is hit. A text longer than ``shard_bytes`` is indexed whole. The benchmark is cut into blocks of
+    ``block_bytes`` plus one item. One broadcast and one pass over the documents serve ``blocks_per_pass`` of them.
     """
+    if window < 1 or blocks_per_pass < 1:
+        raise ValueError("a window needs at least one word, and a pass at least one block")
     spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = documents.sparkSession.sparkContext.broadcast(vars(_phrases_of(items, window)))
+    blocks = (vars(_numbered(items)) for items in _blocks(benchmark, block_bytes))
+    for number, served in enumerate(iter(lambda: list(islice(blocks, blocks_per_pass)), [])):
+        sent = documents.sparkSession.sparkContext.broadcast(served)
         searched = materialize(documents) if number else documents
-        documents = with_fields(searched, _findings(phrases, shard_bytes, spans, item_ids))
+        documents = with_fields(searched, _findings(sent, window, shard_bytes, spans, item_ids))
         spans, item_ids = F.col("spans"), F.col("item_ids")
     hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     return documents.withColumn("n_hit", hit)
@@ -90,27 +98,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
     yield block
 
 
-def _phrases_of(block: list[tuple[str | None, bytes]], window: int) -> _Phrases:
-    words = split_words(pa.array([text for _, text in block], pa.binary()))
-    lengths = np.diff(words.offsets)
-    items, starts = expand_ranges(words.offsets[:-1], np.maximum(lengths - window + 1, lengths > 0))
-    windows = np.full((len(starts), window), PADDING, np.int32)
-    for place in range(window):
-        is_inside = place < lengths[items]
-        windows[is_inside, place] = words.ids[starts[is_inside] + place]
-    distinct, which, copies = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-    item_ids = pa.array([item_id for item_id, _ in block], pa.string())
-    return _Phrases(words.vocabulary, distinct, offsets_of(copies), items[np.argsort(which)], item_ids)
+def _numbered(items: list[tuple[str | None, bytes]]) -> _Block:
+    words = split_words(pa.array([text for _, text in items], pa.binary()))
+    return _Block(pa.array([item_id for item_id, _ in items], pa.string()), words.vocabulary, words.ids, words.offsets)
 
 
-def _findings(phrases: Broadcast, shard_bytes: int, earlier_spans: Column, earlier_ids: Column) -> Column:
-    """What one block of phrases finds in a document, joined with what the blocks before it found."""
+def _findings(sent: Broadcast, window: int, shard_bytes: int, earlier_spans: Column, earlier_ids: Column) -> Column:
+    """What the blocks of one pass find in a document, joined with what the passes before it found."""
 
     @F.arrow_udf(f"n_words bigint, spans {_SPANS}, item_ids array<string>")
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        blocks = [_Block(**block) for block in sent.value]
         for texts, spans in batches:
             for shard in slices_of(texts, shard_bytes):
-                yield _search_shard(texts[shard], spans[shard], _Phrases(**phrases.value))
+                yield _search_shard(texts[shard], spans[shard], blocks, window)
 
     return let(
         search("text", earlier_spans),
@@ -118,30 +119,60 @@ def _findings(phrases: Broadcast, shard_bytes: int, earlier_spans: Column, earli
     )
 
 
-def _search_shard(texts: pa.Array, earlier_spans: pa.ListArray, phrases: _Phrases) -> pa.StructArray:
+def _search_shard(texts: pa.Array, earlier_spans: pa.ListArray, blocks: list[_Block], window: int) -> pa.StructArray:
     words = split_words(texts)
+    index = FmIndex(np.insert(words.ids + _DOCUMENT_END + 1, words.offsets[1:], _DOCUMENT_END))
     # In the shard each document lies one end symbol further on than the document before it.
     begins = words.offsets + np.arange(len(words.offsets))
-    windows, starts = _occurrences(words, phrases)
-    ends = starts + (phrases.windows[windows] != PADDING).sum(axis=1)
-    item_ids = _items_found(np.searchsorted(begins, starts, "right") - 1, windows, phrases, len(texts))
-
     known, shift = earlier_spans.flatten(), np.repeat(begins[:-1], earlier_spans.value_lengths().to_numpy())
-    starts = np.concatenate([starts, known.field("first_word").to_numpy() + shift])
-    ends = np.concatenate([ends, known.field("end_word").to_numpy() + shift])
-    spans = _span_lists(*_merge(starts, ends), words, begins)
+    starts, ends = (known.field(name).to_numpy() + shift for name in ("first_word", "end_word"))
+
+    found = []
+    for block in blocks:
+        # A word that the shard lacks gets the symbol 0.
+        symbols = pc.add(pc.index_in(block.vocabulary, words.vocabulary), _DOCUMENT_END + 1).fill_null(0).to_numpy()
+        items, widths, rows, counts = _present_windows(index, symbols[block.words], block.offsets, window)
+        # Windows of one width that lead to the same rows are the same phrase, which is located only once.
+        _, distinct, item_phrases = np.unique(rows << 32 | widths, return_index=True, return_inverse=True)
+        phrases, suffixes = expand_ranges(rows[distinct], counts[distinct])
+        places = index.locate(suffixes)
+        starts, ends = _merge(np.append(starts, places), np.append(ends, places + widths[distinct][phrases]))
+        holders, held = _items_held(np.searchsorted(begins, places, "right") - 1, phrases, items, item_phrases)
+        found.append(pa.table({"text": holders, "item_id": block.item_ids.take(held)}))
+
+    pairs = pa.concat_tables(found).sort_by("text")
+    firsts = np.searchsorted(pairs["text"].to_numpy(), np.arange(len(texts) + 1))
+    item_ids = pa.ListArray.from_arrays(firsts, pairs["item_id"].combine_chunks())
+    spans = _span_lists(starts, ends, words, begins)
     return pa.StructArray.from_arrays([np.diff(words.offsets), spans, item_ids], ["n_words", "spans", "item_ids"])
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """The window and the position in the shard of every occurrence."""
-    index = FmIndex(np.insert(words.ids + _DOCUMENT_END + 1, words.offsets[1:], _DOCUMENT_END))
-    own_ids = pc.index_in(phrases.vocabulary, words.vocabulary)
-    # A word that the shard lacks gets the symbol 0, and the padding, as the last entry, stays what it is.
-    symbols = np.append(pc.add(own_ids, _DOCUMENT_END + 1).fill_null(0), PADDING).astype(np.int32)[phrases.windows]
-    possible = np.flatnonzero(symbols.all(axis=1))
-    found, rows = expand_ranges(*index.search(symbols[possible]))
-    return possible[found], index.locate(rows)
+def _present_windows(index: FmIndex, symbols: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The item and width of every window that the shard has, with the first of its sorted suffixes and their number.
+
+    If an item is cut into seeds of half a window, each window holds the first seed that starts in it whole. So the
+    seeds are searched first, and then only the windows of those that are found. No occurrence is lost.
+    """
+    seed, lengths = (window + 1) // 2, np.diff(offsets)
+    last_starts = np.maximum(lengths - window, 0)
+    items, numbers = expand_ranges(np.zeros_like(lengths), (last_starts + seed - 1) // seed + (lengths > 0))
+    found, _, _ = _present(index, symbols, offsets[items] + numbers * seed, np.minimum(lengths, seed)[items])
+
+    items, seed_starts = items[found], numbers[found] * seed
+    earliest = np.maximum(seed_starts - seed + 1, 0)
+    seeds, starts = expand_ranges(earliest, np.minimum(seed_starts, last_starts[items]) - earliest + 1)
+    items, widths = items[seeds], np.minimum(lengths, window)[items[seeds]]
+    found, rows, counts = _present(index, symbols, offsets[items] + starts, widths)
+    return items[found], widths[found], rows, counts
+
+
+def _present(index: FmIndex, symbols: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which runs of the symbols the shard has, with the first sorted suffix that begins with each and their number."""
+    places = np.arange(widths.max(initial=0))
+    phrases = np.where(places < widths[:, None], symbols.take(starts[:, None] + places, mode="clip"), PADDING)
+    possible = np.flatnonzero(phrases.all(axis=1))
+    rows, counts = index.search(phrases[possible])
+    return possible[counts > 0], rows[counts > 0], counts[counts > 0]
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,11 +190,15 @@ def _span_lists(starts: np.ndarray, ends: np.ndarray, words: Words, begins: np.n
     return pa.ListArray.from_arrays(np.searchsorted(starts, begins), spans)
 
 
-def _items_found(texts: np.ndarray, windows: np.ndarray, phrases: _Phrases, text_count: int) -> pa.ListArray:
-    texts, windows = _distinct_pairs(texts, windows)
-    pairs, entries = expand_ranges(phrases.offsets[windows], phrases.offsets[windows + 1] - phrases.offsets[windows])
-    texts, items = _distinct_pairs(texts[pairs], phrases.items[entries])
-    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(text_count + 1)), phrases.item_ids.take(items))
+def _items_held(
+    texts: np.ndarray, text_phrases: np.ndarray, items: np.ndarray, item_phrases: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and an item that have a phrase in common."""
+    texts, text_phrases = _distinct_pairs(texts, text_phrases)
+    item_phrases, items = _distinct_pairs(item_phrases, items)
+    begins, ends = (np.searchsorted(item_phrases, text_phrases, side) for side in ("left", "right"))
+    pairs, entries = expand_ranges(begins, ends - begins)
+    return _distinct_pairs(texts[pairs], items[entries])
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -61,7 +61,9 @@ def test_the_index_locates_every_occurrence(symbols, phrase, sample_rate):
     assert sorted(index.locate(rows)) == [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 120}])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 300, "block_bytes": 120}, {"block_bytes": 60, "blocks_per_pass": 2}]
+)
 def test_hits_equal_a_brute_force_search_in_any_shards_and_blocks(spark, sizes):
     random = Random(1)
 
@@ -75,6 +77,21 @@ def test_hits_equal_a_brute_force_search_in_any_shards_and_blocks(spark, sizes):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 10])
+def test_a_passage_is_found_wherever_it_starts_in_an_item_of_any_length(spark, window):
+    wordings = [[f"w{length}n{place}" for place in range(length)] for length in range(1, 24)]
+    items = [(number, " ".join(words)) for number, words in enumerate(wordings)]
+    texts = [
+        " ".join(words[start : start + width])
+        for words in wordings
+        for start in range(len(words))
+        for width in (window - 1, window)
+    ]
+    found = find_contamination(documents(spark, texts), frame(spark, items, ITEMS), window)
+    expected = [(number, *brute_force(own, items, window)) for number, own in enumerate(texts)]
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
 def test_spans_are_merged_and_cut_out(spark):
     texts = [f"Größe: {PASSAGE.upper()}, {PASSAGE}. Ende", f"{PASSAGE}!", "one two three four five", PASSAGE[24:], None]
     found = find_contamination(documents(spark, texts).coalesce(1), frame(spark, [(1, PASSAGE)], ITEMS))
@@ -104,3 +121,10 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_the_corpus_is_indexed_once_and_not_shuffled(spark):
     plan = plan_of(remove_spans(find_contamination(documents(spark, ["a"]), frame(spark, [(1, PASSAGE)], ITEMS))))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_a_benchmark_of_many_blocks_takes_one_pass_and_no_copy_of_the_corpus(spark):
+    items = frame(spark, [(number, f"{PASSAGE} {number}") for number in range(20)], ITEMS)
+    found = find_contamination(documents(spark, [PASSAGE]), items, block_bytes=10)
+    assert plan_of(found).count("ArrowEvalPython") == 1 and not found.inputFiles()
+    assert_rows(found.select("n_hit", "item_ids"), [(11, sorted(map(str, range(20))))])
