@@ -18,15 +18,19 @@ from assayline.llm.queries import SOURCE_WEIGHTS, is_held_out
 from assayline.llm.sharding import shard_documents
 from assayline.sources.scratch import new_folder, stored_in, working_copies
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and blank texts always go; without labels, only they do."""
+    _limit_arrow_batches(spark)
     model = train_line_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
     return score_quality(_beside_row(docs, "text"), model).where(F.col("predicted") == 1).select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of exact and near copies, once. A null text is a copy of no other document."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +39,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage, null and empty ones too, stay exactly as they are.
     """
+    _limit_arrow_batches(spark)
     cut = remove_spans(find_contamination(_beside_row(docs, "text"), read_corpus_table(spark, sf_dir, "benchmark")))
     n_chars = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -71,6 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session names a size. Each lies off the heap several times."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs, with the whole document in ``row``, where no column of the operator can replace its own."""
     return docs.select(*inputs, F.struct("*").alias("row"))
