@@ -20,6 +20,9 @@ def session_builder(app_name: str = "assayline") -> SparkSession.Builder:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         # A small write to many folders should still use every core.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        # The jobs run many similar plans. Keep their compiled code, and let the compiler find its classes locally.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
