@@ -101,11 +101,12 @@ def run_series_job(
         lambda: materialize(check_downloads(rows_of(spark, downloads), rows_of(spark, catalog))),
         lambda: None if inherited is None else table.adopt(rows_of(spark, inherited)),
     )
-    warehouse.log(f"{target}_refusals", REFUSALS, "fetched_at").append_unseen(checked.where(~is_accepted()))
-    with staged(winning_rates(checked)) as source:
-        table.merge(source, one_per_key=True)
-        merged_once = table.snapshot()
-        table.merge(source, one_per_key=True)
+    refusals = warehouse.log(f"{target}_refusals", REFUSALS, "fetched_at")
+    merged_once, _ = side_by_side(
+        spark,
+        lambda: _merge_twice(table, winning_rates(checked)),
+        lambda: refusals.append_unseen(checked.where(~is_accepted())),
+    )
 
     results = warehouse.table(f"{target}_gate", SERIES_GATE_RESULTS)
     results.overwrite(series_gate(merged_once, table.read(), settings))
@@ -115,6 +116,15 @@ def run_series_job(
     return SeriesRun(table, checked, results.read(), tally)
 
 
+def _merge_twice(table: Table | CatalogTable, rates: DataFrame) -> DataFrame:
+    """Merge rates that repeat no key, and then again; return the stored rows as they were in between."""
+    with staged(rates) as source:
+        table.merge(source, one_per_key=True)
+        merged_once = table.snapshot()
+        table.merge(source, one_per_key=True)
+    return merged_once
+
+
 def _run(spark: SparkSession, data_dir: str, later_run: bool) -> SeriesRun:
     return run_series_job(
         Warehouse.scratch(spark),
