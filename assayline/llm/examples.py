@@ -25,7 +25,7 @@ _SUBDOMAINS = ("", "", "www.", "www.", "m.", "blog.", "shop.")
 _DOMAINS = ("example", "test", "example.com", "example.net", "example.org")
 _PATHS = ("", "/", "/{language}/{number}", "/{language}/{number}.html", "/{word}/{number}/", "/{language}/{word}")
 
-# How three kinds of site mark the parts of a page: by element, by class name, or not at all.
+# How sites mark the parts of a page: by element, by class name, by nameless boxes, or not at all.
 _LAYOUTS = (
     {"top": "header", "menu": "nav", "body": "article", "side": "aside", "foot": "footer"},
     {
@@ -36,6 +36,7 @@ _LAYOUTS = (
         "foot": 'div id="footer"',
     },
     dict.fromkeys(("top", "menu", "body", "side", "foot"), "div"),
+    dict.fromkeys(("top", "menu", "body", "side", "foot"), "section"),
 )
 
 
@@ -46,7 +47,7 @@ def labelled_urls(spark: SparkSession, count: int = 1500, seed: int = 0) -> Data
     return local_frame(spark, rows, "url string, blocked boolean")
 
 
-def labelled_pages(spark: SparkSession, count: int = 180, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 240, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and its ``main_text``."""
     random = Random(seed)
     rows = [_page(random, _LAYOUTS[number % len(_LAYOUTS)]) for number in range(count)]
@@ -85,10 +86,10 @@ def _links(random: Random, most_words: int) -> str:
 
 def _page(random: Random, layout: dict[str, str]) -> tuple[str, str]:
     """A page in which any part may be missing, so that the tree cannot learn a fixed order of parts."""
-    is_marked = layout["body"] != "div"
+    is_marked = layout["body"] != layout["side"]
     advert = _element('div class="advert"', _words(random, 2, 50)) if is_marked else _links(random, 8)
     lines = [_words(random, 1, 12).title() for _ in range(random.random() < 0.8)]
-    body = [_element("h1", headline) for headline in lines]
+    body = [_element("h1", _element('a href="/"', title) if random.random() < 0.25 else title) for title in lines]
     above = [body.pop()] if body and is_marked and random.random() < 0.25 else []
     for _ in range(random.randint(1, random.choice((2, 16)))):
         is_short = random.random() < (0.4 if is_marked else 0.15)

@@ -1,9 +1,11 @@
 """Flattening a page into its text blocks, each with what the markup around it says."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that run on inside a block, that never have content, and whose content is not text for a reader.
 _INLINE = frozenset(
@@ -16,35 +18,51 @@ _UNREAD = frozenset(
 )
 # Elements whose end tag may be left out ahead of a sibling, with the siblings that end them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_BOXES = frozenset(("div", "td"))
 
 # Words in a tag name, class, id or role that mark the page's furniture, and words that mark its content.
-_FURNITURE = frozenset(
-    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog footer form gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
+_ADVERT = frozenset("ad ads adsense advert advertisement advertising adverts".split())
+_FURNITURE = _ADVERT | frozenset(
+    "aside banner breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright dialog footer form gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
+    "sponsored subscribe tags toolbar topbar widget".split()
 )
 _CONTENT = frozenset("article content entry main post story".split())
+# Marks of furniture that sites also put on an element around the whole page.
+_LAYOUT = frozenset(("form", "sidebar", "widget"))
 # A class of this kind describes the page or its topic rather than the element.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|comments[-_](?:open|closed|enabled|disabled))")
+# Subheadings over readers' comments and over pointers to other pages, in English, German, French and Spanish.
+_AFTERWORD = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? )?comments?|responses|replies|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight digits are already beyond every character.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Furniture:
     """An element marked as furniture. One that turns out to hold the page's content is only a wrapper."""
 
     outer: "_Furniture | None"
-    is_header: bool
+    is_header: bool = False
+    may_wrap: bool = False
     is_wrapper: bool = False
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An open element. Its ``rank`` is 2 inside an article element, 1 inside other content and 0 elsewhere."""
+    """An element, which holds the blocks from ``start`` up to ``end`` and lies in the division or cell ``box``.
+
+    Its ``rank`` is 2 inside an article element, 1 inside other content and 0 elsewhere. A subheading knows the element
+    that it ``heads``.
+    """
 
     tag: str
     furniture: _Furniture | None = None
@@ -53,12 +71,34 @@ class _Element:
     is_unread: bool = False
     is_link: bool = False
     is_headline: bool = False
+    heads: "_Element | None" = None
+    box: "_Element | None" = None
+    start: int = 0
+    end: float = math.inf
+
+
+class _Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    element: _Element
+    marked_by: _Furniture | None
+
+    @property
+    def is_furniture(self) -> bool:
+        return self.marked_by is not None and not self.marked_by.is_wrapper
+
+    @property
+    def prose(self) -> float:
+        """About how many of its words are not links."""
+        return self.words * (1 - self.link_density)
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, int, float, _Element]] = []
+        self.blocks: list[_Block] = []
+        self.has_free_article = False
         self._open, self._open_tags = [_Element("")], Counter()
         self._pieces, self._linked = [], []
 
@@ -73,8 +113,9 @@ class _BlockParser(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(element := _child(self._open[-1], tag, dict(attrs), len(self.blocks)))
             self._open_tags[tag] += 1
+            self.has_free_article |= element.rank == 2 and element.furniture is None
 
     def handle_endtag(self, tag: str) -> None:
         if _is_block(tag):
@@ -98,43 +139,110 @@ class _BlockParser(HTMLParser):
         if self._pieces:
             words = "".join(self._pieces).split()
             text, linked = " ".join(words), "".join("".join(self._linked).split())
-            self.blocks.append((text, len(words), len(linked) / (len(text) - len(words) + 1), self._begun_in))
+            link_density = len(linked) / (len(text) - len(words) + 1)
+            self.blocks.append(_Block(text, len(words), link_density, self._begun_in, self._furniture_from(text)))
             self._pieces, self._linked = [], []
 
+    def _furniture_from(self, text: str) -> _Furniture | None:
+        """A block's furniture. A subheading such as "3 comments" turns the rest of its element into furniture.
+
+        Inside marked content it must open that element, since an article may have a part of that name.
+        """
+        headed = self._begun_in.heads
+        if headed and (not headed.rank or headed.start == len(self.blocks)) and _AFTERWORD.fullmatch(text):
+            headed.furniture = _Furniture(headed.furniture)
+            return headed.furniture
+        return self._begun_in.furniture
+
     def _close(self, tag: str) -> None:
         """Close the innermost such element, if one is open, and all that were left open inside it."""
         still_open = self._open_tags[tag] - 1
         while 0 <= still_open < self._open_tags[tag]:
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            closed.end = len(self.blocks)
+            self._open_tags[closed.tag] -= 1
 
 
 def _is_block(tag: str) -> bool:
     return tag not in _INLINE and tag not in _UNREAD
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], start: int) -> _Element:
+    names, is_block = _names(tag, attributes), _is_block(tag)
+    is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    is_inline_advert = not is_block and bool(names & _ADVERT)
+    return _Element(
+        tag,
+        *_standing(parent, tag, names if is_block and tag not in ("html", "body") else set()),
+        is_unread=parent.is_unread or is_hidden or is_inline_advert or tag in _UNREAD,
+        is_link=parent.is_link or "href" in attributes,
+        is_headline=parent.is_headline or tag == "h1",
+        heads=parent if tag in _SUBHEADINGS else None if is_block else parent.heads,
+        box=parent if is_block and parent.tag in _BOXES else parent.box,
+        start=start,
+    )
+
+
+def _standing(parent: _Element, tag: str, names: set[str]) -> tuple[_Furniture | None, _Furniture | None, int]:
+    """An element's innermost furniture, the furniture around the content that it lies in, and its rank."""
     furniture, around_content, rank = parent.furniture, parent.around_content, parent.rank
-    names = _names(tag, attributes) if _is_block(tag) and tag not in ("html", "body") else set()
     if marks := names & _FURNITURE:
-        furniture = _Furniture(furniture, is_header=marks == {"header"})
+        furniture = _Furniture(furniture, is_header=marks == {"header"}, may_wrap=marks <= _LAYOUT)
     elif names & _CONTENT and (own_rank := 1 + (tag == "article")) > rank:
         around_content, rank = furniture, own_rank
     if tag == "main" or tag == "h1" and rank:
         wrapper = around_content
         while wrapper and not wrapper.is_wrapper and (tag == "main" or not wrapper.is_header):
             wrapper.is_wrapper, wrapper = True, wrapper.outer
-        if furniture is not around_content and furniture.is_header:
-            furniture = furniture.outer
-    is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-    is_unread, is_link = parent.is_unread or is_hidden or tag in _UNREAD, parent.is_link or "href" in attributes
-    return _Element(tag, furniture, around_content, rank, is_unread, is_link, parent.is_headline or tag == "h1")
+    is_heading = rank and (tag == "h1" or tag in _SUBHEADINGS)
+    if (tag == "main" or is_heading) and furniture is not around_content and furniture.is_header:
+        furniture = furniture.outer
+    return furniture, around_content, rank
 
 
 def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    if not attributes:
+    """The words that name an element. The id of a subheading only repeats its text."""
+    sources = ("class", "role", "itemprop") if tag in _SUBHEADINGS else ("class", "id", "role", "itemprop")
+    if not (given := " ".join(filter(None, map(attributes.get, sources)))):
         return {tag}
-    given = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")))
-    return {tag, *map(str.lower, _NAME_WORD.findall(given))}
+    return {tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", given)))}
+
+
+def _release_layout(blocks: list[_Block]) -> None:
+    """Take a form or layout element for a wrapper if it holds content or a headline, and most of the page's prose."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.marked_by if block.is_furniture else None] += block.prose
+    holders = [block.marked_by for block in blocks if block.element.rank or block.element.is_headline]
+    wrapper = max([None, *[own for own in holders if own and own.may_wrap]], key=prose.__getitem__)
+    if wrapper:
+        wrapper.is_wrapper = True
+
+
+def _headed_box(blocks: list[_Block]) -> _Element | None:
+    """The smallest box around both the box with the most prose and its headline; None stands for the whole page.
+
+    A box of bare text is as often a part of the page as a paragraph, so it counts only half for the box around it.
+    """
+    prose = Counter()
+    for element, words in ((block.element, block.prose) for block in blocks if not block.is_furniture):
+        prose.update({element: words, element.box: words / 2} if element.tag in _BOXES else {element.box: words})
+    if (box := max(prose, key=prose.get, default=None)) is None:
+        return None
+    headline = max((at for at, block in enumerate(blocks) if block.element.is_headline and at < box.end), default=-1)
+    while box and box.start > headline:
+        box = box.box
+    return box
+
+
+def _content_marks(blocks: list[_Block]) -> list[int]:
+    words_by_rank = Counter()
+    for block in blocks:
+        words_by_rank[block.element.rank] += 0 if block.is_furniture else block.words
+    if rank := 2 if 3 * words_by_rank[2] > words_by_rank[1] else int(words_by_rank[1] > 0):
+        return [1 if block.element.rank >= rank else -1 for block in blocks]
+    box = _headed_box(blocks)
+    return [0 if box is None or box.start <= at < box.end else -1 for at in range(len(blocks))]
 
 
 BLOCK = "struct<text: string, words: int, link_density: double, furniture: int, content: int, headline: int>"
@@ -143,22 +251,17 @@ BLOCK = "struct<text: string, words: int, link_density: double, furniture: int,
 def text_blocks(html: str | None) -> list[tuple[str, int, float, int, int, int]]:
     """The page's blocks in order, as ``BLOCK``, with references decoded and white space collapsed.
 
-    ``content`` is 1 inside the element that holds the page's content, -1 outside it, and 0 if the page marks none.
-    Article elements are that holder unless they are mere teasers, with under a quarter of the content's words.
+    ``content`` is 1 inside the element that holds the page's content and -1 outside it. Article elements are that
+    holder unless they are mere teasers, with under a quarter of the content's words. On a page that marks no content
+    it is 0, except outside the box that joins the longest prose with its headline.
     """
     parser = _BlockParser()
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
     parser.close()
     parser.end_block()
-
-    def is_furniture(element: _Element) -> bool:
-        return element.furniture is not None and not element.furniture.is_wrapper
-
-    words_by_rank = Counter()
-    for _, words, _, element in parser.blocks:
-        words_by_rank[element.rank] += 0 if is_furniture(element) else words
-    rank = 2 if 3 * words_by_rank[2] > words_by_rank[1] else int(words_by_rank[1] > 0)
+    if not parser.has_free_article:
+        _release_layout(parser.blocks)
     return [
-        (text, words, links, int(is_furniture(own)), rank and (1 if own.rank >= rank else -1), int(own.is_headline))
-        for text, words, links, own in parser.blocks
+        (block.text, block.words, block.link_density, int(block.is_furniture), mark, int(block.element.is_headline))
+        for block, mark in zip(parser.blocks, _content_marks(parser.blocks))
     ]

@@ -32,6 +32,37 @@ CASES = {
         f"{FIRST}\n{SECOND}",
     ),
     "a form around everything": (f"<form><nav>{NOISE}</nav><main><p>{FIRST}</main></form>", FIRST),
+    "a form around an unmarked page": (f"<form>{MENU}<div><h1>Head</h1><p>{FIRST}</div></form>", f"Head\n{FIRST}"),
+    "a layout named after its sidebar": (
+        f"<div class='layout sidebar-right'><article><h2>Head</h2><p>{FIRST}</article><aside>{NOISE}</aside></div>",
+        f"Head\n{FIRST}",
+    ),
+    "a teaser beside an empty article": (f"<article></article><div class=sidebar><article><p>{NOISE}</div>", ""),
+    "only a form": (f"<form><p>{NOISE}<input></form>", ""),
+    "an article that is open to comments": (f"<article class='post comments-open'><p>{FIRST}</article>", FIRST),
+    "headings that are linked, anchored or in a header": (
+        f"<article><h1><a href=/x>Head of it</a></h1><p>{FIRST}<h2 id=related-work>Related work</h2><p>{SECOND}"
+        f"<section><header><h2>Part</h2></header><p>{FIRST}</section></article>",
+        f"Head of it\n{FIRST}\nRelated work\n{SECOND}\nPart\n{FIRST}",
+    ),
+    "an advert inside a paragraph": (f"<article><p>{FIRST} <span class=ad>Buy now</span></article>", FIRST),
+    "comments known by their heading": (
+        f"<article><p>{FIRST}</article><section><h2>3 Comments</h2><article><p>{NOISE}</article></section>",
+        FIRST,
+    ),
+    "a part of the article called comments": (
+        f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>",
+        f"{FIRST}\nComments\n{SECOND}",
+    ),
+    "nameless boxes": (
+        f"<div>{NOISE}</div><div><div><h1>Head</h1><div><p>{FIRST}<p>Yes.<p>{SECOND}</div></div>"
+        f"<div><p>{NOISE}</p>{MENU}</div></div><div>{NOISE}</div>",
+        f"Head\n{FIRST}\nYes.\n{SECOND}",
+    ),
+    "a lead in a box of its own": (
+        f"<div>{MENU}</div><div><h1>Head</h1><p>{SECOND}</div><div><p>{FIRST}<p>{FIRST}</div>",
+        f"Head\n{SECOND}\n{FIRST}\n{FIRST}",
+    ),
     "references and white space": (
         "<article><p> A&amp;B \n\t&lt;i&gt; <b>caf&eacute;<br>&#x1F600;<p>un<i>broken</i> <a href=x>link</a> here</div>",
         "A&B <i> café 😀\nunbroken link here",
