@@ -14,16 +14,17 @@ class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so the merge has no defined result."""
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], one_per_key: bool = False) -> DataFrame:
     """The target's rows after a merge. No source key that matches may be repeated; see ``refuse_conflicts``.
 
     Every target row whose key equals a source row's takes that row's columns, so a repeated target key stays
     repeated. Other target rows stay and other source rows are inserted. A key with a null matches nothing.
 
-    This is one full outer join. Spark cannot split such a join for a hot key, so those are merged in place.
+    This is one full outer join. Spark cannot split such a join for a hot key, so those are merged in place. A source
+    that is said to be ``one_per_key`` has none, and is not searched for them.
     """
     source = source.select(*target.columns)
-    is_hot = find_hot_groups(target.union(source), keys)
+    is_hot = find_hot_groups(target if one_per_key else target.union(source), keys)
     if is_hot is None:
         return _updated(target, _updates(source, keys), keys, "full")
     others = _updated(target.where(~is_hot), _updates(source.where(~is_hot), keys), keys, "full")

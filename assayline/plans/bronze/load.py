@@ -16,7 +16,7 @@ from assayline.session import side_by_side
 from assayline.settings import SERIES, SeriesSettings
 from assayline.sources.catalog import CatalogTable
 from assayline.sources.inputs import Source, read_input, rows_of
-from assayline.sources.scratch import materialize, staged
+from assayline.sources.scratch import materialize, staged, working_copies
 from assayline.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -142,8 +142,13 @@ def bronze_exchange_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_exchange_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new downloads into a copy of the existing Bronze table."""
     table = Warehouse.scratch(spark).table(DEFAULT_TARGET, EXCHANGE_RATES)
-    table.adopt(read_input(spark, data_dir, "bronze_exchange"))
-    table.merge_histories(winning_rates(read_checked_downloads(spark, data_dir)))
+    with working_copies():
+        rates, _ = side_by_side(
+            spark,
+            lambda: materialize(winning_rates(read_checked_downloads(spark, data_dir))),
+            lambda: table.adopt(read_input(spark, data_dir, "bronze_exchange")),
+        )
+        table.merge(rates, one_per_key=True)
     return table.read()
 
 

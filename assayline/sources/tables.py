@@ -153,7 +153,7 @@ class Table:
             refuse_conflicts(stored, source, keys)
         if is_small:
             return self._rewrite(touched, upsert_small_source(stored, offered, keys, arrange=self._gathered))
-        return self._rewrite(touched, self._gathered(upsert(stored, offered, keys)))
+        return self._rewrite(touched, self._gathered(upsert(stored, offered, keys, one_per_key)))
 
     def merge_histories(self, source: DataFrame) -> None:
         """``merge`` a source that repeats no key and, as whole histories do, costs too much to be computed twice."""
