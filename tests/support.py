@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,11 +99,22 @@ def largest_stage(spark: SparkSession) -> Iterator[dict[str, int]]:
     def next_job() -> int:
         return context.dagScheduler().numTotalJobs()
 
+    def attempt(stage: int):
+        """None for a stage that Spark has forgotten, which in a long session befalls the skipped ones first."""
+        try:
+            return context.statusStore().lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+            return None
+
     first = next_job()
     yield cost
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, next_job()))
-    stages = [context.statusStore().lastStageAttempt(stage) for job in jobs if job for stage in job.stageIds]
+    jobs = [job for job in map(spark.sparkContext.statusTracker().getJobInfo, range(first, next_job())) if job]
+    stages = [found for job in jobs for found in map(attempt, job.stageIds) if found is not None]
+    completed = sum(context.statusStore().job(job.jobId).numCompletedStages() for job in jobs)
+    assert sum(s.status().name() == "COMPLETE" for s in stages) >= completed, "a stage that ran was forgotten"
     cost |= {"read": max(s.inputRecords() for s in stages), "written": max(s.outputRecords() for s in stages)}
 
 
