@@ -172,7 +172,9 @@ def _linkable(members: DataFrame, texts: DataFrame, idf: Broadcast, matching: Ma
     """
     crowded = texts.join(members.where(F.col("parts") > 1), "node", "left_semi")
     with staged(_shingles_of(crowded, idf, matching)) as shingles:
-        holders = shingles.groupBy("shingle", "weight").agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
+        # Nodes share a shingle even if they repeat it unequally often, and so weigh it differently.
+        sole_holder = [F.min(name).alias(name) for name in ("node", "weight")]
+        holders = shingles.groupBy("shingle").agg(F.count("*").alias("nodes"), *sole_holder)
         weights = materialize(
             shingles.select("node", F.col("weight").alias("total"), F.lit(0.0).alias("own"))
             .union(holders.where(F.col("nodes") == 1).select("node", F.lit(0.0), "weight"))

@@ -132,3 +132,11 @@ def test_two_large_groups_of_copies_that_share_a_template_are_not_compared_pair_
         found = duplicate_classes(documents(spark, texts), Matching(tile_bytes=12_000))
     assert_rows(found.select("doc_id", "class_id"), [(number, number % 2) for number in range(200)])
     assert thinned.called and verified.call_args.args[0].count() == 0
+
+
+def test_copies_that_repeat_a_passage_unequally_often_are_linked_in_a_large_bucket(spark):
+    texts = [" ".join(words(seed, 30) * repeats) for seed in range(5) for repeats in (10, 11)]
+    classes = brute_force_classes(texts)
+    assert len(set(classes)) == 5
+    found = duplicate_classes(documents(spark, texts), Matching(tile_bytes=3000))
+    assert_rows(found.select("doc_id", "class_id"), enumerate(classes))
