@@ -1,0 +1,52 @@
+"""Shuffles whose number of tasks follows the size of the rows, so that what a task sorts or groups fits its memory.
+
+Adaptive execution cannot do that: it never uses more than the session's partitions, and it judges them by their
+compressed bytes.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
+
+from assayline.operators.skew import thin_hot_groups
+
+# The session setting for the uncompressed bytes that one task is given, and its default.
+TASK_BYTES = "spark.assayline.taskBytes"
+_DEFAULT_TASK_BYTES = str(64 << 20)
+# Less than this is not worth a core of its own.
+_LEAST_TASK_BYTES = 1 << 20
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row with these columns takes."""
+    texts = [F.col(f.name).cast("string") for f in schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(12 * len(schema)))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks that the rows need, found by reading them once."""
+    spark, size = rows.sparkSession, rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+    cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES + 1)
+    return max(cores, math.ceil(size / int(spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))))
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows that are cheap to read again out by ranges of ``keys``; windows and groups on those shuffle no more.
+
+    Neighbouring rows stay together, so they compress better than if a hash scattered them.
+    """
+    return rows.repartitionByRange(tasks_for(rows), *keys)
+
+
+def counted_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``in_ranges``, each row standing for its number of ``copies``: equal rows of a hot key travel as one."""
+
+    def folded(hot: DataFrame) -> DataFrame:
+        return hot.groupBy(rows.columns).agg(F.sum("copies").alias("copies"))
+
+    return in_ranges(thin_hot_groups(rows.withColumn("copies", F.lit(1).cast("long")), keys, folded), keys)

@@ -1,10 +1,12 @@
-"""MERGE by key (update all columns, insert all columns), written as joins."""
+"""MERGE by key (update all columns, insert all columns), written as joins and windows."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assayline.operators.quality import any_null
+from assayline.operators.ranges import in_ranges
 from assayline.operators.skew import find_hot_groups, join_lookup
 
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -32,6 +34,49 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], one_per_ke
     return others.union(_in_place(target.where(is_hot), hot_source, hot_source.dropDuplicates(list(keys)), keys))
 
 
+def upsert_by_folder(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], levels: Sequence[Column], one_per_key: bool = False
+) -> DataFrame:
+    """``upsert`` in a shuffle that also gathers the rows by folder, so that they can be written without another.
+
+    A row's folder is given by the ``levels``, in which rows that match must agree.
+    """
+    source = source.select(*target.columns)
+    is_hot = find_hot_groups(target if one_per_key else target.union(source), keys)
+    if is_hot is None:
+        return _merged(*_together(target, source, keys, levels), keys, target.columns)
+    others = _merged(*_together(target.where(~is_hot), source.where(~is_hot), keys, levels), keys, target.columns)
+    hot_source = source.where(is_hot)
+    return others.union(_in_place(target.where(is_hot), hot_source, hot_source.dropDuplicates(list(keys)), keys))
+
+
+def upsert_within_tasks(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``upsert`` without a shuffle, for sides that were dealt to equally many tasks by the same key column."""
+    return _merged(_both(target, source.select(*target.columns)), Window.partitionBy(*keys), keys, target.columns)
+
+
+def _merged(rows: DataFrame, same_key: WindowSpec, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    offer_first = same_key.orderBy(F.desc("_offered")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = [name for name in columns if name not in keys]
+    is_matched = F.first("_offered").over(offer_first) & ~F.last("_offered").over(offer_first) & ~any_null(keys)
+    offers = [F.first(name).over(offer_first).alias(f"_new_{name}") for name in values]
+    updates = {name: F.when(F.col("_matched"), F.col(f"_new_{name}")).otherwise(F.col(name)) for name in values}
+    marked = rows.select("*", is_matched.alias("_matched"), *offers)
+    return marked.where(~(F.col("_matched") & F.col("_offered"))).withColumns(updates).select(*columns)
+
+
+def _together(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], levels: Sequence[Column]
+) -> tuple[DataFrame, WindowSpec]:
+    """The rows of both in ranges of folder and key, and the window of one key."""
+    folder = {f"_level_{depth}": level for depth, level in enumerate(levels)}
+    return in_ranges(_both(target, source).withColumns(folder), [*folder, *keys]), Window.partitionBy(*folder, *keys)
+
+
+def _both(target: DataFrame, source: DataFrame) -> DataFrame:
+    return target.withColumn("_offered", F.lit(False)).unionByName(source.withColumn("_offered", F.lit(True)))
+
+
 def upsert_small_source(
     target: DataFrame, source: DataFrame, keys: Sequence[str], arrange: Arrangement | None = None
 ) -> DataFrame:

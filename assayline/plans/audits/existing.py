@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.quality import distinct_keys
+from assayline.operators.ranges import counted_in_ranges
 from assayline.plans.bronze.tables import EXCHANGE_RATES
 from assayline.plans.silver.tables import SILVER_PRODUCTION
 from assayline.session import side_by_side
@@ -31,12 +31,19 @@ def merge_and_measure(target: Table | CatalogTable, source: DataFrame, value: st
     except IncompatibleTableError as error:
         log.warning("the merge is refused: %s", error)
         action = "refused"
+    keys, copies, is_finite = target.declaration.keys, F.col("copies"), F.abs(value) < float("inf")
+    stored = counted_in_ranges(spark.table(target.name).select(*keys, value), keys)
+    per_key = stored.groupBy(*keys).agg(
+        F.sum(copies).alias("rows"),
+        F.sum(F.when(is_finite, copies)).alias("finite_rows"),
+        F.sum(F.when(is_finite, copies * F.col(value))).alias("total"),
+    )
     measures = {
-        "rows_after": F.count("*"),
-        "distinct_keys": distinct_keys(*target.declaration.keys),
-        "mean_value": F.avg(F.when(F.abs(value) < float("inf"), F.col(value))),
+        "rows_after": F.sum("rows"),
+        "distinct_keys": F.count("*"),
+        "mean_value": F.sum("total") / F.sum("finite_rows"),
     }
-    after = spark.table(target.name).groupBy(entity).agg(*[measure.alias(name) for name, measure in measures.items()])
+    after = per_key.groupBy(entity).agg(*[measure.alias(name) for name, measure in measures.items()])
     return after.join(before, F.col("entity_id").eqNullSafe(F.col("entity_before")), "left").select(
         F.lit(target.name.rpartition(".")[2]).alias("target"),
         "entity_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.quality import GateError, Tally
 from assayline.plans.silver.gate import explain, gate_details, judge_panel, require_preconditions
-from assayline.plans.silver.panel import PANEL_KEY, current_records
+from assayline.plans.silver.panel import PANEL_KEY, current_records, has_valid_key
 from assayline.plans.silver.revisions import revised_records
 from assayline.plans.silver.tables import PANEL_GATE_RESULTS, SILVER_PRODUCTION
 from assayline.plans.silver.transform import silver_rows
@@ -98,11 +98,13 @@ class SilverPanel:
         for the countries that they touch. Those are recomputed whole, because one month affects the fills around
         it and later changes.
         """
+        owners = (records if revisions is None else revisions).where(has_valid_key())
+        shuffle = self.table.history_shuffle(records, owners)
         if revisions is None:
-            current = current_records(records)
+            current = current_records(records, shuffle)
         else:
-            current = revised_records(records, revisions, touched_only=not self.table.is_new)
-        self.table.merge_histories(silver_rows(current, run_time, self._settings, one_per_key=True))
+            current = revised_records(records, revisions, touched_only=not self.table.is_new, arrange=shuffle)
+        self.table.merge_histories(silver_rows(current, run_time, self._settings, one_per_key=True), shuffle)
 
     def replace_all(self, current: DataFrame, run_time: str) -> None:
         """Discard the stored rows, and store those of records that are unique by valid key."""

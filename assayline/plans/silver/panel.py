@@ -11,6 +11,7 @@ from assayline.functions.text import finite_number
 from assayline.operators.rows import newest_per_key, newest_per_step
 from assayline.operators.skew import thin_hot_groups
 from assayline.operators.timeline import Timeline, estimate
+from assayline.operators.upsert import Arrangement
 from assayline.settings import PANEL, PanelSettings
 from assayline.sources.inputs import read_input
 
@@ -45,9 +46,13 @@ def candidate_records(records: DataFrame, apart_by: Sequence[str] = ()) -> DataF
     return thinned.where(has_valid_key())
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The newest record of each valid key. One without a number counts too: it withdraws the figure."""
-    return newest_per_step(candidate_records(records), ["country_id"], "period", RECORD_RECENCY)
+def current_records(records: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
+    """The newest record of each valid key. One without a number counts too: it withdraws the figure.
+
+    ``arrange`` is a shuffle by country to be used in place of the session's own.
+    """
+    candidates = candidate_records(records)
+    return newest_per_step(arrange(candidates) if arrange else candidates, ["country_id"], "period", RECORD_RECENCY)
 
 
 def build_panel(records: DataFrame, settings: PanelSettings = PANEL) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from assayline.operators.ordered import OrderedGroups
 from assayline.operators.rows import newest_per_step
+from assayline.operators.skew import broadcast_if_small
+from assayline.operators.upsert import Arrangement
 from assayline.plans.silver.panel import PANEL_KEY, RECORD_RECENCY, candidate_records, has_valid_key, with_production
 from assayline.plans.silver.transform import with_silver_columns
 from assayline.settings import PANEL, RUN_TIME, PanelSettings
@@ -20,17 +22,21 @@ def _candidates(records: DataFrame, revisions: DataFrame, touched_only: bool) ->
     candidates = candidate_records(both, apart_by=["in_batch"])
     if not touched_only:
         return candidates
-    # Stored, the list has a known size. If it is small, the other countries are dropped before the shuffle.
-    return candidates.join(materialize(revisions.where(has_valid_key()).select("country_id").distinct()), "country_id")
+    # If the list is small, the other countries are dropped before the shuffle.
+    touched = materialize(revisions.where(has_valid_key()).select("country_id").distinct())
+    return candidates.join(broadcast_if_small(touched), "country_id")
 
 
-def revised_records(records: DataFrame, revisions: DataFrame, touched_only: bool = False) -> DataFrame:
+def revised_records(
+    records: DataFrame, revisions: DataFrame, touched_only: bool = False, arrange: Arrangement | None = None
+) -> DataFrame:
     """One record per valid key, a revision winning whatever its timestamp.
 
-    ``touched_only`` leaves out the countries for which the batch has no revision with a valid key.
+    ``touched_only`` leaves out the countries for which the batch has no revision with a valid key. ``arrange`` is
+    a shuffle by country to be used in place of the session's own.
     """
-    candidates = _candidates(records, revisions, touched_only)
-    return newest_per_step(candidates, ["country_id"], "period", ["in_batch", *RECORD_RECENCY])
+    candidates, recency = _candidates(records, revisions, touched_only), ["in_batch", *RECORD_RECENCY]
+    return newest_per_step(arrange(candidates) if arrange else candidates, ["country_id"], "period", recency)
 
 
 def change_feed(

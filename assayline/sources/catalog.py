@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators.skew import join_lookup
-from assayline.operators.upsert import refuse_conflicts, upsert
+from assayline.operators.upsert import refuse_conflicts, upsert, upsert_by_folder
 from assayline.sources.declarations import Declaration
 from assayline.sources.files import Folder
 from assayline.sources.scratch import materialize, staged
@@ -68,7 +68,10 @@ class CatalogTable:
                 raise
             self._merge_by_rewriting(offered)
 
-    def merge_histories(self, source: DataFrame) -> None:
+    def history_shuffle(self, records: DataFrame, owners: DataFrame) -> None:
+        """None: the table has no buckets by which histories could be dealt out."""
+
+    def merge_histories(self, source: DataFrame, shuffle: None = None) -> None:
         """``merge`` a source that repeats no key and costs too much to be computed twice."""
         self._fitted(source)
         with staged(self.declaration.select_from(source)) as rows:
@@ -95,16 +98,20 @@ class CatalogTable:
         levels = [column.name.lower() for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
         stored, folder = self.read().toDF(*source.columns), f"{self._folder.uri}/{uuid4().hex}"
         if not levels:
-            upsert(stored, source, keys).write.save(folder, provider)
+            upsert_by_folder(stored, source, keys, []).write.save(folder, provider)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(folder)}")
             return
 
         # An update may move a row, so the partitions that it leaves are touched as well as those that it enters.
-        matched = join_lookup(stored, source.select(keys).distinct(), keys, "left_semi")
-        partitions = source.select(_spec(levels)).union(matched.select(_spec(levels))).distinct()
-        touched = [spec for (spec,) in partitions.collect()]
-        merged = upsert(stored.where(_spec(levels).isin(touched)), source, keys)
-        merged.hint("rebalance", *levels).write.partitionBy(*levels).save(folder, provider)
+        matched = join_lookup(stored, source.select(*keys, F.struct(*levels).alias("_entered")), keys, "inner")
+        left = _specs_of(matched.where(F.struct(*levels) != F.col("_entered")), levels)
+        touched = sorted(left | _specs_of(source, levels))
+        stored = stored.where(_spec(levels).isin(touched))
+        if left:
+            merged = upsert(stored, source, keys).hint("rebalance", *levels)
+        else:
+            merged = upsert_by_folder(stored, source, keys, [F.col(name) for name in levels])
+        merged.write.partitionBy(*levels).save(folder, provider)
 
         written = self.spark.read.load(folder, provider, merged.schema)
         files = dict(written.groupBy(_spec(levels)).agg(F.min("_metadata.file_path")).collect())
@@ -118,6 +125,10 @@ class CatalogTable:
         return f"{self._folder.uri}/{name}"
 
 
+def _specs_of(rows: DataFrame, levels: Sequence[str]) -> set[str]:
+    return {spec for (spec,) in rows.select(_spec(levels)).distinct().collect()}
+
+
 def _spec(levels: Sequence[str]) -> Column:
     """A row's partition, as ALTER TABLE names it."""
 

@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
+from pyspark.sql.types import StructType
+
+from assayline.operators.ranges import row_bytes
 
 NULL_MESSAGE = "null in the NOT NULL column"
-_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 class DeclarationError(ValueError):
@@ -56,8 +57,7 @@ class Declaration:
     @property
     def row_bytes(self) -> Column:
         """About how much memory a row with the declared columns takes."""
-        texts = [F.col(f.name).cast("string") for f in self.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
-        return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(12 * len(self.schema)))
+        return row_bytes(self.schema)
 
     @property
     def layout(self) -> str:

@@ -7,8 +7,10 @@ Readers use a catalog view of those folders. One writer per table is assumed, an
 
 import json
 import logging
+import math
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -16,8 +18,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.operators.ranges import tasks_for
 from assayline.operators.rows import newest_per_key
-from assayline.operators.upsert import refuse_conflicts, split_by_keys, upsert, upsert_small_source
+from assayline.operators.skew import find_hot_groups
+from assayline.operators.upsert import (
+    refuse_conflicts,
+    split_by_keys,
+    upsert_by_folder,
+    upsert_small_source,
+    upsert_within_tasks,
+)
 from assayline.sources.catalog import CatalogTable, IncompatibleTableError, quoted
 from assayline.sources.declarations import NULL_MESSAGE, Declaration, DeclarationError
 from assayline.sources.files import Folder
@@ -92,6 +102,18 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{'/'.join(name.rsplit('.', 1))}.{kind}")
 
 
+@dataclass(frozen=True)
+class HistoryShuffle:
+    """Deals rows out such that a task holds whole histories, all of one bucket. The stored ones lie in ``places``."""
+
+    owner: str
+    tasks: int
+    places: Collection[str]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks, self.owner)
+
+
 class Table:
     """A stored table, as opened by a ``Warehouse``.
 
@@ -153,10 +175,32 @@ class Table:
             refuse_conflicts(stored, source, keys)
         if is_small:
             return self._rewrite(touched, upsert_small_source(stored, offered, keys, arrange=self._gathered))
-        return self._rewrite(touched, self._gathered(upsert(stored, offered, keys, one_per_key)))
+        return self._rewrite(touched, upsert_by_folder(stored, offered, keys, self._level_values(), one_per_key))
 
-    def merge_histories(self, source: DataFrame) -> None:
-        """``merge`` a source that repeats no key and, as whole histories do, costs too much to be computed twice."""
+    def history_shuffle(self, records: DataFrame, owners: DataFrame) -> HistoryShuffle | None:
+        """The one shuffle in which histories of the ``owners`` can be computed from records, merged and written.
+
+        There is none if a stored history is too long for one task, or if a table with rows has none of their buckets.
+        """
+        owner, tasks, places = self.declaration.bucket_by, tasks_for(records), []
+        if not self.is_new:
+            stored = self._rows_in(places := self._bucket_places(owners))
+            if not places or find_hot_groups(stored, [owner]) is not None:
+                return None
+            tasks = max(tasks, tasks_for(stored))
+        # Tasks and buckets go by the same hash, so with a multiple of the buckets no task gets two of them.
+        return HistoryShuffle(owner, self._buckets * math.ceil(tasks / self._buckets), places)
+
+    def merge_histories(self, source: DataFrame, shuffle: HistoryShuffle | None = None) -> None:
+        """``merge`` a source that repeats no key and, as whole histories do, costs too much to be computed twice.
+
+        Histories that were computed in a ``history_shuffle`` stay in their tasks, and the stored rows are sent there.
+        """
+        if shuffle:
+            rows = self.declaration.enforce_on(source)
+            if shuffle.places:
+                rows = upsert_within_tasks(shuffle(self._rows_in(shuffle.places)), rows, self.declaration.keys)
+            return self._rewrite(shuffle.places, rows)
         if self.is_new:
             return self.overwrite(source)
         with staged(self.declaration.select_from(source)) as rows:
@@ -256,6 +300,9 @@ class Table:
             self._last_read = {paths: stored.where(self._bucket_rule()).select(self.declaration.schema.names)}
         return self._last_read[paths]
 
+    def _level_values(self) -> list[Column]:
+        return [F.expr(value) for value in self._levels.values()]
+
     def _with_levels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(value) for name, value in self._levels.items() if name != value})
 

@@ -93,7 +93,10 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
 
 @contextmanager
 def largest_stage(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Gives, once the block has ended, the most rows that one of its stages ``read`` from files and has ``written``."""
+    """Gives, once the block has ended, the most rows that one of its stages ``read`` from files and has ``written``.
+
+    Beside them stand the rows ``shuffled`` by all stages, and the most that a stage took from a shuffle ``per_task``.
+    """
     context, cost = spark.sparkContext._jsc.sc(), {}
 
     def next_job() -> int:
@@ -116,6 +119,8 @@ def largest_stage(spark: SparkSession) -> Iterator[dict[str, int]]:
     completed = sum(context.statusStore().job(job.jobId).numCompletedStages() for job in jobs)
     assert sum(s.status().name() == "COMPLETE" for s in stages) >= completed, "a stage that ran was forgotten"
     cost |= {"read": max(s.inputRecords() for s in stages), "written": max(s.outputRecords() for s in stages)}
+    cost["shuffled"] = sum(s.shuffleWriteRecords() for s in {s.stageId(): s for s in stages}.values())
+    cost["per_task"] = max(s.shuffleReadRecords() // max(s.numTasks(), 1) for s in stages)
 
 
 class Stopped(Exception):

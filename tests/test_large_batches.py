@@ -1,0 +1,94 @@
+"""A batch that is too large for a broadcast moves each row once, in tasks of bounded size."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from assayline.operators.ranges import TASK_BYTES
+from assayline.operators.skew import HOT_GROUP_ROWS
+from assayline.operators.upsert import upsert_by_folder
+from assayline.plans.audits.merges import BARE_RATES
+from assayline.plans.silver.load import SilverPanel
+from assayline.settings import RUN_TIME
+from assayline.sources import tables
+from assayline.sources.declarations import Declaration
+from tests.support import assert_rows, frame, largest_stage, session_settings
+
+ROWS = 20_000
+FIGURES = Declaration("Somebody's figures.", "id BIGINT, part INT, figure DOUBLE", keys=("id",))
+
+
+@pytest.fixture(autouse=True)
+def no_source_is_small(monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_SOURCE_BYTES", 0)
+
+
+def rates(spark, first, version):
+    return spark.range(first, first + ROWS, numPartitions=2).selectExpr(
+        "string(id div 100) series_id",
+        "date_add(date'2024-12-01', int(id % 100)) data_referencia",
+        f"double({version}) valor_cambio",
+        f"timestamp_seconds({version}) ingestion_timestamp",
+    )
+
+
+@pytest.fixture
+def table(spark, warehouse):
+    return warehouse.replace("rates", BARE_RATES, rates(spark, 0, 1))
+
+
+@pytest.mark.parametrize("hot_rows", [20, 100_000])
+def test_a_merge_by_folder_keeps_repeats_and_matches_no_null(spark, hot_rows):
+    target = [(1, 1, 1.0)] * 50 + [(2, 1, 2.0), (2, 1, 2.5), (3, None, 3.0), (4, 2, 4.0), (None, 1, 5.0)]
+    inserted = [(None, 1, 50.0), (6, 2, 60.0), (6, 2, 61.0)]
+    source = [(1, 1, 10.0), (2, 1, None), (3, None, 30.0), *inserted]
+    expected = [(1, 1, 10.0)] * 50 + [(2, 1, None)] * 2 + [(3, None, 30.0), (4, 2, 4.0), (None, 1, 5.0), *inserted]
+    sides = [frame(spark, rows, FIGURES.columns) for rows in (target, source)]
+    with session_settings(spark, {HOT_GROUP_ROWS: hot_rows, TASK_BYTES: 200}):
+        assert_rows(upsert_by_folder(*sides, ["id"], [F.col("part")]), expected)
+
+
+def test_a_merge_shuffles_each_row_once_and_leaves_few_files(spark, table):
+    with largest_stage(spark) as cost:
+        table.merge(rates(spark, ROWS // 2, 2), one_per_key=True)
+    assert_rows(table.read().groupBy("valor_cambio").count(), [(1.0, ROWS // 2), (2.0, ROWS)])
+    assert cost["shuffled"] < 2.1 * ROWS and len(table.read().inputFiles()) < 24
+
+
+def test_a_merge_into_a_partitioned_catalog_table_shuffles_each_row_once(spark, warehouse):
+    rows = spark.range(ROWS).selectExpr("id", "int(id % 3) part", "double(1) figure")
+    rows.write.partitionBy("part").saveAsTable(name := warehouse.qualified("figures"))
+    with largest_stage(spark) as cost:
+        warehouse.target(name, FIGURES).merge(rows.withColumn("figure", F.lit(2.0)), one_per_key=True)
+    assert_rows(spark.table(name).groupBy("figure").count(), [(2.0, ROWS)])
+    assert cost["shuffled"] < 2.1 * ROWS
+
+
+def test_a_row_may_move_out_of_the_null_partition(spark, warehouse):
+    name = warehouse.qualified("figures")
+    frame(spark, [(1, None, 1.0), (2, 5, 2.0)], FIGURES.columns).write.partitionBy("part").saveAsTable(name)
+    warehouse.target(name, FIGURES).merge(frame(spark, [(1, 5, 10.0)], FIGURES.columns))
+    assert_rows(spark.table(name).select("id", "part", "figure"), [(1, 5, 10.0), (2, 5, 2.0)])
+
+
+def test_silver_is_computed_merged_and_written_in_one_shuffle(spark, warehouse):
+    records = spark.range(ROWS).selectExpr(
+        "id record_id",
+        "format_string('2020-%02d', id % 10 + 1) period",
+        "string(id div 10) country_id",
+        "'Somewhere' country_name",
+        "'7' value",
+        "'TBPD' unit",
+        "timestamp_seconds(0) ingestion_timestamp",
+        "'survey' source",
+    )
+    silver = SilverPanel(warehouse)
+    with largest_stage(spark) as cost:
+        silver.merge_current(records, RUN_TIME)
+    assert silver.table.read().count() == ROWS and len(silver.table.read().inputFiles()) == warehouse.buckets
+    assert cost["shuffled"] < 1.1 * ROWS
+
+    revisions = records.where("record_id % 20 = 0").withColumn("value", F.lit("8"))
+    with largest_stage(spark) as cost:
+        silver.merge_current(records, RUN_TIME, revisions)
+    assert_rows(silver.table.read().groupBy("production_bpd").count().select("count"), [(19_000,), (1000,)])
+    assert cost["shuffled"] < 1.7 * ROWS and len(silver.table.read().inputFiles()) == warehouse.buckets
