@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.quality import any_null
 from assayline.operators.ranges import in_ranges
+from assayline.operators.rows import newest_per_key
 from assayline.operators.skew import find_hot_groups, join_lookup
 
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -65,6 +66,33 @@ def _merged(rows: DataFrame, same_key: WindowSpec, keys: Sequence[str], columns:
     return marked.where(~(F.col("_matched") & F.col("_offered"))).withColumns(updates).select(*columns)
 
 
+def newest_by_folder(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], levels: Sequence[Column], recency: Sequence[str]
+) -> DataFrame:
+    """Of each key of the source the newest row of either side, null matching null, and the target's other rows.
+
+    The rows are gathered as by ``upsert_by_folder``. Hot keys are cut to their newest row ahead of any shuffle.
+    """
+    source = source.select(*target.columns)
+    is_hot = find_hot_groups(target.union(source), keys)
+    if is_hot is None:
+        return _newest_by_folder(target, source, keys, levels, recency)
+    few = newest_per_key(source.where(is_hot), keys, recency)
+    rivals, others = split_by_keys(target.where(is_hot), few, keys, is_small=True)
+    settled = _newest_by_folder(target.where(~is_hot), source.where(~is_hot), keys, levels, recency)
+    return settled.union(others).union(newest_per_key(rivals.union(few), keys, recency))
+
+
+def _newest_by_folder(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], levels: Sequence[Column], recency: Sequence[str]
+) -> DataFrame:
+    rows, same_key = _together(target, source, keys, levels)
+    newest_first = same_key.orderBy(*[F.desc_nulls_last(name) for name in recency])
+    whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stays = (F.row_number().over(newest_first) == 1) | ~F.max("_offered").over(whole_key)
+    return rows.withColumn("_stays", stays).where("_stays").select(*target.columns)
+
+
 def _together(
     target: DataFrame, source: DataFrame, keys: Sequence[str], levels: Sequence[Column]
 ) -> tuple[DataFrame, WindowSpec]:

@@ -9,7 +9,7 @@ import json
 import logging
 import math
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -22,6 +22,7 @@ from assayline.operators.ranges import tasks_for
 from assayline.operators.rows import newest_per_key
 from assayline.operators.skew import find_hot_groups
 from assayline.operators.upsert import (
+    newest_by_folder,
     refuse_conflicts,
     split_by_keys,
     upsert_by_folder,
@@ -209,22 +210,28 @@ class Table:
     def merge_newest(self, source: DataFrame, recency: Sequence[str]) -> None:
         """Keep one row per key, stored or offered: the one with the greatest ``recency`` columns.
 
-        The outcome does not depend on the order in which sources are merged, or on how often. The source is reduced
-        first, and only the stored rows with its keys compete with it.
+        The outcome does not depend on the order in which sources are merged, or on how often. Only the stored rows
+        with a key of the source compete with it.
         """
         keys = self.declaration.keys
-        newest = newest_per_key(self.declaration.select_from(source), keys, recency)
-        if self.is_new:
-            return self.overwrite(newest)
-        with staged(newest) as offered:
-            return self._settle(offered, lambda rivals: newest_per_key(rivals.union(offered), keys, recency))
+        with staged(self.declaration.select_from(source)) as offered:
+            touched, is_small = self._measure(offered)
+            if not touched:
+                return None
+            stored = self._rows_in(touched)
+            if not is_small:
+                merged = newest_by_folder(stored, offered, keys, self._level_values(), recency)
+                return self._rewrite(touched, self.declaration.enforce_on(merged))
+            rivals, others = split_by_keys(stored, offered, keys, is_small)
+            newest = self.declaration.enforce_on(newest_per_key(rivals.union(offered), keys, recency))
+            return self._rewrite(touched, others.union(self._gathered(newest)))
 
     def replace_keys(self, source: DataFrame) -> None:
         """Put the source's rows in place of all stored rows with the same key. Keys may repeat or hold nulls."""
         if self.is_new:
             return self.overwrite(source)
         with staged(self.declaration.select_from(source)) as offered:
-            return self._settle(offered, lambda _: offered)
+            return self._settle(offered)
 
     def replace_histories(self, owners: DataFrame, source: DataFrame) -> None:
         """Put the source in place of all rows of the ``owners``, which are values of the column that is bucketed."""
@@ -261,12 +268,12 @@ class Table:
         if self._shown != self.version:
             self._show()
 
-    def _settle(self, source: DataFrame, outcome: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows that have a key of the source, null matching null, by their ``outcome``."""
+    def _settle(self, source: DataFrame) -> None:
+        """Replace the stored rows that have a key of the source, null matching null, by the source's rows."""
         touched, is_small = self._measure(source)
         if touched:
-            rivals, others = split_by_keys(self._rows_in(touched), source, self.declaration.keys, is_small)
-            new = self.declaration.enforce_on(outcome(rivals))
+            _, others = split_by_keys(self._rows_in(touched), source, self.declaration.keys, is_small)
+            new = self.declaration.enforce_on(source)
             self._rewrite(touched, others.union(self._gathered(new)) if is_small else self._gathered(others.union(new)))
 
     def _measure(self, rows: DataFrame) -> tuple[Collection[str], bool]:

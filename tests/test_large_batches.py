@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.ranges import TASK_BYTES
 from assayline.operators.skew import HOT_GROUP_ROWS
-from assayline.operators.upsert import upsert_by_folder
+from assayline.operators.upsert import newest_by_folder, upsert_by_folder
 from assayline.plans.audits.merges import BARE_RATES
 from assayline.plans.silver.load import SilverPanel
 from assayline.settings import RUN_TIME
@@ -92,3 +92,21 @@ def test_silver_is_computed_merged_and_written_in_one_shuffle(spark, warehouse):
         silver.merge_current(records, RUN_TIME, revisions)
     assert_rows(silver.table.read().groupBy("production_bpd").count().select("count"), [(19_000,), (1000,)])
     assert cost["shuffled"] < 1.7 * ROWS and len(silver.table.read().inputFiles()) == warehouse.buckets
+
+
+@pytest.mark.parametrize("hot_rows", [20, 100_000])
+def test_only_the_keys_of_a_batch_are_cut_to_their_newest_row(spark, hot_rows):
+    untouched = [(1, 1, 1.0)] * 50
+    target = [*untouched, (2, 1, 9.0), (2, 1, 1.0), (3, 2, None), (None, 1, 1.0)]
+    source = [(2, 1, 5.0)] * 50 + [(3, 2, 3.0), (None, 1, 2.0), (4, 2, 1.0), (4, 2, 4.0)]
+    sides = [frame(spark, rows, FIGURES.columns) for rows in (target, source)]
+    with session_settings(spark, {HOT_GROUP_ROWS: hot_rows, TASK_BYTES: 200}):
+        merged = newest_by_folder(*sides, ["id"], [F.col("part")], ["figure"])
+        assert_rows(merged, [*untouched, (2, 1, 9.0), (3, 2, 3.0), (None, 1, 2.0), (4, 2, 4.0)])
+
+
+def test_keeping_the_newest_shuffles_each_row_once(spark, table):
+    with largest_stage(spark) as cost:
+        table.merge_newest(rates(spark, ROWS // 2, 0), ["ingestion_timestamp"])
+    assert_rows(table.read().groupBy("valor_cambio").count(), [(1.0, ROWS), (0.0, ROWS // 2)])
+    assert cost["shuffled"] < 2.1 * ROWS
