@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators.quality import any_null
+from assayline.operators.ranges import counted_in_ranges
 from assayline.operators.rows import newest_per_key
 from assayline.operators.upsert import AmbiguousMergeError, merge_actions
 from assayline.plans.bronze.tables import EXCHANGE_RATES, RATE_KEY
@@ -69,7 +70,7 @@ def prove_replay(table: Table, source: DataFrame) -> DataFrame:
     """Merge rates, one per key, into a table twice, and compare the three stored states of each series.
 
     The states are compared as counts of equal rows, because a join on a repeated key would pair every copy with
-    every other.
+    every other. Equal rows of different states lie in different files, so they are shuffled first and counted then.
     """
     states = [table.read()]
     for _ in range(2):
@@ -81,12 +82,14 @@ def prove_replay(table: Table, source: DataFrame) -> DataFrame:
     def excess(more: str, fewer: str) -> Column:
         return F.sum(F.greatest(F.col(more) - F.col(fewer), F.lit(0)))
 
+    def copies_in(state: int) -> Column:
+        return F.sum(F.when(F.col("state") == state, F.col("copies")).otherwise(0))
+
     totals = [F.sum(name).alias(name) for name in names]
     return (
-        before.union(first)
-        .union(second)
+        counted_in_ranges(before.union(first).union(second), [*RATE_KEY, "valor_cambio"])
         .groupBy(*table.declaration.schema.names)
-        .agg(*[F.count_if(F.col("state") == at).alias(name) for at, name in enumerate(names)])
+        .agg(*[copies_in(at).alias(name) for at, name in enumerate(names)])
         .groupBy(*RATE_KEY, "valor_cambio")
         .agg(*totals, excess("rows_after_second", "rows_after_first").alias("replay_changed"))
         .groupBy("series_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assayline.operators.ranges import TASK_BYTES
 from assayline.operators.skew import HOT_GROUP_ROWS
 from assayline.operators.upsert import newest_by_folder, upsert_by_folder
-from assayline.plans.audits.merges import BARE_RATES
+from assayline.plans.audits.merges import BARE_RATES, prove_replay
 from assayline.plans.silver.load import SilverPanel
 from assayline.settings import RUN_TIME
 from assayline.sources import tables
@@ -110,3 +110,11 @@ def test_keeping_the_newest_shuffles_each_row_once(spark, table):
         table.merge_newest(rates(spark, ROWS // 2, 0), ["ingestion_timestamp"])
     assert_rows(table.read().groupBy("valor_cambio").count(), [(1.0, ROWS), (0.0, ROWS // 2)])
     assert cost["shuffled"] < 2.1 * ROWS
+
+
+def test_the_states_of_a_replay_are_compared_in_one_shuffle_of_small_tasks(spark, table):
+    with session_settings(spark, {TASK_BYTES: 200_000}):
+        proof = prove_replay(table, rates(spark, 0, 2))
+    with largest_stage(spark) as cost:
+        assert_rows(proof, [(str(series), 100, 100, 100, 100, 0) for series in range(ROWS // 100)])
+    assert cost["shuffled"] < 3.1 * ROWS and cost["per_task"] < 5000
