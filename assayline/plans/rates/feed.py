@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.text import is_positive_finite, number, valid_date
+from assayline.operators.ranges import tasks_for
 from assayline.operators.rows import computed_once, newest_per_key
 from assayline.operators.skew import thin_hot_groups
 from assayline.operators.timeline import Timeline
@@ -102,12 +103,18 @@ class ParsedFeed:
 
 def parse_feed(warehouse: Warehouse, feed: DataFrame, target: str = "quotes") -> ParsedFeed:
     """Write each distinct good line to ``target`` typed, and each rejected one to ``<target>_quarantine`` raw."""
-    classified, status = classify_lines(feed), F.col("status")
+    classified = classify_lines(thin_hot_groups(feed, ["line_id"], lambda hot: hot.distinct()))
+    status, tasks = F.col("status"), tasks_for(feed)
+
+    def once_each(lines: DataFrame) -> DataFrame:
+        # Few lines repeat, so dropping repeats ahead of the shuffle would hold a whole input split in memory.
+        return lines.repartition(tasks, "line_id").distinct()
+
     quotes = warehouse.table(target, TYPED_QUOTES)
     _, others = side_by_side(
         warehouse.spark,
-        lambda: quotes.overwrite(TYPED_QUOTES.select_from(classified.where(status == "ok")).distinct()),
-        lambda: materialize(classified.where(status != "ok").distinct()),
+        lambda: quotes.overwrite(once_each(TYPED_QUOTES.select_from(classified.where(status == "ok")))),
+        lambda: materialize(once_each(classified.where(status != "ok"))),
     )
     quarantine = warehouse.table(f"{target}_quarantine", QUARANTINED_LINES)
     quarantine.overwrite(others.where(status != "gap"))

@@ -7,6 +7,7 @@ from assayline.operators.ranges import TASK_BYTES
 from assayline.operators.skew import HOT_GROUP_ROWS
 from assayline.operators.upsert import newest_by_folder, upsert_by_folder
 from assayline.plans.audits.merges import BARE_RATES, prove_replay
+from assayline.plans.rates.feed import parse_feed
 from assayline.plans.silver.load import SilverPanel
 from assayline.settings import RUN_TIME
 from assayline.sources import tables
@@ -118,3 +119,19 @@ def test_the_states_of_a_replay_are_compared_in_one_shuffle_of_small_tasks(spark
     with largest_stage(spark) as cost:
         assert_rows(proof, [(str(series), 100, 100, 100, 100, 0) for series in range(ROWS // 100)])
     assert cost["shuffled"] < 3.1 * ROWS and cost["per_task"] < 5000
+
+
+@pytest.mark.parametrize("count", [ROWS // 4, ROWS])
+def test_a_longer_feed_is_parsed_in_more_tasks_and_not_in_larger_ones(spark, warehouse, count):
+    lines = spark.range(count).selectExpr(
+        "id line_id",
+        "if(id % 10 = 0, null, 'A') series_id",
+        "'2025-01-02' date_text",
+        "if(id % 10 = 1, '.', '1.5') value_text",
+        "timestamp_seconds(id) received_at",
+    )
+    with session_settings(spark, {TASK_BYTES: 200_000}), largest_stage(spark) as cost:
+        parsed = parse_feed(warehouse, lines.union(lines))
+    assert parsed.quotes.read().count() == 0.8 * count
+    assert parsed.quarantine.read().count() == parsed.gaps_dropped == count // 10
+    assert cost["per_task"] < 3000
