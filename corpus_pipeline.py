@@ -18,19 +18,24 @@ from assayline.llm.queries import SOURCE_WEIGHTS, is_held_out
 from assayline.llm.sharding import shard_documents
 from assayline.sources.scratch import new_folder, stored_in, working_copies
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_LIMITS = {
+    # Spark's 4096 rows suit narrow tables. As many whole texts fill a buffer on the heap that grows by doubling.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A batch on its way to Python lies off the heap several times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and blank texts always go; without labels, only they do."""
-    _limit_arrow_batches(spark)
+    _limit_batches(spark)
     model = train_line_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return score_quality(_beside_row(docs, "text"), model).where(F.col("predicted") == 1).select("row.*")
+    return _documents_of(score_quality(_beside_row(docs), model).where(F.col("predicted") == 1))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of exact and near copies, once. A null text is a copy of no other document."""
-    _limit_arrow_batches(spark)
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,17 +44,16 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage, null and empty ones too, stay exactly as they are.
     """
-    _limit_arrow_batches(spark)
-    cut = remove_spans(find_contamination(_beside_row(docs, "text"), read_corpus_table(spark, sf_dir, "benchmark")))
+    _limit_batches(spark)
+    cut = remove_spans(find_contamination(_beside_row(docs), read_corpus_table(spark, sf_dir, "benchmark")))
     n_chars = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.select(row.alias("row")).select("row.*")
+    return _documents_of(cut.withColumn("row", F.col("row").withField("n_chars", n_chars)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: not at all, once or twice. Null is a source of its own."""
-    inputs = _beside_row(docs, "doc_id", "text", "source")
-    return repeat_copies(plan_mix(inputs, repeating_weights(SOURCE_WEIGHTS), prose_quality())).select("row.*")
+    inputs = _beside_row(docs, "doc_id", "source")
+    return _documents_of(repeat_copies(plan_mix(inputs, repeating_weights(SOURCE_WEIGHTS), prose_quality())))
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,12 +80,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _limit_arrow_batches(spark: SparkSession) -> None:
-    """Send texts to Python in small batches, unless the session names a size. Each lies off the heap several times."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+def _limit_batches(spark: SparkSession) -> None:
+    """Read texts and send them to Python in small batches. A size that the session names is left as it is."""
+    for setting, size in _BATCH_LIMITS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
 
 
 def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs, with the whole document in ``row``, where no column of the operator can replace its own."""
-    return docs.select(*inputs, F.struct("*").alias("row"))
+    """The text and an operator's further inputs, with the document in ``row``, where the operator cannot replace it.
+
+    The text in ``row`` is null: Spark queues whole rows while Python works on them, and would hold each text twice.
+    """
+    return docs.select("text", *inputs, F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"))
+
+
+def _documents_of(rows: DataFrame) -> DataFrame:
+    """The documents that ``_beside_row`` set aside, each with its text as the operator left it."""
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

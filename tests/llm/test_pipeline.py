@@ -7,6 +7,7 @@ from tests.llm.corpora import assert_columns_survive, documents, junk, prose, wi
 from tests.support import frame
 
 ITEM = prose(500, 24)
+READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def write_corpus(spark, folder, rows):
@@ -17,6 +18,13 @@ def write_corpus(spark, folder, rows):
     return str(folder)
 
 
+def step_of(rows, name):
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != name:
+        step = step.children().head()
+    return step
+
+
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     texts = [prose(seed) for seed in range(80)] + [junk(seed) for seed in range(80, 124)]
     texts += [None, "", prose(1), prose(2) + " Again.", ITEM, f"{prose(200)}\n{ITEM}", prose(3), prose(201)]
@@ -35,3 +43,27 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []))).count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_documents, corpus_pipeline.cut_benchmark_passages])
+def test_a_row_that_waits_for_python_holds_its_text_once(spark, tmp_path, stage):
+    text = prose(1, 3000)
+    folder = write_corpus(spark, tmp_path, documents(spark, [text]))
+    rows = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = stage(spark, rows, folder)
+
+    [waiting] = step_of(kept, "ArrowEvalPython").child().executeCollect()
+    assert len(text) < waiting.getSizeInBytes() < 1.1 * len(text)
+    assert kept.dtypes == rows.dtypes and kept.collect() == rows.collect()
+
+
+@pytest.mark.parametrize("own_size, batches", [(None, 4), ("500", 2)])
+def test_texts_are_read_in_small_batches_unless_the_session_names_a_size(spark, tmp_path, own_size, batches):
+    folder = write_corpus(spark, tmp_path, documents(spark, [prose(1)] * 1000, range(1000, 2000)).coalesce(1))
+    session = spark.newSession()
+    if own_size:
+        session.conf.set(READER_BATCH_ROWS, own_size)
+    kept = corpus_pipeline.keep_good_documents(session, session.read.parquet(f"{folder}/documents.parquet"), folder)
+
+    assert len(kept.collect()) == 1000
+    assert step_of(kept, "ColumnarToRow").longMetric("numInputBatches").value() == batches
